@@ -25,7 +25,7 @@ def merged_claims(run: Run) -> DataFrame:
 
 
 def stays(run: Run) -> DataFrame:
-    return merge.describe_encounters(run.table(merged_claims))
+    return merge.describe_encounters(run.stored(merged_claims))
 
 
 def attached_claims(run: Run) -> DataFrame:

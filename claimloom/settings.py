@@ -12,6 +12,8 @@ class Settings:
     Attributes:
         payment_year: Year that risk scores pay for; diagnoses come from the year before.
         model_version: Risk model whose mappings and coefficients apply.
+        strict_hierarchy: Drop every outranked risk category, instead of replacing it by the first
+            in text order of those that outrank it.
         record_type: Whether the inpatient ("ip") or outpatient ("op") default category of a
             diagnosis is its principal one.
         first_year: First calendar year that has member months.
@@ -22,6 +24,7 @@ class Settings:
 
     payment_year: int = 2023
     model_version: str = "CMS-HCC-V24"
+    strict_hierarchy: bool = False
     record_type: str = "ip"
     first_year: int = 2013
     last_year: int = 2023
