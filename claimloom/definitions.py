@@ -5,6 +5,7 @@ direct way and with no regard for scale. The files document the rules, and the t
 jobs with them. A file may read input tables and the names on its "-- Uses:" lines.
 """
 
+from collections.abc import Mapping
 from functools import cache
 from pathlib import Path
 
@@ -45,3 +46,9 @@ def self_contained(sql: str) -> str:
 def definition(name: str) -> str:
     """The self-contained statement of a result."""
     return self_contained(statement(name))
+
+
+def over_subset(sql: str, conditions: Mapping[str, str]) -> str:
+    """A self-contained statement that sees only the input rows meeting their table's condition."""
+    subsets = (f"{name} AS (FROM {name} WHERE {where})" for name, where in conditions.items())
+    return f"WITH {', '.join(subsets)}\nSELECT * FROM ({sql})"

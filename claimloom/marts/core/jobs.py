@@ -72,39 +72,48 @@ def stay_procedures(run: Run) -> DataFrame:
     return claims.procedures(lines, merged, run.inputs["terminology"])
 
 
+CORE_TABLES = {
+    "eligibility": eligibility,
+    "pharmacy_claim": pharmacy_claims,
+    "medical_claim": medical_claims,
+    "condition": conditions,
+    "procedure": procedures,
+    "encounter": encounters,
+    "patient": patients,
+    "provider": providers,
+}
+
+
+def control_totals(run: Run) -> DataFrame:
+    """Each core table's rows, patients and paid amount, to reconcile it with its source."""
+
+    def totals(name: str, table: DataFrame) -> DataFrame:
+        patient_count = "count(DISTINCT patient_id)" if "patient_id" in table.columns else "NULL"
+        paid_amount = "sum(paid_amount)" if "paid_amount" in table.columns else "NULL"
+        return table.selectExpr(
+            f"{quoted(name)} AS table_name",
+            "count(*) AS row_count",
+            f"CAST({patient_count} AS BIGINT) AS patient_count",
+            f"CAST({paid_amount} AS DECIMAL(38, 6)) AS paid_amount",
+        )
+
+    return union_all(totals(name, run.table(table)) for name, table in CORE_TABLES.items())
+
+
 MART = Mart(
     name="core_model_mart",
     inputs=("medical_claim", "eligibility", "pharmacy_claim", "provider", "terminology"),
     needs=(services.MART, grouper.MART),
     tables={
-        "eligibility": eligibility,
-        "pharmacy_claim": pharmacy_claims,
-        "medical_claim": medical_claims,
-        "condition": conditions,
-        "procedure": procedures,
-        "encounter": encounters,
-        "patient": patients,
-        "provider": providers,
+        **{f"core_{name}": table for name, table in CORE_TABLES.items()},
+        "core_model_mart": control_totals,
     },
 )
 
 
-def control_totals(name: str, table: DataFrame) -> DataFrame:
-    """A table's rows, patients and paid amount, to reconcile it with its source."""
-    patient_count = "count(DISTINCT patient_id)" if "patient_id" in table.columns else "NULL"
-    paid_amount = "sum(paid_amount)" if "paid_amount" in table.columns else "NULL"
-    return table.selectExpr(
-        f"{quoted(name)} AS table_name",
-        "count(*) AS row_count",
-        f"CAST({patient_count} AS BIGINT) AS patient_count",
-        f"CAST({paid_amount} AS DECIMAL(38, 6)) AS paid_amount",
-    )
-
-
 def core_model_mart(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the eight core tables and return control totals measured on what was written."""
-    store = MART.publish(Run.over(spark, input_dir), output_dir)
-    return union_all(control_totals(name, store.read(name)) for name in MART.tables)
+    return MART.publish(Run.over(spark, input_dir), output_dir).read("core_model_mart")
 
 
 def core_medical_claim(spark: SparkSession, input_dir: str) -> DataFrame:

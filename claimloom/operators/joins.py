@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of the rows' size, which starts from the sizes of their files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a code table for broadcast if its files are small; a larger one is shuffled."""
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if size <= BROADCAST_LIMIT_BYTES else lookup
+    return F.broadcast(lookup) if estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES else lookup
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from claimloom.functions.sql import one_of, quoted
 from claimloom.operators.joins import broadcast_if_small
@@ -60,9 +63,8 @@ def distinct_values(lookup: DataFrame, column: str) -> list[str]:
     return sorted(value for (value,) in found)
 
 
-def constant_table(
-    spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[str]]
-) -> DataFrame:
-    """A few rows of text as a table that lives in the plan, so the planner knows its size."""
-    values = ", ".join(f"({', '.join(map(quoted, row))})" for row in rows)
-    return spark.sql(f"VALUES {values}").toDF(*columns)
+def constant_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows as a table that lives in the plan, so the planner knows its size."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(layout.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, layout))

@@ -13,7 +13,7 @@ One application at a time may write to a store.
 import json
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import TypedDict
 from urllib.parse import quote
@@ -65,6 +65,12 @@ class TableStore:
             content = json.dumps(self._entries() | draft.changed)
             self._commits.add_text(f"{number:08d}-{_file_name(label)}", content)
 
+    def commit_once(self, label: str, change: Callable[["Draft"], object]) -> None:
+        """Make and commit a change, unless an earlier run has committed it under this label."""
+        if not self.has_commit(label):
+            with self.commit(label) as draft:
+                change(draft)
+
     def replace(self, name: str, rows: DataFrame, label: str = "write") -> DataFrame:
         """Replace one table in a commit of its own and return it as written."""
         with self.commit(label) as draft:
@@ -108,24 +114,26 @@ class Draft:
         """Add the rows to the table and return them as written."""
         return self._write(name, rows, self._entries[name]["paths"] if name in self._entries else [])
 
-    def merge(self, name: str, changes: DataFrame, on: Sequence[str], keep: str = "true") -> None:
-        """Replace the stored rows that share their key with a change; nulls count as equal.
+    def merge(
+        self, name: str, rows: DataFrame, on: Sequence[str], replacing: DataFrame | None = None
+    ) -> None:
+        """Put the rows in place of the stored rows with the same key; nulls count as equal.
 
-        Changes that fail the condition `keep` only delete. Just the files that hold a changed key
-        are written again. `changes` is read several times, so pass rows that are already stored.
+        To delete as well, name all keys that go in `replacing`. Only the files that hold such a
+        key are written again. The arguments are read several times, so they should be stored.
         """
-        incoming, keys = changes.where(keep), changes.select(*on)
         if name not in self._entries:
-            self.replace(name, incoming)
+            self.replace(name, rows)
             return
+        keys = (rows if replacing is None else replacing).select(*on)
         stored = self._store._open(self._entries[name])
         located = stored.select(*on, "_metadata.file_path")
         hits = join_spread(located, keys, on, "semi", null_safe=True).select("file_path").distinct()
         touched = {_relative(row.file_path) for row in hits.collect()}
         if touched:
             rewritten = self._store._open({**self._entries[name], "paths": sorted(touched)})
-            incoming = join_spread(rewritten, keys, on, "anti", null_safe=True).unionByName(incoming)
-        self._write(name, incoming, sorted(set(map(_relative, stored.inputFiles())) - touched))
+            rows = join_spread(rewritten, keys, on, "anti", null_safe=True).unionByName(rows)
+        self._write(name, rows, sorted(set(map(_relative, stored.inputFiles())) - touched))
 
     def _write(self, name: str, rows: DataFrame, kept: list[str]) -> DataFrame:
         folder = f"{name}/{uuid.uuid4().hex}"
