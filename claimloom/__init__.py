@@ -4,9 +4,18 @@ Eligibility, medical claims and pharmacy claims go in; service categories, inpat
 spend per member, clinical groupings, risk scores, readmissions and data-quality reports come out.
 """
 
+from claimloom.plans.build import Warehouse, select_marts
 from claimloom.plans.run import Run
 from claimloom.settings import Settings
 from claimloom.sources.inputs import CatalogInputs, ParquetInputs
 from claimloom.sources.store import TableStore
 
-__all__ = ["CatalogInputs", "ParquetInputs", "Run", "Settings", "TableStore"]
+__all__ = [
+    "CatalogInputs",
+    "ParquetInputs",
+    "Run",
+    "Settings",
+    "TableStore",
+    "Warehouse",
+    "select_marts",
+]

@@ -16,7 +16,10 @@ def stay_costs(stay_claims: DataFrame, lines: DataFrame) -> DataFrame:
     roles = ("facility", "professional")
     totals = (
         *(f"count_if(claim_role = '{role}') AS {role}_claims" for role in roles),
-        *(f"coalesce(sum(IF(claim_role = '{role}', paid, NULL)), 0) AS {role}_paid" for role in roles),
+        *(
+            f"coalesce(sum(IF(claim_role = '{role}', paid, NULL)), 0) AS {role}_paid"
+            for role in roles
+        ),
         "coalesce(sum(paid), 0) AS total_paid",
     )
     billed = stay_claims.join(never_broadcast(paid), PATIENT_CLAIM)

@@ -1,6 +1,6 @@
 """Counts and percentiles from mergeable sketches, where exact ones would shuffle every value."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +11,11 @@ from claimloom.operators.joins import join_spread, union_all
 from claimloom.operators.lookups import constant_table
 from claimloom.operators.staging import stage
 
-# 2^14 registers give distinct counts a standard error of 0.8%.
+# 2^14 buckets give distinct counts a standard error of 0.8%.
 SKETCH_BITS = 14
 
-# Tasks that merge the scan tasks' sketches before each column's are brought together.
-MERGE_TASKS = 64
+# Spark reads much wider selections row by row and without generated code.
+COLUMNS_PER_SCAN = 50
 
 # Percentiles are off by at most one over this share of the rank.
 PERCENTILE_ACCURACY = 10_000
@@ -26,11 +26,12 @@ def patients_served(lines: DataFrame) -> DataFrame:
     """Lines and distinct patients per billing provider and year; null stands for all of them."""
     cell = ["billing_npi", "service_year"]
     visits = lines.selectExpr("billing_npi", "year(claim_start_date) AS service_year", "patient_id")
+    sketch = F.hll_sketch_agg(F.expr(_hashed("patient_id")), SKETCH_BITS)
     # The totals are merged from the cells' sketches, so the lines are read and hashed only once.
     return (
         visits.dropna()
         .groupBy(*cell)
-        .agg(F.count("*").alias("lines"), F.expr(f"{_sketch('patient_id')} AS sketch"))
+        .agg(F.count("*").alias("lines"), sketch.alias("sketch"))
         .cube(*cell)
         .agg(
             F.sum("lines").alias("line_count"),
@@ -40,31 +41,57 @@ def patients_served(lines: DataFrame) -> DataFrame:
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, nulls and estimated distinct values of every column, in one scan per table."""
-
-    def partial_profiles(source_table: str, rows: DataFrame) -> DataFrame:
-        columns = ", ".join(
-            f"struct({quoted(name)} AS column_name, count({identifier(name)}) AS filled,"
-            f" {_sketch(identifier(name))} AS sketch)"
-            for name in rows.columns
-        )
-        merged = rows.groupBy((F.spark_partition_id() % MERGE_TASKS).alias("merge_task")).agg(
-            F.count("*").alias("rows"), F.expr(f"array({columns}) AS columns")
+    """Rows, nulls and estimated distinct values of every column, reading each column once.
+
+    Every value is hashed to a bucket and to a point between 0 and 1, and each bucket keeps its
+    lowest point. The more distinct values there are, the lower these minima; the estimate is the
+    most likely count given their sum, with 1 for an empty bucket. That is as precise as a
+    HyperLogLog sketch, but a plain aggregation, which is several times faster on wide tables.
+    """
+    buckets, point_bits = 2**SKETCH_BITS, 64 - SKETCH_BITS
+    columns = [(table, name) for table, rows in tables.items() for name in rows.columns]
+
+    def hashes(table: str, names: Sequence[str]) -> DataFrame:
+        hashed = ", ".join(_hashed(identifier(name)) for name in names)
+        cells = tables[table].selectExpr(f"posexplode(array({hashed})) AS (place, hash)")
+        first = columns.index((table, names[0]))
+        return cells.where("hash IS NOT NULL").selectExpr(f"{first} + place AS number", "hash")
+
+    values = union_all(
+        hashes(table, rows.columns[start : start + COLUMNS_PER_SCAN])
+        for table, rows in tables.items()
+        for start in range(0, len(rows.columns), COLUMNS_PER_SCAN)
+    )
+    lowest = f"min(shiftrightunsigned(hash, {SKETCH_BITS})) / {2**point_bits}"
+    estimate = f"{buckets} * count(*) / ({buckets} - count(*) + sum(lowest))"
+    filled = (
+        values.groupBy("number", F.expr(f"hash & {buckets - 1}"))
+        .agg(F.count("*").alias("values"), F.expr(f"{lowest} AS lowest"))
+        .groupBy("number")
+        .agg(
+            F.sum("values").alias("filled"),
+            F.expr(f"CAST(round({estimate}) AS BIGINT) AS estimate"),
         )
-        return merged.selectExpr(f"{quoted(source_table)} AS source_table", "rows", "inline(columns)")
-
-    spark = next(iter(tables.values())).sparkSession
-    # Keeps the columns of an empty table in the result.
-    all_columns = constant_table(
-        spark,
-        "source_table string, column_name string",
-        ((source_table, name) for source_table, rows in tables.items() for name in rows.columns),
     )
-    partials = union_all([all_columns, *(partial_profiles(*table) for table in tables.items())])
-    return partials.groupBy("source_table", "column_name").agg(
-        F.expr("coalesce(sum(rows), 0) AS row_count"),
-        F.expr("coalesce(sum(rows - filled), 0) AS null_count"),
-        F.expr("coalesce(hll_sketch_estimate(hll_union_agg(sketch)), 0) AS distinct_values"),
+    sizes = union_all(
+        rows.selectExpr(f"{quoted(table)} AS source_table", "count(*) AS row_count")
+        for table, rows in tables.items()
+    )
+    named = constant_table(
+        sizes.sparkSession,
+        "number int, source_table string, column_name string",
+        ((number, *column) for number, column in enumerate(columns)),
+    )
+    return (
+        named.join(sizes, "source_table")
+        .join(filled, "number", "left")
+        .selectExpr(
+            "source_table",
+            "column_name",
+            "row_count",
+            "row_count - coalesce(filled, 0) AS null_count",
+            "coalesce(estimate, 0) AS distinct_values",
+        )
     )
 
 
@@ -77,7 +104,9 @@ def spend_percentiles(spend: DataFrame) -> DataFrame:
         .agg(F.sum("total_paid").alias("paid"))
         .select(year_of("year_month").alias("calendar_year"), "service_category_1", "paid")
     )
-    sketched = F.percentile_approx(F.col("paid").cast("double"), list(PERCENTILES.values()), PERCENTILE_ACCURACY)
+    sketched = F.percentile_approx(
+        F.col("paid").cast("double"), list(PERCENTILES.values()), PERCENTILE_ACCURACY
+    )
     estimates = monthly.groupBy(*group).agg(sketched.alias("estimates"))
     # The sketch holds doubles; a second pass finds the exact amounts that they stand for.
     exact = (
@@ -88,6 +117,6 @@ def spend_percentiles(spend: DataFrame) -> DataFrame:
     return located.groupBy(*group).agg(F.count("*").alias("patient_months"), *exact)
 
 
-def _sketch(column: str) -> str:
-    """Values are hashed first, because sketches take neither dates, decimals nor empty text."""
-    return f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {SKETCH_BITS})"
+def _hashed(column: str) -> str:
+    """A 64-bit hash of a value of any type, empty text included; null stays null."""
+    return f"IF({column} IS NULL, NULL, xxhash64({column}))"

@@ -76,9 +76,14 @@ def episodes(stays: DataFrame) -> DataFrame:
         " AS (sends, day)",
     )
     transfers = links_through(
-        handovers, "encounter_id", ["patient_id", "day"], having="bool_or(sends) AND bool_or(NOT sends)"
+        handovers,
+        "encounter_id",
+        ["patient_id", "day"],
+        having="bool_or(sends) AND bool_or(NOT sends)",
+    )
+    overlaps = links_through(
+        overlap_groups(stays, STAYS), "encounter_id", ["patient_id", "overlap_group"]
     )
-    overlaps = links_through(overlap_groups(stays, STAYS), "encounter_id", ["patient_id", "overlap_group"])
     dated = stays.select("encounter_id", "patient_id", STAYS.start, STAYS.end)
     return with_cluster_totals(
         dated,

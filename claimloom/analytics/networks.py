@@ -40,7 +40,9 @@ def referral_ranks(lines: DataFrame) -> DataFrame:
             F.expr(f"count({moved_to}) AS weight")
         )
     )
-    ends = departures.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (npi, came, went)")
+    ends = departures.selectExpr(
+        "stack(2, source, 0L, weight, target, weight, 0L) AS (npi, came, went)"
+    )
     providers = stage(
         ends.where("npi IS NOT NULL")
         .groupBy("npi")

@@ -17,7 +17,9 @@ def utilization(lines: DataFrame, categories: DataFrame, covered: DataFrame) ->
     `covered` has one row per known patient and covered month.
     """
     dated = lines.select(*LINE_KEY, "patient_id", year_month(service_date()).alias("year_month"))
-    used = with_categories(dated, categories).select(*PATIENT_MONTH, "service_category_2", "claim_id")
+    used = with_categories(dated, categories).select(
+        *PATIENT_MONTH, "service_category_2", "claim_id"
+    )
     members = covered.groupBy("year_month").agg(F.count("*").alias("members"))
     counted = (
         join_spread(used.distinct(), covered, PATIENT_MONTH, "semi")

@@ -42,7 +42,9 @@ def parse_pharmacy_claims(lines: DataFrame) -> DataFrame:
         text="nullif(get(fields, places[{place}] - 1), '')",
         required=("claim_id", "claim_line_number"),
         width="width",
-        file_faults={"missing header": "width IS NULL", "malformed header": "NOT header_well_formed"},
+        file_faults={
+            "missing header": "width IS NULL", "malformed header": "NOT header_well_formed"
+        },
     )
 
 
@@ -71,12 +73,15 @@ def rejected(parsed: DataFrame) -> DataFrame:
 def load_report(parsed: DataFrame) -> DataFrame:
     """The numbers of loaded and rejected lines of each file."""
     return parsed.groupBy("file_name").agg(
-        F.expr("count_if(reason IS NULL) AS loaded_lines"), F.count("reason").alias("rejected_lines")
+        F.expr("count_if(reason IS NULL) AS loaded_lines"),
+        F.count("reason").alias("rejected_lines"),
     )
 
 
 def _data_lines(lines: DataFrame, first_line: int) -> DataFrame:
-    return lines.where(f"line_number >= {first_line} AND line_text <> ''").select(*POSITION, "line_text")
+    return lines.where(f"line_number >= {first_line} AND line_text <> ''").select(
+        *POSITION, "line_text"
+    )
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
@@ -109,9 +114,13 @@ def _typed(
         "stray quote": "NOT well_formed",
         "wrong number of fields": f"size(fields) <> {width or len(schema)}",
         **{f"missing {name}": f"text_{name} IS NULL" for name in required},
-        **{f"invalid {name}": f"{name} IS NULL AND text_{name} IS NOT NULL" for name in typed_names},
+        **{
+            f"invalid {name}": f"{name} IS NULL AND text_{name} IS NOT NULL" for name in typed_names
+        },
     }
-    first_fault = " ".join(f"WHEN {fault} THEN {quoted(reason)}" for reason, fault in faults.items())
+    first_fault = " ".join(
+        f"WHEN {fault} THEN {quoted(reason)}" for reason, fault in faults.items()
+    )
     return (
         records.withColumns(texts)
         .withColumns(values)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimloom.sources.schemas import numbered
+from claimloom.sources.schemas import CODE_SLOTS, numbered
 
 # The first two digits of a bill type name the kind of facility and of care.
 BILL_CLASS = "left(bill_type_code, 2)"
@@ -25,6 +25,6 @@ def diagnosis_date() -> Column:
     )
 
 
-def code_slots(stem: str) -> Column:
-    """The 25 numbered columns of one kind, such as diagnosis_code, as an array with its nulls."""
-    return F.expr(f"array({', '.join(numbered(stem))})")
+def code_slots(stem: str, count: int = CODE_SLOTS) -> Column:
+    """The numbered columns of one kind, such as diagnosis_code, as an array with its nulls."""
+    return F.expr(f"array({', '.join(numbered(stem, count))})")

@@ -22,10 +22,13 @@ def one_of(expression: str, values: Iterable[str]) -> str:
     return f"{expression} IN ({', '.join(map(quoted, values))})"
 
 
-def label_for(expression: str, groups: Mapping[str, Iterable[str]], other: str | None = None) -> str:
+def label_for(
+    expression: str, groups: Mapping[str, Iterable[str]], other: str | None = None
+) -> str:
     """The name of the group that holds the expression's value, else `other`."""
     branches = " ".join(
-        f"WHEN {one_of(expression, values)} THEN {quoted(label)}" for label, values in groups.items()
+        f"WHEN {one_of(expression, values)} THEN {quoted(label)}"
+        for label, values in groups.items()
     )
     return f"CASE {branches} ELSE {'NULL' if other is None else quoted(other)} END"
 

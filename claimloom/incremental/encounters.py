@@ -31,7 +31,9 @@ def apply_encounter_batch(
         def of_patients(name: str, like: DataFrame) -> DataFrame:
             return join_spread(draft.read(name, like), patients, ["patient_id"], "semi")
 
-        after = merge.describe_encounters(merge.assign_encounters(stage(of_patients(CLAIMS, headers))))
+        after = merge.describe_encounters(
+            merge.assign_encounters(stage(of_patients(CLAIMS, headers)))
+        )
         changes = draft.append(CHANGES, _differences(of_patients(ENCOUNTERS, after), after, batch))
         current = changes.where("change <> 'delete'").select(*after.columns)
         draft.merge(ENCOUNTERS, current, ["encounter_id"], replacing=changes)

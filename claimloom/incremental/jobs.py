@@ -21,9 +21,7 @@ SCORE_HISTORY, FACTOR_HISTORY = "risk_score_history", "risk_factor_history"
 KNOWN_FROM = {"medical_claim": "paid_date", "eligibility": "enrollment_start_date"}
 
 
-def refresh_spend(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batch: int = 0
-) -> DataFrame:
+def refresh_spend(spark: SparkSession, input_dir: str, output_dir: str, batch: int) -> DataFrame:
     """Add the delivery in `input_dir` to the stored patient-month spend, and return that table."""
     inputs, store = ParquetInputs(spark, input_dir), TableStore(spark, output_dir)
     spend.apply_spend_batch(
@@ -33,7 +31,7 @@ def refresh_spend(
 
 
 def refresh_encounters(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batch: int = 0
+    spark: SparkSession, input_dir: str, output_dir: str, batch: int
 ) -> DataFrame:
     """Add the delivery in `input_dir` to the stored encounters, and return their change log."""
     inputs, store = ParquetInputs(spark, input_dir), TableStore(spark, output_dir)
@@ -90,7 +88,9 @@ def _record_runs(
 ) -> DataFrame:
     """Compute the table for the dates that the history lacks, then add them in date order."""
     run_dates = sorted(run_dates or scoring_dates(run.settings))
-    pending = [day for day in dict.fromkeys(run_dates) if not store.has_commit(f"{name}.{day}")]
+    model = f"{run.settings.model_version}.{run.settings.payment_year}"
+    labels = {day: f"{name}.{model}.{day}" for day in run_dates}
+    pending = [day for day, label in labels.items() if not store.has_commit(label)]
     results = side_by_side(run.spark, lambda day: _known_on(run, day).stored(table), pending)
     rows_on = dict(zip(pending, results))
 
@@ -98,7 +98,7 @@ def _record_runs(
         add(draft, rows_on[day].drop("date_calculated"), day)
 
     for day in run_dates:
-        store.commit_once(f"{name}.{day}", partial(add_run, day))
+        store.commit_once(labels[day], partial(add_run, day))
     return store.read(name)
 
 

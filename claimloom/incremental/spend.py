@@ -34,7 +34,10 @@ _LINE_COLUMNS = (
 
 # What a row keeps track of, and what a line with a sign of 1 or -1 adds to it.
 _TALLIES = {
-    **{f"total_{measure}": f"IF(sign > 0, {measure}_amount, -{measure}_amount)" for measure in MEASURES},
+    **{
+        f"total_{measure}": f"IF(sign > 0, {measure}_amount, -{measure}_amount)"
+        for measure in MEASURES
+    },
     **{f"{measure}_count": f"IF({measure}_amount IS NULL, 0, sign)" for measure in MEASURES},
     "line_count": "sign",
 }
@@ -56,7 +59,9 @@ def apply_spend_batch(
             contributions(earlier.unionByName(arrived), pharmacy, 1)
             .unionByName(contributions(earlier, pharmacy.limit(0), -1))
             .groupBy(*SPEND_KEY)
-            .agg(*(F.expr(f"coalesce(sum({step}), 0) AS {name}") for name, step in _TALLIES.items()))
+            .agg(
+                *(F.expr(f"coalesce(sum({step}), 0) AS {name}") for name, step in _TALLIES.items())
+            )
             .where(" OR ".join(f"{name} <> 0" for name in _TALLIES))
             .withColumn("last_changed_batch", F.lit(batch))
         )
@@ -80,6 +85,8 @@ def _add_to_stored(differences: DataFrame, stored: DataFrame) -> DataFrame:
         join_spread(differences, before, SPEND_KEY, "left", null_safe=True)
         .withColumns(sums)
         .withColumns(totals)
-        .withColumn("last_changed_batch", F.expr(f"IF({same}, old.last_changed_batch, last_changed_batch)"))
+        .withColumn(
+            "last_changed_batch", F.expr(f"IF({same}, old.last_changed_batch, last_changed_batch)")
+        )
         .drop("old")
     )

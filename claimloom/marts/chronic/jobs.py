@@ -13,7 +13,7 @@ from claimloom.sources.store import TableStore
 
 def rule_matches(run: Run) -> DataFrame:
     return rules.encounter_matches(
-        run.stored(core.encounters),
+        run.table(core.encounters),
         run.table(core.stay_conditions),
         run.table(core.stay_procedures),
         run.inputs["chronic_rule"],
@@ -47,7 +47,9 @@ def finding_flags(run: Run) -> DataFrame:
 
 
 def family_conditions(run: Run) -> DataFrame:
-    return families.patient_conditions(run.inputs["medical_claim"], run.inputs["condition_hierarchy"])
+    return families.patient_conditions(
+        run.inputs["medical_claim"], run.inputs["condition_hierarchy"]
+    )
 
 
 def family_flags(run: Run) -> DataFrame:

@@ -9,7 +9,7 @@ from claimloom.marts.encounters.attach import PATIENT_CLAIM, label_lines
 from claimloom.marts.encounters.merge import ENCOUNTER_TYPE
 from claimloom.operators.joins import join_spread
 from claimloom.operators.lookups import with_descriptions
-from claimloom.sources.schemas import MEDICAL_CLAIM
+from claimloom.sources.schemas import CODE_SLOTS, MEDICAL_CLAIM, numbered
 
 AMOUNTS = ("paid_amount", "allowed_amount", "charge_amount", "total_cost_amount")
 PROVIDERS = ("rendering_npi", "billing_npi", "facility_npi")
@@ -41,24 +41,13 @@ def medical_claims(lines: DataFrame, entries: DataFrame, categories: DataFrame)
 
 def conditions(lines: DataFrame, merged: DataFrame, terminology: DataFrame) -> DataFrame:
     """One described row per distinct diagnosis of a claim, with its rank and encounter."""
-    diagnoses = (
-        lines.select(
-            *PATIENT_CLAIM,
-            diagnosis_date().alias("condition_date"),
-            F.col("diagnosis_code_type").alias("code_type"),
-            "data_source",
-            code_slots("diagnosis_code").alias("codes"),
-            code_slots("diagnosis_poa").alias("details"),
-        )
-        .transform(_one_row_per_code)
-        .distinct()
-    )
+    diagnoses = _diagnosis_rows(lines, [*PATIENT_CLAIM, "data_source"]).distinct()
     described = with_descriptions(
-        _with_encounter_id(diagnoses, merged),
+        _with_encounter_id(diagnoses, merged, "left"),
         terminology,
         {
             "description": ("code", "icd_10_cm"),
-            "present_on_admit_description": ("detail", "present_on_admission"),
+            "present_on_admit_description": ("present_on_admit_code", "present_on_admission"),
         },
     )
     return described.selectExpr(
@@ -69,8 +58,8 @@ def conditions(lines: DataFrame, merged: DataFrame, terminology: DataFrame) -> D
         "code_type",
         "code",
         "description",
-        "slot + 1 AS diagnosis_rank",
-        "detail AS present_on_admit_code",
+        "diagnosis_rank",
+        "present_on_admit_code",
         "present_on_admit_description",
         "data_source",
     )
@@ -78,26 +67,16 @@ def conditions(lines: DataFrame, merged: DataFrame, terminology: DataFrame) -> D
 
 def procedures(lines: DataFrame, merged: DataFrame, terminology: DataFrame) -> DataFrame:
     """One described row per distinct procedure of a claim, with its date and encounter."""
-    performed = (
-        lines.select(
-            *PATIENT_CLAIM,
-            F.col("procedure_code_type").alias("code_type"),
-            "rendering_npi",
-            "data_source",
-            code_slots("procedure_code").alias("codes"),
-            code_slots("procedure_date").alias("details"),
-        )
-        .transform(_one_row_per_code)
-        .drop("slot")
-        .distinct()
-    )
+    performed = _procedure_rows(lines, [*PATIENT_CLAIM, "rendering_npi", "data_source"]).distinct()
     described = with_descriptions(
-        _with_encounter_id(performed, merged), terminology, {"description": ("code", "icd_10_pcs")}
+        _with_encounter_id(performed, merged, "left"),
+        terminology,
+        {"description": ("code", "icd_10_pcs")},
     )
     return described.selectExpr(
         "encounter_id",
         *PATIENT_CLAIM,
-        "detail AS procedure_date",
+        "procedure_date",
         "code_type",
         "code",
         "description",
@@ -106,9 +85,14 @@ def procedures(lines: DataFrame, merged: DataFrame, terminology: DataFrame) -> D
     )
 
 
-def inpatient_lines(lines: DataFrame, merged: DataFrame) -> DataFrame:
-    """The lines of the facility claims that make up the encounters."""
-    return join_spread(lines, merged.select(*PATIENT_CLAIM), PATIENT_CLAIM, "semi")
+def stay_conditions(lines: DataFrame, merged: DataFrame, ranks: int = CODE_SLOTS) -> DataFrame:
+    """The encounters' rows of `conditions` up to a rank, undescribed and with repeats."""
+    return _diagnosis_rows(_with_encounter_id(lines, merged), ["encounter_id", "claim_id"], ranks)
+
+
+def stay_procedures(lines: DataFrame, merged: DataFrame) -> DataFrame:
+    """The encounters' rows of `procedures`, undescribed and with repeats."""
+    return _procedure_rows(_with_encounter_id(lines, merged), ["encounter_id"])
 
 
 def encounters(
@@ -120,7 +104,7 @@ def encounters(
         *PATIENT_CLAIM, *AMOUNTS, *greatest
     )
     totals = (
-        join_spread(billed, merged.select(*PATIENT_CLAIM, "encounter_id"), PATIENT_CLAIM)
+        _with_encounter_id(billed, merged)
         .groupBy("encounter_id")
         .agg(
             *(F.expr(f"sum({name}) AS {name}") for name in AMOUNTS),
@@ -152,15 +136,32 @@ def encounters(
     )
 
 
-def _one_row_per_code(lines: DataFrame) -> DataFrame:
-    """Turn the parallel arrays `codes` and `details` into rows of slot, code and detail."""
-    return (
-        lines.selectExpr("*", "posexplode(codes) AS (slot, code)")
-        .where("code IS NOT NULL")
-        .withColumn("detail", F.expr("details[slot]"))
-        .drop("codes", "details")
+def _diagnosis_rows(lines: DataFrame, keep: list[str], ranks: int = CODE_SLOTS) -> DataFrame:
+    slots = lines.select(
+        "*", F.posexplode(code_slots("diagnosis_code", ranks)).alias("slot", "code")
+    )
+    present_on_admit = f"elt(slot + 1, {', '.join(numbered('diagnosis_poa', ranks))})"
+    return slots.where("code IS NOT NULL").select(
+        *keep,
+        diagnosis_date().alias("condition_date"),
+        F.expr("diagnosis_code_type AS code_type"),
+        "code",
+        F.expr("slot + 1 AS diagnosis_rank"),
+        F.expr(f"{present_on_admit} AS present_on_admit_code"),
+    )
+
+
+def _procedure_rows(lines: DataFrame, keep: list[str]) -> DataFrame:
+    slots = lines.select(
+        *keep,
+        "procedure_code_type",
+        code_slots("procedure_date").alias("dates"),
+        F.posexplode(code_slots("procedure_code")).alias("slot", "code"),
+    )
+    return slots.where("code IS NOT NULL").selectExpr(
+        *keep, "procedure_code_type AS code_type", "code", "dates[slot] AS procedure_date"
     )
 
 
-def _with_encounter_id(rows: DataFrame, merged: DataFrame) -> DataFrame:
-    return join_spread(rows, merged.select(*PATIENT_CLAIM, "encounter_id"), PATIENT_CLAIM, "left")
+def _with_encounter_id(rows: DataFrame, merged: DataFrame, how: str = "inner") -> DataFrame:
+    return join_spread(rows, merged.select(*PATIENT_CLAIM, "encounter_id"), PATIENT_CLAIM, how)

@@ -10,7 +10,7 @@ from claimloom.operators.joins import union_all
 from claimloom.plans.mart import Mart
 from claimloom.plans.run import Run
 from claimloom.sources.inputs import conform
-from claimloom.sources.schemas import ELIGIBILITY, PHARMACY_CLAIM
+from claimloom.sources.schemas import CODE_SLOTS, ELIGIBILITY, PHARMACY_CLAIM
 
 
 def eligibility(run: Run) -> DataFrame:
@@ -24,7 +24,7 @@ def pharmacy_claims(run: Run) -> DataFrame:
 def medical_claims(run: Run) -> DataFrame:
     return claims.medical_claims(
         run.inputs["medical_claim"],
-        run.table(grouper.claim_entries),
+        run.stored(grouper.claim_entries),
         run.table(services.categories),
     )
 
@@ -54,22 +54,21 @@ def providers(run: Run) -> DataFrame:
     return people.providers(run.inputs["provider"], run.inputs["medical_claim"])
 
 
-def stay_conditions(run: Run) -> DataFrame:
+def stay_conditions(run: Run, ranks: int = CODE_SLOTS) -> DataFrame:
     """The conditions that have an encounter, without working out all others just to drop them."""
     if run.keeps(conditions):
-        return run.stored(conditions).where("encounter_id IS NOT NULL")
+        return run.stored(conditions).where(
+            f"encounter_id IS NOT NULL AND diagnosis_rank <= {ranks}"
+        )
     merged = run.stored(grouper.merged_claims)
-    lines = claims.inpatient_lines(run.inputs["medical_claim"], merged)
-    return claims.conditions(lines, merged, run.inputs["terminology"])
+    return claims.stay_conditions(run.inputs["medical_claim"], merged, ranks)
 
 
 def stay_procedures(run: Run) -> DataFrame:
     """The procedures that have an encounter."""
     if run.keeps(procedures):
         return run.stored(procedures).where("encounter_id IS NOT NULL")
-    merged = run.stored(grouper.merged_claims)
-    lines = claims.inpatient_lines(run.inputs["medical_claim"], merged)
-    return claims.procedures(lines, merged, run.inputs["terminology"])
+    return claims.stay_procedures(run.inputs["medical_claim"], run.stored(grouper.merged_claims))
 
 
 CORE_TABLES = {
@@ -111,7 +110,9 @@ MART = Mart(
 )
 
 
-def core_model_mart(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def core_model_mart(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the eight core tables and return control totals measured on what was written."""
     return MART.publish(Run.over(spark, input_dir), output_dir).read("core_model_mart")
 

@@ -1,4 +1,6 @@
-SELECT 'medical claims without enrollment' AS test_description, count(DISTINCT claim_id) AS claim_count
+SELECT
+    'medical claims without enrollment' AS test_description,
+    count(DISTINCT claim_id) AS claim_count
 FROM medical_claim ANTI JOIN eligibility USING (patient_id)
 UNION ALL
 SELECT 'rx claims without enrollment', count(DISTINCT claim_id)

@@ -37,7 +37,7 @@ def attach_professional_claims(lines: DataFrame, encounters: DataFrame) -> DataF
         F.expr(f"max(coalesce({ends}, {starts})) AS end_date"),
     )
     wanted = never_broadcast(lines.where(in_hospital).select("claim_id").distinct())
-    claims = join_spread(dated, wanted, ["claim_id"], "semi")
+    claims = join_spread(dated, wanted, ["claim_id"])
     placed = with_containing(claims, "start_date", "end_date", encounters, STAYS, "encounter_count")
     return placed.selectExpr(
         *claims.columns,
@@ -61,7 +61,9 @@ def encounter_claims(merged: DataFrame, attached: DataFrame) -> DataFrame:
 
 
 def claim_entries(
-    merged: DataFrame, encounters: DataFrame, attached: DataFrame, include_professional: bool = False
+    merged: DataFrame, encounters: DataFrame, attached: DataFrame, include_professional: bool = (
+        False
+    )
 ) -> DataFrame:
     """What is known about the encounter of each facility, orphan or ambiguous claim.
 

@@ -37,15 +37,19 @@ def stay_claims(run: Run) -> DataFrame:
 
 
 def claim_entries(run: Run) -> DataFrame:
-    merged = run.stored(merged_claims)
-    return attach.claim_entries(merged, run.table(stays), run.table(attached_claims))
+    return attach.claim_entries(
+        run.stored(merged_claims),
+        run.table(stays),
+        run.table(attached_claims),
+        run.settings.include_professional,
+    )
 
 
 def labelled_lines(run: Run) -> DataFrame:
     own = ["claim_id", "claim_line_number", "claim_type", "patient_id"]
     labelled = attach.label_lines(
         run.inputs["medical_claim"].select(*own, "data_source"),
-        run.table(claim_entries),
+        run.stored(claim_entries),
         run.table(services.categories),
     )
     return labelled.selectExpr(
@@ -85,7 +89,9 @@ def acute_claim_quality_summary(spark: SparkSession, input_dir: str) -> DataFram
 
 def inpatient_claim_merge(spark: SparkSession, input_dir: str) -> DataFrame:
     """The encounter of each acute claim, after merging overlapping and continued claims."""
-    return merged_claims(Run.over(spark, input_dir)).select("claim_id", "patient_id", "encounter_id")
+    return merged_claims(Run.over(spark, input_dir)).select(
+        "claim_id", "patient_id", "encounter_id"
+    )
 
 
 def inpatient_encounters(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -58,7 +58,9 @@ def enrollment_periods(eligibility: DataFrame) -> DataFrame:
         "patient_id", "enrollment_start_date AS period_start", "enrollment_end_date AS period_end"
     )
     # Periods are disjoint, so the calendar bounds this window.
-    previous_end = F.lag("period_end").over(Window.partitionBy("patient_id").orderBy("period_start"))
+    previous_end = F.lag("period_end").over(
+        Window.partitionBy("patient_id").orderBy("period_start")
+    )
     return merge_adjacent(spans, "patient_id", "period_start", "period_end").withColumns(
         {
             "covered_days": F.datediff("period_end", "period_start") + 1,

@@ -1,6 +1,6 @@
 """From claim lines to spend per patient and month, and from there to averages per member."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.claims import service_date
@@ -34,39 +34,55 @@ def patient_month_spend(lines: DataFrame, categories: DataFrame, pharmacy: DataF
     return spend_lines(lines, categories, pharmacy).groupBy(*SPEND_KEY).agg(*totals)
 
 
-def wide_columns() -> dict[str, tuple[str, tuple[str, ...]]]:
-    """Each amount column of the wide table, with its measure and the finest categories it adds."""
-    first_level = {**CATEGORY_TREE, PHARMACY: (PHARMACY,), OTHER: (OTHER,)}
-    second_level = sorted(name for names in CATEGORY_TREE.values() for name in names)
-    medical = (*second_level, OTHER)
-    columns = {}
-    for measure in MEASURES:
-        columns[f"total_{measure}"] = measure, (*medical, PHARMACY)
-        columns[f"medical_{measure}"] = measure, medical
-        for category, parts in [*first_level.items(), *((name, (name,)) for name in second_level)]:
-            name = f"{category.lower().replace(' ', '_')}_{measure}"
-            # Office Visit exists on both levels.
-            columns[f"{name}_2" if name in columns else name] = measure, parts
-    return columns
+def member_month_amounts(member_months: DataFrame, spend: DataFrame) -> DataFrame:
+    """Each member month with `spent`, its totals by finest category; null if there are none.
 
+    A patient with two payers has their whole spend in both rows. The few categories of a month
+    travel as one map, and become fifty columns only in `spend_columns`.
+    """
+    category = F.expr("coalesce(service_category_2, service_category_1)")
+    by_month = spend.withColumn("category", category).groupBy(*PATIENT_MONTH).agg(
+        _totals_by_category()
+    )
+    return member_months.select(*PATIENT_MONTH, "payer").join(by_month, PATIENT_MONTH, "left")
+
+
+def spend_columns(amounts: DataFrame) -> DataFrame:
+    """Replace `spent` by a paid and an allowed column per category of either level, never null."""
+    kept = amounts.drop("spent").columns
+    columns = _wide_columns()
+    finest = dict.fromkeys(part for parts in columns.values() for part in parts)
+    looked_up = amounts.selectExpr(
+        *kept,
+        *(
+            f"coalesce(spent[{quoted(category)}].total_{measure}, 0) AS `{category} {measure}`"
+            for category, measure in finest
+        ),
+    )
+    return looked_up.selectExpr(
+        *kept,
+        *(
+            " + ".join(f"`{category} {measure}`" for category, measure in parts) + f" AS {name}"
+            for name, parts in columns.items()
+        ),
+    )
 
-def member_month_spend(member_months: DataFrame, spend: DataFrame) -> DataFrame:
-    """One wide row per member month, 0 where nothing was spent. Each payer shows the whole spend.
 
-    A month's few categories cross the join as a map and become fifty columns only afterwards.
-    """
-    category = "coalesce(service_category_2, service_category_1)"
-    entry = f"struct({category}, struct(total_paid, total_allowed))"
-    by_month = spend.groupBy(*PATIENT_MONTH).agg(
-        F.expr(f"map_from_entries(collect_list({entry})) AS spent")
+def per_member_per_month(amounts: DataFrame) -> DataFrame:
+    """Each month's member count and its mean of every one of the `spend_columns`."""
+    by_category = (
+        amounts.selectExpr("year_month", "posexplode_outer(spent) AS (place, category, totals)")
+        .groupBy("year_month", "category")
+        .agg(
+            F.expr("count_if(coalesce(place, 0) = 0) AS members"),
+            *(F.sum(f"totals.total_{measure}").alias(f"total_{measure}") for measure in MEASURES),
+        )
     )
-    amounts = (
-        " + ".join(f"coalesce(spent[{quoted(part)}].total_{measure}, 0)" for part in parts)
-        + f" AS {name}"
-        for name, (measure, parts) in wide_columns().items()
+    months = by_category.groupBy("year_month").agg(
+        F.sum("members").alias("member_months"), _totals_by_category()
     )
-    members = member_months.select(*PATIENT_MONTH, "payer")
-    return members.join(by_month, PATIENT_MONTH, "left").selectExpr(*members.columns, *amounts)
+    means = (f"CAST({name} AS DOUBLE) / member_months AS {name}" for name in _wide_columns())
+    return spend_columns(months).selectExpr("year_month", "member_months", *means)
 
 
 def member_month_paid(member_months: DataFrame, spend: DataFrame) -> DataFrame:
@@ -76,7 +92,25 @@ def member_month_paid(member_months: DataFrame, spend: DataFrame) -> DataFrame:
     return joined.withColumn("total_paid", F.expr("coalesce(total_paid, 0)"))
 
 
-def per_member_per_month(wide: DataFrame) -> DataFrame:
-    """Each month's member count and the mean of every amount column of `member_month_spend`."""
-    means = (F.expr(f"CAST(sum({name}) AS DOUBLE) / count(*) AS {name}") for name in wide_columns())
-    return wide.groupBy("year_month").agg(F.count("*").alias("member_months"), *means)
+def _totals_by_category() -> Column:
+    entries = "collect_list(struct(category, struct(total_paid, total_allowed)))"
+    return F.expr(f"map_from_entries({entries} FILTER (WHERE category IS NOT NULL)) AS spent")
+
+
+def _wide_columns() -> dict[str, list[tuple[str, str]]]:
+    """Each amount column of the wide tables, with the finest categories and measure it adds up."""
+    second_level = sorted(name for names in CATEGORY_TREE.values() for name in names)
+    groups = [
+        ("total", (*second_level, OTHER, PHARMACY)),
+        ("medical", (*second_level, OTHER)),
+        *CATEGORY_TREE.items(),
+        *((name, (name,)) for name in (PHARMACY, OTHER, *second_level)),
+    ]
+    columns = {}
+    for measure in MEASURES:
+        for group, categories in groups:
+            name = f"{group.lower().replace(' ', '_')}_{measure}"
+            # Office Visit exists on both levels.
+            name += "_2" if name in columns else ""
+            columns[name] = [(category, measure) for category in categories]
+    return columns

@@ -44,7 +44,9 @@ class RowTest:
 
 
 def _missing(source_table: str, claim_type: str, column: str) -> RowTest:
-    return RowTest(source_table, claim_type, "missing_values", f"{column} missing", f"{column} IS NULL")
+    return RowTest(
+        source_table, claim_type, "missing_values", f"{column} missing", f"{column} IS NULL"
+    )
 
 
 def _invalid(
@@ -200,7 +202,11 @@ _CLASSIFYING = _tests_of(
     "revenue_center_code",
 )
 _MERGING = _CLASSIFYING + _tests_of(
-    "claim_start_date", "claim_end_date", "discharge_disposition_code", "ms_drg_code", "facility_npi"
+    "claim_start_date",
+    "claim_end_date",
+    "discharge_disposition_code",
+    "ms_drg_code",
+    "facility_npi",
 )
 _DIAGNOSING = _MERGING + _tests_of("diagnosis_code_1")
 

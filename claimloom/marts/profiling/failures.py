@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from claimloom.functions.sql import quoted, varies
 from claimloom.marts.profiling import catalog
 from claimloom.marts.profiling.catalog import ALL, ELIGIBILITY, GRAINS, MEDICAL, RowTest
-from claimloom.operators.joins import join_spread, never_broadcast, union_all
+from claimloom.operators.joins import join_spread, union_all
 from claimloom.operators.lookups import with_code_checks
+from claimloom.operators.staging import stage
 
 FAILURE = ("source_table", "claim_type", "test_category", "test_name", "foreign_key")
 
@@ -59,17 +60,15 @@ def lines_with_uneven_headers(lines: DataFrame) -> DataFrame:
     numbers per claim and not over a hundred columns.
     """
     # The hash skips nulls; the zeros between the columns keep each value in its place.
-    fingerprints = " ".join(
-        f"WHEN {quoted(claim_type)} THEN xxhash64({', 0, '.join(columns)})"
+    headers = union_all(
+        lines.where(f"claim_type = {quoted(claim_type)}").selectExpr(
+            *_TYPED_CLAIM, f"xxhash64({', 0, '.join(columns)}) AS header"
+        )
         for claim_type, columns in catalog.HEADER_COLUMNS.items()
     )
-    uneven = (
-        lines.selectExpr(*_TYPED_CLAIM, f"CASE claim_type {fingerprints} END AS header")
-        .groupBy(*_TYPED_CLAIM)
-        .agg(F.expr(f"{varies('header')} AS uneven"))
-        .where("uneven")
-    )
-    return join_spread(lines, never_broadcast(uneven), _TYPED_CLAIM, "semi")
+    uneven = headers.groupBy(*_TYPED_CLAIM).agg(F.expr(f"{varies('header')} AS uneven"))
+    # Stored, so that the planner knows whether they are few enough to spare the lines a shuffle.
+    return join_spread(lines, stage(uneven.where("uneven")), _TYPED_CLAIM, "semi")
 
 
 def header_conflicts(uneven_lines: DataFrame) -> DataFrame:

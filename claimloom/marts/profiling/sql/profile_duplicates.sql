@@ -11,5 +11,6 @@ WITH repeated (source_table, test_name, foreign_key) AS (
             patient_id, member_id, enrollment_start_date, enrollment_end_date, payer, payer_type
     ) > 1
 )
-SELECT source_table, 'all' AS claim_type, 'duplicate_values' AS test_category, test_name, foreign_key
+SELECT
+    source_table, 'all' AS claim_type, 'duplicate_values' AS test_category, test_name, foreign_key
 FROM repeated

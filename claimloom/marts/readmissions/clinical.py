@@ -9,8 +9,9 @@ from claimloom.functions.sql import one_of, quoted
 from claimloom.marts.encounters.attach import PATIENT_CLAIM
 from claimloom.operators.joins import broadcast_if_small, join_spread, never_broadcast
 
-# Specialty cohorts by priority. The last is for encounters that fit no other.
-COHORTS = ("Surgery/Gynecology", "Cardiorespiratory", "Cardiovascular", "Neurology", "Medicine")
+# Specialty cohorts by priority. Medicine is also for encounters that fit no other.
+SURGERY, MEDICINE = "Surgery/Gynecology", "Medicine"
+COHORTS = (SURGERY, "Cardiorespiratory", "Cardiovascular", "Neurology", MEDICINE)
 
 # The value sets of the measure. A cohort set gives each of its codes a cohort as mapped_code.
 COHORT_SETS = ("cohort_dx_ccs", "cohort_px_ccs")
@@ -61,36 +62,36 @@ def with_clinical_traits(
 ) -> DataFrame:
     """Add planned_flag, specialty_cohort and excluded_flag after `with_primary_diagnosis`."""
     sets = _sets_by_code(value_set)
-    groups = px_map.selectExpr("icd_10_pcs AS code", "ccs_category")
-    performed = procedures.where("code_type = 'icd-10-pcs'").join(
-        broadcast_if_small(groups), "code", "left"
-    )
-    shown_by_procedure = {
-        "always_planned": _group_in("always_planned_px_ccs"),
-        "maybe_planned": f"{_code_in('maybe_planned_px_code')} OR {_group_in('maybe_planned_px_ccs')}",
-        "surgical": f"{_code_in('surgery_px_code')} OR {_group_in(f'cohort_px_ccs={COHORTS[0]}')}",
+    acute = f"{_code_in('acute_dx_code')} OR {_group_in('acute_dx_ccs')}"
+    always_planned = f"always_planned OR {_group_in('always_planned_dx_ccs')}"
+    flags = {
+        "planned_flag": f"{always_planned} OR (maybe_planned AND NOT ({acute}))",
+        "excluded_flag": _group_in("excluded_dx_ccs"),
     }
-    by_procedure = (
-        _with_sets(performed, sets, "code", "ccs_category")
-        .groupBy("encounter_id")
-        .agg(*(F.expr(f"bool_or({rule}) AS {name}") for name, rule in shown_by_procedure.items()))
-    )
-
-    acute = f"({_code_in('acute_dx_code')} OR {_group_in('acute_dx_ccs')})"
-    planned = f"always_planned OR {_group_in('always_planned_dx_ccs')} OR (maybe_planned AND NOT {acute})"
-    by_diagnosis = " ".join(
-        f"WHEN {_group_in(f'cohort_dx_ccs={cohort}')} THEN {quoted(cohort)}" for cohort in COHORTS
-    )
-    cohort = f"CASE WHEN surgical THEN {quoted(COHORTS[0])} {by_diagnosis} ELSE {quoted(COHORTS[-1])} END"
-    flags = flag_columns({"planned_flag": planned, "excluded_flag": _group_in("excluded_dx_ccs")})
+    cohort = F.when(F.col("surgical"), SURGERY)
+    for name in COHORTS:
+        cohort = cohort.when(F.expr(_group_in(f"cohort_dx_ccs={name}")), name)
     return (
         _with_sets(encounters, sets, "primary_diagnosis_code", "diagnosis_ccs")
-        .join(by_procedure, "encounter_id", "left")
-        .withColumns({**flags, "specialty_cohort": F.expr(cohort)})
-        .drop("code_sets", "group_sets", *shown_by_procedure)
+        .join(_procedure_traits(procedures, px_map, sets), "encounter_id", "left")
+        .withColumns({**flag_columns(flags), "specialty_cohort": cohort.otherwise(MEDICINE)})
+        .selectExpr(*encounters.columns, *flags, "specialty_cohort")
     )
 
 
+def _procedure_traits(procedures: DataFrame, px_map: DataFrame, sets: DataFrame) -> DataFrame:
+    """Whether any of an encounter's procedures is always_planned, maybe_planned or surgical."""
+    shown_by = {
+        "always_planned": [_group_in("always_planned_px_ccs")],
+        "maybe_planned": [_code_in("maybe_planned_px_code"), _group_in("maybe_planned_px_ccs")],
+        "surgical": [_code_in("surgery_px_code"), _group_in(f"cohort_px_ccs={SURGERY}")],
+    }
+    traits = (F.expr(f"bool_or({' OR '.join(ways)}) AS {name}") for name, ways in shown_by.items())
+    groups = broadcast_if_small(px_map.selectExpr("icd_10_pcs AS code", "ccs_category"))
+    performed = procedures.where("code_type = 'icd-10-pcs'").join(groups, "code", "left")
+    return _with_sets(performed, sets, "code", "ccs_category").groupBy("encounter_id").agg(*traits)
+
+
 def _sets_by_code(value_set: DataFrame) -> DataFrame:
     """For each code the names of its sets; a cohort set is written as SET=COHORT."""
     name = f"IF({one_of('set_name', COHORT_SETS)}, concat(set_name, '=', mapped_code), set_name)"
@@ -100,7 +101,9 @@ def _sets_by_code(value_set: DataFrame) -> DataFrame:
 
 def _with_sets(rows: DataFrame, sets: DataFrame, code: str, group: str) -> DataFrame:
     for column, added in ((code, "code_sets"), (group, "group_sets")):
-        rows = rows.join(sets.toDF("_code", added), F.expr(f"_code = {column}"), "left").drop("_code")
+        rows = (
+            rows.join(sets.toDF("_code", added), F.expr(f"_code = {column}"), "left").drop("_code")
+        )
     return rows
 
 

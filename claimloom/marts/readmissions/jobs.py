@@ -87,7 +87,7 @@ def _with_primary_diagnosis(encounters: DataFrame, run: Run) -> DataFrame:
     entries = run.table(grouper.claim_entries)
     return clinical.with_primary_diagnosis(
         encounters,
-        run.table(core.stay_conditions),
+        core.stay_conditions(run, ranks=1),
         clinical.institutional_claims(run.inputs["medical_claim"], entries),
         run.inputs["dx_category_map"],
     )

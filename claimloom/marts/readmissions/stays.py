@@ -50,7 +50,9 @@ STAY_COLUMNS = (
 _DATE_NAMES = {"encounter_start_date": "admit_date", "encounter_end_date": "discharge_date"}
 
 
-def with_quality_flags(encounters: DataFrame, stays: DataFrame, terminology: DataFrame) -> DataFrame:
+def with_quality_flags(
+    encounters: DataFrame, stays: DataFrame, terminology: DataFrame
+) -> DataFrame:
     """Add the `FAULTS` and disqualified_encounter_flag to encounters with a primary diagnosis.
 
     `stays` holds the dates of the same encounters and is searched for overlaps.
@@ -61,9 +63,13 @@ def with_quality_flags(encounters: DataFrame, stays: DataFrame, terminology: Dat
         "ms_drg_code": "ms_drg",
     }
     overlapping = _overlapping(stays).withColumn("overlapping", F.lit(True))
-    checked = with_code_checks(encounters, terminology, lists).join(overlapping, "encounter_id", "left")
+    checked = with_code_checks(encounters, terminology, lists).join(
+        overlapping, "encounter_id", "left"
+    )
     return checked.withColumns(flag_columns(FAULTS)).selectExpr(
-        *encounters.columns, f"greatest({', '.join(FAULTS)}) AS disqualified_encounter_flag", *FAULTS
+        *encounters.columns,
+        f"greatest({', '.join(FAULTS)}) AS disqualified_encounter_flag",
+        *FAULTS,
     )
 
 
@@ -117,7 +123,9 @@ def _overlapping(stays: DataFrame) -> DataFrame:
 def _with_next_stay(stays: DataFrame) -> DataFrame:
     timeline = Window.partitionBy("patient_id").orderBy("admit_date")
     days = "datediff(next_stay.admit_date, discharge_date)"
-    return stays.withColumn("next_stay", F.lead(F.struct(*stays.columns)).over(timeline)).selectExpr(
+    return stays.withColumn(
+        "next_stay", F.lead(F.struct(*stays.columns)).over(timeline)
+    ).selectExpr(
         "*",
         "IF(next_stay IS NULL, 0, 1) AS had_readmission_flag",
         f"{days} AS days_to_readmit",

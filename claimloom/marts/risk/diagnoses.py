@@ -33,11 +33,11 @@ def eligible_diagnoses(lines: DataFrame, value_set: DataFrame, settings: Setting
     # A claim's lines usually repeat the same codes, so only distinct lists are joined.
     coded = (
         lines.where("diagnosis_code_type = 'icd-10-cm'")
-        .select(*claim, F.array_compact(code_slots("diagnosis_code")).alias("codes"))
+        .select(*claim, code_slots("diagnosis_code").alias("codes"))
         .distinct()
     )
-    counted = join_spread(coded, never_broadcast(qualifying.select(*claim).distinct()), claim, "semi")
-    return counted.selectExpr("patient_id", "explode(codes) AS condition_code")
+    counted = join_spread(coded, never_broadcast(qualifying.select(*claim).distinct()), claim)
+    return counted.selectExpr("patient_id", "explode(codes) AS condition_code").dropna()
 
 
 def mapped_diagnoses(diagnoses: DataFrame, value_set: DataFrame, settings: Settings) -> DataFrame:

@@ -59,10 +59,11 @@ def members(eligibility: DataFrame, settings: Settings) -> DataFrame:
         .groupBy("patient_id")
         .agg(F.expr(f"{latest} AS span"), F.collect_set(status).alias("statuses"))
     )
+    age_day = f"make_date({settings.payment_year}, 2, 1)"
     enrolled = patients.selectExpr(
         "patient_id",
         "span.*",
-        f"floor(datediff(make_date({settings.payment_year}, 2, 1), span.birth_date) / 365.25) AS age",
+        f"floor(datediff({age_day}, span.birth_date) / 365.25) AS age",
         f"{label_for('span.dual_status_code', DUAL_STATUSES, 'Non')} AS dual_status",
         "size(statuses) = 0 AS enrollment_status_default",
         "explode(IF(size(statuses) = 0, array('New'), statuses)) AS enrollment_status",
@@ -84,5 +85,7 @@ def members(eligibility: DataFrame, settings: Settings) -> DataFrame:
 
 def _age_group() -> str:
     by_single_year = f"enrollment_status = 'New' AND age - {ENTITLEMENT_AGE} BETWEEN 0 AND 4"
-    bands = " ".join(f"WHEN age >= {low} THEN {quoted(AGE_BANDS[low])}" for low in reversed(AGE_BANDS))
+    bands = " ".join(
+        f"WHEN age >= {low} THEN {quoted(AGE_BANDS[low])}" for low in reversed(AGE_BANDS)
+    )
     return f"CASE WHEN {by_single_year} THEN CAST(age AS STRING) {bands} END"

@@ -26,7 +26,9 @@ ACUTE_SIGNS = {
 
 def with_drg_checks(lines: DataFrame, terminology: DataFrame) -> DataFrame:
     """Prepare lines for the conditions in `ACUTE_SIGNS`."""
-    return with_code_checks(lines, terminology, {"ms_drg_code": "ms_drg", "apr_drg_code": "apr_drg"})
+    return with_code_checks(
+        lines, terminology, {"ms_drg_code": "ms_drg", "apr_drg_code": "apr_drg"}
+    )
 
 
 def institutional_categories(lines: DataFrame, terminology: DataFrame) -> DataFrame:
@@ -39,7 +41,9 @@ def institutional_categories(lines: DataFrame, terminology: DataFrame) -> DataFr
 
     earned = {name: signs.has(name) for name in direct}
     earned[codes.ACUTE_INPATIENT] = signs.has(*ACUTE_SIGNS)
-    earned[codes.CLINIC] = f"{signs.has('clinic bill')} AND {signs.lacks(*codes.CLINIC_REVENUE_CODES)}"
+    earned[codes.CLINIC] = (
+        f"{signs.has('clinic bill')} AND {signs.lacks(*codes.CLINIC_REVENUE_CODES)}"
+    )
 
     institutional = lines.where("claim_type = 'institutional' AND claim_id IS NOT NULL").select(
         "claim_id", "bill_type_code", "revenue_center_code", "ms_drg_code", "apr_drg_code"

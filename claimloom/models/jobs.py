@@ -20,9 +20,8 @@ from claimloom.sources.store import TableStore
 
 
 def admissions(run: Run) -> DataFrame:
-    conditions = run.stored(core.stay_conditions)
     return readmission_risk.index_admissions(
-        run.table(readmissions.summary), conditions, run.table(core.patients)
+        run.table(readmissions.summary), run.table(core.stay_conditions), run.table(core.patients)
     )
 
 
@@ -70,7 +69,7 @@ def risk_weight_recalibration(
 def patient_condition_segments(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, segments: int = 6
 ) -> DataFrame:
-    """Put patients with similar chronic conditions into segments, and write the segments' centres."""
+    """Put patients with similar chronic conditions into segments, and write their centres."""
     run = Run.over(spark, input_dir)
     names = distinct_values(run.inputs["condition_hierarchy"], "condition_name")
     patients, centres = segment_patients(run.stored(chronic.condition_sets), names, segments)

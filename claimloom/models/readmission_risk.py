@@ -63,7 +63,9 @@ class ReadmissionModel:
 
     def score(self, admissions: DataFrame) -> DataFrame:
         """Add each admission's probability of an unplanned readmission."""
-        terms = (f"{self.weights[name]}D * {_value(name)}" for name in FEATURES if name in self.weights)
+        terms = (
+            f"{self.weights[name]}D * {_value(name)}" for name in FEATURES if name in self.weights
+        )
         log_odds = " + ".join([f"{self.weights[INTERCEPT]}D", *terms])
         return admissions.withColumn("probability", F.expr(f"1 / (1 + exp(-({log_odds})))"))
 
@@ -110,6 +112,7 @@ def quality_by_split(scored: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("split").orderBy("level")
     outranked = F.sum("negatives").over(so_far) - F.col("negatives") / 2
+    pairs = "CAST(sum(positives) AS DOUBLE) * sum(negatives)"
     return (
         levels.withColumn("outranked", outranked)
         .groupBy("split")
@@ -118,7 +121,7 @@ def quality_by_split(scored: DataFrame) -> DataFrame:
             F.expr("sum(positives) / sum(positives + negatives) AS observed_rate"),
             F.expr("sum(predicted) / sum(positives + negatives) AS predicted_rate"),
             F.expr("sum(squared_error) / sum(positives + negatives) AS brier_score"),
-            F.expr("try_divide(sum(positives * outranked), 1D * sum(positives) * sum(negatives)) AS roc_area"),
+            F.expr(f"try_divide(sum(positives * outranked), {pairs}) AS roc_area"),
         )
     )
 

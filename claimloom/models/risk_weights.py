@@ -16,7 +16,9 @@ def spend_examples(members: DataFrame, categories: DataFrame, member_paid: DataF
     targets = member_paid.groupBy("patient_id").agg(
         F.expr("CAST(sum(total_paid) AS DOUBLE) / count(*) AS target")
     )
-    traits = f"array('{INTERCEPT}', 'gender=' || gender, 'age=' || age_group, 'dual=' || dual_status)"
+    traits = (
+        f"array('{INTERCEPT}', 'gender=' || gender, 'age=' || age_group, 'dual=' || dual_status)"
+    )
     diseases = "transform(coalesce(hcc_codes, array()), code -> 'hcc=' || code)"
     return (
         members.where("enrollment_status = 'Continuing'")

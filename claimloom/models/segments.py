@@ -18,10 +18,11 @@ def segment_patients(
     `condition_sets` is read twice.
     """
     vocabulary = f"CAST(array({', '.join(map(quoted, condition_names))}) AS ARRAY<STRING>)"
+    number = f"CAST(array_position({vocabulary}, name) - 1 AS INT)"
     patients = condition_sets.selectExpr(
         "patient_id",
         "size(conditions) AS condition_count",
-        f"transform(conditions, name -> CAST(array_position({vocabulary}, name) - 1 AS INT)) AS numbers",
+        f"transform(conditions, name -> {number}) AS numbers",
     )
     solution = k_means(patients, "numbers", len(condition_names), segments)
     centres = constant_table(

@@ -18,7 +18,9 @@ from claimloom.operators.joins import join_spread
 from claimloom.operators.staging import stage
 
 
-def links_through(rows: DataFrame, node: str, shared: Sequence[str], having: str = "true") -> DataFrame:
+def links_through(
+    rows: DataFrame, node: str, shared: Sequence[str], having: str = "true"
+) -> DataFrame:
     """Links (a, b) that connect all nodes with equal, non-null `shared` columns.
 
     Each node links to its group's smallest, so a group of n nodes gives n links and not n squared.

@@ -128,4 +128,6 @@ def _by_stretch(spans: DataFrame) -> DataFrame:
 
 def _stretch(date: str) -> str:
     earliest, latest = STRETCH_LIMITS
-    return f"unix_date(least(greatest({date}, DATE'{earliest}'), DATE'{latest}')) DIV {STRETCH_DAYS}"
+    return (
+        f"unix_date(least(greatest({date}, DATE'{earliest}'), DATE'{latest}')) DIV {STRETCH_DAYS}"
+    )

@@ -29,7 +29,9 @@ def with_descriptions(
     return rows.drop(*(f"_term_{added}" for added in lookups))
 
 
-def with_code_checks(rows: DataFrame, terminology: DataFrame, lists: Mapping[str, str]) -> DataFrame:
+def with_code_checks(
+    rows: DataFrame, terminology: DataFrame, lists: Mapping[str, str]
+) -> DataFrame:
     """Look each column up in its list, so that `is_listed` and `is_unlisted` can be asked."""
     lookups = {f"_listed_{column}": (column, code_system) for column, code_system in lists.items()}
     return with_descriptions(rows, terminology.withColumn("description", F.lit(True)), lookups)

@@ -14,7 +14,9 @@ def top_share(rows: DataFrame, group: str, amount: str, tie_break: str, one_in:
     """
     order = [F.desc(amount), F.asc(tie_break)]
     # Stored, because the slice bounds come from a sample and must be the same for both uses.
-    sliced = stage(rows.repartitionByRange(group, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = stage(
+        rows.repartitionByRange(group, *order).withColumn("_slice", F.spark_partition_id())
+    )
 
     whole = Window.partitionBy(group)
     so_far = whole.orderBy("_slice")

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.sql import identifier, quoted
+from claimloom.operators.joins import broadcast_if_small
+from claimloom.operators.lookups import constant_table
 
 
 def matching_labels(
@@ -24,6 +26,36 @@ def count_matches(rows: DataFrame, rules: Mapping[str, str], label: str, count:
     return totals.selectExpr(f"explode(totals) AS ({label}, {count})")
 
 
+class LabelBits:
+    """Which of a fixed list of labels each group of rows has.
+
+    It does the work of a pivot, but a row crosses the shuffle with one bit per label and not with
+    one column, and the aggregation stays in generated code however many labels there are.
+    """
+
+    def __init__(self, labels: Sequence[str]):
+        self._places = {label: divmod(number, 64) for number, label in enumerate(labels)}
+
+    def per_group(self, rows: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
+        """One row per group of `keys`, ready for `has`. `label` is a SQL expression."""
+        places = constant_table(
+            rows.sparkSession,
+            "_label string, _word int, _bit int",
+            ((name, *place) for name, place in self._places.items()),
+        )
+        words = (
+            F.expr(f"bit_or(IF(_word = {word}, shiftleft(1L, _bit), 0L)) AS _word_{word}")
+            for word in range(len(self._places) // 64 + 1)
+        )
+        placed = rows.join(broadcast_if_small(places), F.expr(f"_label = {label}"), "left")
+        return placed.groupBy(*keys).agg(*words)
+
+    def has(self, label: str) -> str:
+        """The condition that a group has the label."""
+        word, bit = self._places[label]
+        return f"getbit(_word_{word}, {bit}) = 1"
+
+
 def wide_table(rows: DataFrame, keys: Sequence[str], cells: Iterable[tuple[str, str]]) -> DataFrame:
     """The keys, and one column for each name and SQL expression in `cells`.
 

@@ -57,7 +57,9 @@ def _with_running(
         rows.withColumns(
             {
                 "_edge": F.row_number().over(in_day) == 1,
-                "_carried": aggregate(value).over(in_day.rowsBetween(start, Window.unboundedFollowing)),
+                "_carried": aggregate(value).over(
+                    in_day.rowsBetween(start, Window.unboundedFollowing)
+                ),
             }
         )
         .withColumn("_carried", F.when(F.col("_edge"), aggregate("_carried").over(earlier_days)))

@@ -112,7 +112,9 @@ def _distances(centres: np.ndarray, items: str) -> Column:
 
     def distance(centre: np.ndarray) -> str:
         gains = ", ".join(f"{gain}D" for gain in 1 - 2 * centre)
-        return f"aggregate({items}, {centre @ centre}D, (total, item) -> total + array({gains})[item])"
+        return (
+            f"aggregate({items}, {centre @ centre}D, (total, item) -> total + array({gains})[item])"
+        )
 
     return F.expr(f"CAST(array({', '.join(map(distance, centres))}) AS ARRAY<DOUBLE>)")
 

@@ -2,21 +2,21 @@
 
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.sources.folders import Folder
 
+_application_folders: dict[tuple[str, str], str] = {}
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+
+def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once, now, and return them read back from shared storage.
 
     This cuts lineage in a way that survives the loss of executors. Unlike a checkpoint, the table
-    lets later steps prune columns and tells the planner its true size. `spark` is the session to
-    continue in, by default that of the rows.
+    lets later steps prune columns and tells the planner its true size.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     path = scratch_folder(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -24,12 +24,11 @@ def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
 def scratch_folder(spark: SparkSession) -> str:
     """An unused path that every executor can reach and that ends with the application."""
-    return f"{_application_folder(spark, _checkpoint_root(spark))}/{uuid.uuid4().hex}"
-
-
-@cache
-def _application_folder(spark: SparkSession, root: str) -> str:
-    return Folder(spark, root).temporary_subfolder("claimloom")
+    root = _checkpoint_root(spark)
+    owner = spark.sparkContext.applicationId, root
+    if owner not in _application_folders:
+        _application_folders[owner] = Folder(spark, root).temporary_subfolder("claimloom")
+    return f"{_application_folders[owner]}/{uuid.uuid4().hex}"
 
 
 def _checkpoint_root(spark: SparkSession) -> str:

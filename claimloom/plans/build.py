@@ -98,6 +98,12 @@ class Warehouse:
         """A built table of any mart."""
         return self.stores[MART_OF_TABLE[table_name].name].read(table_name)
 
+    def register_views(self) -> None:
+        """Make every built table available to `spark.sql` under its own name."""
+        for mart in MARTS:
+            for name in set(mart.tables) & set(self.stores[mart.name].table_names()):
+                self.read(name).createOrReplaceTempView(name)
+
     def build(
         self, inputs: Inputs, marts: Sequence[Mart] = MARTS, settings: Settings = DEFAULT_SETTINGS
     ) -> None:
@@ -117,7 +123,11 @@ class Warehouse:
         names = self._journal.names()
         entry = json.loads(self._journal.read_text(names[-1])) if names else {}
         if entry.get("unfinished") != request:
-            entry = {"unfinished": request, "id": uuid.uuid4().hex, "at": datetime.now(UTC).isoformat()}
+            entry = {
+                "unfinished": request,
+                "id": uuid.uuid4().hex,
+                "at": datetime.now(UTC).isoformat(),
+            }
             self._add_to_journal(entry)
         yield entry["id"], datetime.fromisoformat(entry["at"])
         self._add_to_journal({"finished": entry["id"]})
@@ -169,7 +179,9 @@ def build_selected_marts(
 
     def state(mart: Mart) -> DataFrame:
         counted = warehouse.read(mart.name)
-        return counted.selectExpr(f"{quoted(mart.name)} AS mart", "true AS enabled", "count(*) AS row_count")
+        return counted.selectExpr(
+            f"{quoted(mart.name)} AS mart", "true AS enabled", "count(*) AS row_count"
+        )
 
     switched_off = constant_table(
         spark,
@@ -187,7 +199,9 @@ def build_finance_marts(
 ) -> DataFrame:
     """Build only service categories, member months, PMPM and the date profile."""
     switches = {mart.name: True for mart in FINANCE_MARTS}
-    return build_selected_marts(spark, input_dir, output_dir, settings, switches=switches, default=False)
+    return build_selected_marts(
+        spark, input_dir, output_dir, settings, switches=switches, default=False
+    )
 
 
 def _fingerprint(inputs: Inputs, names: Sequence[str]) -> str:

@@ -55,4 +55,6 @@ class Mart:
         """Write the tables, after `direct_to`, and then the results of the checks."""
         written = dict(zip(self.tables, run.store_all(*self.tables.values())))
         if self.checks:
-            report_checks(store.replace(CHECK_RESULTS, run_checks(written.__getitem__, self.checks)))
+            report_checks(
+                store.replace(CHECK_RESULTS, run_checks(written.__getitem__, self.checks))
+            )

@@ -43,7 +43,9 @@ class Run:
         self._locks: dict[Definition, threading.Lock] = {}
 
     @classmethod
-    def over(cls, spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS) -> "Run":
+    def over(
+        cls, spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
+    ) -> "Run":
         """A run over the Parquet inputs in a folder."""
         return cls(spark, ParquetInputs(spark, input_dir), settings)
 
@@ -66,7 +68,7 @@ class Run:
             return self._stored[definition]
 
     def store_all(self, *definitions: Definition) -> list[DataFrame]:
-        """Several stored tables. Those that do not depend on each other are written side by side."""
+        """Several stored tables. Independent ones are written side by side."""
         return side_by_side(self.spark, self.stored, definitions)
 
     def keeps(self, definition: Definition) -> bool:

@@ -43,7 +43,8 @@ WITH results (table_name, column_name, check_name, failures) AS (
     WHERE condition_name
         <> 'Human Immunodeficiency Virus and/or Acquired Immunodeficiency Syndrome (HIV/AIDS)'
     UNION ALL
-    SELECT 'chronic_opioid_rule', 'condition_name', 'accepted_values', count(DISTINCT condition_name)
+    SELECT
+        'chronic_opioid_rule', 'condition_name', 'accepted_values', count(DISTINCT condition_name)
     FROM chronic_opioid_rule
     WHERE condition_name <> 'Opioid Use Disorder (OUD)'
 )

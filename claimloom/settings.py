@@ -16,6 +16,8 @@ class Settings:
             in text order of those that outrank it.
         record_type: Whether the inpatient ("ip") or outpatient ("op") default category of a
             diagnosis is its principal one.
+        include_professional: Label physicians' claim lines with the encounter that contains them,
+            as well as the facility's.
         first_year: First calendar year that has member months.
         last_year: Last calendar year that has member months.
         dxccsr_version: Release label of the diagnosis category map.
@@ -26,6 +28,7 @@ class Settings:
     model_version: str = "CMS-HCC-V24"
     strict_hierarchy: bool = False
     record_type: str = "ip"
+    include_professional: bool = False
     first_year: int = 2013
     last_year: int = 2023
     dxccsr_version: str = "2023.1"

@@ -15,7 +15,7 @@ class InputError(ValueError):
 
 
 class Inputs(ABC):
-    """Input tables by name. A table is opened when first asked for, so unused ones may be absent."""
+    """Input tables by name. Each is opened on first use, so unused ones may be absent."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark

@@ -48,7 +48,10 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The table as of the latest commit."""
-        return self._open(self._entries()[name])
+        entries = self._entries()
+        if name not in entries:
+            raise ValueError(f"{self.root} has no table called {name}")
+        return self._open(entries[name])
 
     def has_commit(self, label: str) -> bool:
         """Whether work with this label was finished, so that a restarted job can skip it."""
@@ -112,7 +115,9 @@ class Draft:
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add the rows to the table and return them as written."""
-        return self._write(name, rows, self._entries[name]["paths"] if name in self._entries else [])
+        return self._write(
+            name, rows, self._entries[name]["paths"] if name in self._entries else []
+        )
 
     def merge(
         self, name: str, rows: DataFrame, on: Sequence[str], replacing: DataFrame | None = None

@@ -1,12 +1,11 @@
 """What the streaming jobs share: an exactly-once sink and spotting keys seen for the first time."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from claimloom.operators.staging import stage
+from claimloom.operators.joins import join_spread
 from claimloom.sources.store import Draft, TableStore
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -18,13 +17,17 @@ def drain(stream: DataFrame, store: TableStore, apply: Callable[[Draft, DataFram
 
     After a failure Spark repeats the last micro-batch under the same number, which the store
     recognises. The stream's own progress is kept inside the store's folder, so the two stay in
-    step. `apply` gets the rows as a stored table and may read them as often as it likes.
+    step.
     """
 
     def commit(batch: DataFrame, number: int) -> None:
-        # Computed even for a repeated batch, since that is what advances the stream's state.
-        rows = stage(batch, store.spark)
-        store.commit_once(f"batch-{number}", lambda draft: apply(draft, rows))
+        label = f"batch-{number}"
+        if store.has_commit(label):
+            # A stateful stream moves its state on only if the batch is computed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            with store.commit(label) as draft:
+                apply(draft, batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(availableNow=True)
     with _state_on_disk(store.spark):
@@ -35,14 +38,17 @@ def drain(stream: DataFrame, store: TableStore, apply: Callable[[Draft, DataFram
         query.stop()
 
 
-def aggregate_and_mark_new(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """The running aggregates of each key that a micro-batch touches, and whether it `is_new`.
+def first_seen(draft: Draft, name: str, keys: DataFrame, within: Column | None = None) -> DataFrame:
+    """The distinct keys that no earlier batch had. They are added to the table `name`.
 
-    Unlike dropDuplicates, this merges the copies of a key before they are shuffled. All rows of a
-    micro-batch share its timestamp, so a key is new exactly if it has only seen one.
+    These keys never expire, so they are kept as Parquet and not as stream state, which is many
+    times dearer per key and is loaded whole at every start. `within` is a condition that all of
+    `keys` meet; it keeps the keys of other periods out of the join.
     """
-    is_new = F.expr("min(batch_time) = max(batch_time) AS is_new")
-    return stream.withColumn("batch_time", F.current_timestamp()).groupBy(*key).agg(is_new, *aggregates)
+    seen = draft.read(name, like=keys)
+    candidates = seen if within is None else seen.where(within)
+    unseen = join_spread(keys, candidates, keys.columns, "anti", null_safe=True)
+    return draft.append(name, unseen.distinct())
 
 
 @contextmanager

@@ -9,40 +9,41 @@ from claimloom.marts.chronic.families import diagnosed_conditions
 from claimloom.marts.encounters.merge import STILL_A_PATIENT, TRANSFERRED
 from claimloom.marts.readmissions.stays import READMISSION_DAYS
 from claimloom.marts.service_categories.codes import INPATIENT_BILL_CLASSES
+from claimloom.operators.joins import union_all
 from claimloom.operators.staging import stage
 from claimloom.sources.store import Draft, TableStore
-from claimloom.streaming.batches import aggregate_and_mark_new, drain
+from claimloom.streaming.batches import drain, first_seen
 
-REGISTRY, ALERTS = "condition_registry", "readmission_alerts"
+REGISTRY, SEEN_CLAIMS, ALERTS = "condition_registry", "seen_claims", "readmission_alerts"
 
 
 def keep_condition_registry(lines: DataFrame, hierarchy: DataFrame, store: TableStore) -> None:
-    """Keep each patient's conditions with their first and last date and their number of claims.
-
-    State is kept per claim and condition, so no entry grows with the size of a patient.
-    """
+    """Keep each patient's conditions with their first and last date and their number of claims."""
     entry = ["patient_id", "condition_name"]
-    by_claim = aggregate_and_mark_new(
-        diagnosed_conditions(lines.where("patient_id IS NOT NULL"), hierarchy),
-        [*entry, "claim_id"],
-        F.min("diagnosis_date").alias("first_diagnosis_date"),
-        F.max("diagnosis_date").alias("last_diagnosis_date"),
+    dates = (
+        F.min("first_diagnosis_date").alias("first_diagnosis_date"),
+        F.max("last_diagnosis_date").alias("last_diagnosis_date"),
     )
-    steps = by_claim.withColumn("claim_count", F.expr("IF(is_new AND claim_id IS NOT NULL, 1L, 0L)"))
-
-    def combined(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*entry).agg(
-            F.min("first_diagnosis_date").alias("first_diagnosis_date"),
-            F.max("last_diagnosis_date").alias("last_diagnosis_date"),
-            F.sum("claim_count").alias("claim_count"),
-        )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        news = combined(batch)
-        known = draft.read(REGISTRY, like=batch).join(news.select(*entry), entry, "semi")
-        draft.merge(REGISTRY, stage(combined(known.unionByName(news))), entry)
+        by_claim = stage(batch.groupBy(*entry, "claim_id").agg(*dates))
+        new_claims = first_seen(draft, SEEN_CLAIMS, by_claim.select(*entry, "claim_id").dropna())
+        news = (
+            union_all([by_claim, new_claims.selectExpr("*", "1L AS claim_count")]).drop("claim_id")
+        )
+        changed = by_claim.select(*entry).distinct()
+        known = draft.read(REGISTRY, like=news).join(changed, entry, "semi")
+        combined = known.unionByName(news).groupBy(*entry)
+        claim_count = F.expr("coalesce(sum(claim_count), 0) AS claim_count")
+        draft.merge(REGISTRY, stage(combined.agg(*dates, claim_count)), entry)
 
-    drain(steps.drop("claim_id", "is_new"), store, apply)
+    diagnosed = diagnosed_conditions(lines.where("patient_id IS NOT NULL"), hierarchy).selectExpr(
+        *entry,
+        "claim_id",
+        "diagnosis_date AS first_diagnosis_date",
+        "diagnosis_date AS last_diagnosis_date",
+    )
+    drain(diagnosed, store, apply)
 
 
 def keep_readmission_alerts(lines: DataFrame, store: TableStore) -> None:
@@ -63,13 +64,15 @@ def keep_readmission_alerts(lines: DataFrame, store: TableStore) -> None:
     shortly_before = f"day -> datediff(admission_date, day) BETWEEN 1 AND {READMISSION_DAYS}"
     alerts = (
         days.selectExpr("patient_id", "explode(admissions) AS admission_date", "discharges")
-        .withColumn("prior_discharge_date", F.expr(f"array_max(filter(discharges, {shortly_before}))"))
+        .withColumn(
+            "prior_discharge_date", F.expr(f"array_max(filter(discharges, {shortly_before}))")
+        )
         .withColumn("days_since_discharge", F.datediff("admission_date", "prior_discharge_date"))
         .where("prior_discharge_date IS NOT NULL")
         .drop("discharges")
     )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        draft.merge(ALERTS, batch, ["patient_id", "admission_date"])
+        draft.merge(ALERTS, stage(batch), ["patient_id", "admission_date"])
 
     drain(alerts, store, apply)

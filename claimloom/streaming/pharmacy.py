@@ -15,8 +15,14 @@ def keep_pharmacy_claims(deliveries: DataFrame, initial: DataFrame, store: Table
 
     def apply(draft: Draft, lines: DataFrame) -> None:
         parsed = stage(records.parse_pharmacy_claims(lines))
-        upsert.upsert_latest(draft, CLAIMS, records.accepted(parsed), ["claim_id", "claim_line_number"])
+        upsert.upsert_latest(
+            draft, CLAIMS, records.accepted(parsed), ["claim_id", "claim_line_number"]
+        )
         draft.merge(REJECTED, records.rejected(parsed).distinct(), records.POSITION)
 
     upsert.start_from(store, CLAIMS, initial)
-    drain(deliveries.where("feed = 'pharmacy_claim'").select(*records.POSITION, "line_text"), store, apply)
+    drain(
+        deliveries.where("feed = 'pharmacy_claim'").select(*records.POSITION, "line_text"),
+        store,
+        apply,
+    )

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.claims import FULLY_KEYED, service_date
 from claimloom.functions.dates import year_month
-from claimloom.functions.sql import quoted
+from claimloom.functions.flags import flag_columns
 from claimloom.operators.joins import join_spread
 from claimloom.operators.lookups import is_unlisted, with_code_checks
+from claimloom.operators.staging import stage
 from claimloom.sources.store import Draft, TableStore
-from claimloom.streaming.batches import aggregate_and_mark_new, drain
+from claimloom.streaming.batches import drain, first_seen
 
-MONTHLY_PAID, CLAIM_QUALITY, QUARANTINE = "monthly_paid", "claim_quality", "quarantined_lines"
+MONTHLY_PAID, SEEN_LINES = "monthly_paid", "seen_lines"
+CLAIM_QUALITY, QUARANTINE = "claim_quality", "quarantined_lines"
 
 LINE_FAULTS = {
     "missing_key": f"NOT ({FULLY_KEYED})",
@@ -30,44 +32,50 @@ def keep_monthly_paid(lines: DataFrame, store: TableStore) -> None:
     """
     cell = ["data_source", "year_month"]
     identity = ["claim_id", "claim_line_number", *cell, "paid_date", "paid_amount"]
-    dated = lines.withColumn("year_month", year_month(service_date())).select(*identity)
     has_ids = "claim_id IS NOT NULL AND claim_line_number IS NOT NULL"
-    first_seen = aggregate_and_mark_new(dated.where(has_ids), identity).where("is_new")
-    counting = first_seen.select(*identity).unionByName(dated.where(f"NOT ({has_ids})"))
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        steps = batch.selectExpr(*cell, "1L AS line_count", "coalesce(paid_amount, 0) AS total_paid")
+        (earliest,) = batch.agg(F.min("paid_date")).first()
+        same_period = F.col("paid_date").isNull() | (F.col("paid_date") >= earliest)
+        new_lines = first_seen(draft, SEEN_LINES, batch.where(has_ids), same_period)
+        steps = new_lines.unionByName(batch.where(f"NOT ({has_ids})")).selectExpr(
+            *cell, "1L AS line_count", "coalesce(paid_amount, 0) AS total_paid"
+        )
         _add_to_totals(draft, MONTHLY_PAID, steps, cell)
 
-    drain(counting.select(*cell, "paid_amount"), store, apply)
+    drain(
+        lines.withColumn("year_month", year_month(service_date())).select(*identity), store, apply
+    )
 
 
 def keep_claim_quality(
     lines: DataFrame, eligibility: DataFrame, terminology: DataFrame, store: TableStore
 ) -> None:
-    """Count streamed lines and their faults per source and paid month; quarantine faulty lines."""
+    """Count streamed lines and their faults per source and paid month; quarantine faulty lines.
+
+    The quarantine holds each faulty line's faults and the whole line as JSON.
+    """
     cell = ["data_source", "paid_month"]
     enrolled = eligibility.select("patient_id").distinct().withColumn("enrolled", F.lit(True))
     checked = with_code_checks(lines, terminology, {"diagnosis_code_1": "icd_10_cm"})
-    faults = ", ".join(f"IF({rule}, {quoted(name)}, NULL)" for name, rule in LINE_FAULTS.items())
-    judged = (
-        join_spread(checked, enrolled, ["patient_id"], "left")
-        .withColumn("faults", F.expr(f"array_compact(array({faults}))"))
-        .withColumn("paid_month", year_month("paid_date"))
-        .selectExpr(*cell, "faults", f"IF(size(faults) > 0, struct({', '.join(lines.columns)}), NULL) AS line")
+    judged = join_spread(checked, enrolled, ["patient_id"], "left").withColumns(
+        {"paid_month": year_month("paid_date"), **flag_columns(LINE_FAULTS)}
     )
+    faulty = f"greatest({', '.join(LINE_FAULTS)}) = 1"
+    kept_line = f"IF({faulty}, to_json(struct({', '.join(lines.columns)})), NULL) AS line"
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        draft.append(QUARANTINE, batch.where("size(faults) > 0").select("line.*", "faults"))
-        steps = batch.selectExpr(
+        verdicts = stage(batch)
+        draft.append(QUARANTINE, verdicts.where(faulty))
+        steps = verdicts.selectExpr(
             *cell,
-            "1L AS line_count",
-            *(f"IF(array_contains(faults, {quoted(name)}), 1L, 0L) AS {name}_lines" for name in LINE_FAULTS),
-            "IF(size(faults) > 0, 1L, 0L) AS faulty_lines",
+            "1 AS line_count",
+            *(f"{name} AS {name}_lines" for name in LINE_FAULTS),
+            f"IF({faulty}, 1, 0) AS faulty_lines",
         )
         _add_to_totals(draft, CLAIM_QUALITY, steps, cell)
 
-    drain(judged, store, apply)
+    drain(judged.selectExpr(*cell, *LINE_FAULTS, kept_line), store, apply)
 
 
 def _add_to_totals(draft: Draft, name: str, steps: DataFrame, cell: Sequence[str]) -> None:

@@ -14,7 +14,14 @@ from claimloom.marts.readmissions.clinical import COHORTS, PLAIN_SETS
 from claimloom.marts.risk.members import AGE_BANDS
 from claimloom.sources.schemas import PHARMACY_CLAIM, PROVIDER
 
-PATIENTS = [f"P{number}" for number in range(150)] + ["p1", "P1 ", "", "Pé", "P\U0001f600", "P￮"]
+PATIENTS = [f"P{number}" for number in range(150)] + [
+    "p1",
+    "P1 ",
+    "",
+    "Pé",
+    "P\U0001f600",
+    "P\uffee",
+]
 NPIS = ["N1", "N2", "N3", "N4", "n1", "N10"]
 DIAGNOSES = [f"D{number}" for number in range(24)] + ["R75", "R7.5", "D.1", "d1", ""]
 PROCEDURES = [f"X{number}" for number in range(10)] + ["X.1"]
@@ -27,8 +34,14 @@ CONDITIONS = [HIV, OPIOID_USE, *OTHER_ADDICTIONS, "Asthma", "asthma", "Gout", "C
 # Columns of a claim line, each with its valid codes and some that are not.
 CODES = {
     "claim_type": (["institutional"] * 6 + ["professional"] * 5 + ["dental"], ["Professional"]),
-    "bill_type_code": (["111"] * 6 + ["121", "131", "711", "721", "211", "141", "321"], ["41", "1"]),
-    "revenue_center_code": (["0120", "0100", "1002", "0450", "0456", "0115"], ["120", "0161", "012A"]),
+    "bill_type_code": (
+        ["111"] * 6 + ["121", "131", "711", "721", "211", "141", "321"],
+        ["41", "1"],
+    ),
+    "revenue_center_code": (
+        ["0120", "0100", "1002", "0450", "0456", "0115"],
+        ["120", "0161", "012A"],
+    ),
     "place_of_service_code": (["21", "21", "11", "12", "24", "31", "41", "02", "57"], ["2", "99"]),
     "hcpcs_code": (["99213", "E0100", "E8002", "A0425", "A0436"], ["E80021", "E5", "a0430"]),
     "ms_drg_code": (["470", "291", "871"], ["9X9", "R75"]),
@@ -81,7 +94,9 @@ class MessyTables:
         return self.pick([around + timedelta(self.random.randint(earliest, latest))], missing)
 
     def amount(self):
-        return self.pick([Decimal(0), Decimal("-10.5"), Decimal(self.random.randrange(10**9)) / 10**6])
+        return self.pick(
+            [Decimal(0), Decimal("-10.5"), Decimal(self.random.randrange(10**9)) / 10**6]
+        )
 
     def patient(self):
         return "P0" if self.random.random() < 0.25 else self.pick(PATIENTS, 0.03)
@@ -93,7 +108,9 @@ class MessyTables:
         lines = []
         for number in range(1800):
             start = date(2022, 10, 1) + timedelta(self.random.randrange(150))
-            header = self.claim_header(start) | {"claim_id": self.random.choice("Cc") + str(number % 1750)}
+            header = self.claim_header(start) | {
+                "claim_id": self.random.choice("Cc") + str(number % 1750)
+            }
             for line_number in range(1, self.random.choice([2, 3, 3, 5])):
                 line = header | self.line_details(start, line_number)
                 if self.random.random() < 0.2:
@@ -136,7 +153,9 @@ class MessyTables:
         }
 
     def span(self):
-        start = date(self.random.choice([2012, 2021, 2022, 2022, 2023]), self.random.randint(1, 12), 15)
+        start = date(
+            self.random.choice([2012, 2021, 2022, 2022, 2023]), self.random.randint(1, 12), 15
+        )
         length = self.random.choice([-40, -5, 20, 320, 350, 700, 4200])
         born = date(self.random.choice([1925, 1940, 1953, 1957, 1958, 1988, 2023]), 2, 1)
         return {name: self.code(choices) for name, choices in MEMBER_CODES.items()} | {
@@ -177,9 +196,11 @@ class MessyTables:
         files = {}
         for number in range(8):
             names = self.random.sample(PHARMACY_CLAIM.names, 14) + ["note", "quantity"]
-            header = ",".join(self.random.choice([name, name.upper(), f'"{name}"']) for name in names)
+            header = ",".join(
+                self.random.choice([name, name.upper(), f'"{name}"']) for name in names
+            )
             lines = [self.csv_line(map(self.pharmacy_line().get, names), "") for _ in range(40)]
-            first = {0: "﻿" + header, 1: None, 2: header + '"'}.get(number, header)
+            first = {0: "\ufeff" + header, 1: None, 2: header + '"'}.get(number, header)
             files["pharmacy_claim", f"rx_{number}.csv"] = [first, *lines]
         for number in range(3):
             npis = NPIS[:3] + [f"new{new}" for new in range(20)]
@@ -188,7 +209,7 @@ class MessyTables:
             files["provider", f"provider_{number}.csv"] = lines
             values = (["007", "NULL", " 1"], ["a, b", "β"], [0, "+1", -2], [date(2020, 2, 29)])
             lines = [self.csv_line(map(self.pick, values), "null") for _ in range(40)]
-            files["code_list", f"codes_{number}.csv"] = ["﻿code,description,old,since", *lines]
+            files["code_list", f"codes_{number}.csv"] = ["\ufeffcode,description,old,since", *lines]
         return [
             {
                 "file_name": name,
@@ -211,13 +232,27 @@ class MessyTables:
             for text in texts
         ]
         if self.random.random() < 0.4:
-            damage = ['a"b', '"a"b', '"open', ' "a"', "a,b", "", " 1", "1.", "1e3", "1.1234567", "\\N"]
-            damage += ["2147483648", "9" * 23, "2023-02-30", "2023-2-3", "2023-02-03 ", "١٢"]
+            damage = [
+                'a"b',
+                '"a"b',
+                '"open',
+                ' "a"',
+                "a,b",
+                "",
+                " 1",
+                "1.",
+                "1e3",
+                "1.1234567",
+                "\\N",
+            ]
+            damage += ["2147483648", "9" * 23, "2023-02-30", "2023-2-3", "2023-02-03 ", "\u0661"]
             fields[self.random.randrange(len(fields))] = self.random.choice(damage)
         return "" if self.random.random() < 0.03 else ",".join(fields)
 
     def terminology(self):
-        lists = {name.removesuffix("_code"): valid for name, (valid, _) in (CODES | MEMBER_CODES).items()}
+        lists = {
+            name.removesuffix("_code"): valid for name, (valid, _) in (CODES | MEMBER_CODES).items()
+        }
         lists |= {
             "icd_10_cm": DIAGNOSES[1:25],
             "icd_10_pcs": PROCEDURES[:8],

@@ -1,8 +1,11 @@
 """Helpers to build small inputs and to compare results."""
 
+import io
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -11,6 +14,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from claimloom.sources.folders import Folder
 from claimloom.sources.schemas import INPUT_SCHEMAS
 
 
@@ -65,6 +69,36 @@ def assert_matches_sql(frame: DataFrame, input_dir: str, sql: str) -> None:
     assert_same_rows(frame.collect(), expected)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan; after an action, as adaptive execution left it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def stop_before_commit() -> AbstractContextManager[None]:
+    """Expect the block's job to die with all its files written but its next commit not made."""
+    return _stop_at_commit(committed=False)
+
+
+def stop_after_commit() -> AbstractContextManager[None]:
+    """Expect the block's job to die right after its next commit."""
+    return _stop_at_commit(committed=True)
+
+
+@contextmanager
+def _stop_at_commit(committed: bool) -> Iterator[None]:
+    add_text = Folder.add_text
+
+    def stop(folder: Folder, name: str, text: str) -> None:
+        if committed:
+            add_text(folder, name, text)
+        raise OSError("stopped by the test")
+
+    with mock.patch.object(Folder, "add_text", stop), pytest.raises(Exception, match="stopped by"):
+        yield
+
+
 def _sort_key(row: tuple) -> tuple:
     return tuple((value is not None, 0 if isinstance(value, float) else value) for value in row)
 
