@@ -67,9 +67,11 @@ def conditions(lines: DataFrame, merged: DataFrame, terminology: DataFrame) -> D
 
 def procedures(lines: DataFrame, merged: DataFrame, terminology: DataFrame) -> DataFrame:
     """One described row per distinct procedure of a claim, with its date and encounter."""
-    performed = _procedure_rows(lines, [*PATIENT_CLAIM, "rendering_npi", "data_source"]).distinct()
+    performed = _procedure_rows(
+        _procedure_lines(lines), [*PATIENT_CLAIM, "rendering_npi", "data_source"]
+    )
     described = with_descriptions(
-        _with_encounter_id(performed, merged, "left"),
+        _with_encounter_id(performed.distinct(), merged, "left"),
         terminology,
         {"description": ("code", "icd_10_pcs")},
     )
@@ -92,7 +94,7 @@ def stay_conditions(lines: DataFrame, merged: DataFrame, ranks: int = CODE_SLOTS
 
 def stay_procedures(lines: DataFrame, merged: DataFrame) -> DataFrame:
     """The encounters' rows of `procedures`, undescribed and with repeats."""
-    return _procedure_rows(_with_encounter_id(lines, merged), ["encounter_id"])
+    return _procedure_rows(_with_encounter_id(_procedure_lines(lines), merged), ["encounter_id"])
 
 
 def encounters(
@@ -151,6 +153,11 @@ def _diagnosis_rows(lines: DataFrame, keep: list[str], ranks: int = CODE_SLOTS)
     )
 
 
+def _procedure_lines(lines: DataFrame) -> DataFrame:
+    """The few lines that have any procedure at all."""
+    return lines.where(f"coalesce({', '.join(numbered('procedure_code'))}) IS NOT NULL")
+
+
 def _procedure_rows(lines: DataFrame, keep: list[str]) -> DataFrame:
     slots = lines.select(
         *keep,

@@ -104,6 +104,11 @@ def professional_claim_attach(spark: SparkSession, input_dir: str) -> DataFrame:
     return attached_claims(Run.over(spark, input_dir))
 
 
+def claim_encounter_entries(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each facility, orphan or ambiguous claim with the dates and codes of its encounter."""
+    return claim_entries(Run.over(spark, input_dir))
+
+
 def encounter_claim_crosswalk(spark: SparkSession, input_dir: str) -> DataFrame:
     """The facility and professional claims that belong to each encounter."""
     return stay_claims(Run.over(spark, input_dir))

@@ -9,10 +9,8 @@ FROM input_cells
 WHERE foreign_key IS NOT NULL AND line_type IN ('institutional', 'professional') AND (
     name SIMILAR TO
         '(patient|member)_id|claim_(start|end)_date|diagnosis_code_.*|data_source|billing_npi'
-    OR name SIMILAR TO if(
-        line_type = 'professional',
-        'paid_date|place_of_service_code',
+    OR line_type = 'professional' AND name IN ('paid_date', 'place_of_service_code')
+    OR line_type = 'institutional' AND name SIMILAR TO
         'admi.*|discharge_.*|bill_type_code|ms_drg_code|.*_npi|diagnosis_poa_.*|procedure_.*'
-    )
 )
 GROUP BY ALL

@@ -8,6 +8,7 @@ from claimloom.functions.flags import flag_columns
 from claimloom.functions.sql import one_of, quoted
 from claimloom.marts.encounters.attach import PATIENT_CLAIM
 from claimloom.operators.joins import broadcast_if_small, join_spread, never_broadcast
+from claimloom.operators.lookups import is_listed, with_code_checks
 
 # Specialty cohorts by priority. Medicine is also for encounters that fit no other.
 SURGERY, MEDICINE = "Surgery/Gynecology", "Medicine"
@@ -79,6 +80,21 @@ def with_clinical_traits(
     )
 
 
+def procedure_groups(procedures: DataFrame, px_map: DataFrame, terminology: DataFrame) -> DataFrame:
+    """The distinct procedures that the measure sees per encounter, with validity and group."""
+    performed = _grouped_procedures(procedures, px_map)
+    return (
+        with_code_checks(performed, terminology, {"code": "icd_10_pcs"})
+        .selectExpr(
+            "encounter_id",
+            "code AS procedure_code",
+            f"IF({is_listed('code')}, 1, 0) AS valid_code_flag",
+            "ccs_category AS procedure_ccs",
+        )
+        .distinct()
+    )
+
+
 def _procedure_traits(procedures: DataFrame, px_map: DataFrame, sets: DataFrame) -> DataFrame:
     """Whether any of an encounter's procedures is always_planned, maybe_planned or surgical."""
     shown_by = {
@@ -87,9 +103,13 @@ def _procedure_traits(procedures: DataFrame, px_map: DataFrame, sets: DataFrame)
         "surgical": [_code_in("surgery_px_code"), _group_in(f"cohort_px_ccs={SURGERY}")],
     }
     traits = (F.expr(f"bool_or({' OR '.join(ways)}) AS {name}") for name, ways in shown_by.items())
+    performed = _with_sets(_grouped_procedures(procedures, px_map), sets, "code", "ccs_category")
+    return performed.groupBy("encounter_id").agg(*traits)
+
+
+def _grouped_procedures(procedures: DataFrame, px_map: DataFrame) -> DataFrame:
     groups = broadcast_if_small(px_map.selectExpr("icd_10_pcs AS code", "ccs_category"))
-    performed = procedures.where("code_type = 'icd-10-pcs'").join(groups, "code", "left")
-    return _with_sets(performed, sets, "code", "ccs_category").groupBy("encounter_id").agg(*traits)
+    return procedures.where("code_type = 'icd-10-pcs'").join(groups, "code", "left")
 
 
 def _sets_by_code(value_set: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def classified_encounters(run: Run) -> DataFrame:
 
 def augmented(run: Run) -> DataFrame:
     judged = _with_clinical_traits(run.table(judged_encounters), run)
-    return stays.augment(judged, run.stored(grouper.stays))
+    return stays.augment(stays.with_index_exclusions(judged, run.stored(grouper.stays)))
 
 
 def summary(run: Run) -> DataFrame:
@@ -78,6 +78,24 @@ def encounters_augmented(spark: SparkSession, input_dir: str) -> DataFrame:
     return augmented(Run.over(spark, input_dir)).drop(*stays.FAULTS)
 
 
+def index_admission_exclusions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Why each encounter is no index admission: follow-up, kind of discharge or diagnosis."""
+    run = Run.over(spark, input_dir)
+    classified = classified_encounters(run).withColumnRenamed(
+        "encounter_discharge_disposition_code", "discharge_disposition_code"
+    )
+    judged = stays.with_index_exclusions(classified, run.stored(grouper.stays))
+    return judged.select("encounter_id", *stays.INDEX_EXCLUSIONS, "index_admission_flag")
+
+
+def encounter_procedure_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each encounter's procedure codes, with their validity and their group in the measure."""
+    run = Run.over(spark, input_dir)
+    return clinical.procedure_groups(
+        run.table(core.stay_procedures), run.inputs["px_category_map"], run.inputs["terminology"]
+    )
+
+
 def crude_readmissions(spark: SparkSession, input_dir: str) -> DataFrame:
     """30-day readmissions from dates alone."""
     return stays.crude_summary(Run.over(spark, input_dir).stored(grouper.stays))

@@ -30,6 +30,17 @@ FAULTS = {
     "invalid_ms_drg_flag": f"NOT ({is_listed('ms_drg_code')})",
 }
 
+# Reasons why a stay is no index admission.
+INDEX_EXCLUSIONS = {
+    "short_follow_up_flag": (
+        f"(datediff(end_of_data, encounter_end_date) >= {READMISSION_DAYS}) IS NOT TRUE"
+    ),
+    "irregular_discharge_flag": one_of(
+        "discharge_disposition_code", (TRANSFERRED, LEFT_AGAINST_ADVICE, DIED)
+    ),
+    "excluded_diagnosis_flag": "excluded_flag = 1",
+}
+
 STAY_COLUMNS = (
     "encounter_id",
     "patient_id",
@@ -73,23 +84,25 @@ def with_quality_flags(
     )
 
 
-def augment(judged: DataFrame, stays: DataFrame) -> DataFrame:
-    """The `STAY_COLUMNS` and quality flags of encounters that have flags and clinical traits.
+def with_index_exclusions(encounters: DataFrame, stays: DataFrame) -> DataFrame:
+    """Add the `INDEX_EXCLUSIONS` and index_admission_flag to encounters with clinical traits.
 
-    An index admission is one whose outcome can be held against the hospital: the data runs on for
-    the whole follow-up, the patient was regularly discharged, and the diagnosis is not excluded.
+    An index admission is a stay whose outcome can be held against the hospital.
     """
-    irregular = one_of("discharge_disposition_code", (TRANSFERRED, LEFT_AGAINST_ADVICE, DIED))
-    flags = {
-        "index_admission_flag": f"datediff(end_of_data, discharge_date) >= {READMISSION_DAYS}"
-        f" AND NOT coalesce({irregular}, false) AND excluded_flag = 0",
-        "died_flag": f"discharge_disposition_code = {quoted(DIED)}",
-    }
     return (
-        judged.withColumnsRenamed(_DATE_NAMES)
-        .withColumn("end_of_data", stays.agg(F.max("encounter_end_date")).scalar())
+        encounters.withColumn("end_of_data", stays.agg(F.max("encounter_end_date")).scalar())
+        .withColumns(flag_columns(INDEX_EXCLUSIONS))
+        .withColumn("index_admission_flag", 1 - F.greatest(*INDEX_EXCLUSIONS))
+        .drop("end_of_data")
+    )
+
+
+def augment(encounters: DataFrame) -> DataFrame:
+    """The `STAY_COLUMNS` and quality flags of encounters that have been through all steps above."""
+    return (
+        encounters.withColumnsRenamed(_DATE_NAMES)
         .withColumn("length_of_stay", F.datediff("discharge_date", "admit_date"))
-        .withColumns(flag_columns(flags))
+        .withColumns(flag_columns({"died_flag": f"discharge_disposition_code = {quoted(DIED)}"}))
         .selectExpr(*STAY_COLUMNS, "disqualified_encounter_flag", *FAULTS)
     )
 

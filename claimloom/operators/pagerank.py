@@ -26,9 +26,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) ->
             nodes.select(F.col("node").alias("target"), even_share.alias("share")),
         ]
     )
-    dead_ends = nodes.where("out_weight = 0").selectExpr("node AS target")
-    into_pool = join_spread(flows, dead_ends, ["target"], "semi").groupBy("source")
-    flows = stage(union_all([flows, into_pool.agg(F.sum("share").alias("share"))]))
+    # The pool always feeds itself, if only with 0, so that it lasts from step to step.
+    into_pool = (
+        join_spread(flows, nodes.withColumnRenamed("node", "target"), ["target"])
+        .where("out_weight = 0 OR source IS NULL")
+        .groupBy("source")
+        .agg(F.expr("sum(IF(out_weight = 0, share, 0)) AS share"))
+    )
+    flows = stage(union_all([flows, into_pool]))
 
     # The pool's shares are also the starting scores, and the shares of the undamped part.
     scores = flows.where("source IS NULL").selectExpr("target AS source", "share AS score")

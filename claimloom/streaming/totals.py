@@ -56,26 +56,28 @@ def keep_claim_quality(
     The quarantine holds each faulty line's faults and the whole line as JSON.
     """
     cell = ["data_source", "paid_month"]
-    enrolled = eligibility.select("patient_id").distinct().withColumn("enrolled", F.lit(True))
-    checked = with_code_checks(lines, terminology, {"diagnosis_code_1": "icd_10_cm"})
-    judged = join_spread(checked, enrolled, ["patient_id"], "left").withColumns(
-        {"paid_month": year_month("paid_date"), **flag_columns(LINE_FAULTS)}
-    )
-    faulty = f"greatest({', '.join(LINE_FAULTS)}) = 1"
-    kept_line = f"IF({faulty}, to_json(struct({', '.join(lines.columns)})), NULL) AS line"
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        verdicts = stage(batch)
-        draft.append(QUARANTINE, verdicts.where(faulty))
-        steps = verdicts.selectExpr(
-            *cell,
-            "1 AS line_count",
-            *(f"{name} AS {name}_lines" for name in LINE_FAULTS),
-            f"IF({faulty}, 1, 0) AS faulty_lines",
-        )
+        verdicts = stage(judge_lines(batch, eligibility, terminology))
+        draft.append(QUARANTINE, verdicts.where("faulty = 1").drop("faulty"))
+        counted = (f"{name} AS {name}_lines" for name in (*LINE_FAULTS, "faulty"))
+        steps = verdicts.selectExpr(*cell, "1 AS line_count", *counted)
         _add_to_totals(draft, CLAIM_QUALITY, steps, cell)
 
-    drain(judged.selectExpr(*cell, *LINE_FAULTS, kept_line), store, apply)
+    drain(lines, store, apply)
+
+
+def judge_lines(lines: DataFrame, eligibility: DataFrame, terminology: DataFrame) -> DataFrame:
+    """Each line's source, paid month and `LINE_FAULTS`; if it is faulty, also the line as JSON."""
+    enrolled = eligibility.select("patient_id").distinct().withColumn("enrolled", F.lit(True))
+    checked = with_code_checks(lines, terminology, {"diagnosis_code_1": "icd_10_cm"})
+    whole_line = f"IF(faulty = 1, to_json(struct({', '.join(lines.columns)})), NULL) AS line"
+    return (
+        join_spread(checked, enrolled, ["patient_id"], "left")
+        .withColumns({"paid_month": year_month("paid_date"), **flag_columns(LINE_FAULTS)})
+        .withColumn("faulty", F.greatest(*LINE_FAULTS))
+        .selectExpr("data_source", "paid_month", *LINE_FAULTS, "faulty", whole_line)
+    )
 
 
 def _add_to_totals(draft: Draft, name: str, steps: DataFrame, cell: Sequence[str]) -> None:

@@ -12,6 +12,10 @@ from tests.support import add_input_files
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # On small inputs the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+        ),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -45,6 +49,7 @@ def messy_dir(messy_tables, tmp_path_factory):
 def scattered(spark):
     """A session that treats small inputs like large ones: many tasks, no automatic broadcasts."""
     session = spark.newSession()
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "3")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")

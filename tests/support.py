@@ -4,6 +4,7 @@ import io
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager, redirect_stdout
+from itertools import zip_longest
 from pathlib import Path
 from unittest import mock
 
@@ -57,10 +58,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Equal as multisets; floats may differ by rounding."""
-    actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
-    exact_actual, exact_expected = (Counter(map(_sort_key, rows)) for rows in (actual, expected))
-    assert list(exact_actual - exact_expected)[:3] == list(exact_expected - exact_actual)[:3] == []
-    assert _floats(actual) == pytest.approx(_floats(expected), rel=1e-9, abs=1e-12)
+    actual, expected = Counter(map(tuple, actual)), Counter(map(tuple, expected))
+    extra = sorted((actual - expected).elements(), key=_sort_key)
+    missing = sorted((expected - actual).elements(), key=_sort_key)
+    for found, wanted in zip_longest(extra, missing, fillvalue=()):
+        assert found == tuple(map(_with_tolerance, wanted))
 
 
 def assert_matches_sql(frame: DataFrame, input_dir: str, sql: str) -> None:
@@ -103,5 +105,5 @@ def _sort_key(row: tuple) -> tuple:
     return tuple((value is not None, 0 if isinstance(value, float) else value) for value in row)
 
 
-def _floats(rows: list[tuple]) -> list[float]:
-    return [value for row in rows for value in row if isinstance(value, float)]
+def _with_tolerance(value: object) -> object:
+    return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
