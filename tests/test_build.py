@@ -26,7 +26,30 @@ def warehouse(spark, sample_dir, tmp_path_factory):
     return built
 
 
-@pytest.mark.parametrize("name", sorted(set(MART_OF_TABLE) & set(defined_names())))
+# The statements of these tables list a row's non-zero cells instead of having a column for each.
+CELL_FORMATS = {
+    "ccsr_condition_wide": "{column}={value}",
+    "ccsr_procedure_wide": "{column}",
+    "chronic_conditions_wide": "{column}",
+    "condition_families_wide": "{column}",
+}
+
+
+@pytest.mark.parametrize("name", CELL_FORMATS)
+def test_built_wide_table_has_the_cells_of_its_statement(warehouse, sample_dir, name):
+    columns, expected = query_inputs(sample_dir, definition(name))
+    wide, keys = warehouse.read(name), len(columns) - 2
+    labels = [column.removeprefix("dxccsr_") for column in wide.columns[keys:]]
+
+    def listed(row):
+        cells = [(column, value) for column, value in zip(labels, row[keys:]) if value != 0]
+        texts = (CELL_FORMATS[name].format(column=column, value=value) for column, value in cells)
+        return *row[:keys], len(labels), ",".join(texts)
+
+    assert_same_rows(map(listed, wide.collect()), expected)
+
+
+@pytest.mark.parametrize("name", sorted((MART_OF_TABLE.keys() & defined_names()) - {*CELL_FORMATS}))
 def test_built_table_matches_its_statement(warehouse, sample_dir, name):
     columns, expected = query_inputs(sample_dir, definition(name))
     assert expected
