@@ -1,6 +1,7 @@
 -- What is known about the encounter of each facility, orphan or ambiguous claim.
 -- Uses: inpatient_claim_merge, inpatient_encounters, professional_claim_attach
-SELECT 'acute inpatient' AS encounter_type, * FROM (
+SELECT claim_id, patient_id, 'acute inpatient' AS encounter_type, * EXCLUDE (claim_id, patient_id)
+FROM (
     SELECT
         claim.*, stay.* EXCLUDE (encounter_id, patient_id, claim_count),
         0 AS orphan_claim_flag, 1 AS encounter_count

@@ -17,6 +17,20 @@ from claimloom.streaming.batches import drain, first_seen
 MONTHLY_PAID, SEEN_LINES = "monthly_paid", "seen_lines"
 CLAIM_QUALITY, QUARANTINE = "claim_quality", "quarantined_lines"
 
+_JUDGED_COLUMNS = (
+    "claim_id",
+    "claim_line_number",
+    "patient_id",
+    "claim_start_date",
+    "claim_end_date",
+    "admission_date",
+    "discharge_date",
+    "paid_date",
+    "diagnosis_code_type",
+    "diagnosis_code_1",
+    "data_source",
+)
+
 LINE_FAULTS = {
     "missing_key": f"NOT ({FULLY_KEYED})",
     "unenrolled": "patient_id IS NOT NULL AND enrolled IS NULL",
@@ -58,25 +72,26 @@ def keep_claim_quality(
     cell = ["data_source", "paid_month"]
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        verdicts = stage(judge_lines(batch, eligibility, terminology))
+        verdicts = stage(_judge(batch, eligibility, terminology))
         draft.append(QUARANTINE, verdicts.where("faulty = 1").drop("faulty"))
         counted = (f"{name} AS {name}_lines" for name in (*LINE_FAULTS, "faulty"))
         steps = verdicts.selectExpr(*cell, "1 AS line_count", *counted)
         _add_to_totals(draft, CLAIM_QUALITY, steps, cell)
 
-    drain(lines, store, apply)
+    # Inside a struct the other columns pass each join as one block of bytes, not one by one.
+    drain(lines.selectExpr(*_JUDGED_COLUMNS, "struct(*) AS line"), store, apply)
 
 
-def judge_lines(lines: DataFrame, eligibility: DataFrame, terminology: DataFrame) -> DataFrame:
+def _judge(lines: DataFrame, eligibility: DataFrame, terminology: DataFrame) -> DataFrame:
     """Each line's source, paid month and `LINE_FAULTS`; if it is faulty, also the line as JSON."""
     enrolled = eligibility.select("patient_id").distinct().withColumn("enrolled", F.lit(True))
     checked = with_code_checks(lines, terminology, {"diagnosis_code_1": "icd_10_cm"})
-    whole_line = f"IF(faulty = 1, to_json(struct({', '.join(lines.columns)})), NULL) AS line"
     return (
         join_spread(checked, enrolled, ["patient_id"], "left")
         .withColumns({"paid_month": year_month("paid_date"), **flag_columns(LINE_FAULTS)})
         .withColumn("faulty", F.greatest(*LINE_FAULTS))
-        .selectExpr("data_source", "paid_month", *LINE_FAULTS, "faulty", whole_line)
+        .withColumn("line", F.expr("IF(faulty = 1, to_json(line), NULL)"))
+        .select("data_source", "paid_month", *LINE_FAULTS, "faulty", "line")
     )
 
 
