@@ -7,7 +7,7 @@ from claimloom.functions.claims import service_date
 from claimloom.functions.dates import year_month
 from claimloom.marts.pmpm.spend import PATIENT_MONTH
 from claimloom.marts.service_categories.rules import LINE_KEY, with_categories
-from claimloom.operators.joins import join_spread
+from claimloom.operators.joins import join_spread, never_broadcast
 from claimloom.operators.sets import pair_totals
 
 
@@ -22,7 +22,7 @@ def utilization(lines: DataFrame, categories: DataFrame, covered: DataFrame) ->
     )
     members = covered.groupBy("year_month").agg(F.count("*").alias("members"))
     counted = (
-        join_spread(used.distinct(), covered, PATIENT_MONTH, "semi")
+        join_spread(used.distinct(), never_broadcast(covered), PATIENT_MONTH, "semi")
         .groupBy("year_month", "service_category_2")
         .agg(
             F.count_distinct("claim_id").alias("claims"),

@@ -65,7 +65,9 @@ def apply_spend_batch(
             .where(" OR ".join(f"{name} <> 0" for name in _TALLIES))
             .withColumn("last_changed_batch", F.lit(batch))
         )
-        updated = stage(_add_to_stored(differences, draft.read(SPEND, like=differences)))
+        summed = _add_to_stored(differences, draft.read(SPEND, like=differences))
+        # With each month in files of its own, later batches leave settled months untouched.
+        updated = stage(summed.hint("rebalance", "year_month"))
         draft.merge(SPEND, updated.where("line_count > 0"), SPEND_KEY, replacing=updated)
 
     store.commit_once(f"batch-{batch}", change)

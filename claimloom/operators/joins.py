@@ -20,10 +20,10 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:
-    """Keep a narrow cut of the claim lines from being broadcast.
+    """Keep rows that grow with the input from being broadcast on a misleading estimate.
 
-    The planner sizes such a cut by its share of 137 columns, most of which are nearly empty, and
-    would take millions of rows for a few megabytes.
+    The planner sizes a cut of the claim lines by its share of 137 mostly empty columns, and takes
+    no account of exploded rows. It would mistake millions of rows for a few megabytes.
     """
     return rows.hint("merge")
 
