@@ -13,13 +13,11 @@ from claimloom.operators.ranking import top_share
 def stay_costs(stay_claims: DataFrame, lines: DataFrame) -> DataFrame:
     """Each encounter's facility and professional claims, counted and summed."""
     paid = lines.groupBy(*PATIENT_CLAIM).agg(F.sum("paid_amount").alias("paid"))
-    roles = ("facility", "professional")
     totals = (
-        *(f"count_if(claim_role = '{role}') AS {role}_claims" for role in roles),
-        *(
-            f"coalesce(sum(IF(claim_role = '{role}', paid, NULL)), 0) AS {role}_paid"
-            for role in roles
-        ),
+        "count_if(claim_role = 'facility') AS facility_claims",
+        "count_if(claim_role = 'professional') AS professional_claims",
+        "coalesce(sum(paid) FILTER (WHERE claim_role = 'facility'), 0) AS facility_paid",
+        "coalesce(sum(paid) FILTER (WHERE claim_role = 'professional'), 0) AS professional_paid",
         "coalesce(sum(paid), 0) AS total_paid",
     )
     billed = stay_claims.join(never_broadcast(paid), PATIENT_CLAIM)

@@ -17,7 +17,7 @@ SKETCH_BITS = 14
 # Spark reads much wider selections row by row and without generated code.
 COLUMNS_PER_SCAN = 50
 
-# Percentiles are off by at most one over this share of the rank.
+# A percentile's rank is off by at most one in this many of its group's values.
 PERCENTILE_ACCURACY = 10_000
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -41,14 +41,7 @@ def patients_served(lines: DataFrame) -> DataFrame:
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, nulls and estimated distinct values of every column, reading each column once.
-
-    Every value is hashed to a bucket and to a point between 0 and 1, and each bucket keeps its
-    lowest point. The more distinct values there are, the lower these minima; the estimate is the
-    most likely count given their sum, with 1 for an empty bucket. That is as precise as a
-    HyperLogLog sketch, but a plain aggregation, which is several times faster on wide tables.
-    """
-    buckets, point_bits = 2**SKETCH_BITS, 64 - SKETCH_BITS
+    """Rows, nulls and estimated distinct values of every column, reading each column once."""
     columns = [(table, name) for table, rows in tables.items() for name in rows.columns]
 
     def hashes(table: str, names: Sequence[str]) -> DataFrame:
@@ -62,17 +55,6 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         for table, rows in tables.items()
         for start in range(0, len(rows.columns), COLUMNS_PER_SCAN)
     )
-    lowest = f"min(shiftrightunsigned(hash, {SKETCH_BITS})) / {2**point_bits}"
-    estimate = f"{buckets} * count(*) / ({buckets} - count(*) + sum(lowest))"
-    filled = (
-        values.groupBy("number", F.expr(f"hash & {buckets - 1}"))
-        .agg(F.count("*").alias("values"), F.expr(f"{lowest} AS lowest"))
-        .groupBy("number")
-        .agg(
-            F.sum("values").alias("filled"),
-            F.expr(f"CAST(round({estimate}) AS BIGINT) AS estimate"),
-        )
-    )
     sizes = union_all(
         rows.selectExpr(f"{quoted(table)} AS source_table", "count(*) AS row_count")
         for table, rows in tables.items()
@@ -84,7 +66,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     return (
         named.join(sizes, "source_table")
-        .join(filled, "number", "left")
+        .join(_count_hashes(values, "number"), "number", "left")
         .selectExpr(
             "source_table",
             "column_name",
@@ -117,6 +99,26 @@ def spend_percentiles(spend: DataFrame) -> DataFrame:
     return located.groupBy(*group).agg(F.count("*").alias("patient_months"), *exact)
 
 
+def _count_hashes(hashes: DataFrame, group: str) -> DataFrame:
+    """Per group, the exact number of hashes as `filled` and an `estimate` of the distinct ones.
+
+    A hash picks a bucket and a point between 0 and 1, and each bucket keeps its lowest point. The
+    more distinct hashes there are, the lower these minima; the estimate is the most likely count
+    given their sum, with 1 for an empty bucket. That is as precise as a HyperLogLog sketch, but it
+    is a plain aggregation and so much faster when there are many values per row.
+    """
+    buckets, points = 2**SKETCH_BITS, 2 ** (64 - SKETCH_BITS)
+    lowest = F.min(F.shiftrightunsigned("hash", SKETCH_BITS)) / points
+    used = F.count("*")
+    estimate = buckets * used / (buckets - used + F.sum("lowest"))
+    return (
+        hashes.groupBy(group, F.pmod("hash", buckets))
+        .agg(F.count("*").alias("filled"), lowest.alias("lowest"))
+        .groupBy(group)
+        .agg(F.sum("filled").alias("filled"), F.round(estimate).cast("bigint").alias("estimate"))
+    )
+
+
 def _hashed(column: str) -> str:
     """A 64-bit hash of a value of any type, empty text included; null stays null."""
     return f"IF({column} IS NULL, NULL, xxhash64({column}))"

@@ -12,6 +12,7 @@ from claimloom.plans.output_checks import check_tables
 from claimloom.session import build_session
 from claimloom.settings import DEFAULT_SETTINGS, Settings
 from claimloom.sources.inputs import CatalogInputs, ParquetInputs
+from claimloom.sources.schemas import INPUT_SCHEMAS
 from claimloom.sources.store import TableStore
 
 
@@ -38,6 +39,12 @@ def _build(options: argparse.Namespace) -> None:
     marts, settings = select_marts(switches, default=not options.only), _settings(options)
     spark = build_session()
     inputs = (CatalogInputs if options.catalog else ParquetInputs)(spark, options.input)
+    for store in (TableStore(spark, folder) for folder in options.loaded):
+        names = [name for name in store.table_names() if name in INPUT_SCHEMAS]
+        if not names:
+            raise ValueError(f"{store.root} holds no input table")
+        for name in names:
+            inputs.use(name, store.read(name))
     Warehouse(spark, options.output, options.prefix).build(inputs, marts, settings)
 
 
@@ -101,6 +108,9 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--only", nargs="+", default=[], metavar="MART", help="build just these")
     build.add_argument("--skip", nargs="+", default=[], metavar="MART", help="build all but these")
     build.add_argument("--catalog", action="store_true", help="input is a database, not a folder")
+    build.add_argument(
+        "--loaded", nargs="+", default=[], metavar="FOLDER", help="load jobs' tables to use instead"
+    )
     run.add_argument("--batch", type=int, help="number of the delivery, for the refresh jobs")
     run.add_argument("--files-dir", help="folder of plain or gzip CSV files, for the load jobs")
     run.add_argument("--files-per-batch", type=int, help="size of a streaming micro-batch")

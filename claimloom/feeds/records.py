@@ -7,7 +7,7 @@ file spreads over as many tasks as any other input.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -43,7 +43,8 @@ def parse_pharmacy_claims(lines: DataFrame) -> DataFrame:
         required=("claim_id", "claim_line_number"),
         width="width",
         file_faults={
-            "missing header": "width IS NULL", "malformed header": "NOT header_well_formed"
+            "missing header": "width IS NULL",
+            "malformed header": "NOT header_well_formed",
         },
     )
 
@@ -79,9 +80,8 @@ def load_report(parsed: DataFrame) -> DataFrame:
 
 
 def _data_lines(lines: DataFrame, first_line: int) -> DataFrame:
-    return lines.where(f"line_number >= {first_line} AND line_text <> ''").select(
-        *POSITION, "line_text"
-    )
+    filled = lines.where(f"line_number >= {first_line} AND line_text <> ''")
+    return filled.select(*POSITION, "line_text")
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
@@ -105,19 +105,18 @@ def _typed(
     texts = {
         f"text_{name}": F.expr(text.format(place=place)) for place, name in enumerate(schema.names)
     }
-    values: dict[str, Column] = {
+    values = {
         field.name: csv.parse_as(F.col(f"text_{field.name}"), field.dataType) for field in schema
     }
-    typed_names = [field.name for field in schema if field.dataType != StringType()]
     faults = {
         **(file_faults or {}),
         "stray quote": "NOT well_formed",
         "wrong number of fields": f"size(fields) <> {width or len(schema)}",
-        **{f"missing {name}": f"text_{name} IS NULL" for name in required},
-        **{
-            f"invalid {name}": f"{name} IS NULL AND text_{name} IS NOT NULL" for name in typed_names
-        },
     }
+    for name in required:
+        faults[f"missing {name}"] = f"text_{name} IS NULL"
+    for name in (field.name for field in schema if field.dataType != StringType()):
+        faults[f"invalid {name}"] = f"{name} IS NULL AND text_{name} IS NOT NULL"
     first_fault = " ".join(
         f"WHEN {fault} THEN {quoted(reason)}" for reason, fault in faults.items()
     )

@@ -24,9 +24,8 @@ def upsert_latest(draft: Draft, name: str, records: DataFrame, key: Sequence[str
     File names sort by sending date, so files may arrive in any order and any number of times.
     """
     sent = "struct(file_name, line_number)"
-    latest = (
-        records.groupBy(*key).agg(F.expr(f"max_by(struct(*), {sent}) AS record")).select("record.*")
-    )
+    last_sent = F.expr(f"max_by(struct(*), {sent}) AS record")
+    latest = records.groupBy(*key).agg(last_sent).select("record.*")
     delivered = draft.read(name, like=records).where("file_name IS NOT NULL")
     stored = delivered.selectExpr(*key, f"{sent} AS stored_sent")
     newer = join_spread(latest, stored, key, "anti", where=f"stored_sent >= {sent}")

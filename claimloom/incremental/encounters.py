@@ -1,7 +1,8 @@
 """Keeping inpatient encounters current, with a log of changes for downstream users.
 
 A batch rebuilds the headers of its own claims and then merges again only for the patients that
-those claims belong to, or belonged to before.
+those claims belong to, or belonged to before. More lines never make an acute claim non-acute, so
+headers are only ever added or replaced.
 """
 
 from pyspark.sql import DataFrame
@@ -31,9 +32,8 @@ def apply_encounter_batch(
         def of_patients(name: str, like: DataFrame) -> DataFrame:
             return join_spread(draft.read(name, like), patients, ["patient_id"], "semi")
 
-        after = merge.describe_encounters(
-            merge.assign_encounters(stage(of_patients(CLAIMS, headers)))
-        )
+        claims = stage(of_patients(CLAIMS, headers))
+        after = merge.describe_encounters(merge.assign_encounters(claims))
         changes = draft.append(CHANGES, _differences(of_patients(ENCOUNTERS, after), after, batch))
         current = changes.where("change <> 'delete'").select(*after.columns)
         draft.merge(ENCOUNTERS, current, ["encounter_id"], replacing=changes)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.incremental.arrivals import receive_lines
-from claimloom.marts.pmpm.spend import MEASURES, SPEND_KEY, spend_lines
+from claimloom.marts.pmpm.spend import SPEND_KEY, spend_lines
 from claimloom.marts.service_categories.rules import LINE_KEY, line_categories
 from claimloom.operators.joins import join_spread
 from claimloom.operators.staging import stage
@@ -34,11 +34,10 @@ _LINE_COLUMNS = (
 
 # What a row keeps track of, and what a line with a sign of 1 or -1 adds to it.
 _TALLIES = {
-    **{
-        f"total_{measure}": f"IF(sign > 0, {measure}_amount, -{measure}_amount)"
-        for measure in MEASURES
-    },
-    **{f"{measure}_count": f"IF({measure}_amount IS NULL, 0, sign)" for measure in MEASURES},
+    "total_paid": "IF(sign > 0, paid_amount, -paid_amount)",
+    "total_allowed": "IF(sign > 0, allowed_amount, -allowed_amount)",
+    "paid_count": "IF(paid_amount IS NULL, 0, sign)",
+    "allowed_count": "IF(allowed_amount IS NULL, 0, sign)",
     "line_count": "sign",
 }
 
@@ -55,13 +54,12 @@ def apply_spend_batch(
     def change(draft: Draft) -> None:
         earlier, arrived = receive_lines(draft, lines, _LINE_COLUMNS)
         earlier = stage(earlier)
+        tallies = [F.expr(f"coalesce(sum({step}), 0) AS {name}") for name, step in _TALLIES.items()]
         differences = (
             contributions(earlier.unionByName(arrived), pharmacy, 1)
             .unionByName(contributions(earlier, pharmacy.limit(0), -1))
             .groupBy(*SPEND_KEY)
-            .agg(
-                *(F.expr(f"coalesce(sum({step}), 0) AS {name}") for name, step in _TALLIES.items())
-            )
+            .agg(*tallies)
             .where(" OR ".join(f"{name} <> 0" for name in _TALLIES))
             .withColumn("last_changed_batch", F.lit(batch))
         )
@@ -81,14 +79,15 @@ def current_spend(store: TableStore) -> DataFrame:
 def _add_to_stored(differences: DataFrame, stored: DataFrame) -> DataFrame:
     before = stored.select(*SPEND_KEY, F.struct(*_TALLIES, "last_changed_batch").alias("old"))
     sums = {name: F.expr(f"{name} + coalesce(old.{name}, 0)") for name in _TALLIES}
-    totals = {f"total_{m}": F.expr(f"IF({m}_count > 0, total_{m}, NULL)") for m in MEASURES}
-    same = " AND ".join(["old IS NOT NULL", *(f"{name} <=> old.{name}" for name in totals)])
+    unchanged = (
+        "old IS NOT NULL AND total_paid <=> old.total_paid AND total_allowed <=> old.total_allowed"
+    )
+    last_change = F.expr(f"IF({unchanged}, old.last_changed_batch, last_changed_batch)")
     return (
         join_spread(differences, before, SPEND_KEY, "left", null_safe=True)
         .withColumns(sums)
-        .withColumns(totals)
-        .withColumn(
-            "last_changed_batch", F.expr(f"IF({same}, old.last_changed_batch, last_changed_batch)")
-        )
+        .withColumn("total_paid", F.expr("IF(paid_count > 0, total_paid, NULL)"))
+        .withColumn("total_allowed", F.expr("IF(allowed_count > 0, total_allowed, NULL)"))
+        .withColumn("last_changed_batch", last_change)
         .drop("old")
     )

@@ -226,3 +226,15 @@ USE_CASES = {
         "payer_type invalid",
     ),
 }
+
+
+def populations_of(source_table: str) -> dict[str, str]:
+    """The groups that an input's failures are measured against, and what puts a row in each."""
+    populations = {ALL: "true"}
+    if source_table == MEDICAL:
+        populations |= {kind: f"claim_type = '{kind}'" for kind in (INSTITUTIONAL, PROFESSIONAL)}
+    for test in INVALID_VALUE_TESTS:
+        if test.source_table == source_table:
+            column, _ = test.lookup
+            populations[f"with {column}"] = f"{column} IS NOT NULL"
+    return populations

@@ -178,8 +178,7 @@ def build_selected_marts(
     warehouse.build(ParquetInputs(spark, input_dir), enabled, settings)
 
     def state(mart: Mart) -> DataFrame:
-        counted = warehouse.read(mart.name)
-        return counted.selectExpr(
+        return warehouse.read(mart.name).selectExpr(
             f"{quoted(mart.name)} AS mart", "true AS enabled", "count(*) AS row_count"
         )
 

@@ -9,7 +9,8 @@ class Folder:
     """A folder accessed through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._to_path = self._jvm.org.apache.hadoop.fs.Path
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -24,7 +25,7 @@ class Folder:
         """The content of a UTF-8 file."""
         stream = self._files.open(self._to_path(self._path, name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
 

@@ -1,17 +1,18 @@
 """The input layer: named tables read with their declared schemas, from files or a catalog."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from claimloom.sources.schemas import INPUT_SCHEMAS
+from claimloom.operators.checks import run_checks, unique
+from claimloom.sources.schemas import INPUT_SCHEMAS, LOOKUP_KEYS
 
 
 class InputError(ValueError):
-    """Input tables are absent or differ from their declared columns and types."""
+    """Input tables are absent or differ from their declared columns, types or keys."""
 
 
 class Inputs(ABC):
@@ -21,19 +22,35 @@ class Inputs(ABC):
         self.spark = spark
         self.location = location
         self._opened: dict[str, DataFrame] = {}
+        self._given: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._declared(name)
         return self._opened[name]
 
+    def use(self, name: str, rows: DataFrame) -> None:
+        """Take one table from elsewhere, such as from what a load job has stored."""
+        self._opened[name] = conform(rows, INPUT_SCHEMAS[name])
+        self._given.add(name)
+
     def check(self, names: Iterable[str]) -> None:
-        """Raise one `InputError` that lists every missing table or column and every wrong type."""
-        problems = [problem for name in names for problem in self._problems(name)]
-        if problems:
+        """Raise one `InputError` for missing tables and columns, wrong types or repeated keys."""
+        names = list(names)
+        problems = [problem for name in names for problem in self._schema_problems(name)]
+        if problems := problems or self._key_problems(names):
             raise InputError("; ".join(problems))
 
-    def _problems(self, name: str) -> Iterator[str]:
+    def _key_problems(self, names: Sequence[str]) -> list[str]:
+        checks = [unique(name, *key) for name, key in LOOKUP_KEYS.items() if name in names]
+        if not checks:
+            return []
+        failed = run_checks(self.__getitem__, checks).where("failures > 0").collect()
+        return [f"{row.table_name} repeats {row.failures} of its keys" for row in failed]
+
+    def _schema_problems(self, name: str) -> Iterator[str]:
+        if name in self._given:
+            return
         try:
             found = {field.name.lower(): field.dataType for field in self._found(name).schema}
         except AnalysisException as error:

@@ -94,7 +94,6 @@ LANDING_LINE = _schema(
 
 CODE_LIST = _schema((TEXT, "code description"), (INTEGER, "deprecated"), (DATE, "deprecated_date"))
 
-# One row per code_system and code.
 TERMINOLOGY = _schema((TEXT, "code_system code description"))
 
 VALUE_SET = _schema(
@@ -103,14 +102,12 @@ VALUE_SET = _schema(
     (TEXT, "payment_flag description"),
 )
 
-# One row per icd_10_cm_code.
 DX_CATEGORY_MAP = _schema(
     (TEXT, "icd_10_cm_code icd_10_cm_code_description"),
     *((TEXT, f"{name} {name}_description") for name in numbered("ccsr_category", CATEGORY_SLOTS)),
     (TEXT, "default_ccsr_category_ip default_ccsr_category_op ccs_category"),
 )
 
-# One row per icd_10_pcs.
 PX_CATEGORY_MAP = _schema(
     (TEXT, "icd_10_pcs icd_10_pcs_description prccsr prccsr_description"),
     (TEXT, "clinical_domain ccs_category"),
@@ -148,3 +145,11 @@ INPUT_SCHEMAS = {
     "condition_hierarchy": CONDITION_HIERARCHY,
     "hcc_factor": HCC_FACTOR,
 }
+
+# Lookup tables that must have one row per key; a second would repeat every claim that matches it.
+LOOKUP_KEYS = {
+    "provider": ("npi",),
+    "terminology": ("code_system", "code"),
+    "dx_category_map": ("icd_10_cm_code",),
+    "px_category_map": ("icd_10_pcs",),
+}

@@ -28,14 +28,13 @@ def keep_condition_registry(lines: DataFrame, hierarchy: DataFrame, store: Table
     def apply(draft: Draft, batch: DataFrame) -> None:
         by_claim = stage(batch.groupBy(*entry, "claim_id").agg(*dates))
         new_claims = first_seen(draft, SEEN_CLAIMS, by_claim.select(*entry, "claim_id").dropna())
-        news = (
-            union_all([by_claim, new_claims.selectExpr("*", "1L AS claim_count")]).drop("claim_id")
-        )
-        changed = by_claim.select(*entry).distinct()
-        known = draft.read(REGISTRY, like=news).join(changed, entry, "semi")
-        combined = known.unionByName(news).groupBy(*entry)
+        counted = new_claims.selectExpr(*entry, "1L AS claim_count")
+        additions = union_all([by_claim.drop("claim_id"), counted])
+        touched = by_claim.select(*entry).distinct()
+        known = draft.read(REGISTRY, like=additions).join(touched, entry, "semi")
         claim_count = F.expr("coalesce(sum(claim_count), 0) AS claim_count")
-        draft.merge(REGISTRY, stage(combined.agg(*dates, claim_count)), entry)
+        updated = known.unionByName(additions).groupBy(*entry).agg(*dates, claim_count)
+        draft.merge(REGISTRY, stage(updated), entry)
 
     diagnosed = diagnosed_conditions(lines.where("patient_id IS NOT NULL"), hierarchy).selectExpr(
         *entry,
@@ -62,11 +61,10 @@ def keep_readmission_alerts(lines: DataFrame, store: TableStore) -> None:
         )
     )
     shortly_before = f"day -> datediff(admission_date, day) BETWEEN 1 AND {READMISSION_DAYS}"
+    latest_discharge = F.expr(f"array_max(filter(discharges, {shortly_before}))")
     alerts = (
         days.selectExpr("patient_id", "explode(admissions) AS admission_date", "discharges")
-        .withColumn(
-            "prior_discharge_date", F.expr(f"array_max(filter(discharges, {shortly_before}))")
-        )
+        .withColumn("prior_discharge_date", latest_discharge)
         .withColumn("days_since_discharge", F.datediff("admission_date", "prior_discharge_date"))
         .where("prior_discharge_date IS NOT NULL")
         .drop("discharges")

@@ -49,7 +49,7 @@ def keep_monthly_paid(lines: DataFrame, store: TableStore) -> None:
     has_ids = "claim_id IS NOT NULL AND claim_line_number IS NOT NULL"
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        (earliest,) = batch.agg(F.min("paid_date")).first()
+        earliest = batch.agg(F.min("paid_date")).scalar()
         same_period = F.col("paid_date").isNull() | (F.col("paid_date") >= earliest)
         new_lines = first_seen(draft, SEEN_LINES, batch.where(has_ids), same_period)
         steps = new_lines.unionByName(batch.where(f"NOT ({has_ids})")).selectExpr(

@@ -1,11 +1,12 @@
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from claimloom.operators import joins
 from claimloom.operators.lookups import constant_table
-from claimloom.operators.staging import stage
+from claimloom.operators.staging import scratch_folder, stage
 from tests.support import plan_of, rows_of
 
 
@@ -55,3 +56,11 @@ def test_staged_rows_lie_in_the_sessions_checkpoint_folder(scattered, tmp_path):
     staged = stage(scattered.range(3))
     assert rows_of(staged) == [(0,), (1,), (2,)]
     assert all(file.startswith(Path(tmp_path).as_uri()) for file in staged.inputFiles())
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_cluster_without_a_shared_folder_is_refused(master):
+    session = mock.Mock(conf={})
+    session.sparkContext.configure_mock(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(session)

@@ -1,6 +1,6 @@
 import pytest
 
-from claimloom import TableStore, Warehouse
+from claimloom import ParquetInputs, TableStore, Warehouse
 from claimloom.cli import main
 from claimloom.definitions import definition
 from tests.support import assert_matches_sql, rows_of
@@ -18,6 +18,17 @@ def test_build_takes_a_selection_and_settings(spark, messy_dir, tmp_path):
     assert rows_of(months.select("year").distinct()) == [("2023",)]
 
 
+def test_build_can_read_a_table_that_a_load_has_stored(spark, messy_dir, tmp_path):
+    loaded = TableStore(spark, str(tmp_path / "loaded"))
+    loaded.replace("eligibility", ParquetInputs(spark, messy_dir)["eligibility"])
+    output = str(tmp_path / "marts")
+    assert main(
+        ["build", "absent", output, "--only", "member_months", "--loaded", loaded.root]
+    ) == 0
+    months = Warehouse(spark, output).read("member_months")
+    assert_matches_sql(months, messy_dir, definition("member_months"))
+
+
 def test_run_stores_a_report_under_its_name(spark, messy_dir, tmp_path, capsys):
     assert main(["run", "continuous_enrollment", messy_dir, str(tmp_path)]) == 0
     stored = TableStore(spark, str(tmp_path)).read("continuous_enrollment")

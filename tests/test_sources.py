@@ -7,7 +7,7 @@ from claimloom import CatalogInputs, ParquetInputs
 from claimloom.sources.files import read_csv, read_lines
 from claimloom.sources.inputs import InputError
 from claimloom.sources.schemas import CODE_LIST, ELIGIBILITY, INPUT_SCHEMAS
-from tests.support import rows_of
+from tests.support import add_input_files, rows_of
 
 
 def test_sample_inputs_have_their_declared_schemas(spark, sample_dir):
@@ -27,6 +27,13 @@ def test_check_lists_every_problem(spark, tmp_path):
     ]
 
 
+def test_check_refuses_a_lookup_with_repeated_keys(spark, tmp_path):
+    terms = [{"code_system": "apr_drg", "code": "140", "description": text} for text in "ab"]
+    inputs = ParquetInputs(spark, add_input_files(tmp_path, {"terminology": terms}))
+    with pytest.raises(InputError, match="terminology repeats 1 of its keys"):
+        inputs.check(["terminology"])
+
+
 def test_catalog_table_is_conformed(spark):
     raw = spark.sql("SELECT '1950-01-31' AS birth_date, 7 AS PATIENT_ID, 'x' AS extra")
     raw.createOrReplaceGlobalTempView("eligibility")
