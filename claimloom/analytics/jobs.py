@@ -54,7 +54,7 @@ def condition_prevalence_cost(
 
 
 def payment_lag_triangle(spark: SparkSession, input_dir: str) -> DataFrame:
-    """How each service month's payments build up, to judge how complete recent spend is."""
+    """How each service month's payments build up, to tell how complete recent spend is."""
     inputs = Run.over(spark, input_dir).inputs
     return cost.lag_triangle(inputs["medical_claim"], inputs["pharmacy_claim"])
 

@@ -101,7 +101,7 @@ def _typed(
     width: str | None = None,
     file_faults: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Type and judge split records. `text` gives the text of the schema's column at {place}."""
+    """Type and validate split records. `text` gives the text of the schema's column at {place}."""
     texts = {
         f"text_{name}": F.expr(text.format(place=place)) for place, name in enumerate(schema.names)
     }

@@ -11,7 +11,7 @@ WITH named AS (
     FROM delivered_records line
     LEFT JOIN (FROM delivered_records WHERE line_number = 1) header USING (feed, file_name)
     WHERE feed = 'pharmacy_claim' AND line.line_number > 1 AND NOT line.is_empty
-), judged AS (
+), assessed AS (
     SELECT *, coalesce(fits, false) AND t[1] IS NOT NULL AND t[2] IS NOT NULL AND list_bool_and(
         [
             x IS NULL OR x SIMILAR TO '[-+]?[0-9]+' AND TRY_CAST(x AS INTEGER) IS NOT NULL
@@ -36,4 +36,4 @@ SELECT
     CAST(v[10] AS INTEGER) AS days_supply, CAST(v[11] AS INTEGER) AS refills,
     CAST(v[12] AS DATE) AS paid_date, CAST(v[13] AS DECIMAL(28, 6)) AS paid_amount,
     CAST(v[14] AS DECIMAL(28, 6)) AS allowed_amount, v[15] AS data_source
-FROM judged
+FROM assessed

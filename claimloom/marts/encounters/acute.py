@@ -1,4 +1,4 @@
-"""Acute inpatient claims: finding them, rolling their lines up and judging their headers.
+"""Acute inpatient claims: finding them, rolling their lines up and checking their headers.
 
 One aggregation does all of it. It keeps the least and the greatest value of each header column,
 which gives the header itself and tells whether the lines agree on it.

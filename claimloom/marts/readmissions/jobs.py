@@ -11,7 +11,7 @@ from claimloom.plans.mart import Mart
 from claimloom.plans.run import Run
 
 
-def judged_encounters(run: Run) -> DataFrame:
+def assessed_encounters(run: Run) -> DataFrame:
     dates = run.stored(grouper.stays)
     diagnosed = _with_primary_diagnosis(run.table(core.encounters), run)
     return stays.with_quality_flags(diagnosed, dates, run.inputs["terminology"])
@@ -22,8 +22,8 @@ def classified_encounters(run: Run) -> DataFrame:
 
 
 def augmented(run: Run) -> DataFrame:
-    judged = _with_clinical_traits(run.table(judged_encounters), run)
-    return stays.augment(stays.with_index_exclusions(judged, run.stored(grouper.stays)))
+    assessed = _with_clinical_traits(run.table(assessed_encounters), run)
+    return stays.augment(stays.with_index_exclusions(assessed, run.stored(grouper.stays)))
 
 
 def summary(run: Run) -> DataFrame:
@@ -52,7 +52,7 @@ def encounter_overlap_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def encounter_quality_flags(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each encounter's primary diagnosis and the data faults that keep it out of the measure."""
-    return judged_encounters(Run.over(spark, input_dir)).selectExpr(
+    return assessed_encounters(Run.over(spark, input_dir)).selectExpr(
         "encounter_id",
         "primary_diagnosis_code",
         "diagnosis_ccs",
@@ -84,8 +84,8 @@ def index_admission_exclusions(spark: SparkSession, input_dir: str) -> DataFrame
     classified = classified_encounters(run).withColumnRenamed(
         "encounter_discharge_disposition_code", "discharge_disposition_code"
     )
-    judged = stays.with_index_exclusions(classified, run.stored(grouper.stays))
-    return judged.select("encounter_id", *stays.INDEX_EXCLUSIONS, "index_admission_flag")
+    assessed = stays.with_index_exclusions(classified, run.stored(grouper.stays))
+    return assessed.select("encounter_id", *stays.INDEX_EXCLUSIONS, "index_admission_flag")
 
 
 def encounter_procedure_groups(spark: SparkSession, input_dir: str) -> DataFrame:

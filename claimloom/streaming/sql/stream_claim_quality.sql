@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT
         data_source, strftime(paid_date, '%Y%m') AS paid_month,
         claim_id IS NULL OR claim_line_number IS NULL OR patient_id IS NULL AS missing_key,
@@ -19,5 +19,5 @@ SELECT
     count(*) FILTER (invalid_diagnosis) AS invalid_diagnosis_lines,
     count(*) FILTER (missing_key OR unenrolled OR reversed_date OR invalid_diagnosis)
         AS faulty_lines
-FROM judged
+FROM assessed
 GROUP BY ALL

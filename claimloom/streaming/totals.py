@@ -17,7 +17,7 @@ from claimloom.streaming.batches import drain, first_seen
 MONTHLY_PAID, SEEN_LINES = "monthly_paid", "seen_lines"
 CLAIM_QUALITY, QUARANTINE = "claim_quality", "quarantined_lines"
 
-_JUDGED_COLUMNS = (
+_CHECKED_COLUMNS = (
     "claim_id",
     "claim_line_number",
     "patient_id",
@@ -72,17 +72,17 @@ def keep_claim_quality(
     cell = ["data_source", "paid_month"]
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        verdicts = stage(_judge(batch, eligibility, terminology))
+        verdicts = stage(_find_faults(batch, eligibility, terminology))
         draft.append(QUARANTINE, verdicts.where("faulty = 1").drop("faulty"))
         counted = (f"{name} AS {name}_lines" for name in (*LINE_FAULTS, "faulty"))
         steps = verdicts.selectExpr(*cell, "1 AS line_count", *counted)
         _add_to_totals(draft, CLAIM_QUALITY, steps, cell)
 
     # Inside a struct the other columns pass each join as one block of bytes, not one by one.
-    drain(lines.selectExpr(*_JUDGED_COLUMNS, "struct(*) AS line"), store, apply)
+    drain(lines.selectExpr(*_CHECKED_COLUMNS, "struct(*) AS line"), store, apply)
 
 
-def _judge(lines: DataFrame, eligibility: DataFrame, terminology: DataFrame) -> DataFrame:
+def _find_faults(lines: DataFrame, eligibility: DataFrame, terminology: DataFrame) -> DataFrame:
     """Each line's source, paid month and `LINE_FAULTS`; if it is faulty, also the line as JSON."""
     enrolled = eligibility.select("patient_id").distinct().withColumn("enrolled", F.lit(True))
     checked = with_code_checks(lines, terminology, {"diagnosis_code_1": "icd_10_cm"})

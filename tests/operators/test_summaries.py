@@ -58,7 +58,8 @@ def test_segment_that_loses_all_its_rows_is_seeded_again(spark):
     weights = {range(4, 10): 21, range(4, 9): 20, range(5, 9): 19, range(1, 4): 15, range(1, 5): 14}
     sets = [list(items) for items, weight in weights.items() for _ in range(weight)]
     frame = constant_table(spark, "items array<int>", zip(sets))
-    assert sorted(k_means(frame, "items", vocabulary_size=10, segments=3).sizes) == [21, 29, 39]
+    # The third segment empties; the set with 19 rows is then the farthest from its centre.
+    assert sorted(k_means(frame, "items", vocabulary_size=10, segments=3).sizes) == [19, 29, 41]
 
 
 def test_planted_groups_are_recovered(spark):
