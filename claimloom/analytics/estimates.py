@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.dates import year_of
 from claimloom.functions.sql import identifier, quoted
-from claimloom.operators.joins import join_spread, union_all
+from claimloom.operators.joins import broadcast_if_small, union_all
 from claimloom.operators.lookups import constant_table
 from claimloom.operators.staging import stage
 
@@ -95,7 +95,7 @@ def spend_percentiles(spend: DataFrame) -> DataFrame:
         F.expr(f"min(IF(CAST(paid AS DOUBLE) = estimates[{place}], paid, NULL)) AS {name}")
         for place, name in enumerate(PERCENTILES)
     )
-    located = join_spread(monthly, stage(estimates), group)
+    located = monthly.join(broadcast_if_small(stage(estimates)), group)
     return located.groupBy(*group).agg(F.count("*").alias("patient_months"), *exact)
 
 

@@ -13,7 +13,8 @@ from pyspark.sql.types import StringType, StructType
 
 from claimloom.functions import csv
 from claimloom.functions.sql import quoted
-from claimloom.operators.joins import join_spread
+from claimloom.operators.joins import broadcast_if_small, join_spread
+from claimloom.operators.staging import stage
 from claimloom.sources.schemas import CODE_LIST, PHARMACY_CLAIM, PROVIDER
 
 POSITION = ("file_name", "line_number")
@@ -35,6 +36,8 @@ def parse_pharmacy_claims(lines: DataFrame) -> DataFrame:
             f"CAST(array({places}) AS ARRAY<INT>) AS places",
         )
     )
+    # Stored to learn their true size: unless files are very many, the lines need no shuffle.
+    layouts = broadcast_if_small(stage(layouts))
     records = _with_fields(join_spread(_data_lines(lines, 2), layouts, ["file_name"], "left"))
     return _typed(
         records,

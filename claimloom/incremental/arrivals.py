@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from claimloom.operators.joins import join_spread
+from claimloom.operators.joins import join_to_stored
 from claimloom.sources.store import Draft
 
 LINES = "claim_lines"
@@ -17,4 +17,5 @@ def receive_lines(
     wanted = lines.where("claim_id IS NOT NULL").selectExpr(*columns)
     so_far = draft.read(LINES, like=wanted)
     arrived = draft.append(LINES, wanted)
-    return join_spread(so_far, arrived.select("claim_id").distinct(), ["claim_id"], "semi"), arrived
+    claims = arrived.select("claim_id").distinct()
+    return join_to_stored(so_far, claims, ["claim_id"], "semi"), arrived

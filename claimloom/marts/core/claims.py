@@ -7,7 +7,7 @@ from claimloom.functions.claims import FULLY_KEYED, code_slots, diagnosis_date
 from claimloom.functions.sql import quoted
 from claimloom.marts.encounters.attach import PATIENT_CLAIM, label_lines
 from claimloom.marts.encounters.merge import ENCOUNTER_TYPE
-from claimloom.operators.joins import join_spread
+from claimloom.operators.joins import join_spread, join_to_stored
 from claimloom.operators.lookups import with_descriptions
 from claimloom.sources.schemas import CODE_SLOTS, MEDICAL_CLAIM, numbered
 
@@ -43,7 +43,7 @@ def conditions(lines: DataFrame, merged: DataFrame, terminology: DataFrame) -> D
     """One described row per distinct diagnosis of a claim, with its rank and encounter."""
     diagnoses = _diagnosis_rows(lines, [*PATIENT_CLAIM, "data_source"]).distinct()
     described = with_descriptions(
-        _with_encounter_id(diagnoses, merged, "left"),
+        _with_encounter_id(diagnoses, merged),
         terminology,
         {
             "description": ("code", "icd_10_cm"),
@@ -71,7 +71,7 @@ def procedures(lines: DataFrame, merged: DataFrame, terminology: DataFrame) -> D
         _procedure_lines(lines), [*PATIENT_CLAIM, "rendering_npi", "data_source"]
     )
     described = with_descriptions(
-        _with_encounter_id(performed.distinct(), merged, "left"),
+        _with_encounter_id(performed.distinct(), merged),
         terminology,
         {"description": ("code", "icd_10_pcs")},
     )
@@ -89,12 +89,12 @@ def procedures(lines: DataFrame, merged: DataFrame, terminology: DataFrame) -> D
 
 def stay_conditions(lines: DataFrame, merged: DataFrame, ranks: int = CODE_SLOTS) -> DataFrame:
     """The encounters' rows of `conditions` up to a rank, undescribed and with repeats."""
-    return _diagnosis_rows(_with_encounter_id(lines, merged), ["encounter_id", "claim_id"], ranks)
+    return _diagnosis_rows(_encounter_lines(lines, merged), ["encounter_id", "claim_id"], ranks)
 
 
 def stay_procedures(lines: DataFrame, merged: DataFrame) -> DataFrame:
     """The encounters' rows of `procedures`, undescribed and with repeats."""
-    return _procedure_rows(_with_encounter_id(_procedure_lines(lines), merged), ["encounter_id"])
+    return _procedure_rows(_encounter_lines(_procedure_lines(lines), merged), ["encounter_id"])
 
 
 def encounters(
@@ -106,7 +106,7 @@ def encounters(
         *PATIENT_CLAIM, *AMOUNTS, *greatest
     )
     totals = (
-        _with_encounter_id(billed, merged)
+        _encounter_lines(billed, merged)
         .groupBy("encounter_id")
         .agg(
             *(F.expr(f"sum({name}) AS {name}") for name in AMOUNTS),
@@ -170,5 +170,9 @@ def _procedure_rows(lines: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def _with_encounter_id(rows: DataFrame, merged: DataFrame, how: str = "inner") -> DataFrame:
-    return join_spread(rows, merged.select(*PATIENT_CLAIM, "encounter_id"), PATIENT_CLAIM, how)
+def _with_encounter_id(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    return join_spread(rows, merged.select(*PATIENT_CLAIM, "encounter_id"), PATIENT_CLAIM, "left")
+
+
+def _encounter_lines(lines: DataFrame, merged: DataFrame) -> DataFrame:
+    return join_to_stored(lines, merged.select(*PATIENT_CLAIM, "encounter_id"), PATIENT_CLAIM)

@@ -8,7 +8,7 @@ from claimloom.marts.encounters.merge import ENCOUNTER_TYPE, STAYS
 from claimloom.marts.service_categories.codes import ACUTE_INPATIENT, PLACES_OF_SERVICE
 from claimloom.marts.service_categories.rules import with_categories
 from claimloom.operators.intervals import with_containing
-from claimloom.operators.joins import join_spread, never_broadcast, union_all
+from claimloom.operators.joins import join_spread, join_to_stored, never_broadcast, union_all
 
 PATIENT_CLAIM = ["claim_id", "patient_id"]
 
@@ -86,4 +86,5 @@ def claim_entries(
 
 def label_lines(lines: DataFrame, entries: DataFrame, categories: DataFrame) -> DataFrame:
     """The lines with their service categories and `ENTRY_COLUMNS`, null where there are none."""
-    return join_spread(with_categories(lines, categories, "left"), entries, PATIENT_CLAIM, "left")
+    categorised = with_categories(lines, categories, "left")
+    return join_to_stored(categorised, entries, PATIENT_CLAIM, "left", keys_like=lines)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.sql import quoted, varies
 from claimloom.marts.profiling import catalog
 from claimloom.marts.profiling.catalog import ALL, ELIGIBILITY, GRAINS, MEDICAL, RowTest
-from claimloom.operators.joins import join_spread, union_all
+from claimloom.operators.joins import join_to_stored, union_all
 from claimloom.operators.lookups import with_code_checks
 from claimloom.operators.staging import stage
 
@@ -67,8 +67,7 @@ def lines_with_uneven_headers(lines: DataFrame) -> DataFrame:
         for claim_type, columns in catalog.HEADER_COLUMNS.items()
     )
     uneven = headers.groupBy(*_TYPED_CLAIM).agg(F.expr(f"{varies('header')} AS uneven"))
-    # Stored, so that the planner knows whether they are few enough to spare the lines a shuffle.
-    return join_spread(lines, stage(uneven.where("uneven")), _TYPED_CLAIM, "semi")
+    return join_to_stored(lines, stage(uneven.where("uneven")), _TYPED_CLAIM, "semi")
 
 
 def header_conflicts(uneven_lines: DataFrame) -> DataFrame:

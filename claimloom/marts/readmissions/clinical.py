@@ -43,8 +43,9 @@ def with_primary_diagnosis(
     Only the first diagnoses of `claims` are considered.
     """
     first = conditions.where("diagnosis_rank = 1 AND code_type = 'icd-10-cm'")
+    codes = first.select("encounter_id", "claim_id", "code").distinct()
     primary = (
-        join_spread(first, never_broadcast(claims), ["claim_id"], "semi")
+        codes.join(never_broadcast(claims), "claim_id")
         .groupBy("encounter_id")
         .agg(
             F.expr("count(DISTINCT code) AS primary_diagnosis_count"),

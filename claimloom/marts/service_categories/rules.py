@@ -10,7 +10,7 @@ from claimloom.functions.claims import BILL_CLASS
 from claimloom.functions.flags import FlagSet
 from claimloom.functions.sql import label_for, one_of, quoted
 from claimloom.marts.service_categories import codes
-from claimloom.operators.joins import join_spread, never_broadcast
+from claimloom.operators.joins import join_salted, join_spread, never_broadcast
 from claimloom.operators.lookups import is_listed, with_code_checks
 from claimloom.operators.reshape import matching_labels
 
@@ -81,7 +81,7 @@ def line_categories(lines: DataFrame, terminology: DataFrame) -> DataFrame:
 
 def with_categories(lines: DataFrame, categories: DataFrame, how: str = "inner") -> DataFrame:
     """Each line once for every row of `line_categories` that has its claim and line number."""
-    return join_spread(lines, never_broadcast(categories.drop("claim_type")), LINE_KEY, how)
+    return join_salted(lines, never_broadcast(categories.drop("claim_type")), LINE_KEY, how)
 
 
 def _professional_lines(lines: DataFrame) -> DataFrame:

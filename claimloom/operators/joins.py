@@ -1,4 +1,10 @@
-"""Join strategies: broadcast behind a size check, and shuffles that can split a hot key."""
+"""Join strategies, by what is joined.
+
+* A code table: a plain join with `broadcast_if_small`.
+* Rows that have been made distinct: `join_spread`, which lets Spark split a hot key.
+* Raw rows, many of which may be copies: `join_salted`, or `join_to_stored` if the other side is a
+  stored table and may be small.
+"""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -8,6 +14,15 @@ from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
+# Lower for tables of ids, which take far more room in memory than in their files.
+STORED_BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
+
+# Hot keys are looked for in one row out of SAMPLE_ONE_IN, and get a salt per ROWS_PER_SALT rows.
+SAMPLE_ONE_IN = 1000
+ROWS_PER_SALT = 20_000
+MAX_SALTS = 10_000
+MAX_SALTED_KEYS = 100
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate of the rows' size, which starts from the sizes of their files."""
@@ -15,7 +30,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a code table for broadcast if its files are small; a larger one is shuffled."""
+    """Mark a lookup for broadcast if its files are small; a larger one is shuffled."""
     return F.broadcast(lookup) if estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES else lookup
 
 
@@ -56,6 +71,57 @@ def join_spread(
     return joined.drop(*renamed.values())
 
 
+def join_salted(
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """`join_spread` that also deals the rows of the hottest keys out over many tasks.
+
+    Adaptive execution goes by compressed bytes and so overlooks a flood of identical rows. Here
+    hot keys are found in a sample, and their rows in `other` are repeated once per salt. The
+    sample only steers the work; the result is that of the plain inner, left, semi or anti join.
+
+    The sample is drawn from `keys_like` if given, which spares computing costly `rows` twice.
+    """
+    key = f"xxhash64({', '.join(on)})"
+    sampled_per_salt = ROWS_PER_SALT // SAMPLE_ONE_IN
+    hottest = (
+        (rows if keys_like is None else keys_like)
+        .select(*on)
+        .sample(1 / SAMPLE_ONE_IN, seed=0)
+        .groupBy(F.expr(f"{key} AS key"))
+        .agg(F.expr(f"least(count(*) DIV {sampled_per_salt}, {MAX_SALTS}) AS salts"))
+        .where("salts > 1")
+        .orderBy(F.desc("salts"))
+        .take(MAX_SALTED_KEYS)
+    )
+    if not hottest:
+        return join_spread(rows, other, on, how, null_safe=null_safe)
+    salts = f"coalesce(map({', '.join(f'{hot.key}L, {hot.salts}' for hot in hottest)})[{key}], 1)"
+    # A task that is run again gives its rows the same salt, in whatever order it gets them.
+    dealt = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {salts}"))
+    repeated = other.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
+    return join_spread(dealt, repeated, [*on, "_salt"], how, null_safe=null_safe).drop("_salt")
+
+
+def join_to_stored(
+    rows: DataFrame,
+    stored: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """A broadcast join if the files of `stored` are small, and `join_salted` beyond that."""
+    if estimated_bytes(stored) <= STORED_BROADCAST_LIMIT_BYTES:
+        return join_spread(rows, F.broadcast(stored), on, how, null_safe=null_safe)
+    return join_salted(rows, never_broadcast(stored), on, how, null_safe, keys_like)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)

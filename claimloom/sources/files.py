@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimloom.operators.joins import join_spread
+from claimloom.operators.joins import broadcast_if_small, join_spread
 from claimloom.operators.staging import stage
 
 
@@ -39,6 +39,6 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("size"), F.max("counter").alias("last_counter"))
         .select(*block, (F.sum("size").over(so_far) - F.col("last_counter")).alias("shift"))
     )
-    return join_spread(lines, shifts, block).selectExpr(
+    return join_spread(lines, broadcast_if_small(stage(shifts)), block).selectExpr(
         "file_name", "counter + shift AS line_number", "line_text"
     )

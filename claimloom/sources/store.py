@@ -21,7 +21,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from claimloom.operators.joins import join_spread
+from claimloom.operators.joins import join_to_stored
 from claimloom.operators.staging import scratch_folder
 from claimloom.sources.folders import Folder
 
@@ -133,11 +133,11 @@ class Draft:
         keys = (rows if replacing is None else replacing).select(*on)
         stored = self._store._open(self._entries[name])
         located = stored.select(*on, "_metadata.file_path")
-        hits = join_spread(located, keys, on, "semi", null_safe=True).select("file_path").distinct()
-        touched = {_relative(row.file_path) for row in hits.collect()}
+        hits = join_to_stored(located, keys, on, "semi", null_safe=True)
+        touched = {_relative(path) for (path,) in hits.select("file_path").distinct().collect()}
         if touched:
             rewritten = self._store._open({**self._entries[name], "paths": sorted(touched)})
-            rows = join_spread(rewritten, keys, on, "anti", null_safe=True).unionByName(rows)
+            rows = join_to_stored(rewritten, keys, on, "anti", null_safe=True).unionByName(rows)
         self._write(name, rows, sorted(set(map(_relative, stored.inputFiles())) - touched))
 
     def _write(self, name: str, rows: DataFrame, kept: list[str]) -> DataFrame:

@@ -47,8 +47,8 @@ def first_seen(draft: Draft, name: str, keys: DataFrame, within: Column | None =
     """
     seen = draft.read(name, like=keys)
     candidates = seen if within is None else seen.where(within)
-    unseen = join_spread(keys, candidates, keys.columns, "anti", null_safe=True)
-    return draft.append(name, unseen.distinct())
+    unseen = join_spread(keys.distinct(), candidates, keys.columns, "anti", null_safe=True)
+    return draft.append(name, unseen)
 
 
 @contextmanager

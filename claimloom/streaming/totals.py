@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.claims import FULLY_KEYED, service_date
 from claimloom.functions.dates import year_month
 from claimloom.functions.flags import flag_columns
-from claimloom.operators.joins import join_spread
+from claimloom.operators.joins import join_to_stored
 from claimloom.operators.lookups import is_unlisted, with_code_checks
 from claimloom.operators.staging import stage
 from claimloom.sources.store import Draft, TableStore
@@ -85,9 +85,9 @@ def keep_claim_quality(
 def _find_faults(lines: DataFrame, eligibility: DataFrame, terminology: DataFrame) -> DataFrame:
     """Each line's source, paid month and `LINE_FAULTS`; if it is faulty, also the line as JSON."""
     enrolled = eligibility.select("patient_id").distinct().withColumn("enrolled", F.lit(True))
-    checked = with_code_checks(lines, terminology, {"diagnosis_code_1": "icd_10_cm"})
+    matched = join_to_stored(lines, stage(enrolled), ["patient_id"], "left")
     return (
-        join_spread(checked, enrolled, ["patient_id"], "left")
+        with_code_checks(matched, terminology, {"diagnosis_code_1": "icd_10_cm"})
         .withColumns({"paid_month": year_month("paid_date"), **flag_columns(LINE_FAULTS)})
         .withColumn("faulty", F.greatest(*LINE_FAULTS))
         .withColumn("line", F.expr("IF(faulty = 1, to_json(line), NULL)"))

@@ -1,3 +1,4 @@
+from collections import Counter
 from pathlib import Path
 from unittest import mock
 
@@ -40,6 +41,29 @@ def test_hot_key_is_split_even_between_aggregations_on_it(scattered):
     assert not is_split(rows.join(sizes, "key"))
 
 
+@pytest.mark.parametrize("null_safe", [False, True])
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_copies_are_dealt_out_and_none_is_lost_or_repeated(scattered, how, null_safe):
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id % 999 END AS key"
+    rows = scattered.range(900_000, numPartitions=16).selectExpr(key)
+    other = constant_table(scattered, "key bigint", zip([None, 0, *range(500)]))
+    salted = joins.join_salted(rows, other, ["key"], how, null_safe)
+    counts = salted.groupBy("key", F.spark_partition_id().alias("task")).count().collect()
+
+    plain = joins.join_spread(rows, F.broadcast(other), ["key"], how, null_safe=null_safe)
+    expected, found = dict(plain.groupBy("key").count().collect()), Counter()
+    for value, _, count in counts:
+        found[value] += count
+        assert value not in (0, None) or count < expected[value] / 2
+    assert found == expected
+
+
+def test_stored_side_is_broadcast_only_below_the_limit(scattered):
+    rows = scattered.range(10)
+    assert "Broadcast" in plan_of(joins.join_to_stored(rows, scattered.range(10), ["id"]))
+    assert "Broadcast" not in plan_of(joins.join_to_stored(rows, scattered.range(10**6), ["id"]))
+
+
 def test_lookup_is_broadcast_only_below_the_limit(scattered, monkeypatch):
     def is_broadcast():
         lookup = joins.broadcast_if_small(scattered.range(100))

@@ -3,10 +3,11 @@ from pathlib import Path
 
 import pytest
 
-from claimloom import ParquetInputs, Settings, Warehouse, select_marts
+from claimloom import ParquetInputs, Run, Settings, Warehouse, select_marts
 from claimloom.cli import main
 from claimloom.definitions import defined_names, definition
 from claimloom.marts.member_months import jobs as enrollment
+from claimloom.operators import joins
 from claimloom.plans.build import MART_OF_TABLE, MARTS, build_selected_marts
 from claimloom.plans.output_checks import check_tables
 from claimloom.sources.inputs import InputError
@@ -82,6 +83,17 @@ def test_release_checks_tell_of_errors(warehouse, sample_dir):
     assert main(["check", warehouse.root, "--prefix", "test_"]) == 1
 
 
+def test_salted_joins_give_the_same_tables(scattered, messy_dir, monkeypatch):
+    """With these limits nothing stored is broadcast, and every repeated key counts as hot."""
+    for name in ("STORED_BROADCAST_LIMIT_BYTES", "SAMPLE_ONE_IN", "ROWS_PER_SALT"):
+        monkeypatch.setattr(joins, name, 1)
+    names = ("core_medical_claim", "chronic_opioid_rule", "header_conflict_lines", "pmpm_mart")
+    run = Run.over(scattered, messy_dir)
+    tables = run.store_all(*(MART_OF_TABLE[name].tables[name] for name in names))
+    for name, table in zip(names, tables):
+        assert_matches_sql(table, messy_dir, definition(name))
+
+
 class FlakyMart:
     """The member months mart with a second table that fails until it is mended."""
 
