@@ -3,10 +3,11 @@
 The graph is contracted in passes. In each, every node joins the node of lowest random priority
 that it is known to be connected with, which removes at least a quarter of the nodes on average
 whatever the length of the chains (Bögeholz, Brand and Todor, "In-database connected component
-analysis", 2020). Tasks resolve whole chains within each batch of links, so most graphs need one
-or two passes, and no task ever holds more than a batch.
+analysis", 2020). Each task resolves whole chains within its bounded share of the links, so most
+graphs need one or two passes.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -14,9 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.joins import join_spread
+from claimloom.operators.joins import join_salted, join_spread
 from claimloom.operators.staging import stage
 
+LINKS_PER_TASK = 500_000
+
 
 def links_through(
     rows: DataFrame, node: str, shared: Sequence[str], having: str = "true"
@@ -31,49 +34,60 @@ def links_through(
 
 
 def with_cluster_totals(rows: DataFrame, node: str, links: DataFrame, *totals: str) -> DataFrame:
-    """Add aggregates over each row's cluster. `node` is a unique text id; `rows` is read twice."""
-    labelled = _relabel(rows.withColumn("_cluster", F.col(node)), "_cluster", _leaders(links))
+    """Add aggregates over each row's cluster. `node` is a unique id; a giant cluster is salted."""
+    leaders = cluster_leaders(links)
+    labelled = stage(_relabel(rows.withColumn("_cluster", F.col(node)), "_cluster", leaders))
     clusters = labelled.groupBy("_cluster").agg(*map(F.expr, totals))
-    return join_spread(labelled, clusters, ["_cluster"]).drop("_cluster")
+    return join_salted(labelled, clusters, ["_cluster"]).drop("_cluster")
+
 
+def cluster_leaders(links: DataFrame) -> DataFrame:
+    """Each linked node with its leader: one node of its cluster, the same for all of them.
 
-def _leaders(links: DataFrame) -> DataFrame:
-    """Each linked node with its leader: one node of its cluster, the same for all of them."""
+    `links` has columns a and b. The result, with columns node and leader, is a stored table.
+    """
     passes = []
-    links = stage(links.where("a <> b"))
-    while not passes or not links.isEmpty():
-        leaders = stage(_nearby_leaders(links, seed=len(passes)))
+    links = stage(links.where("a <> b").select("a", "b"))
+    while (tasks := math.ceil(links.count() / LINKS_PER_TASK)) > 1:
+        seed = len(passes)
+        leaders = stage(
+            _nearby_leaders(links, tasks, seed)
+            .groupBy("node")
+            .agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader"))
+        )
         passes.append(leaders)
         contracted = _relabel(_relabel(links, "a", leaders), "b", leaders).where("a <> b")
         links = stage(contracted.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
-    leaders = passes.pop()
+    leaders = _nearby_leaders(links, 1, len(passes))
     while passes:
         leaders = _relabel(passes.pop(), "leader", leaders)
-    return leaders
+    return stage(leaders)
 
 
-def _nearby_leaders(links: DataFrame, seed: int) -> DataFrame:
+def _nearby_leaders(links: DataFrame, tasks: int, seed: int) -> DataFrame:
     # Nested so that it is shipped by value and executors need not import this package.
-    def resolve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            by_priority = np.argsort(np.concatenate([batch["priority_a"], batch["priority_b"]]))
-            ends = pa.concat_arrays([batch["a"], batch["b"]]).take(by_priority).dictionary_encode()
-            numbers = np.empty_like(by_priority)
-            numbers[by_priority] = ends.indices
-            a, b = np.split(numbers, 2)
-            leader = np.arange(len(ends.dictionary))
-            while (leader[a] != leader[b]).any():
-                lower, higher = np.sort([leader[a], leader[b]], axis=0)
-                np.minimum.at(leader, higher, lower)
-                while (leader != leader[leader]).any():
-                    leader = leader[leader]
-            yield pa.record_batch({"node": ends.dictionary, "leader": ends.dictionary.take(leader)})
-
+    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (share := list(batches)):
+            return
+        batch = pa.concat_batches(share)
+        by_priority = np.argsort(np.concatenate([batch["priority_a"], batch["priority_b"]]))
+        ends = pa.concat_arrays([batch["a"], batch["b"]]).take(by_priority).dictionary_encode()
+        numbers = np.empty_like(by_priority)
+        numbers[by_priority] = ends.indices
+        a, b = np.split(numbers, 2)
+        leader = np.arange(len(ends.dictionary))
+        while (leader[a] != leader[b]).any():
+            lower, higher = np.sort([leader[a], leader[b]], axis=0)
+            np.minimum.at(leader, higher, lower)
+            while (leader != leader[leader]).any():
+                leader = leader[leader]
+        yield pa.record_batch({"node": ends.dictionary, "leader": ends.dictionary.take(leader)})
+
+    id_type = links.schema["a"].dataType.simpleString()
     return (
-        links.selectExpr("*", *(f"xxhash64({seed}, {end}) AS priority_{end}" for end in "ab"))
-        .mapInArrow(resolve_batches, "node string, leader string")
-        .groupBy("node")
-        .agg(F.expr(f"min_by(leader, xxhash64({seed}, leader)) AS leader"))
+        links.repartition(tasks)
+        .selectExpr("*", *(f"xxhash64({seed}, {end}) AS priority_{end}" for end in "ab"))
+        .mapInArrow(resolve, f"node {id_type}, leader {id_type}")
     )
 
 

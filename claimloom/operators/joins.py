@@ -16,6 +16,7 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 # Lower for tables of ids, which take far more room in memory than in their files.
 STORED_BROADCAST_LIMIT_BYTES = 4 * 1024 * 1024
+BROADCAST_LIMIT_ROWS = 100_000
 
 # Hot keys are looked for in one row out of SAMPLE_ONE_IN, and get a salt per ROWS_PER_SALT rows.
 SAMPLE_ONE_IN = 1000
@@ -34,6 +35,12 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES else lookup
 
 
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """Count a stored table of short rows; broadcast it if they are few, else have it shuffled."""
+    few = stored.count() <= BROADCAST_LIMIT_ROWS
+    return F.broadcast(stored) if few else never_broadcast(stored)
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Keep rows that grow with the input from being broadcast on a misleading estimate.
 

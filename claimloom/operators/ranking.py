@@ -1,22 +1,66 @@
-"""Exact ranking within groups that are too large for one task."""
+"""Exact ranks and running totals within groups that are too large for one task.
 
-from pyspark.sql import DataFrame, Window
+The rows are cut into consecutive slices of the order. Each slice is summed on its own and shifted
+by the totals of those before it, so only one row per slice meets in a group's window.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.operators.staging import stage
 
 
+def with_running_totals(
+    rows: DataFrame, group: str, order: Sequence[Column | str], **amounts: Column
+) -> DataFrame:
+    """Add, under each given name, the sum of a non-null amount over the group's earlier rows.
+
+    A null group is a group like any other. Rows that tie in `order` come in any order.
+    """
+    sliced = _slices(rows, group, order)
+    slices_so_far = Window.partitionBy(group).orderBy("_slice")
+    offsets = sliced.groupBy(group, "_slice").agg(
+        *(
+            (F.sum(F.sum(amount)).over(slices_so_far) - F.sum(amount)).alias(f"_before_{name}")
+            for name, amount in amounts.items()
+        )
+    )
+    # Each slice's offsets travel as a row of their own, sorted ahead of the slice's rows.
+    so_far = (
+        Window.partitionBy(group, "_slice")
+        .orderBy(F.asc_nulls_last("_offsets"), *order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    totals = {
+        name: F.first(f"_before_{name}").over(so_far)
+        + F.sum(F.when(F.isnull("_offsets"), amount)).over(so_far)
+        - amount
+        for name, amount in amounts.items()
+    }
+    return (
+        sliced.unionByName(offsets.withColumn("_offsets", F.lit(True)), allowMissingColumns=True)
+        .withColumns(totals)
+        .where("_offsets IS NULL")
+        .select(*dict.fromkeys([*rows.columns, *amounts]))
+    )
+
+
+def with_position(
+    rows: DataFrame, group: str, order: Sequence[Column | str], name: str = "position"
+) -> DataFrame:
+    """Number each group's rows from 0, without gaps."""
+    return with_running_totals(rows, group, order, **{name: F.lit(1)})
+
+
 def top_share(rows: DataFrame, group: str, amount: str, tie_break: str, one_in: int) -> DataFrame:
     """The highest of every `one_in` rows per group, rounded up, with rank and cumulative_share.
 
-    The rows are cut into consecutive slices of the order. Each slice is ranked on its own and
-    shifted by the size of those before it; slices beyond the cut-off are never sorted.
+    Slices beyond the cut-off are never sorted.
     """
     order = [F.desc(amount), F.asc(tie_break)]
-    # Stored, because the slice bounds come from a sample and must be the same for both uses.
-    sliced = stage(
-        rows.repartitionByRange(group, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    sliced = _slices(rows, group, order)
 
     whole = Window.partitionBy(group)
     so_far = whole.orderBy("_slice")
@@ -43,3 +87,10 @@ def top_share(rows: DataFrame, group: str, amount: str, tie_break: str, one_in:
         .where("rank <= _last_rank")
         .select(*rows.columns, "rank", "cumulative_share")
     )
+
+
+def _slices(rows: DataFrame, group: str, order: Sequence[Column | str]) -> DataFrame:
+    # Stored, because the slice bounds come from a sample and must be the same for both uses.
+    return stage(
+        rows.repartitionByRange(group, *order).withColumn("_slice", F.spark_partition_id())
+    )

@@ -10,7 +10,7 @@ from claimloom.sources.folders import Folder
 _application_folders: dict[tuple[str, str], str] = {}
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once, now, and return them read back from shared storage.
 
     This cuts lineage in a way that survives the loss of executors. Unlike a checkpoint, the table
@@ -18,7 +18,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

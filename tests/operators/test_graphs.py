@@ -9,7 +9,8 @@ from claimloom.operators.pagerank import page_rank
 from tests.support import rows_of
 
 
-def test_long_shuffled_chains_and_a_star_are_resolved_over_several_passes(scattered):
+def test_long_shuffled_chains_and_a_star_are_resolved_over_several_passes(scattered, monkeypatch):
+    monkeypatch.setattr("claimloom.operators.clusters.LINKS_PER_TASK", 250)
     chance = random.Random(3)
     names = [f"n{number}" for number in range(1000)] + ["", "nul\0a", "nul\0b"]
     chance.shuffle(names)
