@@ -17,8 +17,11 @@ from claimloom.llm.tables import without
 from claimloom.operators.joins import broadcast_if_few, join_spread, union_all
 from claimloom.operators.staging import stage
 
-# A word is a run of ASCII letters, digits and any non-ASCII characters, once A-Z are lower-cased.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and any non-ASCII characters. A-Z equal a-z.
+WORD = r"[a-z\x80-\x{10FFFF}A-Z0-9]+"
+
+# Longer grams give fewer chance hits, shorter ones fewer fingerprints.
+MAX_GRAM = 8
 
 
 @dataclass(frozen=True)
@@ -29,24 +32,44 @@ class Winnowing:
 
     @property
     def gram(self) -> int:
-        """Words per hash. Longer grams give fewer chance hits, shorter ones fewer fingerprints."""
-        return min(self.span, max(3, (self.span + 2) // 3))
+        """Words per hash: a power of two."""
+        return min(MAX_GRAM, 1 << self.span.bit_length() - 1)
 
-    def with_minima(self, texts: DataFrame) -> DataFrame:
-        """Add `minima`: for each run of `span` words, the place of its smallest hash.
+    @property
+    def width(self) -> int:
+        """Hashes per sliding window."""
+        return self.span - self.gram + 1
 
-        The place rides in the low half of the hash, so ties go to the leftmost in every text.
-        """
-        words = ", ".join(f"words[i + {step}]" for step in range(self.gram))
-        hashes = [f"hashes[i + {step}]" for step in range(self.span - self.gram + 1)]
-        smallest = f"least({', '.join(hashes)})" if len(hashes) > 1 else hashes[0]
-        grams = _per_run("words", self.gram, f"shiftleft(xxhash64({words}), 32) | i")
-        minima = _per_run("hashes", len(hashes), f"int({smallest} & {(1 << 32) - 1})")
-        return texts.withColumn("hashes", grams).withColumn("minima", minima).drop("hashes")
+    def slide(self, texts: DataFrame) -> DataFrame:
+        """One row per gram of `words`, or a single one with nulls if there is none.
 
-    def fingerprint(self) -> Column:
-        """The full hash of the gram at `place`."""
-        return F.expr(f"xxhash64({self.span}, slice(words, place + 1, {self.gram}))")
+        Adds its `start`, and the `place` and `fingerprint` of the smallest hash in the window from
+        there. `fresh` tells that the window is whole and chooses another place than the one before.
+        """
+        # Any case folding will do here, since hits are compared exactly afterwards.
+        texts = texts.withColumn("grams", F.expr("transform(words, word -> xxhash64(lower(word)))"))
+        for doubling in range(self.gram.bit_length() - 1):
+            step = 1 << doubling
+            halves = (f"slice(grams, {at}, greatest(size(grams) - {step}, 0))" for at in (1, step + 1))
+            doubled = f"zip_with({', '.join(halves)}, (a, b) -> a ^ shiftleft(b, {step}))"
+            texts = texts.withColumn("grams", F.expr(doubled))
+
+        def smallest(start: str) -> str:
+            return f"int(array_min(slice(ranks, {start} + 1, {self.width})) & {(1 << 32) - 1})"
+
+        return (
+            # The place rides in the low half of the hash, so ties go to the leftmost in every text.
+            texts.withColumn("ranks", F.expr(f"transform(grams, (h, i) -> h & {-1 << 32} | i)"))
+            # Only a plain column explodes in generated code; otherwise each row copies the arrays.
+            .select("*", F.posexplode_outer("ranks").alias("start", "rank"))
+            .selectExpr(
+                "*",
+                f"{smallest('start')} AS place",
+                f"start + {self.width} <= size(ranks)"
+                f" AND if(start = 0, true, {smallest('start')} <> {smallest('start - 1')}) AS fresh",
+            )
+            .withColumn("fingerprint", F.expr(f"get(grams, place) ^ {self.span}"))
+        )
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
@@ -114,15 +137,14 @@ def drop_contaminated(
 def _item_windows(items: DataFrame, scheme: Winnowing) -> DataFrame:
     """Each window as a passage, with its fingerprint and the number of words that lead up to it."""
     return (
-        scheme.with_minima(items.where(F.col("span") == scheme.span))
-        .select("item_id", "words", "length", F.posexplode_outer("minima").alias("start", "place"))
+        scheme.slide(items.where(F.col("span") == scheme.span))
         .where("start + length <= size(words)")
         .select(
             "item_id",
             "length",
-            scheme.fingerprint().alias("fingerprint"),
+            "fingerprint",
             F.expr("place - start AS lead"),
-            F.expr("array_join(slice(words, start + 1, length), ' ') AS passage"),
+            _passage(F.expr("slice(words, start + 1, length)")),
         )
     )
 
@@ -134,47 +156,42 @@ def _extended_hits(
 
     A fingerprint takes only the words within reach into the join, never the whole text.
     """
+    first = "coalesce(start, 0) = 0"
     fingerprints = (
-        scheme.with_minima(texts)
-        # Only a plain column explodes in generated code; otherwise each row copies all the words.
-        .withColumn("minima", F.array_distinct("minima"))
-        .select("doc_id", "words", F.posexplode_outer("minima").alias("number", "place"))
-        .withColumn("origin", F.expr(f"greatest(place - {scheme.span - scheme.gram}, 0)"))
-        .select(
+        scheme.slide(texts)
+        .where(f"{first} OR fresh")
+        .withColumn("origin", F.expr(f"greatest(place - {scheme.width - 1}, 0)"))
+        .selectExpr(
             "doc_id",
-            "number",
             "place",
             "origin",
-            F.size("words").alias("n_words"),
-            scheme.fingerprint().alias("fingerprint"),
-            F.expr(f"slice(words, origin + 1, place - origin + {window}) AS nearby"),
+            "fingerprint",
+            f"{first} AS first",
+            "size(words) AS n_words",
+            f"slice(words, origin + 1, place - origin + {window}) AS nearby",
         )
     )
     return (
         join_spread(fingerprints, anchors, ["fingerprint"], "left")
-        .where("shapes IS NOT NULL OR coalesce(number, 0) = 0")
+        .where("shapes IS NOT NULL OR first")
         .select("*", F.inline_outer("shapes"))
-        .withColumn("start", F.expr("if(lead <= place, place - lead, NULL)"))
-        .selectExpr(
+        .withColumn("start", F.expr("if(place - lead BETWEEN 0 AND n_words - length, place - lead, NULL)"))
+        .select(
             "doc_id",
             "n_words",
-            "named_struct('start', start, 'end', start + length) AS hit",
-            "if(start + length <= n_words,"
-            " array_join(slice(nearby, start - origin + 1, length), ' '), NULL) AS passage",
+            F.expr("named_struct('start', start, 'end', start + length) AS hit"),
+            _passage(F.expr("slice(nearby, start - origin + 1, length)")),
         )
     )
 
 
 def _words() -> Column:
-    text = F.coalesce(F.col("text"), F.lit(""))
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
+    return F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), 0).alias("words")
 
 
-def _per_run(array: str, length: int, value: str) -> Column:
-    """A value for each place i at which `length` elements of the array start."""
-    places = f"sequence(0, size({array}) - {length})"
-    return F.expr(f"if(size({array}) < {length}, array(), transform({places}, i -> {value}))")
+def _passage(words: Column) -> Column:
+    joined = F.array_join(words, " ")
+    return F.translate(joined, string.ascii_uppercase, string.ascii_lowercase).alias("passage")
 
 
 def _runs_of(places: str) -> Column:
