@@ -23,8 +23,8 @@ from claimloom.llm.hashing import WORD_BYTES, JoinedTexts, SpanHasher, runs
 from claimloom.llm.training import Adam, labelled_sample, sigmoid
 from claimloom.operators.staging import stage
 
-# A word's first so many bytes are a feature too, which lets inflected forms share evidence.
-STEM_BYTES = 5
+# A word's first so many bytes are features too, which lets inflected forms share evidence.
+STEM_BYTES = (4, 6)
 
 # The log-likelihood ratio from which a feature counts as more common in toxic documents.
 MIN_EVIDENCE = 4.0
@@ -47,7 +47,8 @@ class _Sentences:
         # Stretches without a word are no sentences.
         word_counts = np.diff(np.searchsorted(starts, bounds), prepend=0)
         filled = np.flatnonzero(word_counts)
-        self.features = hasher(data, starts, np.stack([ends, ends.clip(max=starts + STEM_BYTES)]))
+        stem_ends = (np.minimum(ends, starts + length) for length in STEM_BYTES)
+        self.features = hasher(data, starts, np.stack([ends, *stem_ends]))
         self.of_word = np.repeat(np.arange(len(filled)), word_counts[filled])
         self.text = np.searchsorted(joined.offsets, bounds[filled], side="right") - 1
         self.starts = np.append(0, bounds + 1)[filled] - joined.offsets[self.text]
