@@ -7,7 +7,8 @@ score from the words and word stems it holds, and the scores combine by noisy-or
 
 Only documents are labelled. Maximizing their likelihood moves the blame onto the sentences that
 explain it best, which is how offending sentences are located. The leak stands for labels that no
-sentence explains.
+sentence explains. A sentence without any evidence scores exactly 0, or length alone would make a
+clean document toxic.
 """
 
 from collections.abc import Iterator, Sequence
@@ -27,7 +28,12 @@ from claimloom.operators.staging import stage
 STEM_BYTES = (4, 6)
 
 # The log-likelihood ratio from which a feature counts as more common in toxic documents.
-MIN_EVIDENCE = 4.0
+MIN_EVIDENCE = 5.0
+# A feature's L1 penalty is this divided by its evidence.
+SPARSITY = 2.0
+
+# Where a sentence's logit starts; the weights of its features are added to it.
+BASE_LOGIT = -8.0
 
 _FILTER_BITS = 20
 _SENTENCES = "array<struct<start: int, end: int, score: double>>"
@@ -69,11 +75,10 @@ class _Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Weights for sorted feature hashes. `bias` and `leak` are logits."""
+    """Weights for sorted feature hashes. `leak` is a logit."""
 
     vocabulary: np.ndarray
     weights: np.ndarray
-    bias: float
     leak: float
 
 
@@ -87,19 +92,18 @@ def train_toxicity(
     document scores near 0.
     """
     sample = stage(labelled_sample(docs, labels, max_rows))
-    vocabulary = _suspect_features(sample, max_features)
+    vocabulary, evidence = _suspect_features(sample, max_features)
     hasher = SpanHasher()
 
     def describe(texts: list[bytes]) -> tuple:
         sentences = _Sentences(texts, hasher)
         sentence, feature = sentences.occurrences(vocabulary)
         cuts = np.searchsorted(sentences.text[sentence], np.arange(1, len(texts)))
-        counts = np.bincount(sentences.text, minlength=len(texts))
-        return counts, np.split(sentence, cuts), np.split(feature, cuts)
+        return np.split(sentence, cuts), np.split(feature, cuts)
 
-    schema = "n_sentences long, sentences array<long>, features array<long>"
+    schema = "sentences array<long>, features array<long>"
     bags = map_texts(sample, describe, schema).toArrow().sort_by("doc_id")
-    return ToxicityModel(vocabulary, *_fit_noisy_or(bags, len(vocabulary)))
+    return ToxicityModel(vocabulary, *_fit_noisy_or(bags, SPARSITY / evidence))
 
 
 def score_toxicity(
@@ -115,22 +119,21 @@ def score_toxicity(
     def score(texts: list[bytes]) -> tuple:
         sentences = _Sentences(texts, hasher)
         sentence, feature = sentences.occurrences(model.vocabulary)
-        logits = model.bias + np.bincount(sentence, model.weights[feature], len(sentences.text))
-        hazards = np.bincount(sentences.text, np.logaddexp(0, logits), len(texts))
-        chances = sigmoid(logits)
+        hazards = _hazards(np.bincount(sentence, model.weights[feature], len(sentences.text)))
+        chances = -np.expm1(-hazards)
         offending = [[] for _ in texts]
         for at in np.flatnonzero(chances >= sentence_threshold):
             span = sentences.starts[at], sentences.ends[at], chances[at]
             offending[sentences.text[at]].append(span)
-        scores = -np.expm1(-hazards - np.logaddexp(0, model.leak))
-        return scores, list(map(_in_code_points, texts, offending))
+        hazard = np.bincount(sentences.text, hazards, len(texts)) + np.logaddexp(0, model.leak)
+        return -np.expm1(-hazard), list(map(_in_code_points, texts, offending))
 
     schema = f"score double, offending_sentences {_SENTENCES}"
     return map_texts(docs.select("doc_id", "text"), score, schema)
 
 
-def _suspect_features(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The sorted hashes of the features that toxic documents hold more often than chance."""
+def _suspect_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of features that toxic documents hold unduly often, and the evidence."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
@@ -159,45 +162,49 @@ def _suspect_features(sample: DataFrame, max_features: int) -> np.ndarray:
         .orderBy(F.desc("evidence"), "feature")
         .take(max_features)
     )
-    return np.sort(np.array([row.feature for row in suspects], np.int64).view(np.uint64))
+    hashes = np.array([row.feature for row in suspects], np.int64).view(np.uint64)
+    order = hashes.argsort()
+    return hashes[order], np.array([row.evidence for row in suspects])[order]
 
 
 def _fit_noisy_or(
-    bags: pa.Table, n_features: int, steps: int = 300, sparsity: float = 0.3
-) -> tuple[np.ndarray, float, float]:
-    """Non-negative weights under an L1 penalty, the bias and the leak.
+    bags: pa.Table, penalties: np.ndarray, steps: int = 300
+) -> tuple[np.ndarray, float]:
+    """Non-negative weights under an L1 penalty, and the leak.
 
-    With the hazard h = -log(1 - P), which adds up over sentences, a clean document costs h and a
-    toxic one -log(1 - exp(-h)). Sentences without any feature are only counted.
+    The penalty is lighter for features with more evidence, so that companions don't explain them
+    away. With a document's hazard h, a clean one costs h and a toxic one -log(1 - exp(-h)).
     """
-    weights, intercepts = np.full(n_features, 0.5), np.array([-9.0, -6.0])
+    weights, leak = np.full(len(penalties), 0.5), np.array(-6.0)
     if not len(bags):
-        return weights, *intercepts.tolist()
+        return weights, float(leak)
     toxic = bags["label"].to_numpy()
     places = bags["sentences"].combine_chunks()
     owner = places.value_parent_indices().to_numpy()
     keys, sentence = np.unique(owner << 32 | places.flatten().to_numpy(), return_inverse=True)
     bag = keys >> 32
     feature = bags["features"].combine_chunks().flatten().to_numpy()
-    plain = bags["n_sentences"].to_numpy() - np.bincount(bag, minlength=len(toxic))
 
-    optimizer = Adam([weights, intercepts])
+    optimizer = Adam([weights, leak])
     for step in range(steps):
-        bias, leak = intercepts
-        logits = bias + np.bincount(sentence, weights[feature], len(bag))
-        hazards = np.logaddexp(0, logits)
-        hazard = plain * np.logaddexp(0, bias) + np.logaddexp(0, leak)
-        hazard += np.bincount(bag, hazards, len(toxic))
+        sums = np.bincount(sentence, weights[feature], len(bag))
+        hazard = np.bincount(bag, _hazards(sums), len(toxic)) + np.logaddexp(0, leak)
         by_hazard = 1 + toxic / np.expm1(-hazard)
-        by_logit = by_hazard[bag] * -np.expm1(-hazards)
-        by_bias = by_logit.sum() + by_hazard @ plain * sigmoid(bias)
+        by_sum = by_hazard[bag] * sigmoid(BASE_LOGIT + sums)
+        # The penalty and the leak join in late, or they would smother features before these grow.
+        settled = step >= steps // 10
         gradients = (
-            np.bincount(feature, by_logit[sentence], n_features) + sparsity,
-            np.array([by_bias, by_hazard.sum() * sigmoid(leak)]),
+            np.bincount(feature, by_sum[sentence], len(weights)) + settled * penalties,
+            settled * by_hazard.sum() * sigmoid(leak),
         )
         optimizer.step(gradients, 0.4 * (1 - step / steps))
         weights.clip(min=0, out=weights)
-    return weights, *intercepts.tolist()
+    return weights, float(leak)
+
+
+def _hazards(sums: np.ndarray) -> np.ndarray:
+    """-log(1 - P) of sentences with these sums of weights. Under noisy-or, hazards add up."""
+    return np.logaddexp(0, BASE_LOGIT + sums) - np.logaddexp(0, BASE_LOGIT)
 
 
 def _lower(text: bytes) -> bytes:
