@@ -6,12 +6,15 @@
   stored table and may be small.
 """
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimloom.operators.staging import stage
+
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 # Lower for tables of ids, which take far more room in memory than in their files.
@@ -21,8 +24,14 @@ BROADCAST_LIMIT_ROWS = 100_000
 # Hot keys are looked for in one row out of SAMPLE_ONE_IN, and get a salt per ROWS_PER_SALT rows.
 SAMPLE_ONE_IN = 1000
 ROWS_PER_SALT = 20_000
-MAX_SALTS = 10_000
-MAX_SALTED_KEYS = 100
+# On larger inputs a salt takes more rows, so that all hot keys together have at most this many.
+TOTAL_SALTS = 100_000
+
+# The 64-bit words of a key filter. It turns away most other keys while it holds up to 20 million.
+FILTER_WORDS = 1 << 20
+
+# Gives, when first needed, a `key_sample` that several joins on the same rows share.
+Sample = Callable[[], DataFrame]
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -78,41 +87,45 @@ def join_spread(
     return joined.drop(*renamed.values())
 
 
+def key_sample(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The share of the rows' keys in which hot ones are looked for."""
+    return rows.select(*columns).sample(1 / SAMPLE_ONE_IN, seed=0)
+
+
 def join_salted(
     rows: DataFrame,
     other: DataFrame,
     on: Sequence[str],
     how: str = "inner",
     null_safe: bool = False,
-    keys_like: DataFrame | None = None,
+    sample: Sample | None = None,
+    where: str = "true",
 ) -> DataFrame:
-    """`join_spread` that also deals the rows of the hottest keys out over many tasks.
+    """`join_spread` that also deals the rows of every hot key out over many tasks.
 
     Adaptive execution goes by compressed bytes and so overlooks a flood of identical rows. Here
     hot keys are found in a sample, and their rows in `other` are repeated once per salt. The
     sample only steers the work; the result is that of the plain inner, left, semi or anti join.
-
-    The sample is drawn from `keys_like` if given, which spares computing costly `rows` twice.
     """
     key = f"xxhash64({', '.join(on)})"
     sampled_per_salt = ROWS_PER_SALT // SAMPLE_ONE_IN
-    hottest = (
-        (rows if keys_like is None else keys_like)
-        .select(*on)
-        .sample(1 / SAMPLE_ONE_IN, seed=0)
-        .groupBy(F.expr(f"{key} AS key"))
-        .agg(F.expr(f"least(count(*) DIV {sampled_per_salt}, {MAX_SALTS}) AS salts"))
-        .where("salts > 1")
-        .orderBy(F.desc("salts"))
-        .take(MAX_SALTED_KEYS)
-    )
-    if not hottest:
-        return join_spread(rows, other, on, how, null_safe=null_safe)
-    salts = f"coalesce(map({', '.join(f'{hot.key}L, {hot.salts}' for hot in hottest)})[{key}], 1)"
+    sampled = sample() if sample else key_sample(rows, on)
+    counts = sampled.groupBy(F.expr(f"{key} AS _hot")).count()
+    counts = stage(counts.where(f"count >= {2 * sampled_per_salt}"))
+    if not (total := counts.agg(F.sum("count")).first()[0]):
+        return join_spread(rows, other, on, how, where, null_safe)
+    sampled_per_salt = max(sampled_per_salt, math.ceil(total / TOTAL_SALTS))
+    salts = counts.selectExpr("_hot", f"int(count DIV {sampled_per_salt}) AS _salts")
+    hot = salts.where("_salts > 1")
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        counted = side.join(F.broadcast(hot), F.expr(f"_hot = {key}"), "left").fillna({"_salts": 1})
+        return counted.withColumn("_salt", F.expr(salt)).drop("_hot", "_salts")
+
     # A task that is run again gives its rows the same salt, in whatever order it gets them.
-    dealt = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {salts}"))
-    repeated = other.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
-    return join_spread(dealt, repeated, [*on, "_salt"], how, null_safe=null_safe).drop("_salt")
+    dealt = salted(rows, "spark_partition_id() % _salts")
+    repeated = never_broadcast(salted(other, "explode(sequence(0, _salts - 1))"))
+    return join_spread(dealt, repeated, [*on, "_salt"], how, where, null_safe).drop("_salt")
 
 
 def join_to_stored(
@@ -121,12 +134,33 @@ def join_to_stored(
     on: Sequence[str],
     how: str = "inner",
     null_safe: bool = False,
-    keys_like: DataFrame | None = None,
+    sample: Sample | None = None,
+    where: str = "true",
 ) -> DataFrame:
-    """A broadcast join if the files of `stored` are small, and `join_salted` beyond that."""
+    """A broadcast join if the files of `stored` are small, and `join_salted` beyond that.
+
+    Before that shuffle, an inner or semi join drops the rows that cannot match.
+    """
     if estimated_bytes(stored) <= STORED_BROADCAST_LIMIT_BYTES:
-        return join_spread(rows, F.broadcast(stored), on, how, null_safe=null_safe)
-    return join_salted(rows, never_broadcast(stored), on, how, null_safe, keys_like)
+        return join_spread(rows, F.broadcast(stored), on, how, where, null_safe)
+    if how in ("inner", "semi"):
+        rows = possible_matches(rows, stored, on)
+    return join_salted(rows, never_broadcast(stored), on, how, null_safe, sample, where)
+
+
+def possible_matches(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], or_where: str = "false"
+) -> DataFrame:
+    """Without a shuffle: all rows that have one of the keys or meet `or_where`, and a few more.
+
+    The keys are broadcast as a blocked Bloom filter of fixed size, with three bits per key.
+    """
+    key = f"xxhash64({', '.join(on)})"
+    word = f"pmod({key}, {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int({key} >>> {shift} & 63))" for shift in (40, 46, 52))
+    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    probed = rows.join(F.broadcast(words), F.expr(f"_word = {word}"), "left")
+    return probed.where(f"({bits}) & ~_bits = 0 OR ({or_where})").drop("_word", "_bits")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

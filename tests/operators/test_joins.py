@@ -58,10 +58,31 @@ def test_copies_are_dealt_out_and_none_is_lost_or_repeated(scattered, how, null_
     assert found == expected
 
 
+def test_every_one_of_hundreds_of_hot_keys_is_split(scattered, monkeypatch):
+    monkeypatch.setattr(joins, "SAMPLE_ONE_IN", 1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
+    rows = scattered.range(30_000, numPartitions=10).selectExpr("id % 300 AS id")
+    joined = joins.join_salted(rows, scattered.range(300), ["id"])
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("id")
+    spread = rows_of(tasks.agg(F.count("*"), F.count_distinct("task") > 1))
+    assert spread == [(key, 100, True) for key in range(300)]
+
+
+def test_key_filter_keeps_all_matches_and_few_others(scattered):
+    rows, keys = scattered.range(200_000), scattered.range(0, 200_000, 10)
+    passed = joins.possible_matches(rows, keys, ["id"], or_where="id = 7")
+    wanted, others = passed.selectExpr("count_if(id % 10 = 0 OR id = 7)", "count(*)").first()
+    assert wanted == 20_001 and others - wanted < 50
+
+
 def test_stored_side_is_broadcast_only_below_the_limit(scattered):
     rows = scattered.range(10)
     assert "Broadcast" in plan_of(joins.join_to_stored(rows, scattered.range(10), ["id"]))
-    assert "Broadcast" not in plan_of(joins.join_to_stored(rows, scattered.range(10**6), ["id"]))
+    large = scattered.range(10**6)
+    assert "Broadcast" not in plan_of(joins.join_to_stored(rows, large, ["id"], "left"))
+    # An inner join broadcasts only the key filter, whose size is fixed.
+    inner = plan_of(joins.join_to_stored(rows, large, ["id"]))
+    assert inner.count("BroadcastHashJoin") == inner.count("BroadcastHashJoin [pmod(") == 1
 
 
 def test_lookup_is_broadcast_only_below_the_limit(scattered, monkeypatch):

@@ -6,10 +6,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from claimloom.operators import checks
 from claimloom.operators.lookups import constant_table
-from claimloom.operators.ranking import top_share
+from claimloom.operators.ranking import top_share, with_running_totals
 from claimloom.operators.reshape import LabelBits, count_matches, nonzero_cells, wide_table
 from claimloom.operators.sets import k_means, pair_totals
 from tests.support import assert_same_rows, rows_of
@@ -111,3 +112,14 @@ def test_check_counts_failures_by_its_kind(spark, check, failures, status, passe
     results = checks.run_checks({"t": table}.get, [check])
     assert rows_of(results, "failures", "status") == [(failures, status)]
     assert checks.report_checks(results) is passed
+
+
+def test_running_totals_continue_across_slices_and_within_a_null_group(scattered):
+    rows = scattered.range(200).selectExpr("IF(id < 150, NULL, id % 2) AS team", "id")
+    totals = with_running_totals(rows, "team", [F.desc("id")], place=F.lit(1), sum=F.col("id"))
+    teams = {None: range(150), 0: range(150, 200, 2), 1: range(151, 200, 2)}
+    assert rows_of(totals) == [
+        (team, own, len(ids[at + 1 :]), sum(ids[at + 1 :]))
+        for team, ids in teams.items()
+        for at, own in enumerate(ids)
+    ]
