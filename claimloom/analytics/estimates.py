@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from claimloom.functions.dates import year_of
 from claimloom.functions.sql import identifier, quoted
 from claimloom.operators.joins import broadcast_if_small, union_all
-from claimloom.operators.lookups import constant_table
 from claimloom.operators.staging import stage
 
 # 2^14 buckets give distinct counts a standard error of 0.8%.
@@ -42,39 +41,26 @@ def patients_served(lines: DataFrame) -> DataFrame:
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and estimated distinct values of every column, reading each column once."""
-    columns = [(table, name) for table, rows in tables.items() for name in rows.columns]
 
-    def hashes(table: str, names: Sequence[str]) -> DataFrame:
-        hashed = ", ".join(_hashed(identifier(name)) for name in names)
-        cells = tables[table].selectExpr(f"posexplode(array({hashed})) AS (place, hash)")
-        first = columns.index((table, names[0]))
-        return cells.where("hash IS NOT NULL").selectExpr(f"{first} + place AS number", "hash")
+    def measures(name: str) -> str:
+        column = identifier(name)
+        estimate = f"hll_sketch_estimate(hll_sketch_agg({column}, {SKETCH_BITS}))"
+        return (
+            f"struct({quoted(name)} AS column_name, count(*) AS row_count,"
+            f" count(*) - count({column}) AS null_count, {estimate} AS distinct_values)"
+        )
+
+    def profile(table: str, names: Sequence[str]) -> DataFrame:
+        columns = map(identifier, names)
+        hashed = tables[table].selectExpr(*(f"{_hashed(one)} AS {one}" for one in columns))
+        measured = hashed.selectExpr(f"array({', '.join(map(measures, names))}) AS measures")
+        return measured.selectExpr(f"{quoted(table)} AS source_table", "inline(measures)")
 
-    values = union_all(
-        hashes(table, rows.columns[start : start + COLUMNS_PER_SCAN])
+    return union_all(
+        profile(table, rows.columns[start : start + COLUMNS_PER_SCAN])
         for table, rows in tables.items()
         for start in range(0, len(rows.columns), COLUMNS_PER_SCAN)
     )
-    sizes = union_all(
-        rows.selectExpr(f"{quoted(table)} AS source_table", "count(*) AS row_count")
-        for table, rows in tables.items()
-    )
-    named = constant_table(
-        sizes.sparkSession,
-        "number int, source_table string, column_name string",
-        ((number, *column) for number, column in enumerate(columns)),
-    )
-    return (
-        named.join(sizes, "source_table")
-        .join(_count_hashes(values, "number"), "number", "left")
-        .selectExpr(
-            "source_table",
-            "column_name",
-            "row_count",
-            "row_count - coalesce(filled, 0) AS null_count",
-            "coalesce(estimate, 0) AS distinct_values",
-        )
-    )
 
 
 def spend_percentiles(spend: DataFrame) -> DataFrame:
@@ -99,26 +85,6 @@ def spend_percentiles(spend: DataFrame) -> DataFrame:
     return located.groupBy(*group).agg(F.count("*").alias("patient_months"), *exact)
 
 
-def _count_hashes(hashes: DataFrame, group: str) -> DataFrame:
-    """Per group, the exact number of hashes as `filled` and an `estimate` of the distinct ones.
-
-    A hash picks a bucket and a point between 0 and 1, and each bucket keeps its lowest point. The
-    more distinct hashes there are, the lower these minima; the estimate is the most likely count
-    given their sum, with 1 for an empty bucket. That is as precise as a HyperLogLog sketch, but it
-    is a plain aggregation and so much faster when there are many values per row.
-    """
-    buckets, points = 2**SKETCH_BITS, 2 ** (64 - SKETCH_BITS)
-    lowest = F.min(F.shiftrightunsigned("hash", SKETCH_BITS)) / points
-    used = F.count("*")
-    estimate = buckets * used / (buckets - used + F.sum("lowest"))
-    return (
-        hashes.groupBy(group, F.pmod("hash", buckets))
-        .agg(F.count("*").alias("filled"), lowest.alias("lowest"))
-        .groupBy(group)
-        .agg(F.sum("filled").alias("filled"), F.round(estimate).cast("bigint").alias("estimate"))
-    )
-
-
 def _hashed(column: str) -> str:
     """A 64-bit hash of a value of any type, empty text included; null stays null."""
     return f"IF({column} IS NULL, NULL, xxhash64({column}))"

@@ -14,17 +14,22 @@ from claimloom.operators.staging import stage
 # The standard normal quantile of a 95% interval.
 Z_95 = 1.959964
 
-# Hospitals are assumed to differ by at least 5%, so that intervals never collapse to a point.
-MIN_RATIO_VARIANCE = 0.05**2
+# By default hospitals are taken to differ by at least 5%, so intervals never collapse to a point.
+MIN_SPREAD = 0.05
 
 
-def standardized_rates(scored: DataFrame) -> DataFrame:
+def standardized_rates(scored: DataFrame, min_spread: float = MIN_SPREAD) -> DataFrame:
     """One row per known facility, from admissions with a label and a predicted probability.
 
     standardized_rate is the rate that the hospital would have with the average mix of patients;
     rate_lower and rate_upper bound it with 95% probability. reliability is the weight of the
     hospital's own data in it, and performance compares the interval with overall_rate.
+
+    `min_spread` is a floor under the estimated standard deviation of the hospitals' ratios. Where
+    it binds it shapes every rate and interval, and spread_is_floor says so.
     """
+    if min_spread <= 0:
+        raise ValueError("min_spread must be positive")
     hospitals = stage(
         scored.where("facility_npi IS NOT NULL")
         .groupBy("facility_npi")
@@ -39,7 +44,8 @@ def standardized_rates(scored: DataFrame) -> DataFrame:
     variance = f"try_divide({excess}, sum(power(expected_readmissions, 2)))"
     overall = hospitals.selectExpr(
         "struct(sum(readmissions) / sum(index_admissions) AS rate,"
-        f" 1 / greatest({variance}, {MIN_RATIO_VARIANCE}D) AS prior_weight)"
+        f" 1 / greatest({variance}, {min_spread**2}D) AS prior_weight,"
+        f" ({variance} >= {min_spread**2}D) IS NOT TRUE AS spread_is_floor)"
     )
     posterior = hospitals.withColumn("overall", overall.scalar()).selectExpr(
         "*",
@@ -63,6 +69,7 @@ def standardized_rates(scored: DataFrame) -> DataFrame:
         f"{rate_at(-Z_95)} AS rate_lower",
         f"{rate_at(Z_95)} AS rate_upper",
         "expected_readmissions / exposure AS reliability",
+        "overall.spread_is_floor",
     )
     return rated.selectExpr(
         "*",

@@ -46,10 +46,12 @@ def readmission_risk_model(
     return scored
 
 
-def risk_standardized_readmission_rates(spark: SparkSession, input_dir: str) -> DataFrame:
+def risk_standardized_readmission_rates(
+    spark: SparkSession, input_dir: str, min_spread: float = hospital_rates.MIN_SPREAD
+) -> DataFrame:
     """Each hospital's readmission rate adjusted for its patients' risk, with a 95% interval."""
     stays = Run.over(spark, input_dir).stored(admissions)
-    return hospital_rates.standardized_rates(ReadmissionModel.fit(stays).score(stays))
+    return hospital_rates.standardized_rates(ReadmissionModel.fit(stays).score(stays), min_spread)
 
 
 def risk_weight_recalibration(

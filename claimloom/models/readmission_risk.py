@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from claimloom.functions.sql import quoted
 from claimloom.marts.readmissions.clinical import COHORTS
 from claimloom.operators.lookups import constant_table
+from claimloom.operators.ranking import with_running_totals
 
 INTERCEPT = "intercept"
 
@@ -100,21 +101,17 @@ def index_admissions(summary: DataFrame, conditions: DataFrame, patients: DataFr
 
 
 def quality_by_split(scored: DataFrame) -> DataFrame:
-    """Calibration, Brier score and area under the ROC curve of each split.
-
-    For the area, probabilities are compared at four decimals, which bounds the window.
-    """
-    levels = scored.groupBy("split", F.round("probability", 4).alias("level")).agg(
+    """Calibration, Brier score and the exact area under the ROC curve of each split."""
+    levels = scored.groupBy("split", "probability").agg(
         F.expr("count_if(label = 1) AS positives"),
         F.expr("count_if(label = 0) AS negatives"),
         F.expr("sum(probability) AS predicted"),
         F.expr("sum(power(probability - label, 2)) AS squared_error"),
     )
-    so_far = Window.partitionBy("split").orderBy("level")
-    outranked = F.sum("negatives").over(so_far) - F.col("negatives") / 2
     pairs = "CAST(sum(positives) AS DOUBLE) * sum(negatives)"
     return (
-        levels.withColumn("outranked", outranked)
+        with_running_totals(levels, "split", ["probability"], below=F.col("negatives"))
+        .withColumn("outranked", F.expr("below + negatives / 2"))
         .groupBy("split")
         .agg(
             F.expr("sum(positives + negatives) AS stays"),

@@ -7,7 +7,7 @@ from claimloom.marts.core import jobs as core
 from claimloom.marts.readmissions import jobs as readmissions
 from claimloom.models import jobs
 from claimloom.models.hospital_rates import standardized_rates
-from claimloom.models.readmission_risk import ReadmissionModel, index_admissions
+from claimloom.models.readmission_risk import ReadmissionModel, index_admissions, quality_by_split
 from claimloom.operators.lookups import constant_table
 from tests.support import query_inputs, rows_of
 
@@ -148,3 +148,11 @@ def test_segments_are_a_settled_k_means_solution(spark, request, tmp_path, folde
     assert [row[3] for row in written] == pytest.approx(centres.ravel())
     assert np.mean(own <= distances.min(axis=1) + 1e-9) >= 0.99
     assert own.sum() <= 0.9 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
+
+
+def test_roc_area_tells_the_closest_probabilities_apart(scattered):
+    """Of the six pairs of a return and a non-return, three are in order and one is tied."""
+    rows = [(0.1, 0), (0.1 + 1e-12, 1), (0.1 + 2e-12, 0), (0.1 + 3e-12, 1), (0.1 + 3e-12, 0)]
+    scored = constant_table(scattered, "probability double, label int", rows)
+    quality = quality_by_split(scored.selectExpr("*", "'test' AS split"))
+    assert quality.first().roc_area == 3.5 / 6
