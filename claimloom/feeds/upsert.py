@@ -25,8 +25,8 @@ def upsert_latest(draft: Draft, name: str, records: DataFrame, key: Sequence[str
     """
     sent = "struct(file_name, line_number)"
     last_sent = F.expr(f"max_by(struct(*), {sent}) AS record")
-    latest = records.groupBy(*key).agg(last_sent).select("record.*")
-    delivered = draft.read(name, like=records).where("file_name IS NOT NULL")
+    latest = stage(records.groupBy(*key).agg(last_sent).select("record.*"))
+    delivered = draft.matching(name, records, latest.select(*key)).where("file_name IS NOT NULL")
     stored = delivered.selectExpr(*key, f"{sent} AS stored_sent")
     newer = join_spread(latest, stored, key, "anti", where=f"stored_sent >= {sent}")
-    draft.merge(name, stage(newer), key)
+    draft.merge(name, newer, key)

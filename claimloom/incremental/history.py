@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.joins import join_spread
-from claimloom.operators.staging import stage
 from claimloom.sources.store import Draft
 
 
@@ -28,5 +27,4 @@ def add_versions(draft: Draft, name: str, rows: DataFrame, key: Sequence[str], a
     is_older = F.col("valid_from") < day
     closed = join_spread(current.where(is_older), rows.select(*key), key, "semi", null_safe=True)
     added = join_spread(opened, current.where(~is_older).select(*key), key, "anti", null_safe=True)
-    changes = stage(added.unionByName(closed.withColumn("valid_to", day)))
-    draft.merge(name, changes, [*key, "valid_from"])
+    draft.merge(name, added.unionByName(closed.withColumn("valid_to", day)), [*key, "valid_from"])

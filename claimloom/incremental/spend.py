@@ -1,7 +1,8 @@
 """Keeping spend per patient, month and category current without rebuilding it.
 
 A batch takes back what its claims contributed before and adds what they contribute now. Each row
-also counts its lines and amounts, which tells when a total becomes null or the row vanishes.
+also counts its lines and amounts, which tells when a total becomes null or the row vanishes. The
+table is partitioned by month, and a batch reads and replaces only the months that it changes.
 """
 
 from pyspark.sql import DataFrame
@@ -10,9 +11,8 @@ from pyspark.sql import functions as F
 from claimloom.incremental.arrivals import receive_lines
 from claimloom.marts.pmpm.spend import SPEND_KEY, spend_lines
 from claimloom.marts.service_categories.rules import LINE_KEY, line_categories
-from claimloom.operators.joins import join_spread
 from claimloom.operators.staging import stage
-from claimloom.sources.store import Draft, TableStore
+from claimloom.sources.store import Draft, Partitions, TableStore
 
 SPEND = "patient_month_spend"
 
@@ -55,7 +55,7 @@ def apply_spend_batch(
         earlier, arrived = receive_lines(draft, lines, _LINE_COLUMNS)
         earlier = stage(earlier)
         tallies = [F.expr(f"coalesce(sum({step}), 0) AS {name}") for name, step in _TALLIES.items()]
-        differences = (
+        differences = stage(
             contributions(earlier.unionByName(arrived), pharmacy, 1)
             .unionByName(contributions(earlier, pharmacy.limit(0), -1))
             .groupBy(*SPEND_KEY)
@@ -63,10 +63,9 @@ def apply_spend_batch(
             .where(" OR ".join(f"{name} <> 0" for name in _TALLIES))
             .withColumn("last_changed_batch", F.lit(batch))
         )
-        summed = _add_to_stored(differences, draft.read(SPEND, like=differences))
-        # With each month in files of its own, later batches leave settled months untouched.
-        updated = stage(summed.hint("rebalance", "year_month"))
-        draft.merge(SPEND, updated.where("line_count > 0"), SPEND_KEY, replacing=updated)
+        months = Partitions.of(differences, "year_month")
+        summed = _add_to_stored(differences, draft.read(SPEND, differences, months))
+        draft.replace(SPEND, summed.where("line_count > 0"), months)
 
     store.commit_once(f"batch-{batch}", change)
 
@@ -77,17 +76,19 @@ def current_spend(store: TableStore) -> DataFrame:
 
 
 def _add_to_stored(differences: DataFrame, stored: DataFrame) -> DataFrame:
-    before = stored.select(*SPEND_KEY, F.struct(*_TALLIES, "last_changed_batch").alias("old"))
-    sums = {name: F.expr(f"{name} + coalesce(old.{name}, 0)") for name in _TALLIES}
-    unchanged = (
-        "old IS NOT NULL AND total_paid <=> old.total_paid AND total_allowed <=> old.total_allowed"
-    )
-    last_change = F.expr(f"IF({unchanged}, old.last_changed_batch, last_changed_batch)")
+    added = differences.selectExpr("*", "false AS old")
+    both = stored.selectExpr("*", "true AS old").unionByName(added)
+    before = ("total_paid", "total_allowed", "last_changed_batch")
+    unchanged = "total_paid <=> old_total_paid AND total_allowed <=> old_total_allowed"
+    last_change = f"IF({unchanged}, coalesce(old_last_changed_batch, batch), batch)"
     return (
-        join_spread(differences, before, SPEND_KEY, "left", null_safe=True)
-        .withColumns(sums)
+        both.groupBy(*SPEND_KEY)
+        .agg(
+            *(F.sum(name).alias(name) for name in _TALLIES),
+            *(F.expr(f"max({name}) FILTER (WHERE old) AS old_{name}") for name in before),
+            F.expr("max(last_changed_batch) FILTER (WHERE NOT old) AS batch"),
+        )
         .withColumn("total_paid", F.expr("IF(paid_count > 0, total_paid, NULL)"))
         .withColumn("total_allowed", F.expr("IF(allowed_count > 0, total_allowed, NULL)"))
-        .withColumn("last_changed_batch", last_change)
-        .drop("old")
+        .selectExpr(*SPEND_KEY, *_TALLIES, f"{last_change} AS last_changed_batch")
     )

@@ -1,13 +1,16 @@
 """Intermediate results kept as tables in the cluster's shared checkpoint folder."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.sources.folders import Folder
+from claimloom.sources.folders import ScratchFolder
 
-_application_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], ScratchFolder] = {}
+_releases: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
 
 
 def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
@@ -17,18 +20,35 @@ def stage(rows: DataFrame, compression: str | None = None) -> DataFrame:
     lets later steps prune columns and tells the planner its true size.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark)
+    path, remove = _application_folder(spark).new_subfolder()
+    if releases := _releases.get():
+        releases.callback(remove)
     rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def released_afterwards() -> Iterator[None]:
+    """Remove the tables that this thread stages within the block when it ends.
+
+    Without this they stay until the application ends, and a long stream would pile them up.
+    """
+    with ExitStack() as releases:
+        releases.callback(_releases.reset, _releases.set(releases))
+        yield
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """An unused path that every executor can reach and that ends with the application."""
+    return _application_folder(spark).new_subfolder()[0]
+
+
+def _application_folder(spark: SparkSession) -> ScratchFolder:
     root = _checkpoint_root(spark)
     owner = spark.sparkContext.applicationId, root
     if owner not in _application_folders:
-        _application_folders[owner] = Folder(spark, root).temporary_subfolder("claimloom")
-    return f"{_application_folders[owner]}/{uuid.uuid4().hex}"
+        _application_folders[owner] = ScratchFolder(spark, root)
+    return _application_folders[owner]
 
 
 def _checkpoint_root(spark: SparkSession) -> str:

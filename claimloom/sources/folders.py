@@ -1,6 +1,7 @@
 """Small files and listings on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,18 @@ class Folder:
         found = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in found if not name.startswith("."))
 
+    def has(self, name: str) -> bool:
+        """Whether there is such an entry."""
+        return self._files.exists(self._to_path(self._path, name))
+
+    def uri(self) -> str:
+        """The folder's full address, which means the same in every session."""
+        return self._files.makeQualified(self._path).toString()
+
+    def touch(self, name: str) -> None:
+        """Create an empty file, unless it exists."""
+        self._files.createNewFile(self._to_path(self._path, name))
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._files.open(self._to_path(self._path, name))
@@ -40,9 +53,17 @@ class Folder:
         if not self._files.rename(unfinished, self._to_path(self._path, name)):
             raise OSError(f"could not create {name} in {self._path.toString()}")
 
-    def temporary_subfolder(self, prefix: str) -> str:
-        """Create a uniquely named subfolder that is removed when the application ends."""
-        path = self._to_path(self._path, f"{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(path)
-        self._files.deleteOnExit(path)
-        return path.toString()
+
+class ScratchFolder(Folder):
+    """A uniquely named folder that this application makes, and removes when it ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/claimloom-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+        self.path = self._path.toString()
+
+    def new_subfolder(self) -> tuple[str, Callable[[], object]]:
+        """An unused path inside, and a function that removes what was put there."""
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        return path, lambda: self._files.delete(self._to_path(path), True)

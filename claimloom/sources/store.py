@@ -4,33 +4,66 @@ Every write goes to a new Parquet folder. A small commit file, added last, names
 make up each table, so a job that stops early leaves the previous tables in place. Nothing is
 overwritten or deleted; `unused_folders` tells a retention policy what it may remove.
 
-    ROOT/_commits/00000007-LABEL.json
-    ROOT/TABLE/UNIQUE_ID/part-*.parquet
+    ROOT/_commits/00000007.json
+    ROOT/_labels/LABEL
+    ROOT/TABLE/UNIQUE_ID/[part=VALUE/]part-*.parquet
+
+A batch changes a table in proportion to its own size in one of two ways: it replaces only the
+partitions that it touches, or it adds keyed changes that readers lay over the stored rows.
 
 One application at a time may write to a store.
 """
 
+import bisect
 import json
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from typing import TypedDict
-from urllib.parse import quote
+from dataclasses import asdict, dataclass, field, replace
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimloom.operators.joins import join_to_stored
-from claimloom.operators.staging import scratch_folder
+from claimloom.operators.joins import estimated_bytes, join_to_stored, union_all
+from claimloom.operators.staging import released_afterwards, scratch_folder
 from claimloom.sources.folders import Folder
 
+# When a table has this many folders of changes they are folded into one, or into its stored rows.
+MAX_CHANGE_FOLDERS = 8
+
+# How Spark names the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class Partitions:
+    """Some values of a text column that has few, such as months. Null is a value too."""
+
+    column: str
+    values: frozenset[str]
 
-class _Entry(TypedDict):
-    """A table's schema, and its folders or files relative to the store's root."""
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> "Partitions":
+        """The partitions that the rows fall into."""
+        found = rows.select(column).distinct().collect()
+        return cls(column, frozenset(value or _NULL_PARTITION for (value,) in found))
+
+    def cover(self, path: str) -> bool:
+        """Whether a folder holds one of them."""
+        return unquote(path.rpartition("/part=")[2]) in self.values
+
+
+@dataclass(frozen=True)
+class _Table:
+    """A schema, with folders of rows and of changes by `key`, relative to the store's root."""
 
     schema: dict
     paths: list[str]
+    changes: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
 
 
 class TableStore:
@@ -40,38 +73,46 @@ class TableStore:
         self.spark = spark
         self.root = root or scratch_folder(spark)
         self._commits = Folder(spark, f"{self.root}/_commits")
+        self._labels = Folder(spark, f"{self.root}/_labels")
+        self._known_commits = 0
         self._lock = threading.Lock()
 
     def table_names(self) -> list[str]:
         """The names of the committed tables."""
-        return sorted(self._entries())
+        return sorted(self._tables())
 
     def read(self, name: str) -> DataFrame:
         """The table as of the latest commit."""
-        entries = self._entries()
-        if name not in entries:
+        tables = self._tables()
+        if name not in tables:
             raise ValueError(f"{self.root} has no table called {name}")
-        return self._open(entries[name])
+        return self._open(tables[name])
 
     def has_commit(self, label: str) -> bool:
         """Whether work with this label was finished, so that a restarted job can skip it."""
-        return any(name.partition("-")[2] == _file_name(label) for name in self._commits.names())
+        return self._latest().get("label") == label or self._labels.has(quote(label, safe=""))
 
     @contextmanager
     def commit(self, label: str = "write") -> Iterator["Draft"]:
         """Change tables together: the changes show when the block ends, or not at all."""
-        draft = Draft(self, self._entries())
+        draft = Draft(self, self._tables())
         yield draft
         with self._lock:
-            names = self._commits.names()
-            number = int(names[-1].partition("-")[0]) + 1 if names else 0
-            content = json.dumps(self._entries() | draft.changed)
-            self._commits.add_text(f"{number:08d}-{_file_name(label)}", content)
+            latest = self._latest()
+            # The latest commit vouches for its own label, so one file makes a commit complete.
+            if latest:
+                self._labels.touch(quote(latest["label"], safe=""))
+            changed = {name: asdict(table) for name, table in draft.changed.items()}
+            content = {"label": label, "tables": latest.get("tables", {}) | changed}
+            self._commits.add_text(_commit_file(self._commit_count()), json.dumps(content))
 
     def commit_once(self, label: str, change: Callable[["Draft"], object]) -> None:
-        """Make and commit a change, unless an earlier run has committed it under this label."""
+        """Make and commit a change, unless an earlier run has committed it under this label.
+
+        What the change stages on the way is released afterwards.
+        """
         if not self.has_commit(label):
-            with self.commit(label) as draft:
+            with released_afterwards(), self.commit(label) as draft:
                 change(draft)
 
     def replace(self, name: str, rows: DataFrame, label: str = "write") -> DataFrame:
@@ -82,76 +123,138 @@ class TableStore:
     def unused_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, which no current table reads."""
         unused = []
-        for name, entry in self._entries().items():
-            in_use = {path.split("/")[1] for path in entry["paths"]}
+        for name, table in self._tables().items():
+            in_use = {path.split("/")[1] for path in table.paths + table.changes}
             found = Folder(self.spark, f"{self.root}/{name}").names()
             unused += [f"{self.root}/{name}/{folder}" for folder in found if folder not in in_use]
         return unused
 
-    def _entries(self) -> dict[str, _Entry]:
-        names = self._commits.names()
-        return json.loads(self._commits.read_text(names[-1])) if names else {}
+    def _commit_count(self) -> int:
+        """Found by doubling and bisection, since listing all commits would grow with their age."""
+
+        def is_absent(number: int) -> bool:
+            return not self._commits.has(_commit_file(number))
+
+        low = high = self._known_commits
+        while not is_absent(high):
+            low, high = high + 1, 2 * high + 1
+        self._known_commits = count = bisect.bisect(range(high), False, low, key=is_absent)
+        return count
+
+    def _latest(self) -> dict:
+        count = self._commit_count()
+        return json.loads(self._commits.read_text(_commit_file(count - 1))) if count else {}
+
+    def _tables(self) -> dict[str, _Table]:
+        return {name: _Table(**table) for name, table in self._latest().get("tables", {}).items()}
+
+    def _open(
+        self, table: _Table, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The current rows that pass `narrow`, which gets the stored ones before any shuffle."""
+        rows = narrow(self._scan(table.paths, StructType.fromJson(table.schema)))
+        if not table.changes:
+            return rows
+        changed_keys = self._changes(table).select(*table.key)
+        untouched = join_to_stored(rows, changed_keys, table.key, "anti", null_safe=True)
+        current = self._last_changes(table).where("NOT _deleted").select(*rows.columns)
+        return untouched.unionByName(narrow(current))
+
+    def _changes(self, table: _Table) -> DataFrame:
+        schema = StructType.fromJson(table.schema).add("_deleted", "boolean")
+        return union_all(
+            self._scan([path], schema).withColumn("_age", F.lit(age))
+            for age, path in enumerate(reversed(table.changes))
+        )
+
+    def _last_changes(self, table: _Table) -> DataFrame:
+        rank = F.rank().over(Window.partitionBy(*table.key).orderBy("_age", "_deleted"))
+        return self._changes(table).withColumn("_age", rank).where("_age = 1").drop("_age")
 
-    def _open(self, entry: _Entry) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        return reader.parquet(*(f"{self.root}/{path}" for path in entry["paths"]))
+    def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{path}" for path in paths))
 
 
 class Draft:
     """The changes of one commit. Reading through it shows the changes made so far."""
 
-    def __init__(self, store: TableStore, entries: dict[str, _Entry]):
+    def __init__(self, store: TableStore, tables: dict[str, _Table]):
         self._store = store
-        self._entries = entries
-        self.changed: dict[str, _Entry] = {}
-
-    def read(self, name: str, like: DataFrame) -> DataFrame:
-        """The table, or no rows with the columns of `like` if it does not exist yet."""
-        return self._store._open(self._entries[name]) if name in self._entries else like.limit(0)
+        self._tables = tables
+        self.changed: dict[str, _Table] = {}
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make the rows the whole table and return them as written."""
-        return self._write(name, rows, kept=[])
+    def read(self, name: str, like: DataFrame, within: Partitions | None = None) -> DataFrame:
+        """The table, or no rows with the columns of `like` if it does not exist yet.
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add the rows to the table and return them as written."""
-        return self._write(
-            name, rows, self._entries[name]["paths"] if name in self._entries else []
+        Of a partitioned table only the files `within` the given partitions are opened.
+        """
+        if name not in self._tables:
+            return like.limit(0)
+        table = self._tables[name]
+        paths = [path for path in table.paths if not within or within.cover(path)]
+        return self._store._open(replace(table, paths=paths))
+
+    def matching(self, name: str, like: DataFrame, keys: DataFrame) -> DataFrame:
+        """The rows that equal one of the stored `keys` in its columns; no others are shuffled."""
+        if name not in self._tables:
+            return like.limit(0)
+        wanted = keys.distinct()
+        return self._store._open(
+            self._tables[name], lambda rows: join_to_stored(rows, wanted, keys.columns, "semi")
         )
 
+    def replace(self, name: str, rows: DataFrame, within: Partitions | None = None) -> DataFrame:
+        """Make the rows the whole table, or all of it `within` some partitions; return them."""
+        earlier = self._tables[name].paths if within and name in self._tables else []
+        kept = [path for path in earlier if not within.cover(path)]
+        return self._add_rows(name, rows, kept, within and within.column)
+
+    def append(self, name: str, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Add rows, partitioned `by` a column if given, to a table that is never merged into."""
+        earlier = self._tables[name].paths if name in self._tables else []
+        return self._add_rows(name, rows, earlier, by)
+
     def merge(
-        self, name: str, rows: DataFrame, on: Sequence[str], replacing: DataFrame | None = None
+        self, name: str, rows: DataFrame, on: Sequence[str], deleting: DataFrame | None = None
     ) -> None:
         """Put the rows in place of the stored rows with the same key; nulls count as equal.
 
-        To delete as well, name all keys that go in `replacing`. Only the files that hold such a
-        key are written again. The arguments are read several times, so they should be stored.
+        The keys in `deleting` go, unless the rows have them. Only these changes are written. The
+        stored rows are rewritten once the changes have grown to a quarter of their size.
         """
-        if name not in self._entries:
+        if name not in self._tables:
             self.replace(name, rows)
             return
-        keys = (rows if replacing is None else replacing).select(*on)
-        stored = self._store._open(self._entries[name])
-        located = stored.select(*on, "_metadata.file_path")
-        hits = join_to_stored(located, keys, on, "semi", null_safe=True)
-        touched = {_relative(path) for (path,) in hits.select("file_path").distinct().collect()}
-        if touched:
-            rewritten = self._store._open({**self._entries[name], "paths": sorted(touched)})
-            rows = join_to_stored(rewritten, keys, on, "anti", null_safe=True).unionByName(rows)
-        self._write(name, rows, sorted(set(map(_relative, stored.inputFiles())) - touched))
-
-    def _write(self, name: str, rows: DataFrame, kept: list[str]) -> DataFrame:
+        changes = [rows.withColumn("_deleted", F.lit(False))]
+        if deleting is not None:
+            changes.append(deleting.select(*on, F.lit(True).alias("_deleted")))
+        table, store = self._tables[name], self._store
+        added = self._write(name, union_all(changes))
+        table = replace(table, changes=table.changes + added, key=list(on))
+        if len(table.changes) >= MAX_CHANGE_FOLDERS:
+            stored = store._open(replace(table, changes=[]))
+            if 4 * estimated_bytes(store._changes(table)) >= estimated_bytes(stored):
+                table = _Table(table.schema, self._write(name, store._open(table)))
+            else:
+                table = replace(table, changes=self._write(name, store._last_changes(table)))
+        self._tables[name] = self.changed[name] = table
+
+    def _add_rows(self, name: str, rows: DataFrame, kept: list[str], by: str | None) -> DataFrame:
+        written = self._write(name, rows, by)
+        self._tables[name] = self.changed[name] = _Table(rows.schema.jsonValue(), kept + written)
+        return self._store._scan(written, rows.schema)
+
+    def _write(self, name: str, rows: DataFrame, by: str | None = None) -> list[str]:
         folder = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._store.root}/{folder}")
-        schema = rows.schema.jsonValue()
-        self._entries[name] = self.changed[name] = _Entry(schema=schema, paths=[*kept, folder])
-        return self._store._open(_Entry(schema=schema, paths=[folder]))
-
-
-def _file_name(label: str) -> str:
-    return f"{quote(label, safe='')}.json"
-
-
-def _relative(file_uri: str) -> str:
-    """The TABLE/UNIQUE_ID/FILE end of a data file's address."""
-    return "/".join(file_uri.split("/")[-3:])
+        path = f"{self._store.root}/{folder}"
+        if not by:
+            rows.write.parquet(path)
+            return [folder]
+        parted = rows.withColumn("part", F.col(by)).hint("rebalance", "part")
+        parted.write.partitionBy("part").parquet(path)
+        found = Folder(self._store.spark, path).names()
+        return [f"{folder}/{part}" for part in found if part.startswith("part=")]
+
+
+def _commit_file(number: int) -> str:
+    return f"{number:08d}.json"

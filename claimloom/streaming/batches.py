@@ -3,10 +3,11 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.operators.joins import join_spread
-from claimloom.sources.store import Draft, TableStore
+from claimloom.operators.joins import join_spread, join_to_stored
+from claimloom.operators.staging import stage
+from claimloom.sources.store import Draft, Partitions, TableStore
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,8 +27,7 @@ def drain(stream: DataFrame, store: TableStore, apply: Callable[[Draft, DataFram
             # A stateful stream moves its state on only if the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            with store.commit(label) as draft:
-                apply(draft, batch)
+            store.commit_once(label, lambda draft: apply(draft, batch))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit).trigger(availableNow=True)
     with _state_on_disk(store.spark):
@@ -38,17 +38,18 @@ def drain(stream: DataFrame, store: TableStore, apply: Callable[[Draft, DataFram
         query.stop()
 
 
-def first_seen(draft: Draft, name: str, keys: DataFrame, within: Column | None = None) -> DataFrame:
+def first_seen(draft: Draft, name: str, keys: DataFrame, by: str | None = None) -> DataFrame:
     """The distinct keys that no earlier batch had. They are added to the table `name`.
 
     These keys never expire, so they are kept as Parquet and not as stream state, which is many
-    times dearer per key and is loaded whole at every start. `within` is a condition that all of
-    `keys` meet; it keeps the keys of other periods out of the join.
+    times dearer per key and is loaded whole at every start. Earlier keys are narrowed to the
+    batch's before any shuffle. If they are partitioned `by` a column, only the batch's partitions
+    are read.
     """
-    seen = draft.read(name, like=keys)
-    candidates = seen if within is None else seen.where(within)
-    unseen = join_spread(keys.distinct(), candidates, keys.columns, "anti", null_safe=True)
-    return draft.append(name, unseen)
+    keys = stage(keys.distinct())
+    earlier = draft.read(name, keys, Partitions.of(keys, by) if by else None)
+    seen = join_to_stored(earlier, keys, keys.columns, "semi", null_safe=True)
+    return draft.append(name, join_spread(keys, seen, keys.columns, "anti", null_safe=True), by)
 
 
 @contextmanager

@@ -30,11 +30,10 @@ def keep_condition_registry(lines: DataFrame, hierarchy: DataFrame, store: Table
         new_claims = first_seen(draft, SEEN_CLAIMS, by_claim.select(*entry, "claim_id").dropna())
         counted = new_claims.selectExpr(*entry, "1L AS claim_count")
         additions = union_all([by_claim.drop("claim_id"), counted])
-        touched = by_claim.select(*entry).distinct()
-        known = draft.read(REGISTRY, like=additions).join(touched, entry, "semi")
+        known = draft.matching(REGISTRY, additions, by_claim.select(*entry))
         claim_count = F.expr("coalesce(sum(claim_count), 0) AS claim_count")
         updated = known.unionByName(additions).groupBy(*entry).agg(*dates, claim_count)
-        draft.merge(REGISTRY, stage(updated), entry)
+        draft.merge(REGISTRY, updated, entry)
 
     diagnosed = diagnosed_conditions(lines.where("patient_id IS NOT NULL"), hierarchy).selectExpr(
         *entry,
@@ -71,6 +70,6 @@ def keep_readmission_alerts(lines: DataFrame, store: TableStore) -> None:
     )
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        draft.merge(ALERTS, stage(batch), ["patient_id", "admission_date"])
+        draft.merge(ALERTS, batch, ["patient_id", "admission_date"])
 
     drain(alerts, store, apply)

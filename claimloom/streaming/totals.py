@@ -49,9 +49,8 @@ def keep_monthly_paid(lines: DataFrame, store: TableStore) -> None:
     has_ids = "claim_id IS NOT NULL AND claim_line_number IS NOT NULL"
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        earliest = batch.agg(F.min("paid_date")).scalar()
-        same_period = F.col("paid_date").isNull() | (F.col("paid_date") >= earliest)
-        new_lines = first_seen(draft, SEEN_LINES, batch.where(has_ids), same_period)
+        keys = batch.where(has_ids).withColumn("paid_month", year_month("paid_date"))
+        new_lines = first_seen(draft, SEEN_LINES, keys, by="paid_month").drop("paid_month")
         steps = new_lines.unionByName(batch.where(f"NOT ({has_ids})")).selectExpr(
             *cell, "1L AS line_count", "coalesce(paid_amount, 0) AS total_paid"
         )
@@ -70,9 +69,10 @@ def keep_claim_quality(
     The quarantine holds each faulty line's faults and the whole line as JSON.
     """
     cell = ["data_source", "paid_month"]
+    enrolled = stage(eligibility.selectExpr("patient_id", "true AS enrolled").distinct())
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        verdicts = stage(_find_faults(batch, eligibility, terminology))
+        verdicts = stage(_find_faults(batch, enrolled, terminology))
         draft.append(QUARANTINE, verdicts.where("faulty = 1").drop("faulty"))
         counted = (f"{name} AS {name}_lines" for name in (*LINE_FAULTS, "faulty"))
         steps = verdicts.selectExpr(*cell, "1 AS line_count", *counted)
@@ -82,10 +82,9 @@ def keep_claim_quality(
     drain(lines.selectExpr(*_CHECKED_COLUMNS, "struct(*) AS line"), store, apply)
 
 
-def _find_faults(lines: DataFrame, eligibility: DataFrame, terminology: DataFrame) -> DataFrame:
+def _find_faults(lines: DataFrame, enrolled: DataFrame, terminology: DataFrame) -> DataFrame:
     """Each line's source, paid month and `LINE_FAULTS`; if it is faulty, also the line as JSON."""
-    enrolled = eligibility.select("patient_id").distinct().withColumn("enrolled", F.lit(True))
-    matched = join_to_stored(lines, stage(enrolled), ["patient_id"], "left")
+    matched = join_to_stored(lines, enrolled, ["patient_id"], "left")
     return (
         with_code_checks(matched, terminology, {"diagnosis_code_1": "icd_10_cm"})
         .withColumns({"paid_month": year_month("paid_date"), **flag_columns(LINE_FAULTS)})

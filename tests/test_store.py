@@ -3,7 +3,10 @@ from pathlib import Path
 import pytest
 
 from claimloom import TableStore
+from claimloom.operators import joins
 from claimloom.operators.lookups import constant_table
+from claimloom.operators.staging import stage
+from claimloom.sources.store import Partitions
 from tests.support import rows_of
 
 
@@ -54,12 +57,61 @@ def test_labelled_change_is_made_once(spark, store, pairs):
     assert rows_of(store.read("t")) == [("a", 1), ("a", 1)]
 
 
-def test_merge_rewrites_only_files_with_changed_keys(store, pairs):
+def test_merge_replaces_and_deletes_by_key(store, pairs):
     with store.commit() as draft:
         untouched = draft.append("t", pairs(("z", 9))).inputFiles()
         draft.append("t", pairs((None, 0), ("a", 1), ("a", 1), ("b", 2), ("c", 3)))
     new_rows = pairs((None, 5), ("a", 6), ("d", 7))
     with store.commit() as draft:
-        draft.merge("t", new_rows, ["key"], replacing=new_rows.union(pairs(("b", None))))
+        draft.merge("t", new_rows, ["key"], deleting=new_rows.union(pairs(("b", None))))
     assert rows_of(store.read("t")) == [(None, 5), ("a", 6), ("c", 3), ("d", 7), ("z", 9)]
     assert set(untouched) < set(store.read("t").inputFiles())
+
+
+def test_small_upsert_writes_only_its_own_rows(scattered, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "STORED_BROADCAST_LIMIT_BYTES", 0)
+    store = TableStore(scattered, str(tmp_path))
+    store.replace("t", scattered.range(50_000).selectExpr("id", "0 AS v"))
+    stored = set(store.read("t").inputFiles())
+    with store.commit() as draft:
+        draft.merge("t", scattered.range(0, 50_000, 500).selectExpr("id", "1 AS v"), ["id"])
+        wanted = stage(scattered.range(499, 502))
+        assert rows_of(draft.matching("t", wanted, wanted)) == [(499, 0), (500, 1), (501, 0)]
+    table = store.read("t")
+    assert tuple(table.selectExpr("count(*)", "sum(v)").first()) == (50_000, 100)
+    assert scattered.read.parquet(*set(table.inputFiles()) - stored).count() == 100
+
+
+@pytest.mark.parametrize("stored_rows", [5, 50_000])
+def test_changes_are_folded_before_they_pile_up(spark, store, monkeypatch, stored_rows):
+    monkeypatch.setattr("claimloom.sources.store.MAX_CHANGE_FOLDERS", 3)
+    first = store.replace("t", spark.range(0, stored_rows, 1, 1).selectExpr("id", "0 AS v"))
+    for number in range(1, 5):
+        rows = constant_table(spark, "id long, v int", [(0, number), (-number, number)]).coalesce(1)
+        with store.commit() as draft:
+            draft.merge("t", rows, ["id"], deleting=spark.range(number, number + 1, 1, 1))
+    table = store.read("t")
+    assert rows_of(table.where("id < 5")) == [(-4, 4), (-3, 3), (-2, 2), (-1, 1), (0, 4)]
+    assert len({Path(file).parent for file in table.inputFiles()}) <= 3
+    assert (first.inputFiles()[0] in table.inputFiles()) == (stored_rows > 5)
+
+
+def test_only_the_named_partitions_are_replaced(store, pairs):
+    everything = pairs((None, 0), ("a/b c", 1), ("kept", 2), ("emptied", 3))
+    touched = Partitions.of(everything.where("value <> 2"), "key")
+    with store.commit() as draft:
+        draft.append("t", everything, by="key")
+        assert rows_of(draft.read("t", everything, touched), "value") == [(0,), (1,), (3,)]
+        draft.replace("t", pairs((None, 4), ("a/b c", 5)), touched)
+    assert rows_of(store.read("t")) == [(None, 4), ("a/b c", 5), ("kept", 2)]
+
+
+def test_commit_releases_what_it_staged_and_labels_outlive_later_commits(spark, store, pairs):
+    staged = []
+    store.commit_once("first", lambda draft: staged.extend(stage(pairs(("a", 1))).inputFiles()))
+    assert staged and not any(Path.from_uri(file).exists() for file in staged)
+    for number in range(11):
+        store.commit_once(f"later {number}", lambda draft: None)
+    reopened = TableStore(spark, store.root)
+    assert all(map(reopened.has_commit, ["first", "later 3", "later 10"]))
+    assert not reopened.has_commit("later 11")
