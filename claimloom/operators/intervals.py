@@ -39,6 +39,16 @@ def merge_adjacent(rows: DataFrame, key: str, start: str, end: str) -> DataFrame
     return runs.agg(F.max("_reach").alias(end))
 
 
+def with_overlap_start(rows: DataFrame, key: str, start: str, end: str, added: str) -> DataFrame:
+    """Add the first day of the chain of the key's ranges that share days with each sound range.
+
+    `rows` is read twice and its rows should be distinct.
+    """
+    days = rows.groupBy(key, F.col(start).alias("_day")).agg(F.max(end).alias("_reach"))
+    runs = _with_run_start(days, key, allowed_step=0).select(key, "_day", "_run")
+    return join_spread(rows, runs.toDF(key, start, added), [key, start])
+
+
 def overlap_groups(rows: DataFrame, ranges: Ranges) -> DataFrame:
     """The rows that overlap another, as key, id and overlap_group.
 
