@@ -29,7 +29,7 @@ def patient_years(run: Run) -> DataFrame:
 def inpatient_stay_cost(spark: SparkSession, input_dir: str) -> DataFrame:
     """The full cost of each hospital stay: the facility's claims and the physicians'."""
     run = Run.over(spark, input_dir)
-    return cost.stay_costs(run.table(grouper.stay_claims), run.inputs["medical_claim"])
+    return cost.stay_costs(run.table(grouper.stay_claims), grouper.stay_lines(run))
 
 
 def high_cost_patients(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from dataclasses import fields
 
 from claimloom.plans.build import Warehouse, select_marts
 from claimloom.plans.directory import entry_points
-from claimloom.plans.output_checks import check_tables
+from claimloom.plans.output_checks import DETAIL_CHECKS, RELEASE_CHECKS, check_tables
+from claimloom.plans.publishing import publish_core_tables
 from claimloom.session import build_session
 from claimloom.settings import DEFAULT_SETTINGS, Settings
 from claimloom.sources.inputs import CatalogInputs, ParquetInputs
@@ -49,12 +50,20 @@ def _build(options: argparse.Namespace) -> None:
 
 
 def _check(options: argparse.Namespace) -> int:
-    """Run the release checks on a full build."""
-    report = check_tables(Warehouse(build_session(), options.output, options.prefix).read)
-    report.results.show(truncate=False)
+    """Run all declared checks on a full build."""
+    checks = RELEASE_CHECKS + DETAIL_CHECKS
+    report = check_tables(Warehouse(build_session(), options.output, options.prefix).read, checks)
+    report.results.show(len(checks), truncate=False)
     return 0 if report.passed else 1
 
 
+def _publish(options: argparse.Namespace) -> None:
+    """Publish a build's dated core tables in the catalog, partitioned by service year."""
+    spark = build_session()
+    warehouse = Warehouse(spark, options.output, options.prefix)
+    publish_core_tables(spark, warehouse.read, options.folder, options.prefix)
+
+
 def _run(options: argparse.Namespace) -> None:
     """Run one job. A job that writes nothing itself has its result stored under its name."""
     job, settings = entry_points()[options.job], _settings(options)
@@ -64,8 +73,9 @@ def _run(options: argparse.Namespace) -> None:
     arguments = {name: value for name, value in given.items() if value is not None}
     if unused := sorted(set(arguments) - set(accepted)):
         raise ValueError(f"{options.job} takes no {', '.join(unused)}")
-    if "batch" in accepted and "batch" not in arguments:
-        raise ValueError(f"{options.job} needs --batch")
+    for name in (given.keys() & accepted) - arguments.keys():
+        if accepted[name].default is inspect.Parameter.empty:
+            raise ValueError(f"{options.job} needs --{name.replace('_', '-')}")
     spark = build_session()
     if "output_dir" in accepted:
         job(spark, options.input, output_dir=options.output, **arguments)
@@ -92,18 +102,18 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="claimloom", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for command in (_list, _build, _check, _run, _show):
+    for command in (_list, _build, _check, _publish, _run, _show):
         commands[command] = subparsers.add_parser(command.__name__.strip("_"), help=command.__doc__)
         commands[command].set_defaults(command=command)
-    build, check, run, show = (commands[command] for command in (_build, _check, _run, _show))
+    _, build, check, publish, run, show = commands.values()
 
     run.add_argument("job", choices=entry_points(), metavar="job", help="see the list command")
     for command in (build, run):
         command.add_argument("input", help="folder of the input tables")
         _add_settings(command)
-    for command in (build, check, run):
+    for command in (build, check, publish, run):
         command.add_argument("output", help="folder of the results")
-    for command in (build, check):
+    for command in (build, check, publish):
         command.add_argument("--prefix", default="", help="put before each mart's folder name")
     build.add_argument("--only", nargs="+", default=[], metavar="MART", help="build just these")
     build.add_argument("--skip", nargs="+", default=[], metavar="MART", help="build all but these")
@@ -114,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--batch", type=int, help="number of the delivery, for the refresh jobs")
     run.add_argument("--files-dir", help="folder of plain or gzip CSV files, for the load jobs")
     run.add_argument("--files-per-batch", type=int, help="size of a streaming micro-batch")
+    publish.add_argument("folder", help="folder of the published tables")
     show.add_argument("folder")
     show.add_argument("table", nargs="?")
     return parser

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from claimloom.incremental.arrivals import receive_lines
 from claimloom.marts.encounters import acute, merge
-from claimloom.operators.joins import join_spread
 from claimloom.operators.staging import stage
 from claimloom.sources.store import Draft, TableStore
 
@@ -24,19 +23,18 @@ def apply_encounter_batch(
 
     def change(draft: Draft) -> None:
         earlier, arrived = receive_lines(draft, lines, acute.LINE_COLUMNS)
-        headers = stage(acute.claim_headers(earlier.unionByName(arrived), terminology))
-        replaced = draft.read(CLAIMS, like=headers).join(headers, "claim_id", "semi")
-        patients = replaced.unionByName(headers).select("patient_id").distinct()
+        ranges = acute.header_ranges(earlier.unionByName(arrived), terminology)
+        headers = stage(acute.claim_headers(ranges))
+        replaced = draft.matching(CLAIMS, headers, headers.select("claim_id"))
+        patients = stage(replaced.unionByName(headers).select("patient_id").distinct())
         draft.merge(CLAIMS, headers, ["claim_id"])
 
-        def of_patients(name: str, like: DataFrame) -> DataFrame:
-            return join_spread(draft.read(name, like), patients, ["patient_id"], "semi")
-
-        claims = stage(of_patients(CLAIMS, headers))
+        claims = stage(draft.matching(CLAIMS, headers, patients))
         after = merge.describe_encounters(merge.assign_encounters(claims))
-        changes = draft.append(CHANGES, _differences(of_patients(ENCOUNTERS, after), after, batch))
+        before = draft.matching(ENCOUNTERS, after, patients)
+        changes = draft.append(CHANGES, _differences(before, after, batch))
         current = changes.where("change <> 'delete'").select(*after.columns)
-        draft.merge(ENCOUNTERS, current, ["encounter_id"], replacing=changes)
+        draft.merge(ENCOUNTERS, current, ["encounter_id"], changes.where("change = 'delete'"))
 
     store.commit_once(f"batch-{batch}", change)
 

@@ -17,9 +17,6 @@ from claimloom.sources.store import Draft, TableStore
 
 SCORE_HISTORY, FACTOR_HISTORY = "risk_score_history", "risk_factor_history"
 
-# The date from which a row of each input counts as known.
-KNOWN_FROM = {"medical_claim": "paid_date", "eligibility": "enrollment_start_date"}
-
 
 def refresh_spend(spark: SparkSession, input_dir: str, output_dir: str, batch: int) -> DataFrame:
     """Add the delivery in `input_dir` to the stored patient-month spend, and return that table."""
@@ -95,7 +92,7 @@ def _record_runs(
     rows_on = dict(zip(pending, results))
 
     def add_run(day: date, draft: Draft) -> None:
-        add(draft, rows_on[day].drop("date_calculated"), day)
+        add(draft, rows_on[day], day)
 
     for day in run_dates:
         store.commit_once(labels[day], partial(add_run, day))
@@ -103,7 +100,17 @@ def _record_runs(
 
 
 def _known_on(run: Run, day: date) -> Run:
+    """A run that sees the coverage begun and the diagnoses paid by a day."""
     inputs = {name: run.inputs[name] for name in risk.MART.inputs}
-    for name, column in KNOWN_FROM.items():
-        inputs[name] = inputs[name].where(F.col(column).isNull() | (F.col(column) <= day))
-    return Run(run.spark, inputs, run.settings)
+    begun = F.coalesce(F.col("enrollment_start_date") <= day, F.lit(True))
+    inputs["eligibility"] = inputs["eligibility"].where(begun)
+    paid = F.col("known_on") <= F.unix_date(F.lit(day))
+    earlier = Run(run.spark, inputs, run.settings)
+    earlier.write_with(risk.risk_diagnoses, lambda: run.stored(_first_known).where(paid))
+    return earlier
+
+
+def _first_known(run: Run) -> DataFrame:
+    """The claims are read once for all run dates."""
+    diagnoses = risk.risk_diagnoses(run).groupBy("patient_id", "condition_code")
+    return diagnoses.agg(F.min("known_on").alias("known_on"))

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.marts.chronic import families, flags, rules
 from claimloom.marts.core import jobs as core
+from claimloom.marts.encounters import jobs as grouper
 from claimloom.operators.checks import not_null, unique
 from claimloom.operators.joins import union_all
 from claimloom.plans.mart import Mart
 from claimloom.plans.run import Run
-from claimloom.sources.store import TableStore
 
 
 def rule_matches(run: Run) -> DataFrame:
+    run.share(grouper.hospital_lines)
     return rules.encounter_matches(
         run.table(core.encounters),
         run.table(core.stay_conditions),
@@ -64,7 +65,14 @@ def condition_sets(run: Run) -> DataFrame:
 
 RULES_MART = Mart(
     name="chronic_conditions_mart",
-    inputs=("pharmacy_claim", "value_set", "chronic_rule"),
+    inputs=(
+        "medical_claim",
+        "pharmacy_claim",
+        "eligibility",
+        "terminology",
+        "value_set",
+        "chronic_rule",
+    ),
     needs=(core.MART,),
     tables={
         "chronic_conditions_mart": findings,
@@ -78,11 +86,13 @@ RULES_MART = Mart(
         not_null("chronic_conditions_mart", "encounter_id"),
         not_null("chronic_conditions_mart", "condition_name"),
     ),
+    audit_tables={"chronic_general_rules": general_findings},
+    shared=(grouper.hospital_lines,),
 )
 
 FAMILIES_MART = Mart(
     name="condition_families_mart",
-    inputs=("medical_claim", "condition_hierarchy"),
+    inputs=("medical_claim", "eligibility", "condition_hierarchy"),
     needs=(core.MART,),
     tables={"condition_families_mart": family_conditions, "condition_families_wide": family_flags},
     checks=(unique("condition_families_mart", "patient_id", "condition_name"),),
@@ -117,7 +127,7 @@ def chronic_conditions_wide(
 ) -> DataFrame:
     """Write one 0/1 column per rule-based condition for every patient; return those holding 1."""
     run = Run.over(spark, input_dir)
-    wide = TableStore(spark, output_dir).replace("chronic_conditions_wide", finding_flags(run))
+    wide = RULES_MART.publish_table("chronic_conditions_wide", run, output_dir)
     return flags.flagged_conditions(wide, run.inputs["chronic_rule"])
 
 
@@ -134,5 +144,5 @@ def condition_families_wide(
 ) -> DataFrame:
     """Write one 0/1 column per family condition for every patient; return those holding 1."""
     run = Run.over(spark, input_dir)
-    wide = TableStore(spark, output_dir).replace("condition_families_wide", family_flags(run))
+    wide = FAMILIES_MART.publish_table("condition_families_wide", run, output_dir)
     return flags.flagged_conditions(wide, run.inputs["condition_hierarchy"])

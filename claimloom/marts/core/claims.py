@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.claims import FULLY_KEYED, code_slots, diagnosis_date
 from claimloom.functions.sql import quoted
-from claimloom.marts.encounters.attach import PATIENT_CLAIM, label_lines
+from claimloom.marts.encounters.attach import PATIENT_CLAIM
 from claimloom.marts.encounters.merge import ENCOUNTER_TYPE
 from claimloom.operators.joins import join_spread, join_to_stored
 from claimloom.operators.lookups import with_descriptions
@@ -15,22 +15,14 @@ AMOUNTS = ("paid_amount", "allowed_amount", "charge_amount", "total_cost_amount"
 PROVIDERS = ("rendering_npi", "billing_npi", "facility_npi")
 
 
-def medical_claims(lines: DataFrame, entries: DataFrame, categories: DataFrame) -> DataFrame:
-    """The lines without their code columns, with encounter and service category.
+def medical_claims(labelled: DataFrame) -> DataFrame:
+    """The labelled lines without their code columns, with encounter and service category.
 
     A line in two categories appears twice. One that lacks a key appears once and unlabelled.
     """
-    details = MEDICAL_CLAIM.names[1 : MEDICAL_CLAIM.names.index("paid_amount")]
-    copied = [*details, *AMOUNTS]
-    joinable = lines.selectExpr(
-        "claim_id AS own_claim_id",
-        f"IF({FULLY_KEYED}, claim_id, NULL) AS claim_id",
-        *copied,
-        "data_source",
-    )
-    return label_lines(joinable, entries, categories).selectExpr(
-        "own_claim_id AS claim_id",
-        *copied,
+    return labelled.where(f"bare OR {FULLY_KEYED}").selectExpr(
+        *MEDICAL_CLAIM.names[: MEDICAL_CLAIM.names.index("paid_amount")],
+        *AMOUNTS,
         "encounter_type",
         "encounter_id",
         "service_category_1",

@@ -1,6 +1,7 @@
 """The core mart and its tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimloom.functions.sql import quoted
 from claimloom.marts.core import claims, people
@@ -9,6 +10,7 @@ from claimloom.marts.service_categories import jobs as services
 from claimloom.operators.joins import union_all
 from claimloom.plans.mart import Mart
 from claimloom.plans.run import Run
+from claimloom.settings import DEFAULT_SETTINGS, Settings
 from claimloom.sources.inputs import conform
 from claimloom.sources.schemas import CODE_SLOTS, ELIGIBILITY, PHARMACY_CLAIM
 
@@ -22,11 +24,7 @@ def pharmacy_claims(run: Run) -> DataFrame:
 
 
 def medical_claims(run: Run) -> DataFrame:
-    return claims.medical_claims(
-        run.inputs["medical_claim"],
-        run.stored(grouper.claim_entries),
-        run.table(services.categories),
-    )
+    return claims.medical_claims(run.table(grouper.line_labels))
 
 
 def conditions(run: Run) -> DataFrame:
@@ -41,9 +39,8 @@ def procedures(run: Run) -> DataFrame:
 
 def encounters(run: Run) -> DataFrame:
     merged = run.stored(grouper.merged_claims)
-    return claims.encounters(
-        run.table(grouper.stays), run.inputs["medical_claim"], merged, run.inputs["terminology"]
-    )
+    lines = grouper.stay_lines(run).where("acute")
+    return claims.encounters(run.table(grouper.stays), lines, merged, run.inputs["terminology"])
 
 
 def patients(run: Run) -> DataFrame:
@@ -51,7 +48,13 @@ def patients(run: Run) -> DataFrame:
 
 
 def providers(run: Run) -> DataFrame:
-    return people.providers(run.inputs["provider"], run.inputs["medical_claim"])
+    lines = run.stored(medical_claims) if run.keeps(medical_claims) else run.inputs["medical_claim"]
+    return people.providers(run.inputs["provider"], lines)
+
+
+def acute_lines(run: Run) -> DataFrame:
+    """The lines of acute claims with all their codes, stored once for every use."""
+    return run.stored(grouper.hospital_lines).where("acute")
 
 
 def stay_conditions(run: Run, ranks: int = CODE_SLOTS) -> DataFrame:
@@ -60,15 +63,14 @@ def stay_conditions(run: Run, ranks: int = CODE_SLOTS) -> DataFrame:
         return run.stored(conditions).where(
             f"encounter_id IS NOT NULL AND diagnosis_rank <= {ranks}"
         )
-    merged = run.stored(grouper.merged_claims)
-    return claims.stay_conditions(run.inputs["medical_claim"], merged, ranks)
+    return claims.stay_conditions(acute_lines(run), run.stored(grouper.merged_claims), ranks)
 
 
 def stay_procedures(run: Run) -> DataFrame:
     """The procedures that have an encounter."""
     if run.keeps(procedures):
         return run.stored(procedures).where("encounter_id IS NOT NULL")
-    return claims.stay_procedures(run.inputs["medical_claim"], run.stored(grouper.merged_claims))
+    return claims.stay_procedures(acute_lines(run), run.stored(grouper.merged_claims))
 
 
 CORE_TABLES = {
@@ -84,19 +86,19 @@ CORE_TABLES = {
 
 
 def control_totals(run: Run) -> DataFrame:
-    """Each core table's rows, patients and paid amount, to reconcile it with its source."""
-
-    def totals(name: str, table: DataFrame) -> DataFrame:
-        patient_count = "count(DISTINCT patient_id)" if "patient_id" in table.columns else "NULL"
-        paid_amount = "sum(paid_amount)" if "paid_amount" in table.columns else "NULL"
-        return table.selectExpr(
-            f"{quoted(name)} AS table_name",
-            "count(*) AS row_count",
-            f"CAST({patient_count} AS BIGINT) AS patient_count",
-            f"CAST({paid_amount} AS DECIMAL(38, 6)) AS paid_amount",
-        )
+    return union_all(table_totals(name, run.table(table)) for name, table in CORE_TABLES.items())
+
 
-    return union_all(totals(name, run.table(table)) for name, table in CORE_TABLES.items())
+def table_totals(name: str, table: DataFrame, *per: str) -> DataFrame:
+    """A table's rows, patients and paid amount, to reconcile it with its source."""
+    patient_count = "count(DISTINCT patient_id)" if "patient_id" in table.columns else "NULL"
+    paid_amount = "sum(paid_amount)" if "paid_amount" in table.columns else "NULL"
+    totals = table.groupBy(*per).agg(
+        F.expr("count(*) AS row_count"),
+        F.expr(f"CAST({patient_count} AS BIGINT) AS patient_count"),
+        F.expr(f"CAST({paid_amount} AS DECIMAL(38, 6)) AS paid_amount"),
+    )
+    return totals.selectExpr(f"{quoted(name)} AS table_name", "*")
 
 
 MART = Mart(
@@ -111,15 +113,20 @@ MART = Mart(
 
 
 def core_model_mart(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Write the eight core tables and return control totals measured on what was written."""
-    return MART.publish(Run.over(spark, input_dir), output_dir).read("core_model_mart")
+    return MART.publish(Run.over(spark, input_dir, settings), output_dir).read("core_model_mart")
 
 
-def core_medical_claim(spark: SparkSession, input_dir: str) -> DataFrame:
+def core_medical_claim(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Claim lines without their code columns, with encounter and service category."""
-    return medical_claims(Run.over(spark, input_dir))
+    return medical_claims(Run.over(spark, input_dir, settings))
 
 
 def core_condition(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -78,16 +78,16 @@ PROBLEMS = (
 )
 
 
-def claim_headers(lines: DataFrame, terminology: DataFrame) -> DataFrame:
+def claim_headers(ranges: DataFrame) -> DataFrame:
     """One header row per acute inpatient claim, whatever its claim type."""
     columns = ["claim_id", *HEADER, "start_date", "end_date", "data_source"]
-    return _header_ranges(lines, terminology).selectExpr(*columns)
+    return ranges.selectExpr(*columns)
 
 
-def claim_flags(lines: DataFrame, terminology: DataFrame) -> DataFrame:
+def claim_flags(ranges: DataFrame) -> DataFrame:
     """One row per acute claim with a 0/1 column per fault, dq_problem and dq_insight."""
     insights = [name for name in FAULTS if name not in PROBLEMS]
-    flagged = _header_ranges(lines, terminology).withColumns(flag_columns(FAULTS))
+    flagged = ranges.withColumns(flag_columns(FAULTS))
     return flagged.selectExpr(
         "claim_id",
         f"greatest({', '.join(PROBLEMS)}) AS dq_problem",
@@ -108,7 +108,8 @@ def quality_summary(flags: DataFrame) -> DataFrame:
     return count_matches(flags, numbered, "field", "total_count")
 
 
-def _header_ranges(lines: DataFrame, terminology: DataFrame) -> DataFrame:
+def header_ranges(lines: DataFrame, terminology: DataFrame) -> DataFrame:
+    """The acute claims among the lines, rolled up for `claim_headers` and `claim_flags`."""
     signs = FlagSet("signs", ACUTE_SIGNS)
     ranges = (F.expr(f"{end}({name}) AS {end}_{name}") for name in HEADER for end in ("min", "max"))
     identified = lines.where("claim_id IS NOT NULL").selectExpr(*LINE_COLUMNS)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.sql import one_of, quoted
+from claimloom.functions.claims import FULLY_KEYED
+from claimloom.functions.sql import quoted
 from claimloom.marts.encounters.merge import ENCOUNTER_TYPE, STAYS
-from claimloom.marts.service_categories.codes import ACUTE_INPATIENT, PLACES_OF_SERVICE
 from claimloom.marts.service_categories.rules import with_categories
 from claimloom.operators.intervals import with_containing
-from claimloom.operators.joins import join_spread, join_to_stored, never_broadcast, union_all
+from claimloom.operators.joins import Sample, join_spread, join_to_stored, union_all
 
 PATIENT_CLAIM = ["claim_id", "patient_id"]
 
@@ -29,15 +29,13 @@ def attach_professional_claims(lines: DataFrame, encounters: DataFrame) -> DataF
     """Claims for care given in hospital, with the encounter that contains their dates.
 
     A claim in no encounter is an orphan. One in several is ambiguous and gets no encounter_id.
+    `lines` are `hospital_lines`.
     """
-    in_hospital = one_of("place_of_service_code", PLACES_OF_SERVICE[ACUTE_INPATIENT])
     starts, ends = "claim_start_date, claim_line_start_date", "claim_end_date, claim_line_end_date"
-    dated = lines.groupBy(*PATIENT_CLAIM).agg(
+    claims = lines.where("in_hospital").groupBy(*PATIENT_CLAIM).agg(
         F.expr(f"min(coalesce({starts}, {ends})) AS start_date"),
         F.expr(f"max(coalesce({ends}, {starts})) AS end_date"),
     )
-    wanted = never_broadcast(lines.where(in_hospital).select("claim_id").distinct())
-    claims = join_spread(dated, wanted, ["claim_id"])
     placed = with_containing(claims, "start_date", "end_date", encounters, STAYS, "encounter_count")
     return placed.selectExpr(
         *claims.columns,
@@ -61,9 +59,10 @@ def encounter_claims(merged: DataFrame, attached: DataFrame) -> DataFrame:
 
 
 def claim_entries(
-    merged: DataFrame, encounters: DataFrame, attached: DataFrame, include_professional: bool = (
-        False
-    )
+    merged: DataFrame,
+    encounters: DataFrame,
+    attached: DataFrame,
+    include_professional: bool = False,
 ) -> DataFrame:
     """What is known about the encounter of each facility, orphan or ambiguous claim.
 
@@ -84,7 +83,14 @@ def claim_entries(
     return typed.selectExpr(*PATIENT_CLAIM, *ENTRY_COLUMNS)
 
 
-def label_lines(lines: DataFrame, entries: DataFrame, categories: DataFrame) -> DataFrame:
-    """The lines with their service categories and `ENTRY_COLUMNS`, null where there are none."""
-    categorised = with_categories(lines, categories, "left")
-    return join_to_stored(categorised, entries, PATIENT_CLAIM, "left", keys_like=lines)
+def label_lines(
+    lines: DataFrame, entries: DataFrame, categories: DataFrame, sample: Sample | None = None
+) -> DataFrame:
+    """The lines with their service categories and `ENTRY_COLUMNS`, null where there are none.
+
+    A line that lacks a key is also there once as a `bare` copy, which has no labels at all.
+    """
+    copies = f"explode(IF({FULLY_KEYED}, array(false), array(false, true))) AS bare"
+    options = {"how": "left", "sample": sample, "where": "NOT bare"}
+    categorised = with_categories(lines.selectExpr("*", copies), categories, **options)
+    return join_to_stored(categorised, entries, PATIENT_CLAIM, **options)

@@ -1,19 +1,48 @@
 """The encounter mart and the steps that lead to it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.marts.encounters import acute, attach, merge
+from claimloom.marts.encounters import acute, attach, hospital, merge
 from claimloom.marts.service_categories import jobs as services
 from claimloom.plans.mart import Mart
 from claimloom.plans.run import Run
+from claimloom.settings import DEFAULT_SETTINGS, Settings
+from claimloom.sources.schemas import LINE_DETAILS
+
+
+def hospital_claims(run: Run) -> DataFrame:
+    return hospital.hospital_claims(run.inputs["medical_claim"], run.inputs["terminology"])
+
+
+def hospital_lines(run: Run) -> DataFrame:
+    claims = run.stored(hospital_claims)
+    return hospital.hospital_lines(run.inputs["medical_claim"], claims, run.claim_keys)
+
+
+def uncoded_hospital_lines(run: Run) -> DataFrame:
+    return hospital_lines(run).select(*LINE_DETAILS, "acute", "in_hospital")
+
+
+def stay_lines(run: Run) -> DataFrame:
+    """The stored hospital lines; without their hundred code columns unless the run needs them."""
+    return run.stored(hospital_lines if run.keeps(hospital_lines) else uncoded_hospital_lines)
+
+
+def header_ranges(run: Run) -> DataFrame:
+    """Rolled up from the hospital lines if the run has them, and else in one pass over all."""
+    narrowed = run.keeps(hospital_claims)
+    lines = stay_lines(run).where("acute") if narrowed else run.inputs["medical_claim"]
+    return acute.header_ranges(lines, run.inputs["terminology"])
 
 
 def acute_claims(run: Run) -> DataFrame:
-    return acute.claim_headers(run.inputs["medical_claim"], run.inputs["terminology"])
+    return acute.claim_headers(run.table(header_ranges))
 
 
 def acute_flags(run: Run) -> DataFrame:
-    return acute.claim_flags(run.inputs["medical_claim"], run.inputs["terminology"])
+    return acute.claim_flags(run.table(header_ranges))
 
 
 def acute_summary(run: Run) -> DataFrame:
@@ -21,7 +50,8 @@ def acute_summary(run: Run) -> DataFrame:
 
 
 def merged_claims(run: Run) -> DataFrame:
-    return merge.assign_encounters(run.stored(acute_claims))
+    run.share(hospital_claims)
+    return merge.assign_encounters(acute.claim_headers(run.stored(header_ranges)))
 
 
 def stays(run: Run) -> DataFrame:
@@ -29,7 +59,7 @@ def stays(run: Run) -> DataFrame:
 
 
 def attached_claims(run: Run) -> DataFrame:
-    return attach.attach_professional_claims(run.inputs["medical_claim"], run.table(stays))
+    return attach.attach_professional_claims(stay_lines(run), run.table(stays))
 
 
 def stay_claims(run: Run) -> DataFrame:
@@ -45,14 +75,19 @@ def claim_entries(run: Run) -> DataFrame:
     )
 
 
-def labelled_lines(run: Run) -> DataFrame:
-    own = ["claim_id", "claim_line_number", "claim_type", "patient_id"]
-    labelled = attach.label_lines(
-        run.inputs["medical_claim"].select(*own, "data_source"),
+def line_labels(run: Run) -> DataFrame:
+    """The one join of all lines that both this mart and the core claim table are cut from."""
+    return attach.label_lines(
+        run.inputs["medical_claim"].select(*LINE_DETAILS),
         run.stored(claim_entries),
         run.table(services.categories),
+        run.claim_keys,
     )
-    return labelled.selectExpr(
+
+
+def labelled_lines(run: Run) -> DataFrame:
+    own = ["claim_id", "claim_line_number", "claim_type", "patient_id"]
+    return run.table(line_labels).where("NOT bare").selectExpr(
         *own, "service_category_1", "service_category_2", *attach.ENTRY_COLUMNS, "data_source"
     )
 
@@ -62,14 +97,27 @@ MART = Mart(
     inputs=("medical_claim", "terminology"),
     needs=(services.MART,),
     tables={"encounter_grouper_mart": labelled_lines, "acute_claim_quality_summary": acute_summary},
+    shared=(hospital_claims, header_ranges),
 )
 
 
 def encounter_grouper_mart(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Write every claim line with its encounter and service category, and a quality summary."""
-    return MART.publish(Run.over(spark, input_dir), output_dir).read("encounter_grouper_mart")
+    store = MART.publish(Run.over(spark, input_dir, settings), output_dir)
+    return store.read("encounter_grouper_mart")
+
+
+def encounter_grouper_with_professional(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Write the labelled lines, giving physicians' claims the one encounter that contains them."""
+    settings = replace(DEFAULT_SETTINGS, include_professional=True)
+    return encounter_grouper_mart(spark, input_dir, output_dir, settings)
 
 
 def acute_inpatient_claims(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -104,9 +152,11 @@ def professional_claim_attach(spark: SparkSession, input_dir: str) -> DataFrame:
     return attached_claims(Run.over(spark, input_dir))
 
 
-def claim_encounter_entries(spark: SparkSession, input_dir: str) -> DataFrame:
+def claim_encounter_entries(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each facility, orphan or ambiguous claim with the dates and codes of its encounter."""
-    return claim_entries(Run.over(spark, input_dir))
+    return claim_entries(Run.over(spark, input_dir, settings))
 
 
 def encounter_claim_crosswalk(spark: SparkSession, input_dir: str) -> DataFrame:

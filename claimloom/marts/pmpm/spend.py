@@ -8,7 +8,7 @@ from claimloom.functions.dates import year_month
 from claimloom.functions.sql import quoted
 from claimloom.marts.service_categories.codes import CATEGORY_TREE, OTHER
 from claimloom.marts.service_categories.rules import LINE_KEY, with_categories
-from claimloom.operators.joins import union_all
+from claimloom.operators.joins import Sample, union_all
 
 PHARMACY = "Pharmacy"
 PATIENT_MONTH = ["patient_id", "year_month"]
@@ -16,7 +16,9 @@ SPEND_KEY = [*PATIENT_MONTH, "service_category_1", "service_category_2"]
 MEASURES = ("paid", "allowed")
 
 
-def spend_lines(lines: DataFrame, categories: DataFrame, pharmacy: DataFrame) -> DataFrame:
+def spend_lines(
+    lines: DataFrame, categories: DataFrame, pharmacy: DataFrame, sample: Sample | None = None
+) -> DataFrame:
     """Every amount under its `SPEND_KEY`. A line in several categories counts fully in each."""
     amounts = ["patient_id", "paid_amount", "allowed_amount"]
     medical = lines.select(*LINE_KEY, *amounts, year_month(service_date()).alias("year_month"))
@@ -25,13 +27,15 @@ def spend_lines(lines: DataFrame, categories: DataFrame, pharmacy: DataFrame) ->
         year_month("dispensing_date").alias("year_month"),
         F.lit(PHARMACY).alias("service_category_1"),
     )
-    return union_all([with_categories(medical, categories).drop(*LINE_KEY), drugs])
+    return union_all([with_categories(medical, categories, sample=sample).drop(*LINE_KEY), drugs])
 
 
-def patient_month_spend(lines: DataFrame, categories: DataFrame, pharmacy: DataFrame) -> DataFrame:
+def patient_month_spend(
+    lines: DataFrame, categories: DataFrame, pharmacy: DataFrame, sample: Sample | None = None
+) -> DataFrame:
     """Total paid and allowed per patient, month and category, whether or not they were enrolled."""
     totals = (F.sum(f"{measure}_amount").alias(f"total_{measure}") for measure in MEASURES)
-    return spend_lines(lines, categories, pharmacy).groupBy(*SPEND_KEY).agg(*totals)
+    return spend_lines(lines, categories, pharmacy, sample).groupBy(*SPEND_KEY).agg(*totals)
 
 
 def member_month_amounts(member_months: DataFrame, spend: DataFrame) -> DataFrame:

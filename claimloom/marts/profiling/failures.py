@@ -5,12 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.sql import quoted, varies
+from claimloom.functions.sql import one_of, quoted, varies
 from claimloom.marts.profiling import catalog
 from claimloom.marts.profiling.catalog import ALL, ELIGIBILITY, GRAINS, MEDICAL, RowTest
-from claimloom.operators.joins import join_to_stored, union_all
+from claimloom.operators.joins import Sample, join_spread, join_to_stored, union_all
 from claimloom.operators.lookups import with_code_checks
-from claimloom.operators.staging import stage
 
 FAILURE = ("source_table", "claim_type", "test_category", "test_name", "foreign_key")
 
@@ -53,43 +52,61 @@ def conflicting_demographics(eligibility: DataFrame) -> DataFrame:
     return _failing_keys(patients, tests).select(*FAILURE)
 
 
-def lines_with_uneven_headers(lines: DataFrame) -> DataFrame:
-    """The full lines of claims whose headers differ in any way, a null against a value included.
+def uneven_headers(lines: DataFrame) -> DataFrame:
+    """The distinct headers of claims that have several; a null differs from any value.
 
-    Headers are compared by a 64-bit fingerprint, so finding the few such claims shuffles two
-    numbers per claim and not over a hundred columns.
+    A header is the array of its exact values, and `loose` that of the columns which may vary by
+    line. Equal lines collapse before the shuffle, whose output serves both sides of the join.
     """
-    # The hash skips nulls; the zeros between the columns keep each value in its place.
-    headers = union_all(
-        lines.where(f"claim_type = {quoted(claim_type)}").selectExpr(
-            *_TYPED_CLAIM, f"xxhash64({', 0, '.join(columns)}) AS header"
+
+    def cells(columns: Mapping[str, Sequence[str]]) -> str:
+        arrays = (
+            f"WHEN {quoted(claim_type)} THEN array({', '.join(f'string({one})' for one in names)})"
+            for claim_type, names in columns.items()
+        )
+        return f"CASE claim_type {' '.join(arrays)} END"
+
+    headers = (
+        lines.where(one_of("claim_type", catalog.HEADER_COLUMNS))
+        .where("claim_id IS NOT NULL AND claim_type IS NOT NULL")
+        .selectExpr(
+            *_TYPED_CLAIM,
+            f"{cells(catalog.HEADER_COLUMNS)} AS header",
+            f"{cells(catalog.LOOSE_HEADER_COLUMNS)} AS loose",
         )
-        for claim_type, columns in catalog.HEADER_COLUMNS.items()
+        .distinct()
     )
-    uneven = headers.groupBy(*_TYPED_CLAIM).agg(F.expr(f"{varies('header')} AS uneven"))
-    return join_to_stored(lines, stage(uneven.where("uneven")), _TYPED_CLAIM, "semi")
+    # The count keeps the optimizer from skipping the shared step and scanning the lines again.
+    uneven = F.expr(f"count(*) > 1 AND {varies('header')} AS uneven")
+    claims = headers.groupBy(*_TYPED_CLAIM).agg(uneven)
+    return join_spread(headers, claims.where("uneven").drop("uneven"), _TYPED_CLAIM)
+
 
+def lines_with_headers(
+    lines: DataFrame, headers: DataFrame, sample: Sample | None = None
+) -> DataFrame:
+    """The full lines of the claims in a stored table of `uneven_headers`."""
+    claims = headers.select(*_TYPED_CLAIM).distinct()
+    return join_to_stored(lines, claims, _TYPED_CLAIM, "semi", sample=sample)
 
-def header_conflicts(uneven_lines: DataFrame) -> DataFrame:
-    """The header columns with several values per claim, among `lines_with_uneven_headers`."""
 
-    def cells(claim_type: str) -> DataFrame:
+def header_conflicts(headers: DataFrame) -> DataFrame:
+    """The columns with several non-null values per claim, among `uneven_headers`."""
+
+    def test_names(claim_type: str) -> str:
         columns = catalog.HEADER_COLUMNS[claim_type] + catalog.LOOSE_HEADER_COLUMNS[claim_type]
         names = ", ".join(quoted(f"{column} duplicated") for column in columns)
-        values = ", ".join(f"CAST({column} AS STRING)" for column in columns)
-        return (
-            uneven_lines.where(f"claim_type = {quoted(claim_type)}")
-            .selectExpr(*_TYPED_CLAIM, f"posexplode(array({values})) AS (place, value)")
-            .where("value IS NOT NULL")
-            .selectExpr(*_TYPED_CLAIM, f"array({names})[place] AS test_name", "value")
-        )
-
-    counted = (
-        union_all(map(cells, catalog.HEADER_COLUMNS))
-        .groupBy(*_TYPED_CLAIM, "test_name")
-        .agg(F.count_distinct("value").alias("values"))
+        return f"WHEN {quoted(claim_type)} THEN array({names})[place]"
+
+    named = f"CASE claim_type {' '.join(map(test_names, catalog.HEADER_COLUMNS))} END"
+    compared = (
+        headers.selectExpr(*_TYPED_CLAIM, "posexplode(concat(header, loose)) AS (place, value)")
+        .where("value IS NOT NULL")
+        .groupBy(*_TYPED_CLAIM, "place")
+        .agg(F.expr(f"{varies('value')} AS conflicting"))
+        .withColumn("test_name", F.expr(named))
     )
-    return counted.where("values > 1").selectExpr(
+    return compared.where("conflicting").selectExpr(
         f"{quoted(MEDICAL)} AS source_table",
         "claim_type",
         "'header' AS test_category",

@@ -7,8 +7,13 @@ from claimloom.plans.mart import Mart
 from claimloom.plans.run import Run
 
 
+def uneven_headers(run: Run) -> DataFrame:
+    return failures.uneven_headers(run.inputs["medical_claim"])
+
+
 def uneven_lines(run: Run) -> DataFrame:
-    return failures.lines_with_uneven_headers(run.inputs["medical_claim"])
+    headers = run.stored(uneven_headers)
+    return failures.lines_with_headers(run.inputs["medical_claim"], headers, run.claim_keys)
 
 
 def detail(run: Run) -> DataFrame:
@@ -17,7 +22,7 @@ def detail(run: Run) -> DataFrame:
             failures.row_failures(run.inputs, catalog.ROW_TESTS),
             failures.duplicates(run.inputs),
             failures.conflicting_demographics(run.inputs["eligibility"]),
-            failures.header_conflicts(run.table(uneven_lines)),
+            failures.header_conflicts(run.table(uneven_headers)),
         ]
     )
 
@@ -49,6 +54,7 @@ MART = Mart(
         "profile_summary": by_category,
         "profile_use_cases": by_use_case,
     },
+    shared=(uneven_headers,),
 )
 
 
@@ -84,7 +90,7 @@ def profile_plausibility(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def profile_header_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The header columns that are not constant over the lines of a claim."""
-    return failures.header_conflicts(uneven_lines(Run.over(spark, input_dir)))
+    return failures.header_conflicts(uneven_headers(Run.over(spark, input_dir)))
 
 
 def header_conflict_lines(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.marts.core import jobs as core
+from claimloom.marts.encounters import attach
 from claimloom.marts.encounters import jobs as grouper
 from claimloom.marts.encounters.merge import STAYS
 from claimloom.marts.readmissions import clinical, stays
@@ -12,12 +13,14 @@ from claimloom.plans.run import Run
 
 
 def assessed_encounters(run: Run) -> DataFrame:
+    run.share(grouper.hospital_lines)
     dates = run.stored(grouper.stays)
     diagnosed = _with_primary_diagnosis(run.table(core.encounters), run)
     return stays.with_quality_flags(diagnosed, dates, run.inputs["terminology"])
 
 
 def classified_encounters(run: Run) -> DataFrame:
+    run.share(grouper.hospital_lines)
     return _with_clinical_traits(_with_primary_diagnosis(run.stored(grouper.stays), run), run)
 
 
@@ -35,6 +38,7 @@ MART = Mart(
     inputs=("medical_claim", "terminology", "value_set", "dx_category_map", "px_category_map"),
     needs=(core.MART,),
     tables={"encounters_augmented": augmented, "readmissions_mart": summary},
+    shared=(grouper.hospital_lines, grouper.stays),
 )
 
 
@@ -102,11 +106,18 @@ def crude_readmissions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _with_primary_diagnosis(encounters: DataFrame, run: Run) -> DataFrame:
-    entries = run.table(grouper.claim_entries)
+    # Only acute claims have an encounter's diagnoses, so no others need to be placed.
+    lines, dates = core.acute_lines(run), run.stored(grouper.stays)
+    entries = attach.claim_entries(
+        run.stored(grouper.merged_claims),
+        dates,
+        attach.attach_professional_claims(lines, dates),
+        run.settings.include_professional,
+    )
     return clinical.with_primary_diagnosis(
         encounters,
         core.stay_conditions(run, ranks=1),
-        clinical.institutional_claims(run.inputs["medical_claim"], entries),
+        clinical.institutional_claims(lines, entries),
         run.inputs["dx_category_map"],
     )
 

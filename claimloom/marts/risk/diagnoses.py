@@ -14,43 +14,54 @@ INPATIENT_BILL_CLASSES = ("11", "41")
 OUTPATIENT_BILL_CLASSES = ("12", "13", "43", "71", "73", "76", "77", "85")
 
 
-def eligible_diagnoses(lines: DataFrame, value_set: DataFrame, settings: Settings) -> DataFrame:
-    """The patient_id and condition_code of each diagnosis that counts, repeats included.
+def eligible_diagnoses(
+    lines: DataFrame, value_set: DataFrame, settings: Settings, mapped_only: bool = False
+) -> DataFrame:
+    """The patient_id and condition_code of each diagnosis that counts, once per claim.
 
-    One qualifying line makes the diagnoses on all lines of its claim count.
+    One qualifying line makes the diagnoses on all lines of its claim count. known_on is the number
+    of the day by which both had been paid; lines without a paid date were always known. With
+    `mapped_only`, codes that lead to no risk category are dropped before the shuffle.
     """
     claim = ["claim_id", "patient_id"]
+    first_paid = "min(coalesce(paid_date, DATE'0001-01-01'))"
     services = named_set(value_set, "risk_hcpcs").where(f"payment_year = {settings.payment_year}")
     year = settings.collection_year
     in_year = lines.where(
         f"claim_end_date BETWEEN make_date({year}, 1, 1) AND make_date({year}, 12, 31)"
-    ).select(*claim, "claim_type", "bill_type_code", "hcpcs_code")
+    ).select(*claim, "claim_type", "bill_type_code", "hcpcs_code", "paid_date")
     qualifying = with_membership(in_year, "hcpcs_code", services, "accepted").where(
         "CASE claim_type WHEN 'professional' THEN accepted WHEN 'institutional' THEN"
         f" {one_of(BILL_CLASS, INPATIENT_BILL_CLASSES)}"
         f" OR (accepted AND {one_of(BILL_CLASS, OUTPATIENT_BILL_CLASSES)}) END"
     )
-    # A claim's lines usually repeat the same codes, so only distinct lists are joined.
+    qualified = qualifying.groupBy(*claim).agg(F.expr(f"{first_paid} AS qualified_on"))
     coded = (
         lines.where("diagnosis_code_type = 'icd-10-cm'")
-        .select(*claim, code_slots("diagnosis_code").alias("codes"))
-        .distinct()
+        .withColumn("condition_code", F.explode(code_slots("diagnosis_code")))
+        .select(*claim, "paid_date", "condition_code")
+        .where("condition_code IS NOT NULL")
+    )
+    if mapped_only:
+        coded = coded.join(_mapping(value_set, settings), "condition_code", "semi")
+    diagnosed = coded.groupBy(*claim, "condition_code").agg(F.expr(f"{first_paid} AS coded_on"))
+    return join_spread(diagnosed, never_broadcast(qualified), claim).selectExpr(
+        "patient_id", "condition_code", "unix_date(greatest(qualified_on, coded_on)) AS known_on"
     )
-    counted = join_spread(coded, never_broadcast(qualifying.select(*claim).distinct()), claim)
-    return counted.selectExpr("patient_id", "explode(codes) AS condition_code").dropna()
 
 
 def mapped_diagnoses(diagnoses: DataFrame, value_set: DataFrame, settings: Settings) -> DataFrame:
     """The diagnoses once per hcc_code that they map to and that is paid for."""
-    mapping = (
-        _model_set(value_set, "diagnosis_hcc", settings)
-        .where(f"payment_year = {settings.payment_year} AND payment_flag = 'Yes'")
-        .selectExpr("code AS condition_code", "mapped_code AS hcc_code")
-    )
-    mapped = diagnoses.join(broadcast_if_small(mapping), "condition_code")
+    mapped = diagnoses.join(_mapping(value_set, settings), "condition_code")
     return mapped.select("patient_id", "condition_code", "hcc_code")
 
 
+def hierarchy(value_set: DataFrame, settings: Settings) -> DataFrame:
+    """The pairs of a `superior` category and an `inferior` one that it outranks."""
+    pairs = _model_set(value_set, "hcc_hierarchy", settings)
+    return pairs.selectExpr("code AS superior", "mapped_code AS inferior")
+
+
 def patient_categories(mapped: DataFrame, value_set: DataFrame, settings: Settings) -> DataFrame:
     """Each patient's hcc_codes after the hierarchy, as an array that the model's size bounds.
 
@@ -59,23 +70,32 @@ def patient_categories(mapped: DataFrame, value_set: DataFrame, settings: Settin
     `settings.strict_hierarchy` outranked categories are simply dropped.
     """
     outranked_by = (
-        _model_set(value_set, "hcc_hierarchy", settings)
-        .groupBy(F.col("mapped_code").alias("hcc_code"))
-        .agg(F.collect_set("code").alias("superiors"))
+        hierarchy(value_set, settings)
+        .groupBy(F.col("inferior").alias("hcc_code"))
+        .agg(F.collect_set("superior").alias("superiors"))
     )
     held = (
         mapped.join(broadcast_if_small(outranked_by), "hcc_code", "left")
         .groupBy("patient_id")
         .agg(F.expr("collect_set(struct(hcc_code, superiors)) AS held"))
     )
-    superior = "array_min(array_intersect(own.superiors, held.hcc_code))"
+    superiors = "array_intersect(own.superiors, held.hcc_code)"
     if settings.strict_hierarchy:
-        remaining = f"filter(held, own -> {superior} IS NULL).hcc_code"
+        other = f"array_min(array_remove({superiors}, own.hcc_code))"
+        remaining = f"filter(held, own -> {other} IS NULL).hcc_code"
     else:
-        remaining = f"transform(held, own -> coalesce({superior}, own.hcc_code))"
+        remaining = f"transform(held, own -> coalesce(array_min({superiors}), own.hcc_code))"
     return held.selectExpr("patient_id", f"array_distinct({remaining}) AS hcc_codes")
 
 
+def _mapping(value_set: DataFrame, settings: Settings) -> DataFrame:
+    return broadcast_if_small(
+        _model_set(value_set, "diagnosis_hcc", settings)
+        .where(f"payment_year = {settings.payment_year} AND payment_flag = 'Yes'")
+        .selectExpr("code AS condition_code", "mapped_code AS hcc_code")
+    )
+
+
 def _model_set(value_set: DataFrame, set_name: str, settings: Settings) -> DataFrame:
     return named_set(value_set, set_name).where(
         f"model_version = {quoted(settings.model_version)} AND mapped_code IS NOT NULL"

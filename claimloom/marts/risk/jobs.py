@@ -1,12 +1,14 @@
 """The risk score mart and the steps that lead to it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from claimloom.marts.risk import diagnoses, factors, members
+from claimloom.marts.member_months.coverage import covered_months
+from claimloom.marts.risk import diagnoses, factors, members, recapture
 from claimloom.operators.checks import unique
 from claimloom.plans.mart import Mart
-from claimloom.plans.run import Run
+from claimloom.plans.run import RUN_TIME, Run
 from claimloom.settings import DEFAULT_SETTINGS, Settings
 
 
@@ -20,16 +22,22 @@ def priced_members(run: Run) -> DataFrame:
     )
 
 
-def counted_diagnoses(run: Run) -> DataFrame:
-    return diagnoses.eligible_diagnoses(
-        run.inputs["medical_claim"], run.inputs["value_set"], run.settings
-    )
+def eligible_conditions(run: Run) -> DataFrame:
+    lines, value_set = run.inputs["medical_claim"], run.inputs["value_set"]
+    return diagnoses.eligible_diagnoses(lines, value_set, run.settings).drop("known_on").distinct()
+
+
+def risk_diagnoses(run: Run) -> DataFrame:
+    """The eligible diagnoses, or at least all those that lead to a risk category."""
+    if run.keeps(eligible_conditions):
+        return run.stored(eligible_conditions)
+    lines, value_set = run.inputs["medical_claim"], run.inputs["value_set"]
+    return diagnoses.eligible_diagnoses(lines, value_set, run.settings, mapped_only=True)
 
 
 def mapped_diagnoses(run: Run) -> DataFrame:
-    return diagnoses.mapped_diagnoses(
-        run.table(counted_diagnoses), run.inputs["value_set"], run.settings
-    )
+    found = run.table(risk_diagnoses)
+    return diagnoses.mapped_diagnoses(found, run.inputs["value_set"], run.settings).distinct()
 
 
 def categories(run: Run) -> DataFrame:
@@ -38,18 +46,41 @@ def categories(run: Run) -> DataFrame:
     )
 
 
+def category_rows(run: Run) -> DataFrame:
+    return run.table(categories).selectExpr("patient_id", "explode(hcc_codes) AS hcc_code")
+
+
 def profiles(run: Run) -> DataFrame:
     return factors.member_profiles(run.table(priced_members), run.table(categories))
 
 
+def interactions(run: Run) -> DataFrame:
+    found = factors.applicable_factors(
+        run.stored(profiles), run.inputs["hcc_factor"], factors.INTERACTIONS, run.settings
+    )
+    return found.drop(*members.DEFAULT_FLAGS)
+
+
 def patient_factors(run: Run) -> DataFrame:
     found = factors.risk_factors(run.stored(profiles), run.inputs["hcc_factor"], run.settings)
-    return _stamped(factors.with_model_columns(found, run.settings), run)
+    return factors.with_model_columns(found, run.settings)
 
 
 def scores(run: Run) -> DataFrame:
-    summed = factors.risk_scores(run.table(patient_factors), run.inputs["hcc_factor"], run.settings)
-    return _stamped(summed, run)
+    return factors.risk_scores(run.table(patient_factors), run.inputs["hcc_factor"], run.settings)
+
+
+def recapture_gaps(run: Run) -> DataFrame:
+    year = run.settings.collection_year
+    year_before = Run(run.spark, run.inputs, replace(run.settings, payment_year=year))
+    in_year = replace(run.settings, first_year=year, last_year=year)
+    return recapture.recapture_gaps(
+        year_before.stored(mapped_diagnoses),
+        run.table(mapped_diagnoses),
+        covered_months(run.inputs["eligibility"], ["patient_id"], in_year),
+        run.inputs["value_set"],
+        run.settings,
+    )
 
 
 MART = Mart(
@@ -62,6 +93,19 @@ MART = Mart(
         "risk_score_mart": scores,
     },
     checks=(unique("hcc_members", "patient_id"), unique("risk_score_mart", "patient_id")),
+    audit_tables={
+        "hcc_eligible_conditions": eligible_conditions,
+        "hcc_diagnosis_mapping": mapped_diagnoses,
+        "hcc_after_hierarchy": category_rows,
+        "hcc_interaction_factors": interactions,
+    },
+    stamped=True,
+)
+
+RECAPTURE_REPORT = Mart(
+    name="hcc_recapture_gaps",
+    inputs=("medical_claim", "eligibility", "value_set"),
+    tables={"hcc_recapture_gaps": recapture_gaps},
 )
 
 
@@ -73,7 +117,7 @@ def risk_score_mart(
 ) -> DataFrame:
     """Write each patient's risk factors and scores, stamped with the time; return the scores."""
     store = MART.publish(Run.over(spark, input_dir, settings), output_dir)
-    return store.read("risk_score_mart").drop("date_calculated")
+    return store.read("risk_score_mart").drop(RUN_TIME)
 
 
 def hcc_members(
@@ -94,33 +138,46 @@ def hcc_eligible_conditions(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Each patient's diagnoses from the collection year's claims that count for risk adjustment."""
-    return counted_diagnoses(Run.over(spark, input_dir, settings)).distinct()
+    return eligible_conditions(Run.over(spark, input_dir, settings))
 
 
 def hcc_diagnosis_mapping(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The diagnoses behind each of a patient's risk categories, as an audit would ask for them."""
-    return mapped_diagnoses(Run.over(spark, input_dir, settings)).distinct()
+    return mapped_diagnoses(Run.over(spark, input_dir, settings))
 
 
 def hcc_after_hierarchy(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Each patient's risk categories after the more severe have replaced the milder."""
-    held = categories(Run.over(spark, input_dir, settings))
-    return held.selectExpr("patient_id", "explode(hcc_codes) AS hcc_code")
+    return category_rows(Run.over(spark, input_dir, settings))
+
+
+def hcc_after_strict_hierarchy(
+    spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Each patient's risk categories that none of their other categories outranks."""
+    return hcc_after_hierarchy(spark, input_dir, replace(settings, strict_hierarchy=True))
+
+
+def hcc_recapture_gaps(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Write which of members' risk categories of the year before have been documented again."""
+    run = Run.over(spark, input_dir, settings)
+    return RECAPTURE_REPORT.publish_table("hcc_recapture_gaps", run, output_dir)
 
 
 def hcc_interaction_factors(
     spark: SparkSession, input_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The extra coefficients for pairs of diseases and for originally disabled members."""
-    run = Run.over(spark, input_dir, settings)
-    found = factors.applicable_factors(
-        run.stored(profiles), run.inputs["hcc_factor"], factors.INTERACTIONS, settings
-    )
-    return found.drop(*members.DEFAULT_FLAGS)
+    return interactions(Run.over(spark, input_dir, settings))
 
 
 def hcc_risk_factors(
@@ -129,7 +186,3 @@ def hcc_risk_factors(
     """Every demographic, disease, interaction and count coefficient of each patient's score."""
     run = Run.over(spark, input_dir, settings)
     return factors.risk_factors(run.stored(profiles), run.inputs["hcc_factor"], settings)
-
-
-def _stamped(rows: DataFrame, run: Run) -> DataFrame:
-    return rows.withColumn("date_calculated", F.lit(run.started_at))

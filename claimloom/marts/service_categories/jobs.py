@@ -27,10 +27,19 @@ def problem_counts(run: Run) -> DataFrame:
     return quality.problem_counts(run.table(problems))
 
 
+def conflicts(run: Run) -> DataFrame:
+    return quality.category_conflicts(run.table(categories))
+
+
 MART = Mart(
     name="service_category_mart",
     inputs=("medical_claim", "terminology"),
     tables={"service_category_mart": categories},
+    audit_tables={
+        "service_input_problems": problems,
+        "service_problem_counts": problem_counts,
+        "service_category_conflicts": conflicts,
+    },
 )
 
 PROBLEM_REPORT = Mart(
@@ -72,5 +81,4 @@ def service_problem_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def service_category_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Claims and lines in several categories, whose amounts count more than once in spend."""
-    run = Run.over(spark, input_dir)
-    return quality.category_conflicts(institutional(run), professional(run))
+    return conflicts(Run.over(spark, input_dir))

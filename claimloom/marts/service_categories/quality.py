@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.flags import FlagSet
-from claimloom.functions.sql import varies
-from claimloom.marts.service_categories.rules import LINE_KEY
-from claimloom.operators.joins import union_all
+from claimloom.functions.sql import quoted, varies
+from claimloom.marts.service_categories.codes import OTHER
 from claimloom.operators.lookups import is_unlisted, with_code_checks
 from claimloom.operators.reshape import matching_labels
 
@@ -55,14 +54,13 @@ def problem_counts(problems: DataFrame) -> DataFrame:
     return problems.groupBy("dq_problem").agg(F.count("*").alias("distinct_claims"))
 
 
-def category_conflicts(institutional: DataFrame, professional: DataFrame) -> DataFrame:
+def category_conflicts(categories: DataFrame) -> DataFrame:
     """The institutional claims and professional lines that earn more than one category."""
     count = "distinct_service_category_count"
-    counted = union_all(
-        categories.groupBy(*key).agg(F.count("*").alias(count), F.lit(kind).alias("claim_type"))
-        for kind, categories, key in (
-            ("institutional", institutional, ["claim_id"]),
-            ("professional", professional, LINE_KEY),
-        )
+    line = F.expr(f"IF({_PROFESSIONAL}, claim_line_number, NULL) AS claim_line_number")
+    return (
+        categories.where(f"service_category_2 <> {quoted(OTHER)}")
+        .groupBy("claim_type", "claim_id", line)
+        .agg(F.size(F.collect_set("service_category_2")).cast("bigint").alias(count))
+        .where(f"{count} > 1")
     )
-    return counted.where(f"{count} > 1").select("claim_type", *LINE_KEY, count)

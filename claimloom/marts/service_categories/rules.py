@@ -5,12 +5,13 @@ integer and merged per claim or line key, so repeated lines collapse before the
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimloom.functions.claims import BILL_CLASS
 from claimloom.functions.flags import FlagSet
 from claimloom.functions.sql import label_for, one_of, quoted
 from claimloom.marts.service_categories import codes
-from claimloom.operators.joins import join_salted, join_spread, never_broadcast
+from claimloom.operators.joins import Sample, join_salted, join_spread, never_broadcast
 from claimloom.operators.lookups import is_listed, with_code_checks
 from claimloom.operators.reshape import matching_labels
 
@@ -23,6 +24,38 @@ ACUTE_SIGNS = {
     "room and board": one_of("revenue_center_code", codes.ROOM_AND_BOARD_CODES),
 }
 
+_INSTITUTIONAL, _PROFESSIONAL = "claim_type = 'institutional'", "claim_type = 'professional'"
+_KEYED = "claim_id IS NOT NULL AND claim_line_number IS NOT NULL"
+_READ = (
+    *LINE_KEY,
+    "claim_type",
+    "bill_type_code",
+    "revenue_center_code",
+    "ms_drg_code",
+    "apr_drg_code",
+    "place_of_service_code",
+    "hcpcs_code",
+)
+
+_CLINIC_BILL = one_of(BILL_CLASS, codes.CLINIC_BILL_CLASSES)
+_INSTITUTIONAL_SIGNS = {
+    **ACUTE_SIGNS,
+    "clinic bill": _CLINIC_BILL,
+    **{f"billed {name}": one_of(BILL_CLASS, bills) for name, bills in codes.BILL_CLASSES.items()},
+    **{
+        f"billed {name}": f"{_CLINIC_BILL} AND {one_of('revenue_center_code', units)}"
+        for name, units in codes.CLINIC_REVENUE_CODES.items()
+    },
+}
+_BY_PLACE = {
+    name: one_of("place_of_service_code", places)
+    for name, places in codes.PLACES_OF_SERVICE.items()
+}
+_PROFESSIONAL_SIGNS = _BY_PLACE | {
+    name: f"{_BY_PLACE.get(name, 'false')} OR hcpcs_code BETWEEN {quoted(first)} AND {quoted(last)}"
+    for name, (first, last) in codes.SERVICE_CODE_RANGES.items()
+}
+
 
 def with_drg_checks(lines: DataFrame, terminology: DataFrame) -> DataFrame:
     """Prepare lines for the conditions in `ACUTE_SIGNS`."""
@@ -33,76 +66,81 @@ def with_drg_checks(lines: DataFrame, terminology: DataFrame) -> DataFrame:
 
 def institutional_categories(lines: DataFrame, terminology: DataFrame) -> DataFrame:
     """One row per institutional claim and second-level category that any of its lines earns."""
-    clinic_bill = one_of(BILL_CLASS, codes.CLINIC_BILL_CLASSES)
-    direct = {name: one_of(BILL_CLASS, classes) for name, classes in codes.BILL_CLASSES.items()}
-    for name, revenue_codes in codes.CLINIC_REVENUE_CODES.items():
-        direct[name] = f"{clinic_bill} AND {one_of('revenue_center_code', revenue_codes)}"
-    signs = FlagSet("signs", {**direct, **ACUTE_SIGNS, "clinic bill": clinic_bill})
-
-    earned = {name: signs.has(name) for name in direct}
-    earned[codes.ACUTE_INPATIENT] = signs.has(*ACUTE_SIGNS)
-    earned[codes.CLINIC] = (
-        f"{signs.has('clinic bill')} AND {signs.lacks(*codes.CLINIC_REVENUE_CODES)}"
-    )
-
-    institutional = lines.where("claim_type = 'institutional' AND claim_id IS NOT NULL").select(
-        "claim_id", "bill_type_code", "revenue_center_code", "ms_drg_code", "apr_drg_code"
-    )
+    signs = FlagSet("signs", _INSTITUTIONAL_SIGNS)
+    institutional = lines.where(f"{_INSTITUTIONAL} AND claim_id IS NOT NULL").select(*_READ)
     claims = with_drg_checks(institutional, terminology).groupBy("claim_id").agg(signs.on_any_row())
-    return matching_labels(claims, ["claim_id"], earned, "service_category_2")
+    return matching_labels(claims, ["claim_id"], _earned_by_claim(signs), "service_category_2")
 
 
 def professional_categories(lines: DataFrame) -> DataFrame:
     """One row per professional claim line and second-level category that it earns."""
-    return _professional_lines(lines).where(f"service_category_2 <> {quoted(codes.OTHER)}")
+    signs = FlagSet("signs", _PROFESSIONAL_SIGNS)
+    keys = lines.where(f"{_PROFESSIONAL} AND {_KEYED}").groupBy(*LINE_KEY).agg(signs.on_any_row())
+    return matching_labels(keys, LINE_KEY, _earned_by_line(signs), "service_category_2")
 
 
 def line_categories(lines: DataFrame, terminology: DataFrame) -> DataFrame:
-    """Both levels of category per distinct line key and claim type; 'Other' without a match."""
-    institutional = join_spread(
-        lines.where("claim_type = 'institutional'").select(*LINE_KEY).distinct(),
-        never_broadcast(institutional_categories(lines, terminology)),
-        ["claim_id"],
-        "left",
-    ).fillna({"service_category_2": codes.OTHER})
-
-    def with_both_levels(rows: DataFrame, claim_type: str) -> DataFrame:
+    """Both levels of category per distinct line key and claim type; 'Other' without a match.
+
+    The lines are read and shuffled once, as one integer per key that has the signs of both types.
+    An incomplete key earns only 'Other'.
+    """
+    conditions = {"institutional": _INSTITUTIONAL, "professional": _PROFESSIONAL}
+    for scope, shown_by in (
+        (f"{_INSTITUTIONAL} AND claim_id IS NOT NULL", _INSTITUTIONAL_SIGNS),
+        (f"{_PROFESSIONAL} AND {_KEYED}", _PROFESSIONAL_SIGNS),
+    ):
+        conditions |= {name: f"{scope} AND ({sign})" for name, sign in shown_by.items()}
+    signs = FlagSet("signs", conditions)
+    typed = lines.where(f"{_INSTITUTIONAL} OR {_PROFESSIONAL}").select(*_READ)
+    keys = with_drg_checks(typed, terminology).groupBy(*LINE_KEY).agg(signs.on_any_row())
+
+    billed = keys.where(signs.has("institutional"))
+    claims = billed.groupBy("claim_id").agg(F.bit_or("signs").alias("signs"))
+    # Null-safe, or Spark would add a filter to one side and no longer see that both read `keys`.
+    billed_keys = billed.drop("signs")
+    by_claim = join_spread(billed_keys, never_broadcast(claims), ["claim_id"], null_safe=True)
+
+    def labelled(rows: DataFrame, claim_type: str, earned: dict[str, str]) -> DataFrame:
+        earned[codes.OTHER] = f"NOT ({' OR '.join(earned.values())})"
         first_level = label_for("service_category_2", codes.CATEGORY_TREE, codes.OTHER)
-        return rows.selectExpr(
+        return matching_labels(rows, LINE_KEY, earned, "service_category_2").selectExpr(
             *LINE_KEY,
             f"{quoted(claim_type)} AS claim_type",
             f"{first_level} AS service_category_1",
             "service_category_2",
         )
 
-    professional = with_both_levels(_professional_lines(lines), "professional")
-    return professional.unionByName(with_both_levels(institutional, "institutional"))
+    by_line = keys.where(signs.has("professional"))
+    professional = labelled(by_line, "professional", _earned_by_line(signs))
+    return professional.unionByName(labelled(by_claim, "institutional", _earned_by_claim(signs)))
 
 
-def with_categories(lines: DataFrame, categories: DataFrame, how: str = "inner") -> DataFrame:
+def with_categories(
+    lines: DataFrame,
+    categories: DataFrame,
+    how: str = "inner",
+    sample: Sample | None = None,
+    where: str = "true",
+) -> DataFrame:
     """Each line once for every row of `line_categories` that has its claim and line number."""
-    return join_salted(lines, never_broadcast(categories.drop("claim_type")), LINE_KEY, how)
-
-
-def _professional_lines(lines: DataFrame) -> DataFrame:
-    """The categories of every professional line key. An incomplete key earns only 'Other'."""
-    shown_by = {
-        name: one_of("place_of_service_code", places)
-        for name, places in codes.PLACES_OF_SERVICE.items()
+    other = never_broadcast(categories.drop("claim_type"))
+    # Null keys are turned away on the lines' side only, for the same reason as above.
+    return join_salted(lines, other, LINE_KEY, how, True, sample, f"{_KEYED} AND {where}")
+
+
+def _earned_by_claim(signs: FlagSet) -> dict[str, str]:
+    direct = (*codes.BILL_CLASSES, *codes.CLINIC_REVENUE_CODES)
+    special_clinic = (f"billed {name}" for name in codes.CLINIC_REVENUE_CODES)
+    return {
+        **{name: signs.has(f"billed {name}") for name in direct},
+        codes.ACUTE_INPATIENT: signs.has(*ACUTE_SIGNS),
+        codes.CLINIC: f"{signs.has('clinic bill')} AND {signs.lacks(*special_clinic)}",
     }
-    for name, (first, last) in codes.SERVICE_CODE_RANGES.items():
-        in_range = f"hcpcs_code BETWEEN {quoted(first)} AND {quoted(last)}"
-        shown_by[name] = f"{shown_by[name]} OR {in_range}" if name in shown_by else in_range
-    signs = FlagSet("signs", shown_by)
 
-    earned = {name: signs.has(name) for name in shown_by}
+
+def _earned_by_line(signs: FlagSet) -> dict[str, str]:
+    earned = {name: signs.has(name) for name in _PROFESSIONAL_SIGNS}
     for name in codes.EQUIPMENT_DELIVERY_SETTINGS:
         earned[name] += f" AND {signs.lacks(codes.EQUIPMENT)}"
-    earned[codes.OTHER] = signs.lacks(*shown_by)
-
-    keys = (
-        lines.where("claim_type = 'professional'")
-        .groupBy(*LINE_KEY)
-        .agg(signs.on_any_row(where="claim_id IS NOT NULL AND claim_line_number IS NOT NULL"))
-    )
-    return matching_labels(keys, LINE_KEY, earned, "service_category_2")
+    return earned

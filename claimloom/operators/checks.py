@@ -1,7 +1,7 @@
 """Declared checks on built tables: unique, not null and accepted values."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -69,6 +69,16 @@ def run_checks(read_table: Callable[[str], DataFrame], checks: Iterable[Check])
     return results.selectExpr("*", "IF(failures = 0, 'pass', severity) AS status")
 
 
+def with_checked_rows(results: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The results of `run_checks` with the number of rows in each checked table."""
+    sizes = union_all(
+        rows.selectExpr(f"{quoted(name)} AS table_name", "count(*) AS checked_rows")
+        for name, rows in tables.items()
+    )
+    *check, failures, status = results.columns
+    return results.join(sizes, "table_name").select(*check, "checked_rows", failures, status)
+
+
 def report_checks(results: DataFrame) -> bool:
     """Log the failed checks and tell whether all those of severity error passed."""
     failed = results.where("status <> 'pass'").collect()

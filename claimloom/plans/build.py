@@ -8,9 +8,9 @@ request is the same, the next build takes over the finished tables; otherwise it
 import hashlib
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +51,7 @@ MARTS = (
     profiling.MART,
     date_profiling.MART,
 )
-MART_OF_TABLE = {name: mart for mart in MARTS for name in mart.tables}
+MART_OF_TABLE = {name: mart for mart in MARTS for name in mart.with_audit_tables().tables}
 
 # The marts behind monthly finance reports, which need no clinical code sets.
 FINANCE_MARTS = (services.MART, enrollment.MART, pmpm.MART, date_profiling.MART)
@@ -100,21 +100,35 @@ class Warehouse:
 
     def register_views(self) -> None:
         """Make every built table available to `spark.sql` under its own name."""
-        for mart in MARTS:
-            for name in set(mart.tables) & set(self.stores[mart.name].table_names()):
+        for store in self.stores.values():
+            for name in MART_OF_TABLE.keys() & store.table_names():
                 self.read(name).createOrReplaceTempView(name)
 
     def build(
-        self, inputs: Inputs, marts: Sequence[Mart] = MARTS, settings: Settings = DEFAULT_SETTINGS
+        self,
+        inputs: Inputs,
+        marts: Sequence[Mart] = MARTS,
+        settings: Settings = DEFAULT_SETTINGS,
+        run_time: datetime | None = None,
     ) -> None:
-        """Check the inputs, then write the marts' tables, or those that a stopped build left."""
+        """Check the inputs, then write the marts' tables, or those that a stopped build left.
+
+        Audit tables are written too. Stamped tables carry `run_time`, by default the build's start.
+        """
+        marts = [mart.with_audit_tables() for mart in marts]
         input_names = sorted({name for mart in marts for name in mart.inputs})
         inputs.check(input_names)
-        request = {"settings": asdict(settings), "inputs": _fingerprint(inputs, input_names)}
+        request = {
+            "settings": asdict(settings),
+            "inputs": _fingerprint(inputs, input_names),
+            "run_time": run_time and run_time.isoformat(),
+        }
         with self._journalled(request) as (build_id, started_at):
-            run = Run(self.spark, inputs, settings, started_at)
+            run = Run(self.spark, inputs, settings, run_time or started_at)
             for mart in marts:
                 mart.direct_to(self.stores[mart.name], run, build_id)
+            if run.keeps(grouper.labelled_lines) and run.keeps(core.medical_claims):
+                run.share(grouper.line_labels)
             side_by_side(self.spark, lambda mart: mart.write(self.stores[mart.name], run), marts)
 
     @contextmanager
@@ -147,6 +161,18 @@ def select_marts(switches: Mapping[str, bool], default: bool = True) -> list[Mar
     return enabled
 
 
+def select_tables(names: Iterable[str]) -> list[Mart]:
+    """The marts cut down to the named tables; what these need is computed without being kept."""
+    names = list(names)
+    unread = () if {"core_provider", "core_model_mart"} & set(names) else ("provider",)
+    marts = (mart.only(*names) for mart in MARTS)
+    return [
+        replace(mart, inputs=tuple(name for name in mart.inputs if name not in unread))
+        for mart in marts
+        if mart.tables
+    ]
+
+
 def build_all_marts(
     spark: SparkSession,
     input_dir: str,

@@ -8,11 +8,16 @@ from pyspark.sql import DataFrame
 
 _MODULES = (
     "plans.build",
+    "plans.audit",
     "plans.output_checks",
+    "plans.publishing",
+    "plans.site_references",
     "feeds.jobs",
     "marts.service_categories.jobs",
     "marts.encounters.jobs",
     "marts.core.jobs",
+    "marts.final_action.jobs",
+    "marts.care.jobs",
     "marts.member_months.jobs",
     "marts.pmpm.jobs",
     "marts.ccsr.jobs",

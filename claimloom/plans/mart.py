@@ -2,13 +2,14 @@
 
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from claimloom.operators.checks import Check, report_checks, run_checks
-from claimloom.plans.run import Definition, Run
+from claimloom.plans.run import RUN_TIME, Definition, Run
+from claimloom.sources.inputs import Inputs
 from claimloom.sources.store import TableStore
 
 CHECK_RESULTS = "check_results"
@@ -20,10 +21,13 @@ class Mart:
 
     Attributes:
         name: Name of its switch and of its folder in a full build.
-        inputs: Input tables that it reads itself.
+        inputs: Input tables that it reads, itself or through the marts that it needs.
         tables: What it writes, by table name.
         needs: Marts whose tables it builds on.
         checks: Expectations of its tables. Failures are written and logged but stop nothing.
+        audit_tables: Intermediate results and quality reports, which a build writes as well.
+        shared: Unpublished steps that several of its tables read.
+        stamped: Whether every written row carries the time of the run.
     """
 
     name: str
@@ -31,25 +35,52 @@ class Mart:
     tables: Mapping[str, Definition]
     needs: tuple["Mart", ...] = ()
     checks: tuple[Check, ...] = ()
+    audit_tables: Mapping[str, Definition] = field(default_factory=dict)
+    shared: tuple[Definition, ...] = ()
+    stamped: bool = False
+
+    def with_audit_tables(self) -> "Mart":
+        """The mart as a build writes it."""
+        return replace(self, tables={**self.tables, **self.audit_tables}, audit_tables={})
+
+    def only(self, *names: str) -> "Mart":
+        """The mart cut down to those of the named tables that it has, and their checks."""
+        known = self.with_audit_tables().tables
+        tables = {name: known[name] for name in names if name in known}
+        checks = tuple(check for check in self.checks if check.table_name in tables)
+        return replace(self, tables=tables, audit_tables={}, checks=checks)
 
     def publish(self, run: Run, output_dir: str | None = None) -> TableStore:
-        """Write this mart alone, replacing earlier tables; what it needs is computed on the way."""
+        """Write this mart alone, replacing earlier tables; what it needs is computed on the way.
+
+        Inputs that lack a declared column or type raise `InputError` before anything is written.
+        """
+        if isinstance(run.inputs, Inputs):
+            run.inputs.check_columns(self.inputs)
         store = TableStore(run.spark, output_dir)
         self.direct_to(store, run, build_id=uuid.uuid4().hex)
         self.write(store, run)
         return store
 
+    def publish_table(self, name: str, run: Run, output_dir: str | None = None) -> DataFrame:
+        """Write just one of the tables and return it as written, without the time of the run."""
+        return self.only(name).publish(run, output_dir).read(name).drop(RUN_TIME)
+
     def direct_to(self, store: TableStore, run: Run, build_id: str) -> None:
         """Have the run keep this mart's tables in the store, reusing any this build finished."""
 
         def write_table(name: str) -> DataFrame:
             label = f"{name}.{build_id}"
             if store.has_commit(label):
-                return store.read(name)
-            return store.replace(name, self.tables[name](run), label)
+                return store.read(name).drop(RUN_TIME)
+            rows = self.tables[name](run)
+            written = store.replace(name, run.stamped(rows) if self.stamped else rows, label)
+            return written.drop(RUN_TIME)
 
         for name, definition in self.tables.items():
             run.write_with(definition, partial(write_table, name))
+        for definition in self.shared:
+            run.share(definition)
 
     def write(self, store: TableStore, run: Run) -> None:
         """Write the tables, after `direct_to`, and then the results of the checks."""

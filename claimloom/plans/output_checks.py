@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.marts.chronic.rules import HIV, OPIOID_USE
+from claimloom.marts.chronic.rules import HIV, OCCASION, OPIOID_USE
 from claimloom.operators.checks import (
     WARN,
     Check,
@@ -14,12 +14,14 @@ from claimloom.operators.checks import (
     report_checks,
     run_checks,
     unique,
+    with_checked_rows,
 )
 from claimloom.operators.staging import stage
-from claimloom.plans.build import MART_OF_TABLE
-from claimloom.plans.run import Run, side_by_side
+from claimloom.plans.build import Warehouse, select_tables
 from claimloom.settings import DEFAULT_SETTINGS, Settings
+from claimloom.sources.inputs import ParquetInputs
 
+# On the tables that most users read.
 RELEASE_CHECKS = (
     unique("risk_score_mart", "patient_id"),
     unique("hcc_members", "patient_id"),
@@ -36,6 +38,33 @@ RELEASE_CHECKS = (
     accepted_values("chronic_opioid_rule", "condition_name", [OPIOID_USE]),
 )
 
+# On the wide tables, and on the steps behind the published ones.
+DETAIL_CHECKS = (
+    *(
+        check(table, "patient_id")
+        for table in ("chronic_conditions_wide", "condition_families_wide")
+        for check in (unique, not_null)
+    ),
+    *(
+        not_null(table, column)
+        for table in ("chronic_general_rules", "chronic_hiv_rule", "chronic_opioid_rule")
+        for column in ("patient_id", "encounter_id", "condition_name")
+    ),
+    unique("chronic_conditions_mart", *OCCASION, "condition_name"),
+    not_null("chronic_conditions_mart", "condition_name"),
+    unique("ccsr_mart", "encounter_id", severity=WARN),
+    unique("ccsr_procedure_wide", "encounter_id"),
+    not_null("ccsr_procedure_wide", "encounter_id", severity=WARN),
+    unique("ccsr_principal_category", "encounter_id", severity=WARN),
+    *(
+        not_null("ccsr_principal_category", column, severity=WARN)
+        for column in ("encounter_id", "claim_id", "ccsr_category")
+    ),
+    not_null("ccsr_code_categories", "ccsr_category", severity=WARN),
+    not_null("hcc_eligible_conditions", "condition_code"),
+    not_null("hcc_members", "patient_id"),
+)
+
 
 @dataclass(frozen=True)
 class CheckReport:
@@ -45,6 +74,14 @@ class CheckReport:
     passed: bool
 
 
+class ChecksFailed(Exception):
+    """A check of severity error has failures. `results` has the rows of all checks."""
+
+    def __init__(self, results: DataFrame):
+        super().__init__("a check of severity error failed")
+        self.results = results
+
+
 def check_tables(
     read_table: Callable[[str], DataFrame], checks: Sequence[Check] = RELEASE_CHECKS
 ) -> CheckReport:
@@ -58,12 +95,49 @@ def mart_output_checks(
     input_dir: str,
     settings: Settings = DEFAULT_SETTINGS,
     checks: Sequence[Check] = RELEASE_CHECKS,
+    warehouse: Warehouse | None = None,
+    must_pass: bool = False,
 ) -> DataFrame:
-    """Check the tables that these inputs would give, before anything is published.
+    """Run the release checks on a built warehouse, or on tables built from the inputs for it.
 
-    Failed checks are logged, and any of severity error has the status 'error'.
+    Failed checks are logged, and any of severity error has the status 'error'. With `must_pass`
+    such a failure raises `ChecksFailed`.
     """
-    run = Run.over(spark, input_dir, settings)
+    tables = _stored_tables(spark, input_dir, settings, checks, warehouse)
+    return _results(check_tables(tables.__getitem__, checks), must_pass)
+
+
+def warehouse_checks(
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    checks: Sequence[Check] = DETAIL_CHECKS,
+    warehouse: Warehouse | None = None,
+    must_pass: bool = False,
+) -> DataFrame:
+    """Check a warehouse's wide and intermediate tables, and count the rows that were checked.
+
+    A given warehouse is checked as it is, and no input is read. Otherwise as `mart_output_checks`.
+    """
+    tables = _stored_tables(spark, input_dir, settings, checks, warehouse)
+    return with_checked_rows(_results(check_tables(tables.__getitem__, checks), must_pass), tables)
+
+
+def _stored_tables(
+    spark: SparkSession,
+    input_dir: str,
+    settings: Settings,
+    checks: Sequence[Check],
+    warehouse: Warehouse | None,
+) -> dict[str, DataFrame]:
     names = list(dict.fromkeys(check.table_name for check in checks))
-    plans = side_by_side(spark, lambda name: run.table(MART_OF_TABLE[name].tables[name]), names)
-    return check_tables(dict(zip(names, plans)).__getitem__, checks).results
+    if warehouse is None:
+        warehouse = Warehouse(spark)
+        warehouse.build(ParquetInputs(spark, input_dir), select_tables(names), settings)
+    return {name: warehouse.read(name) for name in names}
+
+
+def _results(report: CheckReport, must_pass: bool) -> DataFrame:
+    if must_pass and not report.passed:
+        raise ChecksFailed(report.results)
+    return report.results

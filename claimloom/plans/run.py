@@ -8,7 +8,9 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimloom.operators.joins import key_sample
 from claimloom.operators.staging import stage
 from claimloom.settings import DEFAULT_SETTINGS, Settings
 from claimloom.sources.inputs import Inputs, ParquetInputs
@@ -16,6 +18,9 @@ from claimloom.sources.inputs import Inputs, ParquetInputs
 # A table is defined by a function that builds it from the run's inputs and other tables.
 Definition = Callable[["Run"], DataFrame]
 
+# The column in which written tables record when they were computed.
+RUN_TIME = "date_calculated"
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -75,11 +80,28 @@ class Run:
         """Whether the table is stored already or will be as an output."""
         return definition in self._stored or definition in self._writers
 
+    def share(self, definition: Definition) -> None:
+        """Announce that a table will be read several times, so that its first reader stores it."""
+        self._writers.setdefault(definition, lambda: stage(definition(self)))
+
+    def stamped(self, rows: DataFrame) -> DataFrame:
+        """The rows with the start of the run as their `RUN_TIME`."""
+        return rows.withColumn(RUN_TIME, F.lit(self.started_at))
+
+    def claim_keys(self) -> DataFrame:
+        """One sample of the claim lines' keys, in which all joins of the run find the hot ones."""
+        return self.stored(_claim_keys)
+
     def write_with(self, definition: Definition, write: Callable[[], DataFrame]) -> None:
         """Make a table an output: `write` stores it and returns it as read back."""
         self._writers[definition] = write
 
 
+def _claim_keys(run: Run) -> DataFrame:
+    keys = ["claim_id", "claim_line_number", "claim_type", "patient_id"]
+    return key_sample(run.inputs["medical_claim"], keys)
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

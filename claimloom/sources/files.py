@@ -1,5 +1,7 @@
 """Readers for delivered text files. Gzip files are unpacked by Spark as it reads them."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,6 +19,27 @@ def read_csv(
     )
 
 
+def read_exact_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    """CSV files, or folders of them, whose headers name the schema's columns in order.
+
+    An empty field is null and a quoted empty one is empty text. All else is kept as it is, spaces
+    and quoted line breaks included. Another header, field count or type fails the job.
+    """
+    return spark.read.csv(
+        paths,
+        schema=schema,
+        header=True,
+        enforceSchema=False,
+        multiLine=True,
+        escape='"',
+        # Spark also takes any field that equals this marker for null, so none may.
+        nullValue=uuid.uuid4().hex,
+        mode="FAILFAST",
+        unescapedQuoteHandling="RAISE_ERROR",
+        recursiveFileLookup=True,
+    )
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of a folder's files as file_name, line_number (from 1) and line_text.
 

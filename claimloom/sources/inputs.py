@@ -37,8 +37,13 @@ class Inputs(ABC):
     def check(self, names: Iterable[str]) -> None:
         """Raise one `InputError` for missing tables and columns, wrong types or repeated keys."""
         names = list(names)
-        problems = [problem for name in names for problem in self._schema_problems(name)]
-        if problems := problems or self._key_problems(names):
+        self.check_columns(names)
+        if problems := self._key_problems(names):
+            raise InputError("; ".join(problems))
+
+    def check_columns(self, names: Iterable[str]) -> None:
+        """The part of `check` that reads no rows."""
+        if problems := [problem for name in names for problem in self._schema_problems(name)]:
             raise InputError("; ".join(problems))
 
     def _key_problems(self, names: Sequence[str]) -> list[str]:

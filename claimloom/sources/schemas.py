@@ -53,6 +53,11 @@ MEDICAL_CLAIM = _schema(
     (TEXT, "data_source"),
 )
 
+# The columns of a claim line other than its diagnoses and procedures.
+LINE_DETAILS = [
+    name for name in MEDICAL_CLAIM.names if not name.startswith(("diagnosis_", "procedure_"))
+]
+
 ELIGIBILITY = _schema(
     (TEXT, "patient_id member_id gender race"),
     (DATE, "birth_date death_date"),
