@@ -3,13 +3,18 @@ from pathlib import Path
 
 import pytest
 
-from claimloom import ParquetInputs, Run, Settings, Warehouse, select_marts
+from claimloom import ParquetInputs, Run, Settings, TableStore, Warehouse, select_marts
 from claimloom.cli import main
 from claimloom.definitions import defined_names, definition
 from claimloom.marts.member_months import jobs as enrollment
 from claimloom.operators import joins
 from claimloom.plans.build import MART_OF_TABLE, MARTS, build_selected_marts
-from claimloom.plans.output_checks import check_tables
+from claimloom.plans.output_checks import (
+    DETAIL_CHECKS,
+    ChecksFailed,
+    check_tables,
+    warehouse_checks,
+)
 from claimloom.sources.inputs import InputError
 from tests.support import (
     add_input_files,
@@ -63,11 +68,11 @@ def test_each_mart_has_a_prefixed_folder(warehouse):
 
 
 def test_scores_and_factors_carry_one_time_of_calculation(warehouse):
-    scores, factors = (
+    scores, *others = (
         rows_of(warehouse.read(name).select("date_calculated").distinct())
-        for name in ("risk_score_mart", "hcc_risk_factors")
+        for name in ("risk_score_mart", "hcc_risk_factors", "hcc_after_hierarchy", "ccsr_mart")
     )
-    assert len(scores) == 1 and scores == factors
+    assert len(scores) == 1 and others == [scores] * 3
 
 
 def test_built_tables_can_be_queried_with_sql(spark, warehouse):
@@ -83,6 +88,34 @@ def test_release_checks_tell_of_errors(warehouse, sample_dir):
     assert main(["check", warehouse.root, "--prefix", "test_"]) == 1
 
 
+def test_built_warehouse_is_checked_without_its_inputs(spark, warehouse, sample_dir):
+    results = warehouse_checks(spark, "absent", warehouse=warehouse)
+    assert_matches_sql(results, sample_dir, definition("warehouse_checks"))
+
+
+def test_planted_duplicate_in_a_wide_table_is_reported(spark, warehouse):
+    name, spoiled = "condition_families_wide", Warehouse(spark)
+    wide = warehouse.read(name).where("patient_id IS NOT NULL")
+    spoiled.stores[MART_OF_TABLE[name].name].replace(name, wide.union(wide.limit(1)))
+    checks = [check for check in DETAIL_CHECKS if check.table_name == name]
+    with pytest.raises(ChecksFailed) as failed:
+        warehouse_checks(spark, "absent", checks=checks, warehouse=spoiled, must_pass=True)
+    assert rows_of(failed.value.results, "check_name", "failures", "status") == [
+        ("not_null", 0, "pass"),
+        ("unique", 1, "error"),
+    ]
+
+
+def test_renamed_input_column_leaves_a_standalone_mart_in_place(spark, messy_dir, tmp_path):
+    before = rows_of(enrollment.member_months(spark, messy_dir, f"{tmp_path}/out"))
+    spans = ParquetInputs(spark, messy_dir)["eligibility"]
+    renamed = spans.withColumnRenamed("enrollment_end_date", "end")
+    renamed.write.parquet(f"{tmp_path}/eligibility.parquet")
+    with pytest.raises(InputError, match="enrollment_end_date is missing"):
+        enrollment.member_months(spark, str(tmp_path), f"{tmp_path}/out")
+    assert rows_of(TableStore(spark, f"{tmp_path}/out").read("member_months")) == before
+
+
 def test_salted_joins_give_the_same_tables(scattered, messy_dir, monkeypatch):
     """With these limits nothing stored is broadcast, and every repeated key counts as hot."""
     for name in ("STORED_BROADCAST_LIMIT_BYTES", "SAMPLE_ONE_IN", "ROWS_PER_SALT"):

@@ -37,6 +37,13 @@ def test_run_stores_a_report_under_its_name(spark, messy_dir, tmp_path, capsys):
     assert capsys.readouterr().out == "continuous_enrollment\n"
 
 
+def test_run_passes_settings_to_the_encounter_mart(spark, messy_dir, tmp_path):
+    job = "encounter_grouper_mart"
+    assert main(["run", job, messy_dir, str(tmp_path), "--include-professional"]) == 0
+    stored = TableStore(spark, str(tmp_path)).read(job)
+    assert_matches_sql(stored, messy_dir, definition("encounter_grouper_with_professional"))
+
+
 @pytest.mark.parametrize(
     "command, message",
     [

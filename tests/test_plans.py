@@ -3,15 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from claimloom import Run
 from claimloom.marts.core import jobs as core
 from claimloom.marts.encounters import jobs as grouper
 from claimloom.marts.member_months import jobs as enrollment
-from claimloom.marts.profiling import failures
 from claimloom.marts.service_categories import jobs as services
 from claimloom.plans import run as run_module
 from claimloom.plans.build import MARTS
+from claimloom.plans.directory import entry_points
 from tests.support import plan_of
 
 
@@ -28,8 +29,7 @@ def dry_run(scattered, sample_dir, tmp_path, monkeypatch, plans):
         plans.append(plan_of(rows))
         return scattered.read.schema(rows.schema).parquet(str(tmp_path))
 
-    for module in (run_module, failures):
-        monkeypatch.setattr(module, "stage", note_plan)
+    monkeypatch.setattr(run_module, "stage", note_plan)
     scattered.conf.set("spark.sql.maxMetadataStringLength", "10000")
     return Run.over(scattered, sample_dir)
 
@@ -53,6 +53,34 @@ def test_claims_are_scanned_once(dry_run, table):
     assert len(claim_scans(table(dry_run))) == 1
 
 
+@pytest.mark.parametrize(
+    "job, most",
+    [
+        ("build_all_marts", 20),
+        ("core_model_mart", 7),
+        ("encounter_grouper_mart", 5),
+        ("readmissions_mart", 2),
+        ("risk_score_history", 2),
+        ("service_category_mart", 1),
+        ("profile_header_conflicts", 1),
+    ],
+)
+def test_passes_over_the_claims_in_all_steps_of_a_job(spark, messy_dir, monkeypatch, job, most):
+    """Without adaptive execution a plan shows beforehand which shuffles it will reuse."""
+    session, scans, write = spark.newSession(), [], DataFrameWriter.parquet
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
+
+    def count_and_write(writer, *arguments, **options):
+        scans.extend(claim_scans(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    scans.extend(claim_scans(entry_points()[job](session, messy_dir)))
+    assert 0 < len(scans) <= most
+
+
 def test_filter_and_columns_reach_the_scan(dry_run):
     (scan,) = claim_scans(services.professional(dry_run))
     assert "EqualTo(claim_type,professional)" in scan
