@@ -30,22 +30,21 @@ _WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+
 _WORDS = regex.compile(_WORD.format(L=r"\p{L}", N=r"\p{N}"))
 _ASCII_WORDS = re.compile(_WORD.format(L="A-Za-z", N="0-9"), re.ASCII)
 
-# Letters and digits that came after Unicode 16. Tokenizer files are read with that version, to
-# which they are unassigned characters and so count as symbols.
-_AFTER_UNICODE_16 = re.compile(
-    "[՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔꟝"
-    "꟢꟱꭬-꭭\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
-    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1"
-    "\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8"
-    "\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
-    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
-    "\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
-    "\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2"
-    "\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff"
-    "\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
-    "\U0003d000-\U0003fc3f]"
+# Code points of the letters and digits that came after Unicode 16. Tokenizer files are read with
+# that version, to which they are unassigned characters and so count as symbols.
+_RECENT_RANGES = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_RECENT = re.compile(
+    "[" + re.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _RECENT_RANGES) + "]"
 )
-_BEYOND_EUROPEAN = re.compile("[՘-\U0010ffff]")
+# A far quicker test that rules them out for most texts.
+_MAYBE_RECENT = re.compile(r"[\U00000558-\U0010FFFF]")
 
 
 class Vocabulary:
@@ -196,8 +195,8 @@ def split_words(text: str) -> list[str]:
     """The pieces within which merges happen."""
     if text.isascii():
         return _ASCII_WORDS.findall(text)
-    if _BEYOND_EUROPEAN.search(text) and _AFTER_UNICODE_16.search(text):
-        words = _WORDS.finditer(_AFTER_UNICODE_16.sub("?", text))
+    if _MAYBE_RECENT.search(text) and _RECENT.search(text):
+        words = _WORDS.finditer(_RECENT.sub("?", text))
         return [text[word.start() : word.end()] for word in words]
     return _WORDS.findall(text, concurrent=False)
 

@@ -50,7 +50,8 @@ class Winnowing:
         texts = texts.withColumn("grams", F.expr("transform(words, word -> xxhash64(lower(word)))"))
         for doubling in range(self.gram.bit_length() - 1):
             step = 1 << doubling
-            halves = (f"slice(grams, {at}, greatest(size(grams) - {step}, 0))" for at in (1, step + 1))
+            count = f"greatest(size(grams) - {step}, 0)"
+            halves = (f"slice(grams, {at}, {count})" for at in (1, step + 1))
             doubled = f"zip_with({', '.join(halves)}, (a, b) -> a ^ shiftleft(b, {step}))"
             texts = texts.withColumn("grams", F.expr(doubled))
 
@@ -66,7 +67,8 @@ class Winnowing:
                 "*",
                 f"{smallest('start')} AS place",
                 f"start + {self.width} <= size(ranks)"
-                f" AND if(start = 0, true, {smallest('start')} <> {smallest('start - 1')}) AS fresh",
+                f" AND if(start = 0, true, {smallest('start')} <> {smallest('start - 1')})"
+                " AS fresh",
             )
             .withColumn("fingerprint", F.expr(f"get(grams, place) ^ {self.span}"))
         )
@@ -175,7 +177,8 @@ def _extended_hits(
         join_spread(fingerprints, anchors, ["fingerprint"], "left")
         .where("shapes IS NOT NULL OR first")
         .select("*", F.inline_outer("shapes"))
-        .withColumn("start", F.expr("if(place - lead BETWEEN 0 AND n_words - length, place - lead, NULL)"))
+        .withColumn("start", F.expr("place - lead"))
+        .withColumn("start", F.expr("if(start >= 0 AND start + length <= n_words, start, NULL)"))
         .select(
             "doc_id",
             "n_words",

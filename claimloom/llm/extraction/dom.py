@@ -191,4 +191,4 @@ def _unescaped(text: str) -> str:
         return unescape(text)
     except ValueError:
         # A reference with more digits than Python converts; it is far beyond Unicode anyway.
-        return unescape(re.sub(r"&#[0-9]{100,};?", "�", text))
+        return unescape(re.sub(r"&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", text))

@@ -132,7 +132,7 @@ def _confirmed_links(texts: DataFrame, neighbours: DataFrame, rule: Resemblance)
 
 
 def _links_within(compared: DataFrame, weight: Column, rule: Resemblance) -> DataFrame:
-    """Links (a, b) of the members that are near their pivot, and those that tiles find for the rest.
+    """Links (a, b) of the members near their pivot, and those that tiles find for the rest.
 
     `weight` is the share of a block that a member fills. Far members make up the first blocks of a
     group. Two blocks of near members need no tile, since the pivot connects them all.

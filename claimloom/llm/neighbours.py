@@ -163,7 +163,7 @@ class NeighbourIndex:
             side.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
             for side in (probing, self._rows)
         )
-        sides = [asking.selectExpr("bucket", "1 AS asks"), stored.selectExpr("bucket", "1 AS holds")]
+        sides = asking.selectExpr("bucket", "1 AS asks"), stored.selectExpr("bucket", "1 AS holds")
         layouts = union_all(sides).groupBy("bucket").agg(
             F.ceil(F.count("asks") / TILE_ROWS).alias("query_blocks"),
             F.ceil(F.count("holds") / TILE_ROWS).alias("row_blocks"),
@@ -182,8 +182,9 @@ class NeighbourIndex:
             )
 
         def rerank(queries: pa.Table, rows: pa.Table) -> pa.Table:
-            schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-            return pa.Table.from_batches([one for one, _ in _best_matches(queries, rows, k)], schema)
+            found = [matches for matches, _ in _best_matches(queries, rows, k)]
+            types = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
+            return pa.Table.from_batches(found, pa.schema(types))
 
         by_query = tiles(asking, "query_block", "row_block")
         by_row = tiles(stored, "row_block", "query_block")

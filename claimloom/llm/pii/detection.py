@@ -95,7 +95,8 @@ def _is_credible(text: str, span: Span) -> bool:
     found = text[span.start : span.end]
     if span.kind == "email":
         return bool(_AT.search(found))
-    inside_word = text[span.start - 1 : span.start].isalnum() or text[span.end : span.end + 1].isalnum()
+    around = text[span.start - 1 : span.start] + text[span.end : span.end + 1]
+    inside_word = any(map(str.isalnum, around))
     return not inside_word and len(digits_of(found)) in _DIGITS[span.kind]
 
 

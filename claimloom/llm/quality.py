@@ -14,7 +14,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from claimloom.llm.batches import map_texts, slices, to_lists, to_matrix, utf8
 from claimloom.llm.hashing import WORD_BYTES, JoinedTexts, SpanHasher, runs
