@@ -27,7 +27,9 @@ from claimloom.operators.staging import stage
 # A word's first so many bytes are features too, which lets inflected forms share evidence.
 STEM_BYTES = (4, 6)
 
-# The log-likelihood ratio from which a feature counts as more common in toxic documents.
+# A feature is considered if it multiplies the odds of toxicity by so much, with this much evidence
+# as a log-likelihood ratio.
+MIN_ODDS_RATIO = 2.0
 MIN_EVIDENCE = 5.0
 # A feature's L1 penalty is this divided by its evidence.
 SPARSITY = 2.0
@@ -148,6 +150,7 @@ def _suspect_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray,
             yield from counts.select(["feature", "label_sum", "label_count"]).to_batches()
 
     base_rate = sample.agg(F.expr("(coalesce(sum(label), 0) + 1) / (count(*) + 2)")).first()[0]
+    least_odds = MIN_ODDS_RATIO * base_rate / (1 - base_rate)
     evidence = (
         f"toxic * ln(toxic / total / {base_rate})"
         f" + (total - toxic) * ln(greatest(total - toxic, 1) / total / {1 - base_rate})"
@@ -156,7 +159,7 @@ def _suspect_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray,
         sample.mapInArrow(count, "feature long, label_sum long, label_count long")
         .groupBy("feature")
         .agg(F.sum("label_sum").alias("toxic"), F.sum("label_count").alias("total"))
-        .where(f"toxic > 1 AND toxic > total * {base_rate}")
+        .where(f"toxic > 1 AND toxic >= (total - toxic) * {least_odds}D")
         .withColumn("evidence", F.expr(evidence))
         .where(F.col("evidence") >= MIN_EVIDENCE)
         .orderBy(F.desc("evidence"), "feature")
