@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimloom.operators.clusters import links_through, with_cluster_totals
 from claimloom.operators.pagerank import page_rank
-from claimloom.operators.sequences import with_next
+from claimloom.operators.sequences import with_next, with_parts
 from claimloom.operators.staging import stage
 
 REFERRAL_DAYS = 30
@@ -32,7 +32,11 @@ def referral_ranks(lines: DataFrame) -> DataFrame:
     A move is two consecutive visits of a patient to different providers within `REFERRAL_DAYS`.
     """
     visits = lines.selectExpr("patient_id", "claim_start_date AS day", "rendering_npi AS npi")
-    followed = with_next(visits.dropna().distinct(), "patient_id", "day", "npi", "next")
+    ordered = visits.dropna().distinct().selectExpr("patient_id", "struct(day, npi) AS visit")
+    parted = with_parts(ordered, "patient_id", "visit", "part")
+    followed = with_next(parted, "patient_id", "part", "visit", "next").selectExpr(
+        "visit.*", "next.visit AS next"
+    )
     moved_to = f"IF(next.npi <> npi AND datediff(next.day, day) <= {REFERRAL_DAYS}, next.npi, NULL)"
     # Visits that lead nowhere keep a null target, so that every provider has a row.
     departures = stage(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from claimloom.operators.intervals import Ranges
 from claimloom.operators.joins import join_spread
-from claimloom.operators.sequences import with_max_so_far, with_min_from_here
+from claimloom.operators.sequences import with_max_so_far, with_min_from_here, with_next, with_parts
 
 ENCOUNTER_TYPE = "acute inpatient"
 STAYS = Ranges("patient_id", "encounter_id", "encounter_start_date", "encounter_end_date")
@@ -108,15 +108,15 @@ def _block_reaches(claims: DataFrame) -> DataFrame:
         diary.selectExpr("*", "block.*")
         .withColumn("reach", F.greatest("last", overlapped, continued))
         .where("first IS NOT NULL")
-        .select("patient_id", "block", "day", "first", "reach")
+        .select("patient_id", "block", "first", "reach")
     )
 
 
 def _name_encounters(blocks: DataFrame) -> DataFrame:
     """Give each block the id of the claim at which the reach so far next runs out."""
-    blocks = with_max_so_far(blocks, "patient_id", "day", "first", "reach", "furthest")
-    next_block = F.lead("first").over(Window.partitionBy("patient_id", "day").orderBy("first"))
-    runs_out = F.coalesce(F.col("furthest") < next_block, F.expr("furthest.day = day"))
-    blocks = blocks.withColumn("closing", F.when(runs_out, F.col("furthest")))
-    blocks = with_min_from_here(blocks, "patient_id", "day", "first", "closing", "closed_by")
+    timeline = "patient_id", "part", "first"
+    blocks = with_parts(blocks, "patient_id", "first", "part")
+    blocks = with_next(with_max_so_far(blocks, *timeline, "reach", "furthest"), *timeline, "next")
+    blocks = blocks.withColumn("closing", F.expr("IF(furthest >= next.first, NULL, furthest)"))
+    blocks = with_min_from_here(blocks, *timeline, "closing", "closed_by")
     return blocks.selectExpr("patient_id", "block", "closed_by.claim_id AS encounter_id")

@@ -1,8 +1,8 @@
 """Window functions over a key's whole timeline that never put the key into one task.
 
-A plain window sorts all rows of its key in one place. Here the rows are first ordered within
-their key and day. Only the rows at the edge of a day then meet those of the key's other days, so
-that window is bounded by the calendar; the inner rows stay in groups of their own day.
+A plain window sorts all rows of its key in one place. Here the timeline is cut into consecutive
+parts, and the rows are first ordered within those. Only the rows at the edge of a part then meet
+those of the key's other parts; the inner rows stay in groups of their own part.
 """
 
 from collections.abc import Callable
@@ -11,29 +11,34 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def with_parts(rows: DataFrame, key: str, order: str, added: str) -> DataFrame:
+    """Number consecutive stretches of about equal size, however many rows share a key or a day."""
+    return rows.repartitionByRange(key, order).withColumn(added, F.spark_partition_id())
+
+
 def with_max_so_far(
-    rows: DataFrame, key: str, day: str, order: str, value: str, added: str
+    rows: DataFrame, key: str, part: str, order: str, value: str, added: str
 ) -> DataFrame:
-    """Add the greatest value up to and including each row. `order` is unique within a day."""
-    return _with_running(rows, key, day, order, value, added, F.asc, F.max, F.greatest)
+    """Add the greatest value up to and including each row. `order` is unique within a part."""
+    return _with_running(rows, key, part, order, value, added, F.asc, F.max, F.greatest)
 
 
 def with_min_from_here(
-    rows: DataFrame, key: str, day: str, order: str, value: str, added: str
+    rows: DataFrame, key: str, part: str, order: str, value: str, added: str
 ) -> DataFrame:
-    """Add the least value of each row and all after it. `order` is unique within a day."""
-    return _with_running(rows, key, day, order, value, added, F.desc, F.min, F.least)
+    """Add the least value of each row and all after it. `order` is unique within a part."""
+    return _with_running(rows, key, part, order, value, added, F.desc, F.min, F.least)
 
 
-def with_next(rows: DataFrame, key: str, day: str, order: str, added: str) -> DataFrame:
-    """Add the `day` and `order` of the key's next row as a struct; null for its last row."""
-    following = F.lead(F.struct(day, order))
-    in_day = Window.partitionBy(key, day).orderBy(order)
-    on_edge = (F.row_number().over(in_day) == 1) | following.over(in_day).isNull()
-    across_days = _edges_together(key, day).orderBy(day, order)
+def with_next(rows: DataFrame, key: str, part: str, order: str, added: str) -> DataFrame:
+    """Add the `part` and `order` of the key's next row as a struct; null for its last row."""
+    following = F.lead(F.struct(part, order))
+    in_part = Window.partitionBy(key, part).orderBy(order)
+    on_edge = (F.row_number().over(in_part) == 1) | following.over(in_part).isNull()
+    across_parts = _edges_together(key, part).orderBy(part, order)
     return (
-        rows.withColumns({added: following.over(in_day), "_edge": on_edge})
-        .withColumn(added, F.coalesce(added, following.over(across_days)))
+        rows.withColumns({added: following.over(in_part), "_edge": on_edge})
+        .withColumn(added, F.coalesce(added, following.over(across_parts)))
         .drop("_edge")
     )
 
@@ -41,7 +46,7 @@ def with_next(rows: DataFrame, key: str, day: str, order: str, added: str) -> Da
 def _with_running(
     rows: DataFrame,
     key: str,
-    day: str,
+    part: str,
     order: str,
     value: str,
     added: str,
@@ -49,24 +54,25 @@ def _with_running(
     aggregate: Callable[[Column | str], Column],
     combine: Callable[[str, str], Column],
 ) -> DataFrame:
-    """Each day's first row takes the day's aggregate out and brings that of earlier days back."""
+    """A part's first row takes the part's aggregate out and brings that of earlier ones back."""
     start = Window.unboundedPreceding
-    in_day = Window.partitionBy(key, day).orderBy(direction(order))
-    earlier_days = _edges_together(key, day).orderBy(direction(day)).rowsBetween(start, -1)
+    in_part = Window.partitionBy(key, part).orderBy(direction(order))
+    so_far = in_part.rowsBetween(start, 0)
+    earlier_parts = _edges_together(key, part).orderBy(direction(part)).rowsBetween(start, -1)
     return (
         rows.withColumns(
             {
-                "_edge": F.row_number().over(in_day) == 1,
+                "_edge": F.row_number().over(in_part) == 1,
                 "_carried": aggregate(value).over(
-                    in_day.rowsBetween(start, Window.unboundedFollowing)
+                    in_part.rowsBetween(start, Window.unboundedFollowing)
                 ),
             }
         )
-        .withColumn("_carried", F.when(F.col("_edge"), aggregate("_carried").over(earlier_days)))
-        .withColumn(added, aggregate(combine(value, "_carried")).over(in_day.rowsBetween(start, 0)))
+        .withColumn("_carried", F.when(F.col("_edge"), aggregate("_carried").over(earlier_parts)))
+        .withColumn(added, aggregate(combine(value, "_carried")).over(so_far))
         .drop("_edge", "_carried")
     )
 
 
-def _edges_together(key: str, day: str) -> WindowSpec:
-    return Window.partitionBy(key, F.expr(f"IF(_edge, NULL, {day})"))
+def _edges_together(key: str, part: str) -> WindowSpec:
+    return Window.partitionBy(key, F.expr(f"IF(_edge, NULL, {part})"))

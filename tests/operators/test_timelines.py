@@ -71,6 +71,13 @@ def test_running_values_cross_days(scattered, events):
     assert_same_rows(rows_of(rows, "step", "highest", "lowest", "next.step"), expected)
 
 
+def test_one_day_of_one_key_is_cut_into_consecutive_parts(scattered):
+    rows = scattered.range(4000).selectExpr("'busy' AS key", "struct(0 AS day, id) AS event")
+    parted = sequences.with_parts(rows, "key", "event", "part")
+    parts = [part for _, part in rows_of(parted, "event", "part")]
+    assert parts == sorted(parts) and max(map(parts.count, set(parts))) < 1000
+
+
 def test_each_overlapping_pair_is_found_once(scattered, ranges):
     pairs = intervals.overlap_pairs(constant_table(scattered, RANGE_SCHEMA, ranges), RANGES)
     assert rows_of(pairs) == sorted(touching_pairs(ranges))
