@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.marts.chronic import families, flags, rules
 from claimloom.marts.core import jobs as core
-from claimloom.marts.encounters import jobs as grouper
 from claimloom.operators.checks import not_null, unique
 from claimloom.operators.joins import union_all
 from claimloom.plans.mart import Mart
@@ -12,7 +11,7 @@ from claimloom.plans.run import Run
 
 
 def rule_matches(run: Run) -> DataFrame:
-    run.share(grouper.hospital_lines)
+    core.expect_stay_codes(run)
     return rules.encounter_matches(
         run.table(core.encounters),
         run.table(core.stay_conditions),
@@ -87,7 +86,6 @@ RULES_MART = Mart(
         not_null("chronic_conditions_mart", "condition_name"),
     ),
     audit_tables={"chronic_general_rules": general_findings},
-    shared=(grouper.hospital_lines,),
 )
 
 FAMILIES_MART = Mart(

@@ -52,6 +52,12 @@ def providers(run: Run) -> DataFrame:
     return people.providers(run.inputs["provider"], lines)
 
 
+def expect_stay_codes(run: Run) -> None:
+    """Have the hospital lines fetched with their codes, unless the core tables provide those."""
+    if not (run.keeps(conditions) and run.keeps(procedures)):
+        run.share(grouper.hospital_lines)
+
+
 def acute_lines(run: Run) -> DataFrame:
     """The lines of acute claims with all their codes, stored once for every use."""
     return run.stored(grouper.hospital_lines).where("acute")

@@ -10,7 +10,7 @@ from claimloom.functions.flags import FlagSet
 from claimloom.functions.sql import one_of
 from claimloom.marts.service_categories.codes import ACUTE_INPATIENT, PLACES_OF_SERVICE
 from claimloom.marts.service_categories.rules import ACUTE_SIGNS, with_drg_checks
-from claimloom.operators.joins import Sample, join_to_stored, possible_matches
+from claimloom.operators.joins import Sample, has_small_files, join_to_stored, possible_matches
 
 _IN_HOSPITAL = one_of("place_of_service_code", PLACES_OF_SERVICE[ACUTE_INPATIENT])
 
@@ -43,5 +43,7 @@ def hospital_claims(lines: DataFrame, terminology: DataFrame) -> DataFrame:
 
 def hospital_lines(lines: DataFrame, claims: DataFrame, sample: Sample | None = None) -> DataFrame:
     """All lines of a stored table of `hospital_claims`, with its acute and in_hospital."""
-    likely = possible_matches(lines, claims.where("mixed"), ["claim_id"], or_where=_TELLING)
-    return join_to_stored(likely, claims.drop("mixed"), ["claim_id"], sample=sample)
+    if not has_small_files(claims):
+        # The mixed claims are few enough for a key filter long after all of them would flood it.
+        lines = possible_matches(lines, claims.where("mixed"), ["claim_id"], or_where=_TELLING)
+    return join_to_stored(lines, claims.drop("mixed"), ["claim_id"], sample=sample)

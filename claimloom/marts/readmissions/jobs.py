@@ -13,14 +13,14 @@ from claimloom.plans.run import Run
 
 
 def assessed_encounters(run: Run) -> DataFrame:
-    run.share(grouper.hospital_lines)
+    core.expect_stay_codes(run)
     dates = run.stored(grouper.stays)
     diagnosed = _with_primary_diagnosis(run.table(core.encounters), run)
     return stays.with_quality_flags(diagnosed, dates, run.inputs["terminology"])
 
 
 def classified_encounters(run: Run) -> DataFrame:
-    run.share(grouper.hospital_lines)
+    core.expect_stay_codes(run)
     return _with_clinical_traits(_with_primary_diagnosis(run.stored(grouper.stays), run), run)
 
 
@@ -38,7 +38,7 @@ MART = Mart(
     inputs=("medical_claim", "terminology", "value_set", "dx_category_map", "px_category_map"),
     needs=(core.MART,),
     tables={"encounters_augmented": augmented, "readmissions_mart": summary},
-    shared=(grouper.hospital_lines, grouper.stays),
+    shared=(grouper.stays,),
 )
 
 
@@ -107,7 +107,7 @@ def crude_readmissions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def _with_primary_diagnosis(encounters: DataFrame, run: Run) -> DataFrame:
     # Only acute claims have an encounter's diagnoses, so no others need to be placed.
-    lines, dates = core.acute_lines(run), run.stored(grouper.stays)
+    lines, dates = grouper.stay_lines(run).where("acute"), run.stored(grouper.stays)
     entries = attach.claim_entries(
         run.stored(grouper.merged_claims),
         dates,

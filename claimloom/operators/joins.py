@@ -30,7 +30,7 @@ TOTAL_SALTS = 100_000
 # The 64-bit words of a key filter. It turns away most other keys while it holds up to 20 million.
 FILTER_WORDS = 1 << 20
 
-# Gives, when first needed, a `key_sample` that several joins on the same rows share.
+# Gives, when first needed, a stored `key_sample` that several joins on the same rows share.
 Sample = Callable[[], DataFrame]
 
 
@@ -45,11 +45,17 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 
 def broadcast_if_few(stored: DataFrame) -> DataFrame:
-    """Count a stored table of short rows; broadcast it if they are few, else have it shuffled."""
-    few = stored.count() <= BROADCAST_LIMIT_ROWS
+    """Broadcast a stored table if its files are small and its rows few; else have it shuffled."""
+    small = estimated_bytes(stored) <= BROADCAST_LIMIT_BYTES
+    few = small and stored.count() <= BROADCAST_LIMIT_ROWS
     return F.broadcast(stored) if few else never_broadcast(stored)
 
 
+def has_small_files(stored: DataFrame) -> bool:
+    """Whether `join_to_stored` would broadcast the table."""
+    return estimated_bytes(stored) <= STORED_BROADCAST_LIMIT_BYTES
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Keep rows that grow with the input from being broadcast on a misleading estimate.
 
@@ -109,9 +115,9 @@ def join_salted(
     """
     key = f"xxhash64({', '.join(on)})"
     sampled_per_salt = ROWS_PER_SALT // SAMPLE_ONE_IN
-    sampled = sample() if sample else key_sample(rows, on)
+    sampled = sample() if sample else stage(key_sample(rows, on))
     counts = sampled.groupBy(F.expr(f"{key} AS _hot")).count()
-    counts = stage(counts.where(f"count >= {2 * sampled_per_salt}"))
+    counts = counts.where(f"count >= {2 * sampled_per_salt}")
     if not (total := counts.agg(F.sum("count")).first()[0]):
         return join_spread(rows, other, on, how, where, null_safe)
     sampled_per_salt = max(sampled_per_salt, math.ceil(total / TOTAL_SALTS))
@@ -141,7 +147,7 @@ def join_to_stored(
 
     Before that shuffle, an inner or semi join drops the rows that cannot match.
     """
-    if estimated_bytes(stored) <= STORED_BROADCAST_LIMIT_BYTES:
+    if has_small_files(stored):
         return join_spread(rows, F.broadcast(stored), on, how, where, null_safe)
     if how in ("inner", "semi"):
         rows = possible_matches(rows, stored, on)

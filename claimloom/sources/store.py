@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimloom.operators.joins import estimated_bytes, join_to_stored, union_all
-from claimloom.operators.staging import released_afterwards, scratch_folder
+from claimloom.operators.joins import estimated_bytes, join_spread, join_to_stored, union_all
+from claimloom.operators.staging import released_afterwards, scratch_folder, stage
 from claimloom.sources.folders import Folder
 
 # When a table has this many folders of changes they are folded into one, or into its stored rows.
@@ -148,17 +148,11 @@ class TableStore:
     def _tables(self) -> dict[str, _Table]:
         return {name: _Table(**table) for name, table in self._latest().get("tables", {}).items()}
 
-    def _open(
-        self, table: _Table, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        """The current rows that pass `narrow`, which gets the stored ones before any shuffle."""
-        rows = narrow(self._scan(table.paths, StructType.fromJson(table.schema)))
+    def _open(self, table: _Table) -> DataFrame:
+        rows = self._scan(table.paths, StructType.fromJson(table.schema))
         if not table.changes:
             return rows
-        changed_keys = self._changes(table).select(*table.key)
-        untouched = join_to_stored(rows, changed_keys, table.key, "anti", null_safe=True)
-        current = self._last_changes(table).where("NOT _deleted").select(*rows.columns)
-        return untouched.unionByName(narrow(current))
+        return _overlay(rows, self._changes(table), table.key, join_to_stored)
 
     def _changes(self, table: _Table) -> DataFrame:
         schema = StructType.fromJson(table.schema).add("_deleted", "boolean")
@@ -167,10 +161,6 @@ class TableStore:
             for age, path in enumerate(reversed(table.changes))
         )
 
-    def _last_changes(self, table: _Table) -> DataFrame:
-        rank = F.rank().over(Window.partitionBy(*table.key).orderBy("_age", "_deleted"))
-        return self._changes(table).withColumn("_age", rank).where("_age = 1").drop("_age")
-
     def _scan(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.root}/{path}" for path in paths))
 
@@ -198,10 +188,19 @@ class Draft:
         """The rows that equal one of the stored `keys` in its columns; no others are shuffled."""
         if name not in self._tables:
             return like.limit(0)
-        wanted = keys.distinct()
-        return self._store._open(
-            self._tables[name], lambda rows: join_to_stored(rows, wanted, keys.columns, "semi")
-        )
+        table = self._tables[name]
+
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return join_to_stored(rows, keys.distinct(), keys.columns, "semi")
+
+        rows = narrowed(self._store._open(replace(table, changes=[])))
+        if not table.changes:
+            return rows
+        changes = self._store._changes(table)
+        if set(keys.columns) <= set(table.key):
+            return _overlay(rows, narrowed(changes), table.key, join_spread)
+        # A change may have moved a row to or from the wanted values, so all of them count.
+        return narrowed(stage(_overlay(rows, changes, table.key, join_spread)))
 
     def replace(self, name: str, rows: DataFrame, within: Partitions | None = None) -> DataFrame:
         """Make the rows the whole table, or all of it `within` some partitions; return them."""
@@ -236,7 +235,8 @@ class Draft:
             if 4 * estimated_bytes(store._changes(table)) >= estimated_bytes(stored):
                 table = _Table(table.schema, self._write(name, store._open(table)))
             else:
-                table = replace(table, changes=self._write(name, store._last_changes(table)))
+                folded = _last_changes(store._changes(table), on)
+                table = replace(table, changes=self._write(name, folded))
         self._tables[name] = self.changed[name] = table
 
     def _add_rows(self, name: str, rows: DataFrame, kept: list[str], by: str | None) -> DataFrame:
@@ -256,5 +256,16 @@ class Draft:
         return [f"{folder}/{part}" for part in found if part.startswith("part=")]
 
 
+def _overlay(rows: DataFrame, changes: DataFrame, key: Sequence[str], join: Callable) -> DataFrame:
+    untouched = join(rows, changes.select(*key), key, "anti", null_safe=True)
+    current = _last_changes(changes, key).where("NOT _deleted").select(*rows.columns)
+    return untouched.unionByName(current)
+
+
+def _last_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    rank = F.rank().over(Window.partitionBy(*key).orderBy("_age", "_deleted"))
+    return changes.withColumn("_age", rank).where("_age = 1").drop("_age")
+
+
 def _commit_file(number: int) -> str:
     return f"{number:08d}.json"

@@ -44,7 +44,7 @@ CELL_FORMATS = {
 @pytest.mark.parametrize("name", CELL_FORMATS)
 def test_built_wide_table_has_the_cells_of_its_statement(warehouse, sample_dir, name):
     columns, expected = query_inputs(sample_dir, definition(name))
-    wide, keys = warehouse.read(name), len(columns) - 2
+    wide, keys = warehouse.read(name).drop("date_calculated"), len(columns) - 2
     labels = [column.removeprefix("dxccsr_") for column in wide.columns[keys:]]
 
     def listed(row):
