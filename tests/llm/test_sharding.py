@@ -2,6 +2,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+from claimloom.llm.__main__ import main
 from claimloom.llm.sharding import SlotMaps, assign_shards, balance, write_shards
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows, rows_of
@@ -55,3 +56,9 @@ def test_very_long_text_gets_a_shard_of_its_own(spark):
 
 def test_empty_table(spark):
     assert assign_shards(documents(spark, []), 4, SlotMaps(spark)).isEmpty()
+
+
+def test_report_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["shard_assignment", sample_dir, f"{tmp_path}/report"])
+    sizes = dict(rows_of(spark.read.parquet(f"{tmp_path}/report").groupBy("shard").sum("size")))
+    assert list(sizes) == list(range(40)) and max(sizes.values()) < 1.02 * min(sizes.values())
