@@ -45,9 +45,11 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b[^>]*>?", re.IGNORECASE) for tag in _RAW_TEXT}
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORD = re.compile("[A-Z]?[a-z0-9]+|[A-Z]+")
 # Class names that tell a post's topic or a wrapper's state, not what the element is.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|tag|has|no|with)[-_]\S*")
+# Such as post17 or sidebar2, but not generated names such as c2 or x3ad9.
+_NUMBERED_NAME = re.compile(r"\b([A-Za-z]{2,}+)([0-9]++)\b")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -159,9 +161,10 @@ class _Builder:
         return max((self._depths[tag][-1] for tag in tags if self._depths.get(tag)), default=0)
 
     def _child(self, number: int, tag: str, words: tuple[str, ...]) -> int:
-        parent, label = self.nodes[number], ".".join([tag, *words[:3]])
-        if not words and tag not in PROSE and tag != "tr":
-            # Nameless containers can only be told apart by their order.
+        # Numbers, as in post-17, may differ from page to page. Order takes their place.
+        stable = [word for word in words if not word.isdigit()]
+        parent, label = self.nodes[number], ".".join([tag, *stable[:3]])
+        if not 0 < len(stable) == len(words) and tag not in PROSE and tag != "tr":
             self._siblings[number, tag] += 1
             label += str(self._siblings[number, tag])
         parent.style = digest(label, parent.style)
@@ -181,7 +184,8 @@ def _read_attributes(attributes: str) -> tuple[tuple[str, ...], bool, bool]:
     """The words that name an element, whether it is hidden, and whether it is a link."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("role", "class", "id"))
-    words = tuple(word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names)))
+    names = _NUMBERED_NAME.sub(r"\1 \2", _DESCRIPTIVE_NAME.sub("", names))
+    words = tuple(word.lower() for word in _NAME_WORD.findall(names))
     hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     return words, hidden, "href" in values
 

@@ -11,6 +11,7 @@ as much as articles do. So what the markup itself declares to be furniture has n
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass, fields
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,7 +35,7 @@ _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
 _TREE = """fingerprint long, keys array<long>, styles array<long>, parents array<int>,
     tags array<string>, named array<boolean>, furniture array<boolean>, owners array<int>,
     digests array<long>, chars array<int>, link_chars array<int>, blocks string"""
-_PRUNING_COLUMNS = "parents tags named furniture owners chars link_chars blocks".split()
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
 
 
 def extract_main_text(
@@ -65,11 +66,11 @@ def extract_main_text(
     @F.arrow_udf("string")
     def main_text(batch: pa.Array) -> pa.Array:
         parts = slices([pa.RecordBatch.from_struct_array(batch)], "blocks")
-        rows = (row for part in parts for row in part.to_pylist())
-        return pa.array([_prune(threshold, trust_markup, **row) for row in rows], pa.string())
+        rows = (_Page(**row) for part in parts for row in part.to_pylist())
+        return pa.array([page.main_text(threshold, trust_markup) for page in rows], pa.string())
 
     joined = join_to_stored(trees.withColumn("layout", F.xxhash64("keys")), judged, ["layout"])
-    text = main_text(F.struct(*_PRUNING_COLUMNS, "content", "presentation"))
+    text = main_text(F.struct(*(column.name for column in fields(_Page))))
     return joined.select("page_id", "url", text.alias("text"))
 
 
@@ -158,59 +159,94 @@ def _furniture(nodes: list[Node], blocks: list[tuple[int, str, int]]) -> list[bo
     return inside
 
 
-def _prune(
-    threshold: float,
-    trust_markup: bool,
-    *,
-    parents: list[int],
-    tags: list[str],
-    named: list[bool],
-    furniture: list[bool],
-    content: list[float],
-    presentation: list[float],
-    owners: list[int],
-    chars: list[int],
-    link_chars: list[int],
-    blocks: str,
-) -> str:
-    """The blocks of one page that lie in no branch of low importance."""
-    nodes = range(len(parents))
-    declared = [False]
-    for node in nodes[1:]:
-        declares = trust_markup and tags[node] in ("article", "main")
-        declared.append(declares or declared[parents[node]])
-    size, worth = [0] * len(nodes), [0.0] * len(nodes)
-    for owner, length, linked in zip(owners, chars, link_chars):
-        if not furniture[owner]:
-            size[owner] += length
-            worth[owner] += (length - linked) * content[owner]
-
-    # The main container is the one whose own paragraphs are worth most.
-    container = [parents[node] if tags[node] in PROSE else node for node in nodes]
-    held, held_size = [0.0] * len(nodes), [0] * len(nodes)
-    for node in nodes:
-        held[container[node]] += worth[node] * (DECLARED_WEIGHT if declared[node] else 1)
-        held_size[container[node]] += size[node]
-    main = max(nodes, key=held.__getitem__)
-    spine, safe = {0}, set()
-    if declared[main] or held[main] >= threshold * held_size[main]:
-        safe = {node for node in nodes if container[node] == main and not named[node]} | {main}
-        node = main
-        while node:
-            spine.add(node)
-            node = parents[node]
-    if declared[main]:
-        worth = [worth[node] * (declared[node] or tags[node] == "h1") for node in nodes]
-
-    branch_size, branch_worth = _branch_totals(size, parents), _branch_totals(worth, parents)
-    alive = [True]
-    for node in nodes[1:]:
-        importance = (1 - PRESENTATION_WEIGHT) * branch_worth[node] / max(branch_size[node], 1)
-        importance += PRESENTATION_WEIGHT * presentation[node]
-        stays = node in spine or size[node] == branch_size[node] or importance >= threshold
-        alive.append(alive[parents[node]] and stays and not furniture[node])
-    kept = [alive[n] and (n in safe or worth[n] >= threshold * size[n]) for n in nodes]
-    return "\n".join(text for owner, text in zip(owners, blocks.split("\n")) if kept[owner])
+@dataclass
+class _Page:
+    """One page's nodes and blocks, with the importance that its site gives each node."""
+
+    parents: list[int]
+    tags: list[str]
+    named: list[bool]
+    furniture: list[bool]
+    content: list[float]
+    presentation: list[float]
+    owners: list[int]
+    chars: list[int]
+    link_chars: list[int]
+    blocks: str
+
+    def __post_init__(self):
+        """`size` is a node's own text, and `worth` the share of it that informs."""
+        self.nodes = range(len(self.parents))
+        self.size, self.worth = [0] * len(self.nodes), [0.0] * len(self.nodes)
+        for owner, length, linked in zip(self.owners, self.chars, self.link_chars):
+            if not self.furniture[owner]:
+                self.size[owner] += length
+                self.worth[owner] += (length - linked) * self.content[owner]
+        self.container = [self.parents[n] if self.tags[n] in PROSE else n for n in self.nodes]
+
+    def main_text(self, threshold: float, trust_markup: bool) -> str:
+        """The blocks that lie in no branch of low importance."""
+        nodes, size, worth = self.nodes, self.size, self.worth
+        declared = self._within([trust_markup and tag in ("article", "main") for tag in self.tags])
+        boxed = self._within(self._standing_boxes(threshold, declared))
+        worth = [0 if boxed[node] else worth[node] for node in nodes]
+
+        # The main container is the one whose own paragraphs are worth most.
+        held = self._held([worth[n] * (DECLARED_WEIGHT if declared[n] else 1) for n in nodes])
+        main = max(nodes, key=held.__getitem__)
+        safe = [False] * len(nodes)
+        if declared[main] or held[main] >= threshold * self._held(size)[main]:
+            safe = [n == main or self.container[n] == main and not self.named[n] for n in nodes]
+        if declared[main]:
+            worth = [worth[node] * (declared[node] or self.tags[node] == "h1") for node in nodes]
+
+        sizes, worths, spared = (_branch_totals(one, self.parents) for one in (size, worth, safe))
+
+        def is_noisy(node: int) -> bool:
+            importance = (1 - PRESENTATION_WEIGHT) * worths[node] / max(sizes[node], 1)
+            importance += PRESENTATION_WEIGHT * self.presentation[node]
+            return sizes[node] > size[node] and importance < threshold and not spared[node]
+
+        cut = self._within([self.furniture[node] or is_noisy(node) for node in nodes])
+        kept = [not cut[n] and (safe[n] or worth[n] >= threshold * size[n]) for n in nodes]
+        blocks = zip(self.owners, self.blocks.split("\n"))
+        return "\n".join(text for owner, text in blocks if kept[owner])
+
+    def _standing_boxes(self, threshold: float, declared: list[bool]) -> list[bool]:
+        """The containers beside a titled article that have the same heading on every page.
+
+        What stands under "Comments" or "Most read" varies, but is no part of the article.
+        """
+        held = self._held(self.worth)
+        articles = {
+            self.parents[node]
+            for node, tag in enumerate(self.tags)
+            if tag == "h1" and self.content[node] >= threshold
+            if held[self.parents[node]] > 3 * self.worth[node] > 0
+        }
+        boxes = [False] * len(self.nodes)
+        if articles:
+            titled = [node in articles for node in self.nodes]
+            inside, around = self._within(titled), _branch_totals(titled, self.parents)
+            for node, box in enumerate(self.parents):
+                if self.tags[node] in _SUBHEADINGS and self.size[node]:
+                    apart = not (declared[box] or inside[box] or around[box])
+                    boxes[box] |= apart and self.content[node] < threshold
+        return boxes
+
+    def _held(self, values: list) -> list:
+        """Each container's own value plus those of its paragraphs."""
+        totals = [0] * len(values)
+        for container, value in zip(self.container, values):
+            totals[container] += value
+        return totals
+
+    def _within(self, marks: list[bool]) -> list[bool]:
+        """Whether each node is marked or lies below one that is."""
+        inside = list(marks)
+        for node in self.nodes[1:]:
+            inside[node] = inside[node] or inside[self.parents[node]]
+        return inside
 
 
 def _branch_totals(values: list, parents: list[int]) -> list:

@@ -52,6 +52,20 @@ def test_entropy_alone_finds_the_template_of_unmarked_sites(scattered, monkeypat
     assert extracted(scattered, cases, trust_markup=False) == [text for *_, text in cases]
 
 
+def test_generated_class_names_and_comments_under_a_standing_heading(spark):
+    chance, cases = random.Random(2), []
+    for number in range(12):
+        title, story = prose(chance, 1), prose(chance, 12)
+        remarks = "".join(f"<div class=c4><p>{prose(chance, 9)}</div>" for _ in range(number % 4))
+        html = (
+            f"{'<div class=c1>Closed on Sundays.</div>' * (number % 2)}"
+            f"<div class=x3ad9 id=post{number}><h1>{title}</h1><p>{story}<p class=c5>Print</div>"
+            f"<div class=c2><h3>Have your say</h3>{remarks}</div><div class=c3>Imprint</div>"
+        )
+        cases.append((f"http://a.example/{number}", html, f"{title}\n{story}"))
+    assert extracted(spark, cases) == [text for *_, text in cases]
+
+
 def test_single_pages_copies_and_odd_rows(spark):
     chance = random.Random(1)
     story, remark, long_text = prose(chance, 6), prose(chance, 30), prose(chance, 30_000)
