@@ -38,8 +38,8 @@ def procedures(run: Run) -> DataFrame:
 
 
 def encounters(run: Run) -> DataFrame:
-    merged = run.stored(grouper.merged_claims)
     lines = grouper.stay_lines(run).where("acute")
+    merged = run.stored(grouper.merged_claims)
     return claims.encounters(run.table(grouper.stays), lines, merged, run.inputs["terminology"])
 
 
@@ -115,6 +115,7 @@ MART = Mart(
         **{f"core_{name}": table for name, table in CORE_TABLES.items()},
         "core_model_mart": control_totals,
     },
+    shared=(grouper.uncoded_hospital_lines,),
 )
 
 

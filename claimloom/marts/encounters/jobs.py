@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.marts.encounters import acute, attach, hospital, merge
 from claimloom.marts.service_categories import jobs as services
 from claimloom.plans.mart import Mart
-from claimloom.plans.run import Run
+from claimloom.plans.run import Run, claim_key_sample
 from claimloom.settings import DEFAULT_SETTINGS, Settings
 from claimloom.sources.schemas import LINE_DETAILS
 
@@ -31,9 +31,12 @@ def stay_lines(run: Run) -> DataFrame:
 
 
 def header_ranges(run: Run) -> DataFrame:
-    """Rolled up from the hospital lines if the run has them, and else in one pass over all."""
-    narrowed = run.keeps(hospital_claims)
-    lines = stay_lines(run).where("acute") if narrowed else run.inputs["medical_claim"]
+    """Rolled up from the narrowest lines that the run has at hand."""
+    lines = run.inputs["medical_claim"]
+    if run.keeps(hospital_lines) or run.keeps(uncoded_hospital_lines):
+        lines = stay_lines(run).where("acute")
+    elif run.keeps(hospital_claims):
+        lines = hospital_lines(run).where("acute")
     return acute.header_ranges(lines, run.inputs["terminology"])
 
 
@@ -63,10 +66,12 @@ def attached_claims(run: Run) -> DataFrame:
 
 
 def stay_claims(run: Run) -> DataFrame:
+    run.share(uncoded_hospital_lines)
     return attach.encounter_claims(run.stored(merged_claims), run.table(attached_claims))
 
 
 def claim_entries(run: Run) -> DataFrame:
+    run.share(uncoded_hospital_lines)
     return attach.claim_entries(
         run.stored(merged_claims),
         run.table(stays),
@@ -77,9 +82,10 @@ def claim_entries(run: Run) -> DataFrame:
 
 def line_labels(run: Run) -> DataFrame:
     """The one join of all lines that both this mart and the core claim table are cut from."""
+    entries, _ = run.store_all(claim_entries, claim_key_sample)
     return attach.label_lines(
         run.inputs["medical_claim"].select(*LINE_DETAILS),
-        run.stored(claim_entries),
+        entries,
         run.table(services.categories),
         run.claim_keys,
     )
@@ -97,7 +103,7 @@ MART = Mart(
     inputs=("medical_claim", "terminology"),
     needs=(services.MART,),
     tables={"encounter_grouper_mart": labelled_lines, "acute_claim_quality_summary": acute_summary},
-    shared=(hospital_claims, header_ranges),
+    shared=(uncoded_hospital_lines, header_ranges),
 )
 
 

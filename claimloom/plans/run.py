@@ -90,14 +90,14 @@ class Run:
 
     def claim_keys(self) -> DataFrame:
         """One sample of the claim lines' keys, in which all joins of the run find the hot ones."""
-        return self.stored(_claim_keys)
+        return self.stored(claim_key_sample)
 
     def write_with(self, definition: Definition, write: Callable[[], DataFrame]) -> None:
         """Make a table an output: `write` stores it and returns it as read back."""
         self._writers[definition] = write
 
 
-def _claim_keys(run: Run) -> DataFrame:
+def claim_key_sample(run: Run) -> DataFrame:
     keys = ["claim_id", "claim_line_number", "claim_type", "patient_id"]
     return key_sample(run.inputs["medical_claim"], keys)
 
