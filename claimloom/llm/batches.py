@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Counted for every row, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
 
@@ -35,7 +37,28 @@ def map_texts(
             values = map(pa.array, compute(utf8(batch[column])), types)
             yield pa.record_batch([*batch.select(kept).columns, *values], result.names)
 
-    return rows.mapInArrow(run, result)
+    return map_batches(rows, run, result)
+
+
+def map_batches(rows: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
+    """`mapInArrow` for bulky rows. The worker hands its spare buffers back after each task."""
+
+    def run_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return in_small_batches(rows).mapInArrow(run_and_release, schema)
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session send Python a few slices at a time, unless it has chosen a batch size.
+
+    The default of 64 MB is buffered several times over on both sides, outside the executor's heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+    return rows
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from claimloom.llm.batches import map_texts, slices
+from claimloom.llm.batches import map_batches, map_texts, slices
 
 MAX_CACHED_WORDS = 400_000
 
@@ -224,7 +224,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": texts})
 
     rows = encoded.select("doc_id", "token_ids")
-    return rows.mapInArrow(run, f"doc_id {rows.dtypes[0][1]}, text string")
+    return map_batches(rows, run, f"doc_id {rows.dtypes[0][1]}, text string")
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:

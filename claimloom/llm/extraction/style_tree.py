@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from claimloom.llm.batches import slices, utf8
+from claimloom.llm.batches import map_batches, slices, utf8
 from claimloom.llm.extraction.dom import PROSE, Node, digest, parse
 from claimloom.operators.joins import join_to_stored
 from claimloom.operators.staging import stage
@@ -89,7 +89,7 @@ def parse_pages(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
 
     host = F.regexp_extract(F.lower(F.trim(F.coalesce("url", F.lit("")))), _HOST, 1)
     sources = pages.select("page_id", "url", "html", host.alias("host"))
-    return sources.mapInArrow(run, StructType([*sources.schema[:2], *tree_type]))
+    return map_batches(sources, run, StructType([*sources.schema[:2], *tree_type]))
 
 
 def site_style_tree(trees: DataFrame) -> DataFrame:

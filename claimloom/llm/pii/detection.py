@@ -8,10 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.batches import map_texts, slices
+from claimloom.llm.batches import in_small_batches, map_batches, map_texts, slices
 from claimloom.llm.pii.examples import EXAMPLE_CHARS, excerpt_of, stock_examples
 from claimloom.llm.pii.patterns import KINDS, SPANS, Span, digits_of, in_order, pattern_spans
 from claimloom.llm.pii.tagger import Tagger
+from claimloom.operators.staging import stage
 
 # A tagged span is believed only if it has as many digits as its kind can have, or an "at".
 _DIGITS = {"ip": range(4, 13), "card": range(13, 20), "phone": range(9, 16), "ssn": range(9, 10)}
@@ -35,8 +36,9 @@ def train_tagger(labelled: DataFrame, max_examples: int = 8000, steps: int = 300
                 examples += [excerpt_of(text, known, start) for start in starts]
             yield pa.RecordBatch.from_struct_array(pa.array(examples, pa.struct(batch.schema)))
 
-    texts = labelled.select("text", F.col("spans").cast(SPANS))
-    examples = texts.mapInArrow(cut, texts.schema)
+    # Stored first: two Python steps in one task would double the workers that executors keep.
+    texts = stage(labelled.select("text", F.col("spans").cast(SPANS)))
+    examples = map_batches(texts, cut, texts.schema)
     chosen = examples.orderBy(F.xxhash64("text"), "text", "spans").take(max_examples)
     return Tagger().fit([*chosen, *stock_examples()], steps)
 
@@ -69,7 +71,7 @@ def redact(docs: DataFrame, tagger: Tagger) -> DataFrame:
             parts.append(pa.array(map(_masked, texts, spans), pa.string()))
         return pa.concat_arrays(parts)
 
-    return docs.withColumn("text", redacted("text"))
+    return in_small_batches(docs).withColumn("text", redacted("text"))
 
 
 def _decoded(texts: Sequence[bytes]) -> list[str]:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from claimloom.llm.batches import map_texts, slices, to_lists, to_matrix, utf8
+from claimloom.llm.batches import map_batches, map_texts, slices, to_lists, to_matrix, utf8
 from claimloom.llm.hashing import WORD_BYTES, JoinedTexts, SpanHasher, runs
 from claimloom.llm.training import Adam, labelled_sample, sigmoid
 
@@ -77,13 +77,8 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
         used = np.flatnonzero(sums.any(axis=0))
         yield pa.record_batch([used, *sums[:, used]], ["slot", *columns])
 
-    sums = (
-        docs.select("text")
-        .mapInArrow(add_up, ", ".join(f"{name} long" for name in ["slot", *columns]))
-        .groupBy("slot")
-        .sum(*columns)
-        .toArrow()
-    )
+    schema = ", ".join(f"{name} long" for name in ["slot", *columns])
+    sums = map_batches(docs.select("text"), add_up, schema).groupBy("slot").sum(*columns).toArrow()
     vectors = np.zeros((SLOTS, DIMENSIONS), np.float32)
     vectors[sums["slot"].to_numpy()] = np.column_stack(sums.columns[1:])
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1)

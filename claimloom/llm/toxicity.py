@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.batches import map_texts, slices, utf8
+from claimloom.llm.batches import map_batches, map_texts, slices, utf8
 from claimloom.llm.hashing import WORD_BYTES, JoinedTexts, SpanHasher, runs
 from claimloom.llm.training import Adam, labelled_sample, sigmoid
 from claimloom.operators.staging import stage
@@ -156,7 +156,7 @@ def _suspect_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray,
         f" + (total - toxic) * ln(greatest(total - toxic, 1) / total / {1 - base_rate})"
     )
     suspects = (
-        sample.mapInArrow(count, "feature long, label_sum long, label_count long")
+        map_batches(sample, count, "feature long, label_sum long, label_count long")
         .groupBy("feature")
         .agg(F.sum("label_sum").alias("toxic"), F.sum("label_count").alias("total"))
         .where(f"toxic > 1 AND toxic >= (total - toxic) * {least_odds}D")
