@@ -61,7 +61,7 @@ def near_duplicate_components(
     )
     copied = originals.where("copies > 1").selectExpr("digest", "doc_id AS b")
     same = join_spread(signed, broadcast_if_few(copied), ["digest"]).selectExpr("doc_id AS a", "b")
-    similar = _confirmed_links(texts, _neighbourhoods(originals, rule), rule)
+    similar = _confirmed_links(texts, stage(_neighbourhoods(originals, rule)), rule)
 
     leaders = cluster_leaders(same.unionByName(similar))
     smallest = leaders.groupBy("leader").agg(F.min("node").alias("component_id"))
