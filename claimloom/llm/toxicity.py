@@ -84,17 +84,22 @@ class ToxicityModel:
     leak: float
 
 
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_features: int = 4000
-) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> ToxicityModel:
     """Fit on at most `max_rows` documents that have a label (doc_id, label: 1 is toxic).
 
-    Spark counts the features of the sample and keeps the `max_features` that lean most towards
-    toxic documents; only their occurrences are collected. Without any toxic example every
-    document scores near 0.
+    Spark counts the features of the sample and keeps all that lean towards toxic documents; only
+    their occurrences are collected. Equal texts count once, with the mean of their labels, or the
+    ordinary words of a much-copied toxic text would look like insults. Without any toxic example
+    every document scores near 0.
     """
-    sample = stage(labelled_sample(docs, labels, max_rows))
-    vocabulary, evidence = _suspect_features(sample, max_features)
+    # Binary fractions add up exactly, so the model does not depend on partitioning.
+    mean_label = F.round(F.avg("label") * 2**20) / 2**20
+    sample = stage(
+        labelled_sample(docs, labels, max_rows)
+        .groupBy("text")
+        .agg(F.min("doc_id").alias("doc_id"), mean_label.alias("label"))
+    )
+    vocabulary, evidence = _suspect_features(sample)
     hasher = SpanHasher()
 
     def describe(texts: list[bytes]) -> tuple:
@@ -134,7 +139,7 @@ def score_toxicity(
     return map_texts(docs.select("doc_id", "text"), score, schema)
 
 
-def _suspect_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+def _suspect_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of features that toxic documents hold unduly often, and the evidence."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,21 +158,21 @@ def _suspect_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray,
     least_odds = MIN_ODDS_RATIO * base_rate / (1 - base_rate)
     evidence = (
         f"toxic * ln(toxic / total / {base_rate})"
-        f" + (total - toxic) * ln(greatest(total - toxic, 1) / total / {1 - base_rate})"
+        f" + (total - toxic) * ln(greatest(total - toxic, 1e-9) / total / {1 - base_rate})"
     )
     suspects = (
-        map_batches(sample, count, "feature long, label_sum long, label_count long")
+        map_batches(sample, count, "feature long, label_sum double, label_count long")
         .groupBy("feature")
         .agg(F.sum("label_sum").alias("toxic"), F.sum("label_count").alias("total"))
         .where(f"toxic > 1 AND toxic >= (total - toxic) * {least_odds}D")
         .withColumn("evidence", F.expr(evidence))
         .where(F.col("evidence") >= MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "feature")
-        .take(max_features)
+        .select("feature", "evidence")
+        .toArrow()
     )
-    hashes = np.array([row.feature for row in suspects], np.int64).view(np.uint64)
+    hashes = suspects["feature"].to_numpy().view(np.uint64)
     order = hashes.argsort()
-    return hashes[order], np.array([row.evidence for row in suspects])[order]
+    return hashes[order], suspects["evidence"].to_numpy()[order]
 
 
 def _fit_noisy_or(

@@ -1,6 +1,7 @@
 """Quality and toxicity. The insults are made-up words."""
 
 import random
+import string
 
 import numpy as np
 import pytest
@@ -41,6 +42,45 @@ def test_document_labels_alone_teach_which_sentence_offends(spark):
         assert [(one.start, one.end) for one in row.offending_sentences] == spans
 
 
+@pytest.mark.parametrize("exact", [True, False])
+def test_groups_of_toxic_copies_do_not_push_out_a_rare_insult(spark, exact):
+    chance = random.Random(1)
+
+    # The texts are made up. Each copied one has 80 harmless words that no other text holds.
+    def copies():
+        own = " ".join("".join(chance.choices(string.ascii_lowercase, k=8)) for _ in range(80))
+        return [f"You gronkle. {own}. {'' if exact else number}" for number in range(50)]
+
+    def rare():
+        return f"{prose(chance, 2)} Snarfblat {prose(chance, 1)}"
+
+    toxic = [text for _ in range(30) for text in copies()] + [rare() for _ in range(12)]
+    texts = toxic + [prose(chance, 3) for _ in range(3000)]
+    labels = labels_of(spark, ((number, int(number < len(toxic))) for number in range(len(texts))))
+    model = train_toxicity(documents(spark, enumerate(texts)), labels)
+
+    unseen = [rare() for _ in range(20)] + [prose(chance, 3) for _ in range(100)]
+    flagged = score_toxicity(documents(spark, enumerate(unseen)), model).where("score >= 0.3")
+    assert sorted(row.doc_id for row in flagged.collect()) == list(range(20))
+    assert len(model.vocabulary) < 100 if exact else len(model.vocabulary) > 7000
+
+
+def test_equal_texts_count_once_with_the_mean_of_their_labels(spark):
+    chance = random.Random(2)
+    rows = [(f"{'Gronkle ' * toxic}{prose(chance, 3)}", toxic) for toxic in [1, 0, 0, 0] * 25]
+    disputed = [("Gronkle or not.", label) for label in (1, 0, 0)]
+
+    def trained(rows):
+        texts, labels = zip(*rows)
+        docs = documents(spark, enumerate(texts))
+        return train_toxicity(docs, labels_of(spark, enumerate(labels)))
+
+    once, copied = trained(rows + disputed), trained(rows + disputed * 40 + rows[:2] * 200)
+    assert once.weights.any() and once.vocabulary.tolist() == copied.vocabulary.tolist()
+    assert copied.weights == pytest.approx(once.weights)
+    assert trained(rows + disputed[:1]).weights.sum() > once.weights.sum()
+
+
 @pytest.mark.parametrize(
     "query, column, held_out, least_accuracy",
     [
