@@ -24,8 +24,6 @@ from claimloom.llm.extraction.dom import PROSE, Node, digest, parse
 from claimloom.operators.joins import join_to_stored
 from claimloom.operators.staging import stage
 
-# What recurs on this many pages counts fully as template, however large the site is.
-TEMPLATE_PAGES = 8
 # The share of presentation in a branch's importance; the rest is content.
 PRESENTATION_WEIGHT = 0.2
 # How much more text counts, in the search for the main container, inside <article> or <main>.
@@ -96,17 +94,17 @@ def site_style_tree(trees: DataFrame) -> DataFrame:
     """One row per node of the merged trees: key, pages, and content and presentation importance.
 
     A variant, which is a block of text or a sequence of children, that is spread evenly over c of
-    a node's m pages has the entropy log(c) / log(m) across them. Importance is one minus the mean
-    of that: 1 if every page has its own variant, and near 0 if all have the same.
+    a node's m pages has the entropy log(c) / log(m + 1) across them. Importance is one minus the
+    mean of that: 1 if every page has its own variant, and near 0 if all have the same.
     """
     styles = "transform(keys, (key, i) -> (key, true AS styled, styles[i] AS variant, 1 AS chars))"
     texts = """transform(owners, (owner, i) ->
         (keys[owner] AS key, false AS styled, digests[i] AS variant, chars[i] AS chars))"""
     # One page is added to m, since a text that just two pages share proves little.
-    scale = f"ln(least(sum(pages) FILTER (WHERE styled), {TEMPLATE_PAGES}) + 1)"
+    scale = "ln(sum(pages) FILTER (WHERE styled) + 1)"
 
     def importance(variants: str) -> str:
-        entropy = f"sum(pages * chars * ln(least(pages, {TEMPLATE_PAGES}))) FILTER ({variants})"
+        entropy = f"sum(pages * chars * ln(pages)) FILTER ({variants})"
         return f"coalesce(1 - {entropy} / sum(pages * chars) FILTER ({variants}) / {scale}, 0)"
 
     return (

@@ -1,11 +1,12 @@
 """The pages and their sites are made up for the tests."""
 
+import math
 import random
 
 import pytest
 
 from claimloom.llm.extraction.dom import parse
-from claimloom.llm.extraction.style_tree import extract_main_text
+from claimloom.llm.extraction.style_tree import extract_main_text, parse_pages, site_style_tree
 from claimloom.operators import joins
 from claimloom.operators.lookups import constant_table
 from tests.llm.support import prose, with_clashes
@@ -52,6 +53,37 @@ def test_entropy_alone_finds_the_template_of_unmarked_sites(scattered, monkeypat
     assert extracted(scattered, cases, trust_markup=False) == [text for *_, text in cases]
 
 
+@pytest.mark.parametrize("container", ["article", "div"])
+def test_text_on_a_few_pages_of_a_large_site_is_no_template(spark, container):
+    chance, cases, size = random.Random(3), [], 3000
+
+    def recurring(sentences):
+        texts = [text for at in range(400) for text in [prose(chance, sentences)] * (5 + at % 6)]
+        texts += texts[:1] * (size - len(texts))
+        return chance.sample(texts, size)
+
+    terms = prose(chance, 20)
+    for number, (story, *lines) in enumerate(zip(*map(recurring, (10, 1, 1, 1, 2)))):
+        body = "<ul><li>{}<li>{}</ul><table><tr><td>{}</table><blockquote><p>{}</blockquote>"
+        html = (
+            f"<div>Read us daily.</div><{container}><h1>Dish {number}</h1><p>{story}"
+            f"{body.format(*lines)}</{container}><div><p>{terms}</div>"
+        )
+        text = "\n".join([f"Dish {number}", story, *lines])
+        cases.append((f"http://a.example/{number}", html, text))
+    texts = extracted(spark, cases)
+    assert sum(text == case[2] for text, case in zip(texts, cases, strict=True)) == size
+
+
+@pytest.mark.parametrize("repeats", [5, 50, 1000])
+def test_importance_follows_the_true_page_counts(spark, repeats):
+    rows = [(at, "a.example", f"<h1>Page {at}</h1><p>Text {at // repeats}") for at in range(1000)]
+    trees = parse_pages(constant_table(spark, "page_id long, url string, html string", rows))
+    content = dict(rows_of(site_style_tree(trees), "key", "content"))
+    paragraph = trees.first()["keys"][-1]
+    assert content[paragraph] == pytest.approx(1 - math.log(repeats, 1001), abs=1e-6)
+
+
 def test_generated_class_names_and_comments_under_a_standing_heading(spark):
     chance, cases = random.Random(2), []
     for number in range(12):
