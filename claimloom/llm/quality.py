@@ -19,7 +19,7 @@ from claimloom.llm.batches import map_batches, map_texts, slices, to_lists, to_m
 from claimloom.llm.hashing import WORD_BYTES, JoinedTexts, SpanHasher, runs
 from claimloom.llm.training import Adam, labelled_sample, sigmoid
 
-# Tokens are hashed into a fixed number of slots, which bounds the vectors at any corpus size.
+# Tokens are hashed into this many slots by default, which bounds the vectors at any corpus size.
 SLOTS = 1 << 15
 DIMENSIONS = 32
 INDEX_ENTRIES = 2
@@ -54,42 +54,50 @@ class QualityModel:
     network: Network | None
 
 
-def word_vectors(docs: DataFrame) -> np.ndarray:
+def word_vectors(docs: DataFrame, slot_count: int = SLOTS) -> np.ndarray:
     """Unit context vectors by slot, from every pair of adjacent tokens in the corpus.
 
+    Tokens that hash to the same one of the `slot_count` slots share a vector. More slots part them
+    better, and cost each task about a kilobyte apiece.
+
     Each task adds up its own texts in integers, so the result does not depend on partitioning.
     """
+    if slot_count < 1:
+        raise ValueError("slot_count must be at least 1")
     columns = [f"d{dimension}" for dimension in range(DIMENSIONS)]
     # One index vector as a left neighbour and one as a right neighbour, as signed dimensions.
-    index = np.random.default_rng(0).integers(0, 2 * DIMENSIONS, (2, INDEX_ENTRIES, SLOTS), "uint8")
+    shape = 2, INDEX_ENTRIES, slot_count
+    index = np.random.default_rng(0).integers(0, 2 * DIMENSIONS, shape, "uint8")
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
-        counts = np.zeros(SLOTS * 2 * DIMENSIONS, np.int64)
+        counts = np.zeros(slot_count * 2 * DIMENSIONS, np.int64)
         for batch in slices(batches, "text"):
-            slots, bounds = _token_slots(utf8(batch["text"]), hasher)
+            slots, bounds = _token_slots(utf8(batch["text"]), hasher, slot_count)
             inner = np.delete(np.arange(len(slots) + 1), bounds)
             pairs = slots[inner - 1], slots[inner]
             for entries, neighbour, token in zip(index, pairs, reversed(pairs)):
                 np.add.at(counts, (token * 2 * DIMENSIONS + entries[:, neighbour]).ravel(), 1)
-        plus, minus = counts.reshape(SLOTS, 2, DIMENSIONS).transpose(1, 2, 0)
+        plus, minus = counts.reshape(slot_count, 2, DIMENSIONS).transpose(1, 2, 0)
         sums = plus - minus
         used = np.flatnonzero(sums.any(axis=0))
         yield pa.record_batch([used, *sums[:, used]], ["slot", *columns])
 
     schema = ", ".join(f"{name} long" for name in ["slot", *columns])
     sums = map_batches(docs.select("text"), add_up, schema).groupBy("slot").sum(*columns).toArrow()
-    vectors = np.zeros((SLOTS, DIMENSIONS), np.float32)
+    vectors = np.zeros((slot_count, DIMENSIONS), np.float32)
     vectors[sums["slot"].to_numpy()] = np.column_stack(sums.columns[1:])
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1)
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> QualityModel:
+def train_quality(
+    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, slot_count: int = SLOTS
+) -> QualityModel:
     """Word vectors from all of `docs`, and a network from at most `max_rows` labelled ones.
 
-    `labels` has doc_id and label, 1 for good quality.
+    `labels` has doc_id and label, 1 for good quality. All tokens share `slot_count` vectors.
     """
-    vectors, hasher = word_vectors(docs), SpanHasher()
+    vectors, hasher = word_vectors(docs, slot_count), SpanHasher()
     sample = map_texts(
         labelled_sample(docs, labels, max_rows),
         lambda texts: [to_lists(_pool(texts, vectors, hasher))],
@@ -165,19 +173,21 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(candidates[(np.logaddexp(0, scaled) - targets * scaled).sum(axis=1).argmin()])
 
 
-def _token_slots(texts: Sequence[bytes], hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray]:
+def _token_slots(
+    texts: Sequence[bytes], hasher: SpanHasher, slot_count: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The slots of all tokens, and the bounds of each text's share of them."""
     joined = JoinedTexts(texts)
     classes = _TOKEN_CLASSES.take(joined.bytes)
     classes[joined.offsets[1:] - 1] = 0
     starts, ends = runs(classes)
-    slots = (hasher(joined.bytes, starts, ends) & (SLOTS - 1)).view(np.int64)
+    slots = (hasher(joined.bytes, starts, ends) % np.uint64(slot_count)).view(np.int64)
     return slots, np.searchsorted(starts, joined.offsets)
 
 
 def _pool(texts: Sequence[bytes], vectors: np.ndarray, hasher: SpanHasher) -> np.ndarray:
     """Per text: the mean and spread of its token vectors, their number, and how they repeat."""
-    slots, bounds = _token_slots(texts, hasher)
+    slots, bounds = _token_slots(texts, hasher, len(vectors))
     means, squares = np.zeros((2, len(texts), DIMENSIONS), np.float32)
     variety = np.zeros((len(texts), 5), np.float32)
     for row, (start, end) in enumerate(pairwise(bounds.tolist())):

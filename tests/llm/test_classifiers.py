@@ -131,6 +131,17 @@ def test_word_vectors_do_not_depend_on_partitioning(spark):
     assert vectors.any() and (vectors == word_vectors(docs.repartition(3))).all()
 
 
+@pytest.mark.parametrize("slot_count, parted", [(1, False), (100_003, True)])
+def test_slot_count_decides_whether_words_share_a_vector(spark, slot_count, parted):
+    docs = documents(spark, enumerate(["dross dross", "gold gold"] * 20)).coalesce(1)
+    labels = labels_of(spark, enumerate([0, 1] * 20))
+    model = train_quality(docs, labels, slot_count=slot_count)
+    assert len(model.vectors) == slot_count
+    assert model.vectors.any(axis=1).sum() == 1 + parted
+    scores = dict(rows_of(score_quality(docs, model), "doc_id", "score"))
+    assert (scores[0] < 0.3 < scores[1]) == parted
+
+
 def test_temperature_undoes_overconfidence():
     chance = np.random.default_rng(0)
     logits = chance.normal(0, 2, 20_000)
