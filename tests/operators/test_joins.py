@@ -68,6 +68,26 @@ def test_every_one_of_hundreds_of_hot_keys_is_split(scattered, monkeypatch):
     assert spread == [(key, 100, True) for key in range(300)]
 
 
+@pytest.mark.parametrize("rows_per_salt", [20, 20_000])
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+def test_join_by_group_gives_the_rows_of_plain_joins(scattered, monkeypatch, how, rows_per_salt):
+    """Half of the rows are in one group, which is hot under the lower limit."""
+    monkeypatch.setattr(joins, "SAMPLE_ONE_IN", 1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", rows_per_salt)
+    keys = ("IF(id % 2 = 0, 0, nullif(id % 31, 1)) AS claim", "nullif(id % 3, 2) AS line")
+    rows = scattered.range(400, numPartitions=4).selectExpr("id", *keys, "id % 5 AS patient")
+    by_line = scattered.range(40).selectExpr(*keys, "id AS category")
+    by_patient = scattered.range(20).selectExpr(keys[0], "id % 5 AS patient", "id AS stay")
+    others = [(by_line, ["claim", "line"]), (by_patient, ["claim", "patient"])]
+    plain = rows
+    for other, on in others:
+        plain = joins.join_spread(plain, F.broadcast(other), on, how, "id % 7 > 0")
+    joined = joins.join_by_group(rows, "claim", others, how, where="id % 7 > 0")
+    found = rows_of(joined.withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in found] == rows_of(plain)
+    assert (len({row[-1] for row in found if row[1] == 0}) > 1) == (rows_per_salt == 20)
+
+
 def test_key_filter_keeps_all_matches_and_few_others(scattered):
     rows, keys = scattered.range(200_000), scattered.range(0, 200_000, 10)
     passed = joins.possible_matches(rows, keys, ["id"], or_where="id = 7")

@@ -10,6 +10,7 @@ from claimloom.marts.core import jobs as core
 from claimloom.marts.encounters import jobs as grouper
 from claimloom.marts.member_months import jobs as enrollment
 from claimloom.marts.service_categories import jobs as services
+from claimloom.operators import joins
 from claimloom.plans import run as run_module
 from claimloom.plans.build import MARTS
 from claimloom.plans.directory import entry_points
@@ -96,3 +97,9 @@ def test_one_shuffle_suffices(dry_run, table):
 def test_claims_are_never_partitioned_by_patient_alone(dry_run, table):
     keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan_of(table(dry_run)))
     assert keys and not any(re.fullmatch(r"patient_id#\d+", key) for key in keys)
+
+
+def test_lines_get_all_their_labels_in_one_shuffle(dry_run, monkeypatch):
+    monkeypatch.setattr(joins, "STORED_BROADCAST_LIMIT_BYTES", -1)
+    above_the_lines = plan_of(core.medical_claims(dry_run)).partition("FileScan")[0]
+    assert above_the_lines.count("Exchange") == 1
