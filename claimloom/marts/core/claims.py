@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.claims import FULLY_KEYED, code_slots, diagnosis_date
+from claimloom.functions.claims import AMOUNTS, FULLY_KEYED, code_slots, diagnosis_date
 from claimloom.functions.sql import quoted
 from claimloom.marts.encounters.attach import PATIENT_CLAIM
 from claimloom.marts.encounters.merge import ENCOUNTER_TYPE
@@ -11,7 +11,6 @@ from claimloom.operators.joins import join_spread, join_to_stored
 from claimloom.operators.lookups import with_descriptions
 from claimloom.sources.schemas import CODE_SLOTS, MEDICAL_CLAIM, numbered
 
-AMOUNTS = ("paid_amount", "allowed_amount", "charge_amount", "total_cost_amount")
 PROVIDERS = ("rendering_npi", "billing_npi", "facility_npi")
 
 
@@ -80,13 +79,25 @@ def procedures(lines: DataFrame, merged: DataFrame, terminology: DataFrame) -> D
 
 
 def stay_conditions(lines: DataFrame, merged: DataFrame, ranks: int = CODE_SLOTS) -> DataFrame:
-    """The encounters' rows of `conditions` up to a rank, undescribed and with repeats."""
-    return _diagnosis_rows(_encounter_lines(lines, merged), ["encounter_id", "claim_id"], ranks)
+    """The encounters' diagnosis codes up to a rank, undescribed and with repeats."""
+    keep = ["encounter_id", "claim_id"]
+    coded = lines.select(*PATIENT_CLAIM, "diagnosis_code_type", *numbered("diagnosis_code", ranks))
+    slots = _encounter_lines(coded, merged).select(
+        "*", F.posexplode(code_slots("diagnosis_code", ranks)).alias("slot", "code")
+    )
+    return slots.where("code IS NOT NULL").selectExpr(
+        *keep, "diagnosis_code_type AS code_type", "code", "slot + 1 AS diagnosis_rank"
+    )
 
 
 def stay_procedures(lines: DataFrame, merged: DataFrame) -> DataFrame:
-    """The encounters' rows of `procedures`, undescribed and with repeats."""
-    return _procedure_rows(_encounter_lines(_procedure_lines(lines), merged), ["encounter_id"])
+    """The encounters' procedure codes, undescribed and with repeats."""
+    slots = _encounter_lines(_procedure_lines(lines), merged).select(
+        "encounter_id",
+        F.expr("procedure_code_type AS code_type"),
+        F.explode(code_slots("procedure_code")).alias("code"),
+    )
+    return slots.where("code IS NOT NULL")
 
 
 def encounters(
@@ -130,11 +141,9 @@ def encounters(
     )
 
 
-def _diagnosis_rows(lines: DataFrame, keep: list[str], ranks: int = CODE_SLOTS) -> DataFrame:
-    slots = lines.select(
-        "*", F.posexplode(code_slots("diagnosis_code", ranks)).alias("slot", "code")
-    )
-    present_on_admit = f"elt(slot + 1, {', '.join(numbered('diagnosis_poa', ranks))})"
+def _diagnosis_rows(lines: DataFrame, keep: list[str]) -> DataFrame:
+    slots = lines.select("*", F.posexplode(code_slots("diagnosis_code")).alias("slot", "code"))
+    present_on_admit = f"elt(slot + 1, {', '.join(numbered('diagnosis_poa'))})"
     return slots.where("code IS NOT NULL").select(
         *keep,
         diagnosis_date().alias("condition_date"),

@@ -4,7 +4,7 @@ One aggregation does all of it. It keeps the least and the greatest value of eac
 which gives the header itself and tells whether the lines agree on it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.flags import FlagSet, flag_columns
@@ -111,13 +111,21 @@ def quality_summary(flags: DataFrame) -> DataFrame:
 def header_ranges(lines: DataFrame, terminology: DataFrame) -> DataFrame:
     """The acute claims among the lines, rolled up for `claim_headers` and `claim_flags`."""
     signs = FlagSet("signs", ACUTE_SIGNS)
-    ranges = (F.expr(f"{end}({name}) AS {end}_{name}") for name in HEADER for end in ("min", "max"))
     identified = lines.where("claim_id IS NOT NULL").selectExpr(*LINE_COLUMNS)
+    claims = _rolled_up(with_drg_checks(identified, terminology), signs.on_any_row())
+    return claims.where(signs.has(*ACUTE_SIGNS))
+
+
+def known_header_ranges(lines: DataFrame) -> DataFrame:
+    """`header_ranges` for lines that are known to be those of acute claims."""
+    return _rolled_up(lines)
+
+
+def _rolled_up(lines: DataFrame, *further: Column) -> DataFrame:
+    ranges = (F.expr(f"{end}({name}) AS {end}_{name}") for name in HEADER for end in ("min", "max"))
     return (
-        with_drg_checks(identified, terminology)
-        .groupBy("claim_id")
-        .agg(signs.on_any_row(), F.max("data_source").alias("data_source"), *ranges)
-        .where(signs.has(*ACUTE_SIGNS))
+        lines.groupBy("claim_id")
+        .agg(*further, F.max("data_source").alias("data_source"), *ranges)
         .selectExpr("*", *(f"{end}_{name} AS {name}" for name, end in HEADER.items()))
         .selectExpr(
             "*",

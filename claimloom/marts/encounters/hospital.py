@@ -1,16 +1,20 @@
 """Narrowing all claim lines down to the few that concern hospital stays.
 
 Everything about encounters is worked out from these, so the large table is passed over just twice:
-once, reading six columns, to find the claims, and once to fetch their lines.
+once, reading six columns, to find the claims, and once to fetch and add up their lines.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from claimloom.functions.claims import AMOUNTS
 from claimloom.functions.flags import FlagSet
 from claimloom.functions.sql import one_of
+from claimloom.marts.encounters.acute import HEADER
 from claimloom.marts.service_categories.codes import ACUTE_INPATIENT, PLACES_OF_SERVICE
 from claimloom.marts.service_categories.rules import ACUTE_SIGNS, with_drg_checks
-from claimloom.operators.joins import Sample, has_small_files, join_to_stored, possible_matches
+from claimloom.operators.joins import join_spread, never_broadcast, possible_matches
+from claimloom.sources.schemas import numbered
 
 _IN_HOSPITAL = one_of("place_of_service_code", PLACES_OF_SERVICE[ACUTE_INPATIENT])
 
@@ -18,6 +22,14 @@ _IN_HOSPITAL = one_of("place_of_service_code", PLACES_OF_SERVICE[ACUTE_INPATIENT
 _TELLING = f"coalesce({ACUTE_SIGNS['inpatient bill']} OR {_IN_HOSPITAL}, false)"
 _CODES = ("bill_type", "revenue_center", "ms_drg", "apr_drg", "place_of_service")
 
+_DETAILS = ("claim_id", *HEADER, "rendering_npi", "billing_npi", "ms_drg_code", "apr_drg_code")
+_CLINICAL = (
+    "diagnosis_code_type",
+    *numbered("diagnosis_code"),
+    "procedure_code_type",
+    *numbered("procedure_code"),
+)
+
 
 def hospital_claims(lines: DataFrame, terminology: DataFrame) -> DataFrame:
     """The claims that are `acute` stays or care given `in_hospital`.
@@ -41,9 +53,27 @@ def hospital_claims(lines: DataFrame, terminology: DataFrame) -> DataFrame:
     )
 
 
-def hospital_lines(lines: DataFrame, claims: DataFrame, sample: Sample | None = None) -> DataFrame:
-    """All lines of a stored table of `hospital_claims`, with its acute and in_hospital."""
-    if not has_small_files(claims):
-        # The mixed claims are few enough for a key filter long after all of them would flood it.
-        lines = possible_matches(lines, claims.where("mixed"), ["claim_id"], or_where=_TELLING)
-    return join_to_stored(lines, claims.drop("mixed"), ["claim_id"], sample=sample)
+def hospital_lines(lines: DataFrame, claims: DataFrame, coded: bool = True) -> DataFrame:
+    """The lines of a stored table of `hospital_claims`, with its acute and in_hospital.
+
+    Lines that say the same about a stay become one, with their amounts added up, their first line
+    number and their last paid date. A line's own dates are kept where the claim's are missing, and
+    its diagnosis and procedure codes if `coded`.
+    """
+    # The mixed claims are few enough for a key filter long after all of them would flood it.
+    lines = possible_matches(lines, claims.where("mixed"), ["claim_id"], or_where=_TELLING)
+    alike = (
+        *_DETAILS,
+        *(_CLINICAL if coded else ()),
+        "data_source",
+        "IF(claim_start_date IS NULL, claim_line_start_date, NULL) AS claim_line_start_date",
+        "IF(claim_end_date IS NULL, claim_line_end_date, NULL) AS claim_line_end_date",
+        "claim_line_number IS NULL AS unnumbered",
+    )
+    added_up = lines.groupBy(*map(F.expr, alike)).agg(
+        F.min("claim_line_number").alias("claim_line_number"),
+        F.max("paid_date").alias("paid_date"),
+        *(F.sum(name).alias(name) for name in AMOUNTS),
+    )
+    kinds = never_broadcast(claims.drop("mixed"))
+    return join_spread(added_up.drop("unnumbered"), kinds, ["claim_id"])

@@ -17,27 +17,26 @@ def hospital_claims(run: Run) -> DataFrame:
 
 
 def hospital_lines(run: Run) -> DataFrame:
-    claims = run.stored(hospital_claims)
-    return hospital.hospital_lines(run.inputs["medical_claim"], claims, run.claim_keys)
+    return hospital.hospital_lines(run.inputs["medical_claim"], run.stored(hospital_claims))
 
 
 def uncoded_hospital_lines(run: Run) -> DataFrame:
-    return hospital_lines(run).select(*LINE_DETAILS, "acute", "in_hospital")
+    claims = run.stored(hospital_claims)
+    return hospital.hospital_lines(run.inputs["medical_claim"], claims, coded=False)
 
 
 def stay_lines(run: Run) -> DataFrame:
-    """The stored hospital lines; without their hundred code columns unless the run needs them."""
+    """The stored hospital lines; without their fifty code columns unless the run needs them."""
     return run.stored(hospital_lines if run.keeps(hospital_lines) else uncoded_hospital_lines)
 
 
 def header_ranges(run: Run) -> DataFrame:
     """Rolled up from the narrowest lines that the run has at hand."""
-    lines = run.inputs["medical_claim"]
     if run.keeps(hospital_lines) or run.keeps(uncoded_hospital_lines):
-        lines = stay_lines(run).where("acute")
-    elif run.keeps(hospital_claims):
-        lines = hospital_lines(run).where("acute")
-    return acute.header_ranges(lines, run.inputs["terminology"])
+        return acute.known_header_ranges(stay_lines(run).where("acute"))
+    if run.keeps(hospital_claims):
+        return acute.known_header_ranges(uncoded_hospital_lines(run).where("acute"))
+    return acute.header_ranges(run.inputs["medical_claim"], run.inputs["terminology"])
 
 
 def acute_claims(run: Run) -> DataFrame:
