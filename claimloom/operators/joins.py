@@ -155,6 +155,9 @@ def join_to_stored(
         return join_spread(rows, F.broadcast(stored), on, how, where, null_safe)
     if how in ("inner", "semi"):
         rows = possible_matches(rows, stored, on)
+    if how == "semi" and where == "true":
+        # The optimizer would move a semi join ahead of the key filter, and so shuffle every row.
+        stored, how = stored.select(*on).distinct(), "inner"
     return join_salted(rows, never_broadcast(stored), on, how, null_safe, sample, where)
 
 

@@ -105,6 +105,14 @@ def test_stored_side_is_broadcast_only_below_the_limit(scattered):
     assert inner.count("BroadcastHashJoin") == inner.count("BroadcastHashJoin [pmod(") == 1
 
 
+def test_semi_join_drops_other_keys_before_its_shuffle(scattered, monkeypatch):
+    monkeypatch.setattr(joins, "STORED_BROADCAST_LIMIT_BYTES", 0)
+    stored = scattered.range(6).selectExpr("id % 2 AS id", "id AS label")
+    joined = joins.join_to_stored(scattered.range(100), stored, ["id"], "semi")
+    assert "Exchange hashpartitioning" in plan_of(joined).partition("BroadcastHashJoin [pmod(")[0]
+    assert rows_of(joined) == [(0,), (1,)]
+
+
 def test_lookup_is_broadcast_only_below_the_limit(scattered, monkeypatch):
     def is_broadcast():
         lookup = joins.broadcast_if_small(scattered.range(100))
