@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from claimloom.functions.sql import one_of, quoted, varies
 from claimloom.marts.profiling import catalog
 from claimloom.marts.profiling.catalog import ALL, ELIGIBILITY, GRAINS, MEDICAL, RowTest
-from claimloom.operators.joins import Sample, join_spread, join_to_stored, union_all
+from claimloom.operators.joins import (
+    Sample,
+    join_spread,
+    join_to_stored,
+    possible_matches,
+    union_all,
+)
 from claimloom.operators.lookups import with_code_checks
 
 FAILURE = ("source_table", "claim_type", "test_category", "test_name", "foreign_key")
@@ -56,7 +62,8 @@ def uneven_headers(lines: DataFrame) -> DataFrame:
     """The distinct headers of claims that have several; a null differs from any value.
 
     A header is the array of its exact values, and `loose` that of the columns which may vary by
-    line. Equal lines collapse before the shuffle, whose output serves both sides of the join.
+    line. Equal lines collapse before the shuffle, whose output serves all later steps. Only the
+    headers of claims that still have several rows are shuffled again, to be compared.
     """
 
     def cells(columns: Mapping[str, Sequence[str]]) -> str:
@@ -76,6 +83,8 @@ def uneven_headers(lines: DataFrame) -> DataFrame:
         )
         .distinct()
     )
+    several = headers.groupBy(*_TYPED_CLAIM).count().where("count > 1")
+    headers = possible_matches(headers, several, _TYPED_CLAIM)
     # The count keeps the optimizer from skipping the shared step and scanning the lines again.
     uneven = F.expr(f"count(*) > 1 AND {varies('header')} AS uneven")
     claims = headers.groupBy(*_TYPED_CLAIM).agg(uneven)

@@ -224,7 +224,9 @@ def possible_matches(
     key = f"xxhash64({', '.join(on)})"
     word = f"pmod({key}, {FILTER_WORDS})"
     bits = " | ".join(f"shiftleft(1L, int({key} >>> {shift} & 63))" for shift in (40, 46, 52))
-    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    # Declared never null, or Spark would filter the keys and no longer see steps that they share.
+    place = F.expr(f"coalesce({word}, 0) AS _word")
+    words = keys.groupBy(place).agg(F.expr(f"bit_or({bits}) AS _bits"))
     probed = rows.join(F.broadcast(words), F.expr(f"_word = {word}"), "left")
     return probed.where(f"({bits}) & ~_bits = 0 OR ({or_where})").drop("_word", "_bits")
 

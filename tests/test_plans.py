@@ -9,6 +9,7 @@ from claimloom import Run
 from claimloom.marts.core import jobs as core
 from claimloom.marts.encounters import jobs as grouper
 from claimloom.marts.member_months import jobs as enrollment
+from claimloom.marts.profiling import jobs as profiling
 from claimloom.marts.service_categories import jobs as services
 from claimloom.operators import joins
 from claimloom.plans import run as run_module
@@ -103,3 +104,9 @@ def test_lines_get_all_their_labels_in_one_shuffle(dry_run, monkeypatch):
     monkeypatch.setattr(joins, "STORED_BROADCAST_LIMIT_BYTES", -1)
     above_the_lines = plan_of(core.medical_claims(dry_run)).partition("FileScan")[0]
     assert above_the_lines.count("Exchange") == 1
+
+
+def test_claims_with_a_single_header_are_dropped_before_the_comparison(dry_run):
+    plan = plan_of(profiling.uneven_headers(dry_run))
+    compared = plan.partition("partial_min(header")[2].partition("Exchange")[0]
+    assert "BroadcastHashJoin" in compared
