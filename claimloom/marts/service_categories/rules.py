@@ -11,7 +11,7 @@ from claimloom.functions.claims import BILL_CLASS
 from claimloom.functions.flags import FlagSet
 from claimloom.functions.sql import label_for, one_of, quoted
 from claimloom.marts.service_categories import codes
-from claimloom.operators.joins import Sample, join_salted, join_spread, never_broadcast
+from claimloom.operators.joins import Sample, join_by_group, join_spread, never_broadcast
 from claimloom.operators.lookups import is_listed, with_code_checks
 from claimloom.operators.reshape import matching_labels
 
@@ -124,9 +124,8 @@ def with_categories(
     where: str = "true",
 ) -> DataFrame:
     """Each line once for every row of `line_categories` that has its claim and line number."""
-    other = never_broadcast(categories.drop("claim_type"))
-    # Null keys are turned away on the lines' side only, for the same reason as above.
-    return join_salted(lines, other, LINE_KEY, how, True, sample, f"{_KEYED} AND {where}")
+    labels = [(categories.drop("claim_type"), LINE_KEY)]
+    return join_by_group(lines, "claim_id", labels, how, sample, where)
 
 
 def _earned_by_claim(signs: FlagSet) -> dict[str, str]:

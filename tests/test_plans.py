@@ -11,6 +11,7 @@ from claimloom.marts.encounters import jobs as grouper
 from claimloom.marts.member_months import jobs as enrollment
 from claimloom.marts.profiling import jobs as profiling
 from claimloom.marts.service_categories import jobs as services
+from claimloom.marts.service_categories.rules import with_categories
 from claimloom.operators import joins
 from claimloom.plans import run as run_module
 from claimloom.plans.build import MARTS
@@ -110,3 +111,10 @@ def test_claims_with_a_single_header_are_dropped_before_the_comparison(dry_run):
     plan = plan_of(profiling.uneven_headers(dry_run))
     compared = plan.partition("partial_min(header")[2].partition("Exchange")[0]
     assert "BroadcastHashJoin" in compared
+
+
+def test_lines_of_a_claim_travel_together_to_their_categories(scattered):
+    lines = scattered.range(200).selectExpr("id DIV 20 AS claim_id", "id % 20 AS claim_line_number")
+    placed = with_categories(lines, lines.selectExpr("*", "'Other' AS service_category_2"))
+    tasks = placed.selectExpr("claim_id", "spark_partition_id()").collect()
+    assert len(tasks) == 200 and len(set(tasks)) == 10
