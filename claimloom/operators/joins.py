@@ -30,6 +30,8 @@ TOTAL_SALTS = 100_000
 
 # `join_by_group` uses fewer tasks than the session allows if each would get fewer rows than this.
 ROWS_PER_TASK = 200_000
+# It uses more if each would get more than this, so that a task's lookups always fit in memory.
+MOST_ROWS_PER_TASK = 750_000
 
 # The 64-bit words of a key filter. It turns away most other keys while it holds up to 20 million.
 FILTER_WORDS = 1 << 20
@@ -173,6 +175,9 @@ def join_by_group(
 
     A group's rows travel side by side, so what they have in common is compressed away. Groups too
     large for one task go through `join_salted` instead. A null key matches nothing.
+
+    The rows are never sorted: they stream past a hash table of each task's share of `others`, which
+    should be narrow and have no more than a few rows for each of the rows that were sampled.
     """
     sampled = sample() if sample else stage(key_sample(rows, [group]))
     is_hot = f"{group} IS NOT NULL AND count >= {2 * ROWS_PER_SALT // SAMPLE_ONE_IN}"
@@ -181,6 +186,7 @@ def join_by_group(
     spark = rows.sparkSession
     wanted = max(total * SAMPLE_ONE_IN // ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
     tasks = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(tasks, math.ceil(total * SAMPLE_ONE_IN / MOST_ROWS_PER_TASK))
     hot = broadcast_if_small(counts.where(is_hot).selectExpr(f"{group} AS _hot_group"))
 
     def part(side: DataFrame, in_hot_group: bool) -> DataFrame:
@@ -202,7 +208,7 @@ def join_by_group(
     for other, on in others:
         renamed = {"_task": "_other_task"} | {key: f"_other_{key}" for key in on}
         equal = ["_task = _other_task", *(f"{key} <=> {renamed[key]}" for key in on)]
-        beside = never_broadcast(dealt(other).withColumnsRenamed(renamed))
+        beside = dealt(other).withColumnsRenamed(renamed).hint("shuffle_hash")
         matches = F.expr(" AND ".join([*equal, condition(on)]))
         joined = joined.join(beside, matches, how).drop(*renamed.values())
     if not hot_groups:

@@ -88,6 +88,15 @@ def test_join_by_group_gives_the_rows_of_plain_joins(scattered, monkeypatch, how
     assert (len({row[-1] for row in found if row[1] == 0}) > 1) == (rows_per_salt == 20)
 
 
+def test_join_by_group_adds_tasks_as_the_rows_grow(scattered):
+    scattered.conf.set("spark.sql.shuffle.partitions", "2")
+    rows = scattered.range(4_000_000).selectExpr("id DIV 40 AS claim")
+    labels = scattered.range(100_000).selectExpr("id AS claim")
+    joined = joins.join_by_group(rows, "claim", [(labels, ["claim"])])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4_000_000 and max(sizes) < 1_000_000
+
+
 def test_key_filter_keeps_all_matches_and_few_others(scattered):
     rows, keys = scattered.range(200_000), scattered.range(0, 200_000, 10)
     passed = joins.possible_matches(rows, keys, ["id"], or_where="id = 7")

@@ -107,6 +107,11 @@ def test_lines_get_all_their_labels_in_one_shuffle(dry_run, monkeypatch):
     assert above_the_lines.count("Exchange") == 1
 
 
+def test_lines_are_not_sorted_to_get_their_labels(dry_run):
+    above_the_lines = plan_of(core.medical_claims(dry_run)).partition("FileScan")[0]
+    assert "Sort" not in above_the_lines
+
+
 def test_claims_with_a_single_header_are_dropped_before_the_comparison(dry_run):
     plan = plan_of(profiling.uneven_headers(dry_run))
     compared = plan.partition("partial_min(header")[2].partition("Exchange")[0]
