@@ -9,7 +9,7 @@ from claimloom.marts.encounters import jobs as grouper
 from claimloom.marts.service_categories import jobs as services
 from claimloom.operators.joins import union_all
 from claimloom.plans.mart import Mart
-from claimloom.plans.run import Run
+from claimloom.plans.run import Definition, Run
 from claimloom.settings import DEFAULT_SETTINGS, Settings
 from claimloom.sources.inputs import conform
 from claimloom.sources.schemas import CODE_SLOTS, ELIGIBILITY, PHARMACY_CLAIM
@@ -52,15 +52,15 @@ def providers(run: Run) -> DataFrame:
     return people.providers(run.inputs["provider"], lines)
 
 
-def expect_stay_codes(run: Run) -> None:
+def expect_stay_codes(run: Run, lines: Definition = grouper.hospital_lines) -> None:
     """Have the hospital lines fetched with their codes, unless the core tables provide those."""
     if not (run.keeps(conditions) and run.keeps(procedures)):
-        run.share(grouper.hospital_lines)
+        run.share(lines)
 
 
-def acute_lines(run: Run) -> DataFrame:
-    """The lines of acute claims with all their codes, stored once for every use."""
-    return run.stored(grouper.hospital_lines).where("acute")
+def acute_lines(run: Run, least: Definition = grouper.hospital_lines) -> DataFrame:
+    """The lines of acute claims with the codes of `least`, stored once for every use."""
+    return grouper.stay_lines(run, least).where("acute")
 
 
 def stay_conditions(run: Run, ranks: int = CODE_SLOTS) -> DataFrame:
@@ -69,14 +69,16 @@ def stay_conditions(run: Run, ranks: int = CODE_SLOTS) -> DataFrame:
         return run.stored(conditions).where(
             f"encounter_id IS NOT NULL AND diagnosis_rank <= {ranks}"
         )
-    return claims.stay_conditions(acute_lines(run), run.stored(grouper.merged_claims), ranks)
+    lines = acute_lines(run, grouper.treated_hospital_lines) if ranks == 1 else acute_lines(run)
+    return claims.stay_conditions(lines, run.stored(grouper.merged_claims), ranks)
 
 
 def stay_procedures(run: Run) -> DataFrame:
     """The procedures that have an encounter."""
     if run.keeps(procedures):
         return run.stored(procedures).where("encounter_id IS NOT NULL")
-    return claims.stay_procedures(acute_lines(run), run.stored(grouper.merged_claims))
+    lines = acute_lines(run, grouper.treated_hospital_lines)
+    return claims.stay_procedures(lines, run.stored(grouper.merged_claims))
 
 
 CORE_TABLES = {

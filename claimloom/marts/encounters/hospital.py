@@ -4,6 +4,8 @@ Everything about encounters is worked out from these, so the large table is pass
 once, reading six columns, to find the claims, and once to fetch and add up their lines.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +25,10 @@ _TELLING = f"coalesce({ACUTE_SIGNS['inpatient bill']} OR {_IN_HOSPITAL}, false)"
 _CODES = ("bill_type", "revenue_center", "ms_drg", "apr_drg", "place_of_service")
 
 _DETAILS = ("claim_id", *HEADER, "rendering_npi", "billing_npi", "ms_drg_code", "apr_drg_code")
-_CLINICAL = (
-    "diagnosis_code_type",
-    *numbered("diagnosis_code"),
-    "procedure_code_type",
-    *numbered("procedure_code"),
-)
+
+DIAGNOSES = ("diagnosis_code_type", *numbered("diagnosis_code"))
+FIRST_DIAGNOSIS = DIAGNOSES[:2]
+PROCEDURES = ("procedure_code_type", *numbered("procedure_code"))
 
 
 def hospital_claims(lines: DataFrame, terminology: DataFrame) -> DataFrame:
@@ -53,18 +53,20 @@ def hospital_claims(lines: DataFrame, terminology: DataFrame) -> DataFrame:
     )
 
 
-def hospital_lines(lines: DataFrame, claims: DataFrame, coded: bool = True) -> DataFrame:
+def hospital_lines(
+    lines: DataFrame, claims: DataFrame, codes: Sequence[str] = DIAGNOSES + PROCEDURES
+) -> DataFrame:
     """The lines of a stored table of `hospital_claims`, with its acute and in_hospital.
 
     Lines that say the same about a stay become one, with their amounts added up, their first line
     number and their last paid date. A line's own dates are kept where the claim's are missing, and
-    its diagnosis and procedure codes if `coded`.
+    those of its diagnosis and procedure columns that `codes` names.
     """
     # The mixed claims are few enough for a key filter long after all of them would flood it.
     lines = possible_matches(lines, claims.where("mixed"), ["claim_id"], or_where=_TELLING)
     alike = (
         *_DETAILS,
-        *(_CLINICAL if coded else ()),
+        *codes,
         "data_source",
         "IF(claim_start_date IS NULL, claim_line_start_date, NULL) AS claim_line_start_date",
         "IF(claim_end_date IS NULL, claim_line_end_date, NULL) AS claim_line_end_date",

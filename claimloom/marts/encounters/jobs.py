@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimloom.marts.encounters import acute, attach, hospital, merge
 from claimloom.marts.service_categories import jobs as services
 from claimloom.plans.mart import Mart
-from claimloom.plans.run import Run, claim_key_sample
+from claimloom.plans.run import Definition, Run, claim_key_sample
 from claimloom.settings import DEFAULT_SETTINGS, Settings
 from claimloom.sources.schemas import LINE_DETAILS
 
@@ -20,19 +20,29 @@ def hospital_lines(run: Run) -> DataFrame:
     return hospital.hospital_lines(run.inputs["medical_claim"], run.stored(hospital_claims))
 
 
+def treated_hospital_lines(run: Run) -> DataFrame:
+    codes = hospital.FIRST_DIAGNOSIS + hospital.PROCEDURES
+    return hospital.hospital_lines(run.inputs["medical_claim"], run.stored(hospital_claims), codes)
+
+
 def uncoded_hospital_lines(run: Run) -> DataFrame:
     claims = run.stored(hospital_claims)
-    return hospital.hospital_lines(run.inputs["medical_claim"], claims, coded=False)
+    return hospital.hospital_lines(run.inputs["medical_claim"], claims, codes=())
+
+
+# Each has all the code columns of those after it.
+LINE_TABLES = (hospital_lines, treated_hospital_lines, uncoded_hospital_lines)
 
 
-def stay_lines(run: Run) -> DataFrame:
-    """The stored hospital lines; without their fifty code columns unless the run needs them."""
-    return run.stored(hospital_lines if run.keeps(hospital_lines) else uncoded_hospital_lines)
+def stay_lines(run: Run, least: Definition = uncoded_hospital_lines) -> DataFrame:
+    """The stored hospital lines with the codes of `least`; with more if the run needs them."""
+    wider = LINE_TABLES[: LINE_TABLES.index(least)]
+    return run.stored(next(filter(run.keeps, wider), least))
 
 
 def header_ranges(run: Run) -> DataFrame:
     """Rolled up from the narrowest lines that the run has at hand."""
-    if run.keeps(hospital_lines) or run.keeps(uncoded_hospital_lines):
+    if any(map(run.keeps, LINE_TABLES)):
         return acute.known_header_ranges(stay_lines(run).where("acute"))
     if run.keeps(hospital_claims):
         return acute.known_header_ranges(uncoded_hospital_lines(run).where("acute"))

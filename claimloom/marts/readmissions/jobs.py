@@ -13,14 +13,14 @@ from claimloom.plans.run import Run
 
 
 def assessed_encounters(run: Run) -> DataFrame:
-    core.expect_stay_codes(run)
+    core.expect_stay_codes(run, grouper.treated_hospital_lines)
     dates = run.stored(grouper.stays)
     diagnosed = _with_primary_diagnosis(run.table(core.encounters), run)
     return stays.with_quality_flags(diagnosed, dates, run.inputs["terminology"])
 
 
 def classified_encounters(run: Run) -> DataFrame:
-    core.expect_stay_codes(run)
+    core.expect_stay_codes(run, grouper.treated_hospital_lines)
     return _with_clinical_traits(_with_primary_diagnosis(run.stored(grouper.stays), run), run)
 
 

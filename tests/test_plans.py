@@ -10,6 +10,7 @@ from claimloom.marts.core import jobs as core
 from claimloom.marts.encounters import jobs as grouper
 from claimloom.marts.member_months import jobs as enrollment
 from claimloom.marts.profiling import jobs as profiling
+from claimloom.marts.readmissions import jobs as readmissions
 from claimloom.marts.service_categories import jobs as services
 from claimloom.marts.service_categories.rules import with_categories
 from claimloom.operators import joins
@@ -123,3 +124,9 @@ def test_lines_of_a_claim_travel_together_to_their_categories(scattered):
     placed = with_categories(lines, lines.selectExpr("*", "'Other' AS service_category_2"))
     tasks = placed.selectExpr("claim_id", "spark_partition_id()").collect()
     assert len(tasks) == 200 and len(set(tasks)) == 10
+
+
+def test_readmissions_read_no_diagnosis_but_the_first(dry_run, plans):
+    dry_run.stored(readmissions.summary)
+    steps = "\n".join(plans)
+    assert "procedure_code_25" in steps and "diagnosis_code_2" not in steps
