@@ -69,7 +69,7 @@ def stay_conditions(run: Run, ranks: int = CODE_SLOTS) -> DataFrame:
         return run.stored(conditions).where(
             f"encounter_id IS NOT NULL AND diagnosis_rank <= {ranks}"
         )
-    lines = acute_lines(run, grouper.treated_hospital_lines) if ranks == 1 else acute_lines(run)
+    lines = acute_lines(run, grouper.diagnosed_hospital_lines) if ranks == 1 else acute_lines(run)
     return claims.stay_conditions(lines, run.stored(grouper.merged_claims), ranks)
 
 

@@ -25,13 +25,23 @@ def treated_hospital_lines(run: Run) -> DataFrame:
     return hospital.hospital_lines(run.inputs["medical_claim"], run.stored(hospital_claims), codes)
 
 
+def diagnosed_hospital_lines(run: Run) -> DataFrame:
+    claims = run.stored(hospital_claims)
+    return hospital.hospital_lines(run.inputs["medical_claim"], claims, hospital.FIRST_DIAGNOSIS)
+
+
 def uncoded_hospital_lines(run: Run) -> DataFrame:
     claims = run.stored(hospital_claims)
     return hospital.hospital_lines(run.inputs["medical_claim"], claims, codes=())
 
 
 # Each has all the code columns of those after it.
-LINE_TABLES = (hospital_lines, treated_hospital_lines, uncoded_hospital_lines)
+LINE_TABLES = (
+    hospital_lines,
+    treated_hospital_lines,
+    diagnosed_hospital_lines,
+    uncoded_hospital_lines,
+)
 
 
 def stay_lines(run: Run, least: Definition = uncoded_hospital_lines) -> DataFrame:

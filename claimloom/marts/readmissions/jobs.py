@@ -13,7 +13,7 @@ from claimloom.plans.run import Run
 
 
 def assessed_encounters(run: Run) -> DataFrame:
-    core.expect_stay_codes(run, grouper.treated_hospital_lines)
+    core.expect_stay_codes(run, grouper.diagnosed_hospital_lines)
     dates = run.stored(grouper.stays)
     diagnosed = _with_primary_diagnosis(run.table(core.encounters), run)
     return stays.with_quality_flags(diagnosed, dates, run.inputs["terminology"])
@@ -25,6 +25,7 @@ def classified_encounters(run: Run) -> DataFrame:
 
 
 def augmented(run: Run) -> DataFrame:
+    core.expect_stay_codes(run, grouper.treated_hospital_lines)
     assessed = _with_clinical_traits(run.table(assessed_encounters), run)
     return stays.augment(stays.with_index_exclusions(assessed, run.stored(grouper.stays)))
 

@@ -130,3 +130,9 @@ def test_readmissions_read_no_diagnosis_but_the_first(dry_run, plans):
     dry_run.stored(readmissions.summary)
     steps = "\n".join(plans)
     assert "procedure_code_25" in steps and "diagnosis_code_2" not in steps
+
+
+def test_quality_flags_read_no_procedures(dry_run, plans):
+    dry_run.stored(readmissions.assessed_encounters)
+    steps = "\n".join(plans)
+    assert "diagnosis_code_1" in steps and "procedure_code" not in steps
