@@ -7,7 +7,7 @@ from claimloom.functions.claims import AMOUNTS, FULLY_KEYED, code_slots, diagnos
 from claimloom.functions.sql import quoted
 from claimloom.marts.encounters.attach import PATIENT_CLAIM
 from claimloom.marts.encounters.merge import ENCOUNTER_TYPE
-from claimloom.operators.joins import join_spread, join_to_stored
+from claimloom.operators.joins import Sample, join_by_group, join_spread, join_to_stored
 from claimloom.operators.lookups import with_descriptions
 from claimloom.sources.schemas import CODE_SLOTS, MEDICAL_CLAIM, numbered
 
@@ -30,11 +30,14 @@ def medical_claims(labelled: DataFrame) -> DataFrame:
     )
 
 
-def conditions(lines: DataFrame, merged: DataFrame, terminology: DataFrame) -> DataFrame:
+def conditions(
+    lines: DataFrame, merged: DataFrame, terminology: DataFrame, sample: Sample | None = None
+) -> DataFrame:
     """One described row per distinct diagnosis of a claim, with its rank and encounter."""
     diagnoses = _diagnosis_rows(lines, [*PATIENT_CLAIM, "data_source"]).distinct()
+    stays = merged.select(*PATIENT_CLAIM, "encounter_id")
     described = with_descriptions(
-        _with_encounter_id(diagnoses, merged),
+        join_by_group(diagnoses, "claim_id", [(stays, PATIENT_CLAIM)], "left", sample),
         terminology,
         {
             "description": ("code", "icd_10_cm"),

@@ -9,7 +9,7 @@ from claimloom.marts.encounters import jobs as grouper
 from claimloom.marts.service_categories import jobs as services
 from claimloom.operators.joins import union_all
 from claimloom.plans.mart import Mart
-from claimloom.plans.run import Definition, Run
+from claimloom.plans.run import Definition, Run, claim_key_sample
 from claimloom.settings import DEFAULT_SETTINGS, Settings
 from claimloom.sources.inputs import conform
 from claimloom.sources.schemas import CODE_SLOTS, ELIGIBILITY, PHARMACY_CLAIM
@@ -28,8 +28,9 @@ def medical_claims(run: Run) -> DataFrame:
 
 
 def conditions(run: Run) -> DataFrame:
-    merged = run.stored(grouper.merged_claims)
-    return claims.conditions(run.inputs["medical_claim"], merged, run.inputs["terminology"])
+    merged, _ = run.store_all(grouper.merged_claims, claim_key_sample)
+    lines, terminology = run.inputs["medical_claim"], run.inputs["terminology"]
+    return claims.conditions(lines, merged, terminology, run.claim_keys)
 
 
 def procedures(run: Run) -> DataFrame:

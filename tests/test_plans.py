@@ -119,6 +119,11 @@ def test_claims_with_a_single_header_are_dropped_before_the_comparison(dry_run):
     assert "BroadcastHashJoin" in compared
 
 
+def test_diagnoses_are_not_sorted_to_get_their_encounter(dry_run):
+    above_the_lines = plan_of(core.conditions(dry_run)).partition("FileScan")[0]
+    assert "Sort" not in above_the_lines
+
+
 def test_lines_of_a_claim_travel_together_to_their_categories(scattered):
     lines = scattered.range(200).selectExpr("id DIV 20 AS claim_id", "id % 20 AS claim_line_number")
     placed = with_categories(lines, lines.selectExpr("*", "'Other' AS service_category_2"))
