@@ -9,7 +9,8 @@ statements that do so are kept beside the data, for applications whose catalog i
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,10 @@ SERVICE_DATES = {
     "encounter": "encounter_start_date",
 }
 
+# A task keeps a file open for this many years. Only if it meets more does it sort its other rows.
+OPEN_YEARS = 16
+
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _SEPARATOR = ";\n"
 
 
@@ -46,6 +51,8 @@ def catalog_publish(
     """Publish the dated core tables by name and year; return totals read from the catalog."""
     run = Run.over(spark, input_dir, settings)
     run.inputs.check_columns(["medical_claim", "pharmacy_claim", "terminology"])
+    for step in core.MART.shared:
+        run.share(step)
     folder = output_dir or scratch_folder(spark)
     publish_core_tables(spark, lambda name: run.table(core.MART.tables[name]), folder, prefix)
     totals = (
@@ -76,8 +83,9 @@ def publish_core_tables(
 
     schema = identifier(prefix + SCHEMA)
     statements = [f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {quoted(root)}"]
-    for own in side_by_side(spark, write, SERVICE_DATES):
-        statements += own
+    with _years_written_unsorted(spark):
+        for own in side_by_side(spark, write, SERVICE_DATES):
+            statements += own
     releases = Folder(spark, f"{root}/_releases")
     releases.add_text(f"{len(releases.names()):08d}.sql", _SEPARATOR.join(statements))
     register_published(spark, folder, prefix)
@@ -97,5 +105,21 @@ def register_published(spark: SparkSession, folder: str, prefix: str = "") -> No
         spark.sql(statement)
 
 
+@contextmanager
+def _years_written_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Write rows straight to their year's file, where Spark would first sort and spill them all.
+
+    Only the session has a setting for it. A value that the user has chosen is left alone.
+    """
+    if spark.conf.get(_OPEN_FILES, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_FILES, OPEN_YEARS)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES)
+
+
 def _full_name(prefix: str, name: str) -> str:
     return f"{identifier(prefix + SCHEMA)}.{identifier(name)}"

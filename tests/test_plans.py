@@ -85,6 +85,21 @@ def test_passes_over_the_claims_in_all_steps_of_a_job(spark, messy_dir, monkeypa
     assert 0 < len(scans) <= most
 
 
+def test_publishing_sorts_no_table_by_year(spark, messy_dir, monkeypatch):
+    session, open_files, write = spark.newSession(), {}, DataFrameWriter.parquet
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+
+    def note_and_write(writer, path, **options):
+        if "/unsorted_core/" in path:
+            open_files[path] = int(session.conf.get(setting))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    entry_points()["catalog_publish"](session, messy_dir, prefix="unsorted_")
+    assert len(open_files) == 5 and min(open_files.values()) > 1
+    assert session.conf.get(setting, None) is None
+
+
 def test_filter_and_columns_reach_the_scan(dry_run):
     (scan,) = claim_scans(services.professional(dry_run))
     assert "EqualTo(claim_type,professional)" in scan
