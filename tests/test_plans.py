@@ -9,6 +9,7 @@ from claimloom import Run
 from claimloom.marts.core import jobs as core
 from claimloom.marts.encounters import jobs as grouper
 from claimloom.marts.member_months import jobs as enrollment
+from claimloom.marts.pmpm import jobs as pmpm
 from claimloom.marts.profiling import jobs as profiling
 from claimloom.marts.readmissions import jobs as readmissions
 from claimloom.marts.service_categories import jobs as services
@@ -156,3 +157,11 @@ def test_quality_flags_read_no_procedures(dry_run, plans):
     dry_run.stored(readmissions.assessed_encounters)
     steps = "\n".join(plans)
     assert "diagnosis_code_1" in steps and "procedure_code" not in steps
+
+
+def test_monthly_amounts_are_stored_only_for_a_second_reader(dry_run):
+    pmpm.member_spend(dry_run)
+    assert not dry_run.keeps(pmpm.member_amounts)
+    dry_run.share(pmpm.monthly_means)
+    pmpm.member_spend(dry_run)
+    assert dry_run.keeps(pmpm.member_amounts)
