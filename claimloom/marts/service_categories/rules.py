@@ -25,7 +25,8 @@ ACUTE_SIGNS = {
 }
 
 _INSTITUTIONAL, _PROFESSIONAL = "claim_type = 'institutional'", "claim_type = 'professional'"
-_KEYED = "claim_id IS NOT NULL AND claim_line_number IS NOT NULL"
+_CLAIMED = "claim_id IS NOT NULL"
+_KEYED = f"{_CLAIMED} AND claim_line_number IS NOT NULL"
 _READ = (
     *LINE_KEY,
     "claim_type",
@@ -85,15 +86,16 @@ def line_categories(lines: DataFrame, terminology: DataFrame) -> DataFrame:
     The lines are read and shuffled once, as one integer per key that has the signs of both types.
     An incomplete key earns only 'Other'.
     """
-    conditions = {"institutional": _INSTITUTIONAL, "professional": _PROFESSIONAL}
-    for scope, shown_by in (
-        (f"{_INSTITUTIONAL} AND claim_id IS NOT NULL", _INSTITUTIONAL_SIGNS),
-        (f"{_PROFESSIONAL} AND {_KEYED}", _PROFESSIONAL_SIGNS),
-    ):
-        conditions |= {name: f"{scope} AND ({sign})" for name, sign in shown_by.items()}
-    signs = FlagSet("signs", conditions)
+    types = {"institutional": _INSTITUTIONAL, "professional": _PROFESSIONAL}
+    signs = FlagSet("signs", types | _INSTITUTIONAL_SIGNS | _PROFESSIONAL_SIGNS)
+    # All the rules in one aggregate would become a method too long for the JVM to compile.
+    shown = (
+        signs.on_any_row(among=types)
+        .bitwiseOR(signs.on_any_row(f"{_INSTITUTIONAL} AND {_CLAIMED}", _INSTITUTIONAL_SIGNS))
+        .bitwiseOR(signs.on_any_row(f"{_PROFESSIONAL} AND {_KEYED}", _PROFESSIONAL_SIGNS))
+    )
     typed = lines.where(f"{_INSTITUTIONAL} OR {_PROFESSIONAL}").select(*_READ)
-    keys = with_drg_checks(typed, terminology).groupBy(*LINE_KEY).agg(signs.on_any_row())
+    keys = with_drg_checks(typed, terminology).groupBy(*LINE_KEY).agg(shown.alias("signs"))
 
     billed = keys.where(signs.has("institutional"))
     claims = billed.groupBy("claim_id").agg(F.bit_or("signs").alias("signs"))

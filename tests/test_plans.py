@@ -165,3 +165,10 @@ def test_monthly_amounts_are_stored_only_for_a_second_reader(dry_run):
     dry_run.share(pmpm.monthly_means)
     pmpm.member_spend(dry_run)
     assert dry_run.keeps(pmpm.member_amounts)
+
+
+def test_category_rules_are_short_enough_for_the_jvm_to_compile(dry_run, capsys):
+    dry_run.spark.conf.set("spark.sql.adaptive.enabled", "false")
+    services.categories(dry_run).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000
